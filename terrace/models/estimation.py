@@ -8,7 +8,6 @@ no samples, so the same rows give the same model in any order.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -19,8 +18,9 @@ from terrace.functions.names import quote
 from terrace.functions.numbers import is_finite
 from terrace.operators.profile import profile
 
-# Where the lines may bend, in deviations from the mean. Beyond the outer two they are flat.
-_KNOTS = (-4, -1, 0, 1, 2, 4)
+# In deviations from the mean: where the lines may bend, and beyond which values are clipped.
+_KNOTS = (-1, 0, 1)
+_LIMIT = 4
 _RIDGE = 1e-3
 
 
@@ -35,7 +35,7 @@ class _LogScale:
     def score(self) -> str:
         """The value in deviations from the mean; a missing one is taken to be typical."""
         scaled = f"(asinh({quote(self.column)}) - {self.mean!r}D) / {self.deviation!r}D"
-        return f"coalesce(nanvl({scaled}, 0), 0)"
+        return f"least(greatest(coalesce(nanvl({scaled}, 0), 0), {-_LIMIT}), {_LIMIT})"
 
     def value_at(self, score: float) -> float:
         """The value that lies ``score`` deviations from the mean."""
@@ -69,7 +69,7 @@ def fit(rows: DataFrame, target: str, predictors: Sequence[str], default: float
 
     # Targets are clipped, so that a few absurd ones can't steer the fit, and scaled to 0..1.
     outcome = _LogScale(target, mean, deviation)
-    low, high = outcome.value_at(_KNOTS[0]), outcome.value_at(_KNOTS[-1])
+    low, high = outcome.value_at(-_LIMIT), outcome.value_at(_LIMIT)
     clipped = F.least(F.greatest(F.col(quote(target)), F.lit(low)), F.lit(high))
     examples = _scored(training, scales).select(
         ((clipped - low) / (high - low)).alias("label"),
@@ -86,8 +86,5 @@ def _scored(rows: DataFrame, scales: Sequence[_LogScale]) -> DataFrame:
 
 
 def _pieces(scales: Sequence[_LogScale]) -> list[str]:
-    return [
-        f"least(greatest(_score_{i}, {low}), {high})"
-        for i in range(len(scales))
-        for low, high in pairwise(_KNOTS)
-    ]
+    """The features, whose weighted sums are the broken lines. The first of each is straight."""
+    return [f"abs(_score_{i} - {knot})" for i in range(len(scales)) for knot in (-_LIMIT, *_KNOTS)]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.names import quote, quote_all, text_literal
-from terrace.functions.numbers import is_finite
+from terrace.functions.numbers import finite, is_finite
 from terrace.operators.schema import numeric_columns
 
 # {raw} is the column and {value} the values of it that count. Equal values get a deviation of
@@ -94,22 +94,24 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where there are fewer than two such rows or a column is constant among them.
     """
-    pairs = list(combinations(columns, 2))
-    values = ", ".join(
-        f"{i}, double({quote(a)}), double({quote(b)})" for i, (a, b) in enumerate(pairs)
-    )
+    pairs = combinations(range(len(columns)), 2)
+    every_pair = f"inline(array({', '.join(f'struct({i} AS i, {j} AS j)' for i, j in pairs)}))"
+    values = F.array(*[finite(F.col(name).cast("double")) for name in quote_all(columns)])
+    # A row without values makes every pair appear, even in an empty table.
+    no_values = rows.sparkSession.range(1).select(F.lit(None).cast("array<double>"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    firsts, seconds = (F.lit(list(side)) for side in zip(*pairs))
+    names = F.lit(list(columns))
     return (
-        rows.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-        .where(is_finite(F.col("a")) & is_finite(F.col("b")))
-        .unionByName(rows.sparkSession.range(len(pairs)).selectExpr("int(id) AS pair"), True)
-        .groupBy("pair")
+        rows.select(values.alias("v"))
+        .union(no_values)
+        .selectExpr("v", every_pair)
+        .selectExpr("i", "j", "nvl2(v[j], v[i], NULL) AS a", "nvl2(v[i], v[j], NULL) AS b")
+        .groupBy("i", "j")
         .agg(F.count("a").alias("pair_count"), F.when(varies, pearson).alias("correlation"))
         .select(
-            F.get(firsts, F.col("pair")).alias("column_a"),
-            F.get(seconds, F.col("pair")).alias("column_b"),
+            F.get(names, F.col("i")).alias("column_a"),
+            F.get(names, F.col("j")).alias("column_b"),
             "pair_count",
             "correlation",
         )

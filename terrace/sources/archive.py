@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from terrace.sources import files
 
 ARCHIVED_FILE = ("delivery_id", "file_name")
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 _SIGN_BIT = 1 << 63
 

@@ -47,8 +47,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     """
     lines = reader.options(recursiveFileLookup="true", lineSep="\n").text(folder)
     path, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return lines.select(
-        F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.when(path.contains("%"), decoded).otherwise(path).alias("file_path"),
         # A split has fewer lines than bytes, so its numbers stay below those of the next.
         (split_start + _count_within(F.xxhash64(path, split_start))).alias("line_no"),
         F.expr(r"trim(TRAILING '\r' FROM value) AS line_text"),
@@ -72,7 +73,12 @@ def _count_within(split: Column) -> Column:
 
 def read_delivery(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The :func:`typed_rows` of all CSV files under ``folder``."""
-    return typed_rows(read_lines(spark.read, folder), FILE, schema)
+    return typed_file_rows(read_lines(spark.read, folder), schema)
+
+
+def typed_file_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The :func:`typed_rows` of :func:`read_lines`, whose headers needn't be searched for."""
+    return _typed(lines, headers(lines.where("line_no = 0"), FILE), FILE, schema)
 
 
 def split_fields(line: Column) -> Column:
@@ -105,8 +111,7 @@ def typed_rows(lines: DataFrame, file: Sequence[str], schema: StructType) -> Dat
     Blank lines, surplus fields and unknown columns are ignored. A value that is absent or doesn't
     spell its type is null.
     """
-    values = [_parse(F.col(quote(f.name)), f.dataType).alias(f.name) for f in schema]
-    return _field_texts(lines, file, schema).select(*file, "line_no", *values)
+    return _typed(lines, headers(lines, file), file, schema)
 
 
 def checked_rows(
@@ -117,7 +122,6 @@ def checked_rows(
     The reason is the first of repeated_header, field_count, bad_id (a key is absent or doesn't
     spell its type) and bad_number (another field is neither empty nor of its type).
     """
-    values = F.struct(*[_parse(F.col(quote(f.name)), f.dataType).alias(f.name) for f in schema])
     unread = {name: F.col("_values")[name].isNull() for name in schema.names}
     spoiled = [unread[name] & (F.col(quote(name)) != "") for name in unread if name not in keys]
     reason = (
@@ -127,8 +131,8 @@ def checked_rows(
         .when(reduce(or_, spoiled, F.lit(False)), "bad_number")
     )
     return (
-        _field_texts(lines, file, schema)
-        .withColumn("_values", values)
+        _field_texts(lines, headers(lines, file), file, schema)
+        .withColumn("_values", F.struct(*_values(schema)))
         .select(*file, "line_no", "_values.*", reason.alias("reason"), "line_text")
         .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
     )
@@ -170,10 +174,16 @@ def infer_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     )
 
 
-def _field_texts(lines: DataFrame, file: Sequence[str], schema: StructType) -> DataFrame:
+def _typed(lines: DataFrame, heads: DataFrame, file: Sequence[str], schema: StructType) -> DataFrame:
+    return _field_texts(lines, heads, file, schema).select(*file, "line_no", *_values(schema))
+
+
+def _field_texts(
+    lines: DataFrame, heads: DataFrame, file: Sequence[str], schema: StructType
+) -> DataFrame:
     """The data lines, with the text of each of the schema's columns under the column's name."""
     wanted = F.lit([name.lower() for name in schema.names])
-    layouts = headers(lines, file).select(
+    layouts = heads.select(
         *file,
         "header_no",
         "header_text",
@@ -192,6 +202,10 @@ def _field_texts(lines: DataFrame, file: Sequence[str], schema: StructType) -> D
     )
 
 
+def _values(schema: StructType) -> list[Column]:
+    return [_parse(F.col(quote(f.name)), f.dataType).alias(f.name) for f in schema]
+
+
 def _parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return parse_long(text).try_cast(data_type)
