@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.lake.table import Table
-from terrace.operators import feed, tally
+from terrace.operators import feed
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION
-from terrace.operators.summary import Summary
 from terrace.sources.records import from_records
 
 
@@ -39,14 +38,7 @@ def versions_by_position(table: Table, name: str) -> dict[int | str, int]:
     return reached
 
 
-def summary_by_version(table: Table, summary: Summary) -> DataFrame:
-    """``summary`` of the table at every ``version``, from the first that gave a group a row."""
-    last = table.head().number
-    changes = table.changes(until=last)
-    by_commit = [*summary.groups, COMMIT_VERSION]
-    by_version = [*summary.groups, "version"]
-    steps = tally.add_up(
-        tally.entries(changes, by_commit, summary.measures, feed.weight()), by_commit
-    )
-    in_force = steps.withColumn("version", F.explode(F.sequence(COMMIT_VERSION, F.lit(last))))
-    return tally.add_up(in_force, by_version).groupBy(*by_version).agg(*summary.from_tally())
+def changes_by_position(table: Table, name: str) -> DataFrame:
+    """The table's whole feed; ``_position`` is how far each change brought the input ``name``."""
+    positions = ", ".join(f"{v.number}L, {v.positions[name]:d}L" for v in table.versions())
+    return table.changes().selectExpr("*", f"map({positions})[{COMMIT_VERSION}] AS _position")

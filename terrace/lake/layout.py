@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from terrace.lake.summary_table import SummaryTable
-from terrace.lake.table import Table, Upkeep
-from terrace.operators.summary import GROUP, TALLY, Summary
+from terrace.lake.table import Table
+from terrace.lake.upkeep import Upkeep
+from terrace.operators.summary import GROUP, Summary
+from terrace.operators.tally import TALLY
 from terrace.sources.scratch import scratch_folder
 
 LANDING, BRONZE, SILVER, GOLD = LAYERS = ("landing", "bronze", "silver", "gold")

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from terrace.functions.names import name_list, text_literal
 from terrace.lake.versions import Version
-from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION, INSERT, POSTIMAGE, PREIMAGE
+from terrace.operators import feed
+from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION
 from terrace.operators.keys import has_key
 from terrace.sources import catalog
 
-IS_LIVE = f"{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')"
+IS_LIVE = f"{CHANGE_TYPE} IN ('{feed.INSERT}', '{feed.POSTIMAGE}', '{feed.UNCHANGED}')"
 CHANGE_FEED_PROPERTY = "terrace.enableChangeDataFeed"
 _PARTS_PROPERTY = "terrace.parts"
 
@@ -94,7 +95,7 @@ class Registration:
             keys=name_list(version.keys),
             keyed=has_key(version.keys),
             live=IS_LIVE,
-            decides=f"{CHANGE_TYPE} != '{PREIMAGE}'",
+            decides=f"{CHANGE_TYPE} != '{feed.PREIMAGE}'",
             version=COMMIT_VERSION,
         )
 
@@ -110,7 +111,7 @@ class Registration:
         if version.backlog:
             name = f"{self._parts(self._tag(version))}_backlog"
             layout = f"PARTITIONED BY ({COMMIT_VERSION})"
-            catalog.register_table(spark, name, self._path, schema, layout)
+            catalog.register_table(spark, name, self._path, version.feed_schema, layout)
 
     def _replace_view(self, tag: str, query: str) -> None:
         """Point the view at the parts with ``tag`` and unregister its earlier ones. Files stay."""

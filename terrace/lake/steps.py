@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from terrace.lake.layout import BRONZE, LANDING, Lake
 from terrace.lake.summary_table import SummaryTable
-from terrace.lake.table import Table
+from terrace.lake.table import MERGE, Table
 from terrace.lake.versions import Positions, Version
 from terrace.operators import feed
 from terrace.operators.keys import latest_per_key
@@ -65,7 +65,7 @@ def follow_rows(source: Table, target: Table, transform: Transform) -> str:
     pending = [source.head()] if applied is None else _changed_after(source, applied)
     for version in pending:
         positions = positions_at(source, version)
-        if applied is None or not version.backlog:
+        if applied is None or version.operation != MERGE or not version.unique_keys:
             rows = transform(source.read(version.number))
             target.overwrite(rows, unique_keys=version.unique_keys, positions=positions)
         else:

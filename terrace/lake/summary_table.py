@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from terrace.lake.table import Table
 from terrace.lake.versions import Positions, Version
-from terrace.operators.feed import change_images
-from terrace.operators.summary import GROUP, TALLY, Summary
+from terrace.operators.summary import GROUP, Summary
+from terrace.operators.tally import TALLY
 
 
 class SummaryTable:
@@ -21,9 +21,12 @@ class SummaryTable:
 
     def apply(self, changes: DataFrame, *, positions: Positions | None = None) -> Version:
         """Upsert the groups that an exact feed touches, and remove those that it empties."""
-        stored = self.table.lookup(self.summary.touched(changes))
-        pairs = self.summary.patch(stored, changes)
-        return self.table.record(change_images(pairs), positions=positions)
+        return self.table.merge(
+            self.summary.corrections(changes),
+            update=self.summary.patch,
+            unique_keys=True,
+            positions=positions,
+        )
 
     def read(self, version: int | None = None) -> DataFrame:
         """The groups and their figures, now or at an earlier version."""

@@ -2,43 +2,30 @@
 
 A merge writes only its changes, to a new folder, and then a version record that names it. A stop
 before the record leaves the previous version in force. Nothing is overwritten or removed, so
-every version stays readable. Now and then the backlog of changes is folded into a new snapshot;
-a large snapshot is bucketed by key, so that merges and reads scan it without shuffling it.
+every version stays readable. Now and then a merge also writes the unchanged rows, which makes its
+folder the new snapshot; a large one is bucketed by key, so that merges and reads scan it without
+shuffling it.
 
 A table takes one writer at a time.
 """
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrace.functions.names import quote_all
 from terrace.lake.registration import IS_LIVE, Registration
+from terrace.lake.upkeep import Upkeep
 from terrace.lake.versions import Folder, Positions, Version, Versions
-from terrace.operators import feed
+from terrace.operators import feed, merge
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, FEED_COLUMNS
-from terrace.operators.keys import (
-    distinct_keys,
-    greatest_per_group,
-    has_key,
-    repeated_keys,
-    split_keyless,
-)
-from terrace.operators.merge import (
-    Missing,
-    match_rows,
-    merge_changes,
-    merged_rows,
-    refuse_ambiguous,
-)
+from terrace.operators.keys import distinct_keys, repeated_keys
+from terrace.operators.merge import MergeRule, Missing, Update
 from terrace.operators.schema import align_to, widen
-from terrace.operators.skew import shuffle_partitions
 from terrace.sources import files
 
 CREATE = "create"
@@ -47,38 +34,6 @@ MERGE = "merge"
 ADVANCE = "advance"
 COMPACT = "compact"
 
-# Within one version a key's tombstone sorts after its delete, and so is the one that is kept.
-_STORED_ORDER = (COMMIT_VERSION, CHANGE_TYPE)
-
-
-@dataclass(frozen=True)
-class Upkeep:
-    """When a table gets a new snapshot, and how that is laid out. Sizes are bytes on disk."""
-
-    small_size: int = 32 << 20
-    bucket_size: int = 256 << 20
-    backlog_share: float = 0.5
-    backlog_versions: int = 24
-
-    def is_due(self, version: Version) -> bool:
-        """Whether the backlog has grown too long or large, or a large snapshot lacks buckets."""
-        snapshot, backlog_size = version.snapshot, sum(folder.size for folder in version.backlog)
-        return (
-            len(version.backlog) >= self.backlog_versions
-            or backlog_size > max(self.small_size, self.backlog_share * snapshot.size)
-            or (version.unique_keys and snapshot.size > self.small_size and not snapshot.buckets)
-        )
-
-    def buckets(self, version: Version, partitions: int) -> int:
-        """The bucket count of the next snapshot; 0 for a small table or one with repeated keys."""
-        size = sum(folder.size for folder in (version.snapshot, *version.backlog))
-        if size <= self.small_size or not version.unique_keys:
-            return 0
-        buckets = partitions
-        while buckets * self.bucket_size < size:
-            buckets *= 2
-        return buckets
-
 
 class Table:
     """The table ``name`` (``layer.table``) in the folder ``path``, whether or not it exists yet.
@@ -135,28 +90,28 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one."""
-        return _live(self._stored(self.head() if version is None else self._versions.get(version)))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. The rest of a large table isn't shuffled."""
-        candidates = _live(self._stored_near(self.head(), wanted))
-        return candidates.join(distinct_keys(wanted, self.keys), self.keys, "left_semi")
+        wanted = self._version(version)
+        rows = self._snapshot(wanted).where(IS_LIVE).drop(*FEED_COLUMNS)
+        if not wanted.backlog:
+            return rows
+        backlog = self._feed(wanted, wanted.backlog)
+        return feed.apply_changes(rows, backlog, wanted.keys, [COMMIT_VERSION])
 
     def changes(self, after: int = -1, until: int | None = None) -> DataFrame:
         """The change feed of the versions later than ``after``; only their folders are read.
 
         A first load shows as inserts, an overwrite as deletes and inserts.
         """
-        last = self.head() if until is None else self._versions.get(until)
-        versions = self.versions(after, last.number)
-        written = self._scan(last, [version.changes for version in versions if version.changes])
-        overwritten = [
-            _stamp(_as_type(self.read(version.number - 1), feed.DELETE), version)
-            for version in versions
-            if version.operation == OVERWRITE
-        ]
-        parts = [written, *(align_to(rows, last.file_schema) for rows in overwritten)]
-        return reduce(DataFrame.unionByName, parts).where(f"{CHANGE_TYPE} != '{feed.TOMBSTONE}'")
+        last = self._version(until)
+        versions = [version for version in self.versions(after, last.number) if version.changes]
+        changes = self._feed(last, [version.changes for version in versions])
+        for version in versions:
+            if version.operation == OVERWRITE:
+                gone = _as_type(align_to(self.read(version.number - 1), last.schema), feed.DELETE)
+                changes = changes.union(gone.selectExpr("*", f"{version.number}L"))
+        times = (f"{v.number}L, TIMESTAMP_NTZ '{v.committed_at}'" for v in versions or [last])
+        committed_at = f"map({', '.join(times)})[{COMMIT_VERSION}] AS {COMMIT_TIMESTAMP}"
+        return changes.selectExpr("*", committed_at)
 
     def register(self) -> None:
         """Show the latest version in this session's catalog. Every commit does so by itself."""
@@ -181,10 +136,8 @@ class Table:
             raise ValueError(f"the change feed needs these column names for itself: {reserved}")
         head = self.head() if self.exists() else None
         draft = self._draft(head, OVERWRITE if head else CREATE, rows.schema, positions)
-        snapshot = self._write(_stamp(_as_type(rows, feed.INSERT), draft), draft, "snapshot")
-        return self._commit(
-            replace(draft, unique_keys=unique_keys, snapshot=snapshot, backlog=(), changes=snapshot)
-        )
+        draft = replace(draft, unique_keys=unique_keys)
+        return self._commit_snapshot(draft, _as_type(rows, feed.INSERT))
 
     def merge(
         self,
@@ -193,50 +146,46 @@ class Table:
         order_by: Sequence[str] = (),
         delete_when: Column | None = None,
         missing: Missing = "null",
+        update: Update | None = None,
         evolve: bool = False,
         unique_keys: bool = False,
         positions: Positions | None = None,
     ) -> Version:
-        """Upsert ``source`` as one version; the options are those of ``operators.merge.upsert``.
+        """Upsert ``source`` as one version, by a :class:`~terrace.operators.merge.MergeRule`.
 
-        ``unique_keys`` vouches that the source repeats no key, which spares the check for that.
-        Only the changes are written. The exception is a table that holds a key more than once:
-        changes by key can't describe its rows, so it gets a new snapshot as well.
+        With ``evolve`` the columns that only the source has join the table. If nothing orders the
+        rows of a key, a source with several for a stored key is refused; ``unique_keys`` vouches
+        that it repeats none, which spares the check.
         """
-        head = self._writable_head()
+        rule = MergeRule(self.keys, order_by, self.sequence_by, delete_when, missing, update)
+        head = self._checked_head()
         schema = widen(head.schema, feed.row_schema(source)) if evolve else head.schema
         draft = self._draft(head, MERGE, schema, positions)
-        one_row_per_key = unique_keys or order_by or self.sequence_by
-        if not (one_row_per_key or repeated_keys(source, self.keys).isEmpty()):
-            refuse_ambiguous(self.read(), source, self.keys)
+        if not (unique_keys or rule.order or repeated_keys(source, self.keys).isEmpty()):
+            merge.refuse_ambiguous(self.read(), source, self.keys)
             draft = replace(draft, unique_keys=False)
-        pairs = match_rows(
-            self._stored_near(draft, source) if draft.unique_keys else self._stored(draft),
-            source,
-            self.keys,
-            order_by=order_by,
-            sequence_by=self.sequence_by,
-            delete_when=delete_when,
-            missing=missing,
-            target_unique=draft.unique_keys,
-        )
-        if draft.unique_keys:
-            return self._commit_changes(draft, merge_changes(pairs))
-        changes = self._write(_stamp(merge_changes(pairs), draft), draft, "changes")
-        rows = _stamp(_as_type(merged_rows(pairs), feed.INSERT), draft)
-        snapshot = self._write(rows, draft, "snapshot")
-        return self._commit(replace(draft, snapshot=snapshot, backlog=(), changes=changes))
+
+        if not draft.unique_keys:
+            # Changes by key can't describe a table that repeats keys, so it needs a snapshot.
+            pairs = merge.match_every_copy(align_to(self.read(), schema), source, rule)
+            return self._commit_snapshot(draft, merge.merge_outcome(pairs))
+        if self._upkeep.is_due(head) or self._upkeep.lacks_buckets(head):
+            return self._rewrite(draft, source, rule)
+        pairs = merge.match_latest(self._stored(draft, near=source), source, rule)
+        return self._commit_changes(draft, merge.merge_changes(pairs))
 
     def record(self, changes: DataFrame, *, positions: Positions | None = None) -> Version:
         """Commit ``changes`` that are known to fit the stored rows, without reading those.
 
         Each key has at most one insert, one delete or one pair of images.
         """
-        head = self._writable_head()
+        head = self._checked_head()
         if not head.unique_keys:
             raise ValueError(f"{self.name} holds repeated keys, so its changes need a merge")
-        schema = widen(head.schema, feed.row_schema(changes))
-        return self._commit_changes(self._draft(head, MERGE, schema, positions), changes)
+        if self._upkeep.is_due(head):
+            head = self.compact()
+        draft = self._draft(head, MERGE, widen(head.schema, feed.row_schema(changes)), positions)
+        return self._commit_changes(draft, align_to(changes, draft.file_schema))
 
     def advance(self, positions: Positions) -> Version:
         """Store new positions for input that turned out to hold no rows."""
@@ -244,38 +193,44 @@ class Table:
         return self._commit(self._draft(head, ADVANCE, head.schema, positions))
 
     def compact(self) -> Version:
-        """Fold the backlog into a new snapshot now. The new version changes no row."""
-        return self._compact(self._checked_head())
+        """Fold the backlog, if there is one, into a new snapshot now. No row changes."""
+        head = self._checked_head()
+        if not head.backlog:
+            return head
+        draft = self._draft(head, COMPACT, head.schema, None)
+        return self._rewrite(draft, self._scan(head, []), MergeRule(self.keys, (), self.sequence_by))
+
+    def _version(self, number: int | None) -> Version:
+        return self.head() if number is None else self._versions.get(number)
 
     def _scan(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
         paths = [f"{self.path}/{folder.name}" for folder in folders]
-        return self.spark.read.schema(version.file_schema).parquet(*paths)
+        reader = self.spark.read.schema(version.feed_schema).option("basePath", self.path)
+        return reader.parquet(*paths)
+
+    def _feed(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
+        return self._scan(version, folders).where(f"{CHANGE_TYPE} IN {feed.CHANGE_TYPES}")
 
     def _snapshot(self, version: Version) -> DataFrame:
         # Spark only knows of buckets through the catalog.
         name = self._registration.snapshot_table(version)
         if version.snapshot.buckets and self.spark.catalog.tableExists(name):
-            return self.spark.table(name)
+            written_in = f"{version.snapshot.version}L AS {COMMIT_VERSION}"
+            return self.spark.table(name).selectExpr("*", written_in)
         return self._scan(version, [version.snapshot])
 
-    def _stored(self, version: Version) -> DataFrame:
-        """All rows and tombstones of a version, with the feed's columns."""
-        if not version.backlog:
-            return self._snapshot(version)
-        backlog = self._scan(version, version.backlog)
-        return feed.apply_changes(self._snapshot(version), backlog, version.keys, _STORED_ORDER)
-
-    def _stored_near(self, version: Version, wanted: DataFrame) -> DataFrame:
-        """At least the rows and tombstones whose keys occur in ``wanted``, partitioned by key."""
-        if version.snapshot.buckets:
-            keys = distinct_keys(wanted, self.keys)
-            keys = keys.repartition(version.snapshot.buckets, *quote_all(self.keys))
-            found = self._snapshot(version).join(keys.hint("shuffle_hash"), self.keys, "left_semi")
-            stored = self._scan(version, version.backlog).unionByName(found)
-        else:
-            stored = self._scan(version, [version.snapshot, *version.backlog])
-        stored = feed.without_preimages(stored).where(has_key(self.keys))
-        return greatest_per_group(stored, self.keys, _STORED_ORDER).where(~feed.is_delete())
+    def _stored(self, version: Version, near: DataFrame | None = None) -> DataFrame:
+        """The snapshot and the backlog as one feed, without preimages.
+
+        A bucketed snapshot is cut down to the keys of ``near`` where it lies, without a shuffle.
+        """
+        buckets = version.snapshot.buckets
+        if near is None or not buckets:
+            return feed.without_preimages(self._scan(version, [version.snapshot, *version.backlog]))
+        wanted = distinct_keys(align_to(near, version.schema), self.keys)
+        wanted = wanted.repartition(buckets, *quote_all(self.keys)).hint("shuffle_hash")
+        found = self._snapshot(version).join(wanted, self.keys, "left_semi")
+        return feed.without_preimages(self._scan(version, version.backlog).unionByName(found))
 
     def _checked_head(self) -> Version:
         """The latest version, registered, and with what is known of its keys brought up to date."""
@@ -290,20 +245,6 @@ class Table:
             raise ValueError(f"{self.name} holds repeated keys, so its rows have no sequence")
         return head
 
-    def _writable_head(self) -> Version:
-        head = self._checked_head()
-        return self._compact(head) if self._upkeep.is_due(head) else head
-
-    def _compact(self, head: Version) -> Version:
-        draft = self._draft(head, COMPACT, head.schema, None)
-        buckets = self._upkeep.buckets(head, shuffle_partitions(self.spark))
-        rows = self._stored(head)
-        if buckets:
-            keyed, keyless = split_keyless(rows, self.keys)
-            rows = keyed.repartition(buckets, *quote_all(self.keys)).unionByName(keyless)
-        snapshot = self._write(rows, draft, "snapshot", buckets)
-        return self._commit(replace(draft, snapshot=snapshot, backlog=()))
-
     def _draft(
         self, head: Version | None, operation: str, schema: StructType, positions: Positions | None
     ) -> Version:
@@ -320,39 +261,36 @@ class Table:
             backlog=head.backlog if head else (),
         )
 
-    def _write(self, rows: DataFrame, draft: Version, kind: str, buckets: int = 0) -> Folder:
-        name = f"v{draft.number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _rewrite(self, draft: Version, source: DataFrame, rule: MergeRule) -> Version:
+        outcome = merge.merge_outcome(merge.match_latest(self._stored(draft), source, rule))
+        return self._commit_snapshot(draft, outcome, self._upkeep.buckets(self.spark, draft))
+
+    def _commit_snapshot(self, draft: Version, rows: DataFrame, buckets: int = 0) -> Version:
+        folder = self._write(draft, rows, buckets)
+        changes = None if draft.operation == COMPACT else folder
+        return self._commit(replace(draft, snapshot=folder, backlog=(), changes=changes))
+
+    def _commit_changes(self, draft: Version, changes: DataFrame) -> Version:
+        folder = self._write(draft, changes)
+        return self._commit(replace(draft, backlog=(*draft.backlog, folder), changes=folder))
+
+    def _write(self, draft: Version, rows: DataFrame, buckets: int = 0) -> Folder:
+        """Write a folder for a version. Each attempt has its own, so a failed one does no harm."""
+        name = f"{COMMIT_VERSION}={draft.number}/{uuid.uuid4().hex[:8]}"
         folder, path = Folder(name, draft.number, buckets=buckets), f"{self.path}/{name}"
-        writer = align_to(rows, draft.file_schema).write.format("parquet").option("path", path)
         if buckets:
             table = self._registration.snapshot_table(replace(draft, snapshot=folder))
-            writer.bucketBy(buckets, *self.keys).sortBy(*self.keys).saveAsTable(table)
+            writer = rows.write.bucketBy(buckets, *self.keys).sortBy(*self.keys)
+            writer.saveAsTable(table, format="parquet", path=path)
         else:
-            writer.save()
+            rows.write.parquet(path)
         return replace(folder, size=files.size_in_bytes(self.spark, path))
 
-    def _commit_changes(self, draft: Version, changes: DataFrame) -> Version:
-        folder = self._write(_stamp(changes, draft), draft, "changes")
-        return self._commit(replace(draft, backlog=(*draft.backlog, folder), changes=folder))
-
     def _commit(self, version: Version) -> Version:
         self._versions.save(version)
         self._registration.publish(version)
         return version
 
 
-def _live(stored: DataFrame) -> DataFrame:
-    return stored.where(IS_LIVE).drop(*FEED_COLUMNS)
-
-
 def _as_type(rows: DataFrame, change_type: str) -> DataFrame:
-    return rows.withColumn(CHANGE_TYPE, F.lit(change_type))
-
-
-def _stamp(changes: DataFrame, version: Version) -> DataFrame:
-    return changes.withColumns(
-        {
-            COMMIT_TIMESTAMP: F.expr(f"TIMESTAMP_NTZ '{version.committed_at}'"),
-            COMMIT_VERSION: F.expr(f"{version.number}L"),
-        }
-    )
+    return rows.selectExpr("*", f"'{change_type}' AS {CHANGE_TYPE}")

@@ -4,19 +4,13 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from terrace.operators.feed import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
+from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION
 from terrace.sources import files
 
 Positions = dict[str, int | str | None]
 
-_FEED_FIELDS = (
-    StructField(CHANGE_TYPE, StringType()),
-    StructField(COMMIT_TIMESTAMP, TimestampNTZType()),
-    StructField(COMMIT_VERSION, LongType()),
-)
-
 
 @dataclass(frozen=True)
 class Folder:
@@ -32,8 +26,8 @@ class Folder:
 class Version:
     """A table at one moment: its rows are ``snapshot`` with the ``backlog`` of changes applied.
 
-    ``changes`` holds what this version changed. ``positions`` says how far each input has been
-    loaded; it is saved with the rows, so the two can't disagree after a stop.
+    ``changes`` is the folder that holds what this version changed. ``positions`` says how far each
+    input has been loaded; it is saved with the rows, so the two can't disagree after a stop.
     """
 
     number: int
@@ -49,8 +43,13 @@ class Version:
 
     @property
     def file_schema(self) -> StructType:
-        """The columns of the table's files: its own and the feed's."""
-        return StructType([*self.schema, *_FEED_FIELDS])
+        """The columns of the table's files: its own and the change type."""
+        return StructType([*self.schema, StructField(CHANGE_TYPE, StringType())])
+
+    @property
+    def feed_schema(self) -> StructType:
+        """The columns of the files and the version, which is part of their folder's name."""
+        return self.file_schema.add(COMMIT_VERSION, LongType())
 
     def to_json(self) -> str:
         """The record as text."""

@@ -35,7 +35,9 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
 CHANGE_TYPES = (INSERT, PREIMAGE, POSTIMAGE, DELETE)
-# Not a change but the memory of a delete, which keeps an older, late row from undoing it.
+# These two aren't changes. A stored table has them for the rows that a version took over as they
+# were, and for the memory of a delete, which keeps an older, late row from undoing it.
+UNCHANGED = "unchanged"
 TOMBSTONE = "tombstone"
 
 
@@ -115,26 +117,28 @@ def pair_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return pairs.where(_differ(pairs))
 
 
-def change_images(pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def change_images(
+    pairs: DataFrame, carry: Sequence[str] = (), with_unchanged: bool = False
+) -> DataFrame:
     """The feed rows for pairs of ``before`` and ``after`` rows, led by the ``carry`` columns.
 
-    Equal pairs give nothing; null equals null and NaN equals NaN. If the pairs have a
-    ``tombstone`` column, its rows are passed on under that type.
+    Equal pairs give nothing, unless ``with_unchanged``; null equals null and NaN equals NaN. If
+    the pairs have a ``tombstone`` column, its rows are passed on under that type.
     """
     changed = _differ(pairs)
-    kinds = {
-        "before": f"IF(after IS NULL, '{DELETE}', '{PREIMAGE}')",
-        "after": f"IF(before IS NULL, '{INSERT}', '{POSTIMAGE}')",
+    types_by_row = {
+        f"IF({changed}, before, NULL)": f"IF(after IS NULL, '{DELETE}', '{PREIMAGE}')",
+        f"IF({changed}, after, NULL)": f"IF(before IS NULL, '{INSERT}', '{POSTIMAGE}')",
     }
+    if with_unchanged:
+        types_by_row[f"IF({changed}, NULL, after)"] = f"'{UNCHANGED}'"
     if TOMBSTONE in pairs.columns:
-        changed += f" OR {TOMBSTONE} IS NOT NULL"
-        kinds[TOMBSTONE] = f"'{TOMBSTONE}'"
-    images = ", ".join(f"struct({row} AS _row, {kinds[row]} AS {CHANGE_TYPE})" for row in kinds)
+        types_by_row[TOMBSTONE] = f"'{TOMBSTONE}'"
+    images = (f"struct({row} AS _row, {t} AS {CHANGE_TYPE})" for row, t in types_by_row.items())
     return (
-        pairs.where(changed)
-        .selectExpr(*quote_all(carry), f"inline(array({images}))")
+        pairs.selectExpr(*quote_all(carry), f"inline(array({', '.join(images)}))")
         .where("_row IS NOT NULL")
-        .select(*quote_all(carry), "_row.*", CHANGE_TYPE)
+        .selectExpr(*quote_all(carry), "_row.*", CHANGE_TYPE)
     )
 
 

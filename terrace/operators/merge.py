@@ -2,9 +2,13 @@
 
 A matched row is replaced, an unmatched source row is inserted and an unmatched target row stays.
 Null keys never match. A key that the target holds several times is updated in every copy.
+
+A merge is first described as *pairs*: a row ``before`` and ``after``, either of which may be null,
+and whether a source row ``applied``. The merged table and its change feed both follow from those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +16,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrace.functions.names import name_list, quote, quote_all
-from terrace.operators.feed import CHANGE_TYPE, TOMBSTONE, change_images, row_schema
-from terrace.operators.keys import distinct_keys, greatest_per_group, repeated_keys, split_keyless
+from terrace.operators import feed
+from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION, DELETE, TOMBSTONE
+from terrace.operators.keys import distinct_keys, repeated_keys, split_keyless
 from terrace.operators.schema import align_to, missing_fields, widen
 from terrace.operators.skew import salted_left_join
 
 Missing = Literal["null", "keep"]
+Update = Callable[[DataFrame], DataFrame]
 
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, and nothing says which of them wins."""
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How source rows are matched with target rows, and what becomes of a match.
+
+    ``order_by``
+        Source columns; among the rows of one key the greatest wins.
+    ``sequence_by``
+        Columns of both sides; a source row applies only if they are greater than the target
+        row's. A delete then leaves a tombstone, which keeps an older row from undoing it.
+    ``delete_when``
+        A condition on source rows that remove their key instead of writing it.
+    ``missing``
+        Whether a matched row's columns that the source lacks become null or keep their value.
+    ``update``
+        Takes the pairs, with the source's row as ``after``, and puts the row to write in its
+        place, or null to delete. This is for merges that combine the two rows.
+    """
+
+    keys: Sequence[str]
+    order_by: Sequence[str] = ()
+    sequence_by: Sequence[str] = ()
+    delete_when: Column | None = None
+    missing: Missing = "null"
+    update: Update | None = None
+
+    def __post_init__(self) -> None:
+        if self.missing not in ("null", "keep"):
+            raise ValueError(f"missing must be 'null' or 'keep', not {self.missing!r}")
+
+    @property
+    def order(self) -> list[str]:
+        """The source columns that decide among the rows of one key; none in a strict merge."""
+        return list(dict.fromkeys([*self.sequence_by, *self.order_by]))
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -33,27 +74,22 @@ def upsert(
     delete_when: Column | None = None,
     missing: Missing = "null",
     evolve: bool = False,
-    target_unique: bool = True,
+    target_unique: bool = False,
 ) -> DataFrame:
-    """The rows of ``target`` after merging ``source`` into it; see :func:`match_rows`.
+    """The rows of ``target`` after merging ``source`` into it; see :class:`MergeRule`.
 
     Without ``order_by`` the merge is strict and raises :class:`AmbiguousMergeError`. With
     ``evolve`` the columns that only the source has join the result; otherwise they are dropped.
+    ``target_unique`` vouches that the target repeats no key, which allows a cheaper plan.
     """
-    if not order_by:
-        refuse_ambiguous(target, source, keys)
+    rule = MergeRule(keys, order_by=order_by, delete_when=delete_when, missing=missing)
     if evolve:
-        target = align_to(target, widen(target.schema, row_schema(source)))
-    pairs = match_rows(
-        target,
-        source,
-        keys,
-        order_by=order_by,
-        delete_when=delete_when,
-        missing=missing,
-        target_unique=target_unique,
-    )
-    return merged_rows(pairs)
+        target = align_to(target, widen(target.schema, feed.row_schema(source)))
+    source_unique = bool(order_by) or repeated_keys(source, keys).isEmpty()
+    if not source_unique:
+        refuse_ambiguous(target, source, keys)
+    match = match_latest if target_unique and source_unique else match_every_copy
+    return merged_rows(match(target, source, rule))
 
 
 def refuse_ambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
@@ -63,107 +99,104 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str])
         raise AmbiguousMergeError(f"several source rows match one target row: {example.asDict()}")
 
 
-def match_rows(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    *,
-    order_by: Sequence[str] = (),
-    sequence_by: Sequence[str] = (),
-    delete_when: Column | None = None,
-    missing: Missing = "null",
-    target_unique: bool = True,
-) -> DataFrame:
-    """What a merge makes of every row: ``before``, ``after`` and whether a source row ``applied``.
+def match_latest(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The pairs of a merge in which one row per key counts on each side.
 
-    ``order_by``
-        Source columns; among the rows of one key the greatest wins.
-    ``sequence_by``
-        Columns of both sides; a source row applies only if they are greater than the target
-        row's. Deletes then leave a ``tombstone``, which the target holds under that change type.
-    ``delete_when``
-        A condition on source rows that remove their key instead of writing it.
-    ``missing``
-        Whether a matched row's columns that the source lacks become null or keep their value.
-    ``target_unique``
-        False spreads the copies of repeated target keys over tasks. The result is the same.
+    ``target`` may also be a feed without preimages, in which a key's last change counts. Both
+    sides meet in one aggregate rather than in a join: there is a single shuffle, and each task
+    sends on one row per key, however hot the key is.
     """
-    if missing not in ("null", "keep"):
-        raise ValueError(f"missing must be 'null' or 'keep', not {missing!r}")
-    schema = row_schema(target)
-    gone = f"{CHANGE_TYPE} = '{TOMBSTONE}'" if CHANGE_TYPE in target.columns else "false"
-    stored = target.selectExpr(
-        *quote_all(keys), f"struct({name_list(schema.names)}) AS _stored", f"{gone} AS _gone"
+    sides = _stored(target, rule.keys).unionByName(
+        _incoming(source, feed.row_schema(target), rule), allowMissingColumns=True
     )
-    order = list(dict.fromkeys([*sequence_by, *order_by]))
-    keyed, keyless = _incoming(source, schema, keys, order, delete_when)
-    if target_unique:
-        joined = stored.join(keyed, list(keys), "full")
-    else:
-        unmatched = keyed.join(distinct_keys(stored, keys), list(keys), "left_anti")
-        joined = salted_left_join(stored, keyed, keys).unionByName(unmatched, True)
+    return _pairs(_winners(sides, rule.keys, "_stored", "_incoming"), target, source, rule)
 
-    applied = "_incoming IS NOT NULL"
-    if sequence_by:
-        newer = f"{_fields('_incoming', sequence_by)} > {_fields('_stored', sequence_by)}"
-        applied += f" AND (_stored IS NULL OR {newer})"
-    kept = [f.name for f in missing_fields(source.schema, schema)] if missing == "keep" else []
-    outcome = [
-        "applied",
-        "before",
-        f"CASE WHEN NOT applied THEN before WHEN NOT _deletes THEN {_written(schema, kept)} END"
-        " AS after",
-    ]
-    if sequence_by:
-        outcome.append(
-            f"IF(applied, IF(_deletes, _incoming, NULL), IF(_gone, _stored, NULL)) AS {TOMBSTONE}"
-        )
-    return (
-        joined.unionByName(keyless, allowMissingColumns=True)
-        .selectExpr("*", f"{applied} AS applied", "IF(_gone, NULL, _stored) AS before")
-        .selectExpr(*outcome)
+
+def match_every_copy(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The pairs of a merge whose target may repeat keys; a hot key is spread over several tasks.
+
+    A strict merge's source may repeat the keys that the target lacks. Each row is then inserted.
+    """
+    stored, incoming = _stored(target, rule.keys), _incoming(source, feed.row_schema(target), rule)
+    if rule.order:
+        incoming = _winners(incoming, rule.keys, "_incoming")
+    keyed, keyless = split_keyless(incoming, rule.keys)
+    unmatched = keyed.join(distinct_keys(stored, rule.keys), list(rule.keys), "left_anti")
+    matches = salted_left_join(stored, keyed, rule.keys).unionByName(
+        unmatched.unionByName(keyless), allowMissingColumns=True
     )
+    return _pairs(matches, target, source, rule)
 
 
 def merged_rows(pairs: DataFrame) -> DataFrame:
-    """The target's rows after the merge that :func:`match_rows` describes."""
-    return pairs.where("after IS NOT NULL").select("after.*")
+    """The target's rows after the merge."""
+    return _settled(pairs).where("after IS NOT NULL").select("after.*")
 
 
 def merge_changes(pairs: DataFrame) -> DataFrame:
-    """The change feed of the merge that :func:`match_rows` describes."""
-    return change_images(pairs.where("applied"))
+    """The change feed of the merge, with the tombstones that it leaves."""
+    return feed.change_images(pairs.where("applied"))
 
 
-def _incoming(
-    source: DataFrame,
-    schema: StructType,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    delete_when: Column | None,
-) -> tuple[DataFrame, DataFrame]:
-    """The source as structs in the target's schema: each key's winner, and the keyless rows."""
-    marks = {"_deletes": F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)}
-    if order_by:
-        marks["_order"] = F.struct(*quote_all(order_by))
+def merge_outcome(pairs: DataFrame) -> DataFrame:
+    """The merged table and its feed in one: the changes, all unchanged rows and all tombstones."""
+    return feed.change_images(_settled(pairs), with_unchanged=True)
+
+
+def _settled(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("after", F.expr("IF(applied, after, before)"))
+
+
+def _stored(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's side of a match: its ``row``, and whether that is ``gone``."""
+    gone, order = "false", "0"
+    if CHANGE_TYPE in target.columns:
+        # Within one version a key's tombstone sorts after its delete, and so is the one to count.
+        gone = f"{CHANGE_TYPE} IN ('{DELETE}', '{TOMBSTONE}')"
+        order = f"struct({COMMIT_VERSION}, {CHANGE_TYPE} = '{TOMBSTONE}')"
+    side = f"struct(struct({name_list(feed.row_schema(target).names)}) AS row, {gone} AS gone)"
+    return target.selectExpr(*quote_all(keys), f"{side} AS _stored", f"{order} AS _stored_order")
+
+
+def _incoming(source: DataFrame, schema: StructType, rule: MergeRule) -> DataFrame:
+    """The source's side of a match, in the target's schema."""
+    marks = {
+        "_gone": F.expr("false") if rule.delete_when is None else rule.delete_when,
+        "_incoming_order": F.expr(f"struct({name_list(rule.order)})" if rule.order else "0"),
+    }
     marked = source.withColumns(marks)
     aligned = align_to(marked, StructType([*schema, *(marked.schema[name] for name in marks)]))
-    packed = aligned.selectExpr(
-        *quote_all(keys), f"struct({name_list(schema.names)}) AS _incoming", *marks
-    )
-    keyed, keyless = split_keyless(packed, keys)
-    if order_by:
-        keyed = greatest_per_group(keyed, keys, ["_order"])
-    return keyed.drop("_order"), keyless.where("NOT _deletes").drop("_order")
+    side = f"struct(struct({name_list(schema.names)}) AS row, _gone AS gone)"
+    return aligned.selectExpr(*quote_all(rule.keys), f"{side} AS _incoming", "_incoming_order")
 
 
-def _fields(row: str, names: Sequence[str]) -> str:
-    return "struct(" + ", ".join(f"{row}.{quote(name)}" for name in names) + ")"
+def _winners(rows: DataFrame, keys: Sequence[str], *sides: str) -> DataFrame:
+    """Per key, the last row of each side. Rows without a key stay as they are."""
+    keyed, keyless = split_keyless(rows, keys)
+    last = [F.expr(f"max_by({side}, {side}_order) AS {side}") for side in sides]
+    winners = keyed.groupBy(*quote_all(keys)).agg(*last)
+    return winners.union(keyless.selectExpr(*quote_all(keys), *sides))
 
 
-def _written(schema: StructType, kept: Sequence[str]) -> str:
-    """The incoming row, with the ``kept`` columns taken from the row that it replaces."""
-    if not kept:
-        return "_incoming"
-    values = (f"{'before' if name in kept else '_incoming'}.{quote(name)}" for name in schema.names)
-    return f"struct({', '.join(values)})"
+def _pairs(matches: DataFrame, target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    applied = "_incoming IS NOT NULL"
+    outcome = [
+        "IF(_stored.gone, NULL, _stored.row) AS before",
+        "IF(_incoming.gone, NULL, _incoming.row) AS after",
+    ]
+    if rule.sequence_by:
+        new, old = (_fields(f"{side}.row", rule.sequence_by) for side in ("_incoming", "_stored"))
+        applied += f" AND (_stored IS NULL OR {new} > {old})"
+        deciding = f"IF({applied}, _incoming, _stored)"
+        outcome.append(f"IF({deciding}.gone, {deciding}.row, NULL) AS {TOMBSTONE}")
+    pairs = matches.selectExpr(f"{applied} AS applied", *outcome)
+    if rule.missing == "keep":
+        after = F.col("after")
+        for field in missing_fields(source.schema, feed.row_schema(target)):
+            after = after.withField(quote(field.name), F.col("before")[field.name])
+        pairs = pairs.withColumn("after", after)
+    return rule.update(pairs) if rule.update else pairs
+
+
+def _fields(row: str, names: Sequence[str]) -> str:
+    return "struct(" + ", ".join(f"{row}.{quote(name)}" for name in names) + ")"

@@ -1,7 +1,6 @@
 """Matching columns by name between a batch and a table. As in Spark, case doesn't matter."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 
@@ -27,5 +26,4 @@ def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
     Absent columns become typed nulls and surplus ones are dropped. A type that can't be stored
     in the wanted one, such as text in a number column, is an error rather than a silent null.
     """
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in missing_fields(rows.schema, schema)}
-    return rows.withColumns(absent).to(schema.toNullable())
+    return rows.to(schema.toNullable())

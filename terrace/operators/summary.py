@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from terrace.functions.names import name_list, quote_all
 from terrace.operators import feed, tally
+from terrace.operators.tally import TALLY
 
 # The group columns as one struct, so that a null group value matches like any other.
 GROUP = "_group"
-TALLY = "_tally"
 
 
 @dataclass(frozen=True)
@@ -64,51 +64,59 @@ class Summary:
         ]
 
     def tallied(self, rows: DataFrame) -> DataFrame:
-        """The summary of ``rows`` in the form that :meth:`patch` needs, with each group's tally."""
-        return self._with_tally(self._entries(rows, F.lit(1)))
+        """The summary of ``rows`` in the form that can be patched: with each group's tally."""
+        return self._tallies(rows, F.lit(1)).selectExpr(*self._tallied_columns(GROUP))
 
-    def touched(self, changes: DataFrame) -> DataFrame:
-        """The groups that a changed row left, entered or stayed in."""
-        return changes.selectExpr(f"struct({name_list(self.groups)}) AS {GROUP}").distinct()
+    def corrections(self, changes: DataFrame) -> DataFrame:
+        """Per group that a changed row left, entered or stayed in, what its tally must gain.
 
-    def patch(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The ``before`` and ``after`` row of each touched group; an emptied one has no ``after``.
-
-        ``stored`` holds the tallied rows of the :meth:`touched` groups. The summarised rows are
-        not read, so the work follows the size of ``changes`` alone. They must be an exact feed,
-        with both images of every update and no row twice.
+        The summarised rows are not read, so the work follows the size of ``changes`` alone. They
+        must be an exact feed, with both images of every update and no row twice.
         """
-        carried = stored.selectExpr(*quote_all(self.groups), f"inline({TALLY})")
-        patched = self._with_tally(carried.unionByName(self._entries(changes, feed.weight())))
-        row = f"struct({name_list(patched.columns)})"
-        before = stored.selectExpr(GROUP, f"{row} AS before")
-        after = patched.selectExpr(GROUP, f"IF(size({TALLY}) > 0, {row}, NULL) AS after")
-        return after.join(before, GROUP, "left").select("before", "after")
-
-    def from_tally(self) -> list[Column]:
-        """Aggregates over combined tally entries that give the figures."""
-        position = self.measures.index
-        return [
-            tally.row_count().alias(self.count),
-            *[tally.total(position(column)).alias(name) for name, column in self.sums.items()],
-            *[
-                F.try_divide(tally.total(position(c)), tally.value_count(position(c))).alias(name)
-                for name, c in self.means.items()
-            ],
-        ]
+        return self._tallies(changes, feed.weight())
 
-    def _entries(self, rows: DataFrame, weight: Column) -> DataFrame:
-        return tally.entries(rows, self.groups, self.measures, weight)
+    def patch(self, pairs: DataFrame) -> DataFrame:
+        """The update for merging :meth:`corrections` into a :meth:`tallied` summary.
 
-    def _with_tally(self, entries: DataFrame) -> DataFrame:
-        remaining = f"collect_list(IF(row_count != 0, struct({name_list(tally.ENTRY)}), NULL))"
+        It adds the tallies and works the figures out anew; an emptied group is deleted.
+        """
+        row = f"struct({', '.join(self._tallied_columns(f'after.{GROUP}'))})"
         return (
-            tally.add_up(entries, self.groups)
-            .groupBy(F.struct(*quote_all(self.groups)).alias(GROUP))
-            .agg(*self.from_tally(), F.expr(f"sort_array({remaining}) AS {TALLY}"))
-            .select(f"{GROUP}.*", *quote_all(self.figures), GROUP, TALLY)
+            pairs.selectExpr("*", f"{tally.plus(f'before.{TALLY}', f'after.{TALLY}')} AS {TALLY}")
+            .withColumn("after", F.expr(f"IF(size({TALLY}) > 0, {row}, NULL)"))
+            .drop(TALLY)
         )
 
+    def after_each(self, changes: DataFrame, step: str, steps: Sequence[int]) -> DataFrame:
+        """The summary after each of ``steps``, from an exact feed that starts with an empty table.
+
+        The feed's column ``step`` says when each change came. The feed is read once, and only its
+        tally entries are repeated for the later steps.
+        """
+        groups = [step, *self.groups]
+        entries = tally.entries(changes, groups, self.measures, feed.weight())
+        tallies = tally.gather(tally.entries_so_far(entries, self.groups, step, steps), groups)
+        return tallies.where(f"size({TALLY}) > 0").selectExpr(*quote_all(groups), *self._figures())
+
+    def _tallies(self, rows: DataFrame, weight: Column) -> DataFrame:
+        tallies = tally.gather(tally.entries(rows, self.groups, self.measures, weight), self.groups)
+        return tallies.selectExpr(f"struct({name_list(self.groups)}) AS {GROUP}", TALLY)
+
+    def _tallied_columns(self, group: str) -> list[str]:
+        values = [f"{group}.{name} AS {name}" for name in quote_all(self.groups)]
+        return [*values, *self._figures(), f"{group} AS {GROUP}", TALLY]
+
+    def _figures(self) -> list[str]:
+        """SQL for the figures of a group, from its tally."""
+        at = self.measures.index
+        sums = [tally.total(at(column)) for column in self.sums.values()]
+        means = [
+            f"try_divide({tally.total(at(column))}, {tally.value_count(at(column))})"
+            for column in self.means.values()
+        ]
+        figures = zip([tally.row_count(), *sums, *means], quote_all(self.figures))
+        return [f"{value} AS {name}" for value, name in figures]
+
 
 def refresh_groups(
     summary: DataFrame,

@@ -4,8 +4,8 @@ Subtracting from a floating-point total goes wrong in two ways: a NaN or an infi
 and a huge value that came and went takes the digits of the others with it. So each value is
 written as a whole number of ``units`` times a ``unit``, a power of two that suits its size, and
 the whole numbers are summed per unit as decimals, which is exact in any order. Null, NaN and the
-infinities are their own unit. A tally has one entry per group, measure and unit; there are fewer
-than 270 units, and ordinary whole numbers all share one.
+infinities are their own unit. A group's *tally* is a sorted array with one entry per measure and
+unit; there are fewer than 270 units, and ordinary whole numbers all share one.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.names import quote, quote_all
 
-ENTRY = ("measure", "unit", "row_count", "units")
+TALLY = "_tally"
 
 # One unit serves eight binary orders of magnitude. It divides every double among them, and the
 # quotient stays under 2**62.
@@ -24,52 +24,83 @@ _UNIT = """CASE
     WHEN _value = rint(_value) AND abs(_value) < 1e18 THEN 1
     ELSE pow(2, greatest(8 * floor(log2(abs(_value)) / 8) - 53, -1074))
 END"""
-_FINITE = "abs(unit) < double('inf')"
+_UNITS = "IF(abs(unit) < double('inf'), bigint(_value / unit), 1)"
+_REMAINING = "sort_array(filter({entries}, e -> e.row_count != 0 OR e.units != 0))"
 
 
 def entries(
     rows: DataFrame, groups: Sequence[str], measures: Sequence[str], weight: Column
 ) -> DataFrame:
-    """One entry per row and measure, counted ``weight`` times. ``measure`` is its position."""
+    """The tally entries of ``rows``, each row counted ``weight`` times or, if that is null, not.
+
+    There is one entry per group, ``measure`` (its position in ``measures``) and ``unit``.
+    """
     values = ", ".join(f"{i}, double({quote(name)})" for i, name in enumerate(measures))
-    groups = quote_all(groups)
-    return (
-        rows.withColumn("_weight", weight.cast("bigint"))
+    stacked = f"stack({len(measures)}, {values}) AS (measure, _value)"
+    return _add_up(
+        rows.withColumn("_weight", weight)
         .where("_weight IS NOT NULL")
-        .selectExpr(*groups, "_weight", f"stack({len(measures)}, {values}) AS (measure, _value)")
+        .selectExpr(*quote_all(groups), "bigint(_weight) AS row_count", stacked)
         .selectExpr("*", f"{_UNIT} AS unit")
-        .selectExpr(
-            *groups,
-            "measure",
-            "unit",
-            "_weight AS row_count",
-            f"CAST(_weight * IF({_FINITE}, bigint(_value / unit), 1) AS decimal(38, 0)) AS units",
-        )
+        .selectExpr("*", f"CAST(row_count * {_UNITS} AS decimal(38, 0)) AS units"),
+        groups,
     )
 
 
-def add_up(tally: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Combine the entries that agree in group, measure and unit."""
-    return tally.groupBy(*quote_all(groups), "measure", "unit").agg(
-        F.expr("sum(row_count) AS row_count"), F.expr("sum(units) AS units")
+def entries_so_far(
+    entries: DataFrame, groups: Sequence[str], step: str, steps: Sequence[int]
+) -> DataFrame:
+    """For each of ``steps``, the sum of a group's ``entries`` whose ``step`` is no greater."""
+    listed = f"CAST(array({', '.join(f'{number}L' for number in steps)}) AS array<bigint>)"
+    later = F.expr(f"explode(filter({listed}, _step -> _step >= {quote(step)}))")
+    return _add_up(entries.withColumn(step, later), [*groups, step])
+
+
+def gather(entries: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group of ``entries`` with its tally. That is empty if everything in it cancels out."""
+    listed = "collect_list(struct(measure, unit, row_count, units))"
+    tally = F.expr(f"{_REMAINING.format(entries=listed)} AS {TALLY}")
+    return entries.groupBy(*quote_all(groups)).agg(tally)
+
+
+def plus(first: str, second: str) -> str:
+    """SQL for the sum of two tallies. The first may be null."""
+    maps = ", ".join(
+        f"map_from_arrays(transform({tally}, e -> struct(e.measure, e.unit)), {tally})"
+        for tally in (first, second)
     )
+    added = f"""map_values(map_zip_with({maps}, (k, a, b) -> struct(
+        k.measure AS measure,
+        k.unit AS unit,
+        coalesce(a.row_count, 0) + coalesce(b.row_count, 0) AS row_count,
+        coalesce(a.units, 0) + coalesce(b.units, 0) AS units
+    )))"""
+    return f"IF({first} IS NULL, {second}, {_REMAINING.format(entries=added)})"
+
+
+def row_count() -> str:
+    """SQL for the number of rows in the tally."""
+    return f"aggregate({TALLY}, 0L, (n, e) -> IF(e.measure = 0, n + e.row_count, n))"
 
 
-def row_count() -> Column:
-    """Aggregate: the number of rows in a group."""
-    return F.expr("sum(row_count) FILTER (WHERE measure = 0)")
+def value_count(measure: int, finite_only: bool = False) -> str:
+    """SQL for the number of a measure's values in the tally that aren't null."""
+    counts = _counts(measure, finite_only)
+    return f"aggregate({TALLY}, 0L, (n, e) -> IF({counts}, n + e.row_count, n))"
 
 
-def value_count(measure: int, finite_only: bool = False) -> Column:
-    """Aggregate: the number of values of a measure that aren't null."""
-    return F.expr(f"sum(IF({_counts(measure, finite_only)}, row_count, 0))")
+def total(measure: int, finite_only: bool = False) -> str:
+    """SQL for what ``sum`` gives for a measure's values in the tally: null if there are none."""
+    added = f"IF({_counts(measure, finite_only)}, coalesce(s, 0D) + double(e.units) * e.unit, s)"
+    return f"aggregate({TALLY}, double(NULL), (s, e) -> {added})"
 
 
-def total(measure: int, finite_only: bool = False) -> Column:
-    """Aggregate over combined entries: what ``sum`` gives for the values that remain."""
-    remains = f"{_counts(measure, finite_only)} AND (row_count != 0 OR units != 0)"
-    return F.expr(f"sum(double(units) * unit) FILTER (WHERE {remains})")
+def _add_up(entries: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return entries.groupBy(*quote_all(groups), "measure", "unit").agg(
+        F.expr("sum(row_count) AS row_count"), F.expr("sum(units) AS units")
+    )
 
 
 def _counts(measure: int, finite_only: bool) -> str:
-    return f"measure = {measure} AND {_FINITE if finite_only else 'unit IS NOT NULL'}"
+    unit = "abs(e.unit) < double('inf')" if finite_only else "e.unit IS NOT NULL"
+    return f"e.measure = {measure} AND {unit}"

@@ -46,8 +46,8 @@ def bronze_first_load(spark: SparkSession, data_dir: str, root: str | None = Non
 def landing_to_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert each landed batch into bronze, one version per batch; returns the final table."""
     bronze = starting_bronze(spark, data_dir, root, "housing/merged")
-    with landed_batches(spark, data_dir) as landed:
-        merge_new_batches(bronze, landed)
+    with landed_batches(spark, data_dir, after=bronze.position(BATCH)) as landed:
+        merge_batches(bronze, landed)
     return bronze.read()
 
 
@@ -83,7 +83,7 @@ def batch_ledger_replay(spark: SparkSession, data_dir: str, root: str | None = N
     bronze = starting_bronze(spark, data_dir, lake.root, dataset)
     schedule = read_input(spark, data_dir, "run_schedule").select("run_id", BATCH)
     runs = []
-    with landed_batches(spark, data_dir) as landed:
+    with landed_batches(spark, data_dir, after=bronze.position(BATCH)) as landed:
         for run_id, batch_id in sorted(schedule.collect()):
             bronze = lake.table(BRONZE, dataset, KEYS)
             applied = not bronze.has_reached(BATCH, batch_id)
@@ -142,11 +142,10 @@ def starting_bronze(spark: SparkSession, data_dir: str, root: str | None, datase
     return bronze
 
 
-def merge_new_batches(bronze: Table, landed: dict[int, DataFrame]) -> None:
-    """Merge the batches that the table hasn't had yet, in order and each as one version."""
+def merge_batches(bronze: Table, landed: dict[int, DataFrame]) -> None:
+    """Merge batches in order, each as one version that carries its batch id."""
     for batch_id, rows in landed.items():
-        if not bronze.has_reached(BATCH, batch_id):
-            bronze.merge(rows, order_by=LANDING_ORDER, positions={BATCH: batch_id})
+        bronze.merge(rows, order_by=LANDING_ORDER, positions={BATCH: batch_id})
 
 
 def _merge_up_to(bronze: Table, landed: dict[int, DataFrame], last: int) -> int:

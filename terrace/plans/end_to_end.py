@@ -18,11 +18,11 @@ from terrace.housing import (
     MEASURES,
     with_labels,
 )
-from terrace.lake.history import summary_by_version, versions_by_position
+from terrace.lake.history import changes_by_position, versions_by_position
 from terrace.lake.layers import BATCH, Layers
 from terrace.lake.layout import BRONZE, LAYERS, Lake
-from terrace.lake.table import Table
 from terrace.operators import profile
+from terrace.operators.feed import CHANGE_TYPE
 from terrace.operators.summary import Summary
 from terrace.plans.inputs import csv_deliveries, landed_batches, read_input
 from terrace.reporting import RunLog
@@ -118,16 +118,18 @@ def layers_restart_after_stop(
         layers = block_layers(Lake(spark, lake.root), dataset, LANDING_ORDER)
         for batch_id, read_batch in readers:
             layers.run(batch_id, read_batch, log=log)
+    return _layer_totals(layers, list(landed))
+
+
+def _layer_totals(layers: Layers, batch_ids: Sequence[int]) -> DataFrame:
+    """The rows and population of each layer after each batch, from the layers' own feeds."""
     tables = (layers.landing, layers.bronze, layers.silver, layers.gold.table)
-    populations = ("population", "population", "population", "s_population")
-    return reduce(DataFrame.unionByName, map(_totals_by_batch, LAYERS, tables, populations))
-
-
-def _totals_by_batch(layer: str, table: Table, population: str) -> DataFrame:
-    totals = Summary((), count="row_count", sums={"total_population": population})
-    reached = versions_by_position(table, BATCH).items()
-    return (
-        from_records(table.spark, reached, "batch_id bigint, version bigint")
-        .join(summary_by_version(table, totals), "version")
-        .select("batch_id", F.lit(layer).alias("layer"), *totals.figures)
-    )
+    populations = ("population", "population", "population", "s_population AS population")
+    feeds = [
+        changes_by_position(table, BATCH).selectExpr(
+            f"_position AS {BATCH}", f"'{layer}' AS layer", CHANGE_TYPE, population
+        )
+        for layer, table, population in zip(LAYERS, tables, populations)
+    ]
+    totals = Summary(["layer"], count="row_count", sums={"total_population": "population"})
+    return totals.after_each(reduce(DataFrame.unionByName, feeds), BATCH, batch_ids)

@@ -21,7 +21,7 @@ from terrace.operators import feed, reports, tally, timeline
 from terrace.operators.distributions import quantile_edges
 from terrace.operators.summary import Summary
 from terrace.plans.inputs import read_input
-from terrace.plans.silver import COMMIT_DAY, days_not_applied, following_silver
+from terrace.plans.silver import days_not_applied, following_silver
 from terrace.sources.scratch import materialize
 
 
@@ -98,16 +98,12 @@ def gold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = with_labels(read_input(spark, data_dir, "housing_changes"))
     changes = changes.withColumn("commit_date", feed.commit_date())
     once = changes.select(feed.CHANGE_ID, feed.CHANGE_TYPE, *groups, *measures).distinct()
-    population, value = (F.coalesce(tally.total(m, finite_only=True), F.lit(0.0)) for m in (0, 1))
-    return (
-        tally.add_up(tally.entries(once, groups, measures, feed.weight()), groups)
-        .groupBy(*groups)
-        .agg(
-            tally.row_count().alias("block_delta"),
-            population.alias("population_delta"),
-            value.alias("value_delta"),
-            tally.value_count(1, finite_only=True).alias("value_count_delta"),
-        )
+    return tally.gather(tally.entries(once, groups, measures, feed.weight()), groups).selectExpr(
+        *groups,
+        f"{tally.row_count()} AS block_delta",
+        f"coalesce({tally.total(0, finite_only=True)}, 0) AS population_delta",
+        f"coalesce({tally.total(1, finite_only=True)}, 0) AS value_delta",
+        f"{tally.value_count(1, finite_only=True)} AS value_count_delta",
     )
 
 
@@ -147,8 +143,8 @@ def daily_gold(spark: SparkSession, data_dir: str, root: str | None) -> SummaryT
     silver = following_silver(lake, dataset, blocks)
     gold = lake.summary_table(dataset, GOLD)
     steps.follow_summary(silver, gold)
-    for day, changes in days_not_applied(silver, data_dir):
-        steps.merge_feed(silver, with_labels(changes), positions={COMMIT_DAY: day})
+    for changes, positions in days_not_applied(silver, data_dir):
+        steps.merge_feed(silver, changes, positions=positions)
         steps.follow_summary(silver, gold)
     return gold
 

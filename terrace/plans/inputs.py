@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.housing import MEASURES
-from terrace.operators.feed import commit_date
 from terrace.sources.archive import restore_deliveries
 from terrace.sources.parquet import read_parquet, write_parts
 from terrace.sources.scratch import working_folder
+from terrace.streaming.runner import BYTES_PER_MICRO_BATCH, parquet_stream
 
 _BLOCK = ", ".join(["id bigint", *(f"{name} double" for name in MEASURES)])
 
@@ -39,19 +39,24 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, input_path(data_dir, name), SCHEMAS.get(name))
 
 
-@contextmanager
-def landed_batches(spark: SparkSession, data_dir: str) -> Iterator[dict[int, DataFrame]]:
-    """The landed rows by ``batch_id``, each batch in a working folder of its own."""
-    with working_folder(spark, "batches") as folder:
-        yield write_parts(read_input(spark, data_dir, "housing_landing"), F.col("batch_id"), folder)
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = BYTES_PER_MICRO_BATCH
+) -> DataFrame:
+    """An input table as a stream of the files that arrive in it, with its declared schema."""
+    # Spark takes a plain path for a folder; as a pattern, it may also be a single file.
+    return parquet_stream(spark, input_path(data_dir, f"{{{name}}}"), SCHEMAS[name], max_bytes)
 
 
 @contextmanager
-def daily_changes(spark: SparkSession, data_dir: str) -> Iterator[dict[int, DataFrame]]:
-    """The collected feed by day of commit, counted from 1970, each in a working folder."""
-    changes = read_input(spark, data_dir, "housing_changes")
-    with working_folder(spark, "days") as folder:
-        yield write_parts(changes, F.unix_date(commit_date()), folder)
+def landed_batches(
+    spark: SparkSession, data_dir: str, after: int | None = None
+) -> Iterator[dict[int, DataFrame]]:
+    """The landed batches later than ``after`` by ``batch_id``, each in a working folder."""
+    rows = read_input(spark, data_dir, "housing_landing")
+    if after is not None:
+        rows = rows.where(F.col("batch_id") > after)
+    with working_folder(spark, "batches") as folder:
+        yield write_parts(rows, F.col("batch_id"), folder)
 
 
 @contextmanager

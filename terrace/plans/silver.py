@@ -1,10 +1,10 @@
 """Into silver: labelled blocks, kept current from bronze's change feed, with their side tables."""
 
 from collections.abc import Iterator
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.times import moment
@@ -14,14 +14,20 @@ from terrace.lake.history import version_metrics
 from terrace.lake.layout import SILVER, Lake
 from terrace.lake.steps import FEED_SEQUENCE
 from terrace.lake.table import Table
+from terrace.lake.versions import Positions
 from terrace.operators import conform, feed
 from terrace.operators.keys import greatest_per_group
-from terrace.plans.inputs import daily_changes, read_input
+from terrace.plans.inputs import read_input
+from terrace.sources.parquet import write_parts
 from terrace.sources.records import from_records
+from terrace.sources.scratch import working_folder
 
+# How far a table has followed the feed: daily runs store the first two, scheduled runs the third.
 COMMIT_DAY = "commit_day"
+COLLECTED = "collected_change_id"
 READ_UNTIL = "read_until"
-LAST_VERSION = "last_version"
+
+_EPOCH = date(1970, 1, 1)
 
 
 def silver_first_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -36,8 +42,8 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None
     """Keep silver current from bronze's change feed alone, one merge per day of commits."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
     silver = following_silver(Lake(spark, root), "housing/followed", blocks)
-    for day, changes in days_not_applied(silver, data_dir):
-        steps.merge_feed(silver, with_labels(changes), positions={COMMIT_DAY: day})
+    for changes, positions in days_not_applied(silver, data_dir):
+        steps.merge_feed(silver, changes, positions=positions)
     return silver.read().drop(*FEED_SEQUENCE)
 
 
@@ -50,16 +56,17 @@ def feed_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -
     lake, dataset = Lake(spark, root), "housing/scheduled"
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
     silver = following_silver(lake, dataset, blocks)
+    changes = with_labels(read_input(spark, data_dir, "housing_changes"))
     schedule = read_input(spark, data_dir, "run_schedule").select("started_at", "run_id")
-    runs = []
-    with daily_changes(spark, data_dir) as days:
+    # What earlier calls have read is on record as a run without an id.
+    runs = [(None, _read_until(silver), silver.head().number)]
+    with working_folder(spark, "days") as folder:
+        days = write_parts(_unread(changes, silver), F.unix_date(feed.commit_date()), folder)
         for started_at, run_id in sorted(schedule.collect()):
             silver = following_silver(lake, dataset, blocks)
-            changes_read = _catch_up(silver, days, started_at)
-            runs.append((run_id, changes_read, silver.position(LAST_VERSION), silver.head().number))
-    columns = "run_id bigint, changes_read bigint, last_version bigint, version bigint"
-    sizes = version_metrics(silver).select("version", F.col("row_count").alias("silver_rows"))
-    return from_records(spark, runs, columns).join(sizes, "version").drop("version")
+            _catch_up(silver, days, started_at)
+            runs.append((run_id, _read_until(silver), silver.head().number))
+    return _run_report(runs, changes, silver)
 
 
 def silver_conformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -107,31 +114,60 @@ def following_silver(lake: Lake, dataset: str, start: DataFrame) -> Table:
     return silver
 
 
-def days_not_applied(silver: Table, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
-    """The days of the collected feed after the table's stored position, with their changes."""
-    with daily_changes(silver.spark, data_dir) as days:
-        for day, changes in days.items():
-            if not silver.has_reached(COMMIT_DAY, day):
-                yield day, changes
-
+def days_not_applied(silver: Table, data_dir: str) -> Iterator[tuple[DataFrame, Positions]]:
+    """The labelled changes that the table lacks, a day at a time, with the positions they bring.
 
-def _catch_up(silver: Table, days: dict[int, DataFrame], until: datetime) -> int:
-    """Merge the changes from the stored position up to ``until``; returns how many there were."""
+    The table has a change if it has reached the day and the change had been collected by then.
+    Changes that were collected later for such days come first, all together.
+    """
+    changes = with_labels(read_input(silver.spark, data_dir, "housing_changes"))
+    (collected,) = changes.agg(F.max(feed.CHANGE_ID)).first()
+    day = F.unix_date(feed.commit_date())
+    if (reached := silver.position(COMMIT_DAY)) is not None:
+        later_day = F.col(feed.COMMIT_TIMESTAMP) >= moment(_EPOCH + timedelta(reached + 1))
+        changes = changes.where(later_day | (F.col(feed.CHANGE_ID) > silver.position(COLLECTED)))
+        day = F.greatest(day, F.lit(reached))
+    with working_folder(silver.spark, "days") as folder:
+        for number, rows in write_parts(changes, day, folder).items():
+            yield rows, {COMMIT_DAY: number, COLLECTED: collected}
+
+
+def _read_until(silver: Table) -> datetime:
     position = silver.position(READ_UNTIL)
-    after = datetime.fromisoformat(position) if position else datetime.min
-    open_days = [days[day] for day in days if _day_number(after) <= day <= _day_number(until)]
-    if not open_days:
-        return 0
-    due = feed.changes_until(reduce(DataFrame.unionByName, open_days), until)
-    due = due.where(F.col(feed.COMMIT_TIMESTAMP) > moment(after))
-    count, version = due.agg(F.count_distinct(feed.CHANGE_ID), F.max(feed.COMMIT_VERSION)).first()
-    if count:
-        if silver.has_reached(LAST_VERSION, version):
-            version = silver.position(LAST_VERSION)
-        positions = {READ_UNTIL: until.isoformat(), LAST_VERSION: version}
-        steps.merge_feed(silver, with_labels(due), positions=positions)
-    return count
-
-
-def _day_number(time: datetime) -> int:
-    return (time.date() - date(1970, 1, 1)).days
+    return datetime.fromisoformat(position) if position else datetime.min
+
+
+def _unread(changes: DataFrame, silver: Table) -> DataFrame:
+    return changes.where(F.col(feed.COMMIT_TIMESTAMP) > moment(_read_until(silver)))
+
+
+def _catch_up(silver: Table, days: dict[int, DataFrame], until: datetime) -> None:
+    """Merge the changes from the stored position up to ``until``, if there are any."""
+    first, last = ((time.date() - _EPOCH).days for time in (_read_until(silver), until))
+    open_days = [rows for day, rows in days.items() if first <= day <= last]
+    if open_days:
+        due = _unread(feed.changes_until(reduce(DataFrame.union, open_days), until), silver)
+        if not due.isEmpty():
+            steps.merge_feed(silver, due, positions={READ_UNTIL: until.isoformat()})
+
+
+def _run_report(runs: list[tuple], changes: DataFrame, silver: Table) -> DataFrame:
+    """The figures of all runs in one pass, from the position and version that each one left."""
+    turns = [(turn, run_id, version) for turn, (run_id, _, version) in enumerate(runs)]
+    committed = F.col(feed.COMMIT_TIMESTAMP)
+    read_in = [F.when(committed <= moment(until), turn) for turn, (_, until, _) in enumerate(runs)]
+    consumed = changes.groupBy(F.coalesce(*read_in).alias("turn")).agg(
+        F.count_distinct(feed.CHANGE_ID).alias("changes_read"),
+        F.max(feed.COMMIT_VERSION).alias("last_version"),
+    )
+    sizes = version_metrics(silver).selectExpr("version", "row_count AS silver_rows")
+    return (
+        from_records(silver.spark, turns, "turn int, run_id bigint, version bigint")
+        .join(consumed, "turn", "left")
+        .join(sizes, "version")
+        # The window sees one row per run.
+        .withColumn("last_version", F.max("last_version").over(Window.orderBy("turn")))
+        .where("run_id IS NOT NULL")
+        .fillna({"changes_read": 0})
+        .select("run_id", "changes_read", "last_version", "silver_rows")
+    )

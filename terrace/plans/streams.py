@@ -1,11 +1,11 @@
-"""The layers as streams over an inbox of arriving files.
+"""The layers as streams over input tables to which files keep being added.
 
-Each job replays an input table: it delivers the earlier part to a new inbox and runs its stream
-until that is used up, then delivers the rest and starts the stream again from its checkpoint.
+Each job takes in the files that have arrived since its last run in the same lake, and returns when
+there are no more. A run that stopped halfway is simply started again.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from terrace.lake.layout import BRONZE, LANDING, QUARANTINE, SILVER, Lake
 from terrace.lake.layout import GOLD as GOLD_LAYER
 from terrace.operators import feed
 from terrace.plans.gold import with_districts
-from terrace.plans.inputs import SCHEMAS, read_input
+from terrace.plans.inputs import read_input, stream_input
 from terrace.plans.silver import following_silver
 from terrace.sources import csv
 from terrace.sources.archive import restore_deliveries
@@ -35,49 +35,53 @@ from terrace.sources.records import from_records
 from terrace.sources.scratch import working_folder
 from terrace.streaming import sinks
 from terrace.streaming.lateness import divert_late_rows
-from terrace.streaming.runner import parquet_stream
-
-# The column by which the rows of each streamed input arrived.
-ARRIVAL_ORDER = {
-    "housing_csv": "delivery_id",
-    "housing_landing": BATCH,
-    "housing_changes": feed.CHANGE_ID,
-}
+from terrace.streaming.resends import first_arrivals
+
 ALLOWED_LAG = timedelta(hours=24)
 
 
-def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder for new CSV files and upsert each into bronze exactly once."""
-    bronze = Lake(spark).table(BRONZE, "housing/watched", KEYS, sequence_by=csv.LINE_ORDER)
-    with working_folder(spark, "inbox") as inbox:
-        for lines in _waves(spark, data_dir, "housing_csv"):
-            restore_deliveries(lines, inbox)
-            sinks.upsert_csv_files(inbox, BLOCK_SCHEMA, bronze)
+def watch_csv_folder(lake: Lake, inbox: str) -> DataFrame:
+    """Upsert each CSV file that is new under ``inbox`` into bronze exactly once; returns bronze.
+
+    Of a block's lines the last in the file with the greatest path counts, whenever that came.
+    """
+    bronze = lake.table(BRONZE, "housing/watched", KEYS, sequence_by=csv.LINE_ORDER)
+    sinks.upsert_csv_files(inbox, BLOCK_SCHEMA, bronze)
     if not bronze.exists():
-        return from_records(spark, [], BLOCK_SCHEMA.toDDL())
+        return from_records(lake.spark, [], BLOCK_SCHEMA.toDDL())
     return bronze.read().select(*BLOCK_COLUMNS)
 
 
-def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all archived deliveries into a new bronze table through :func:`watch_csv_folder`."""
+    with working_folder(spark, "inbox") as inbox:
+        restore_deliveries(read_input(spark, data_dir, "housing_csv"), inbox)
+        return watch_csv_folder(Lake(spark), inbox)
+
+
+def stream_landing_to_bronze(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Upsert landed rows into bronze as they arrive, taking only new files on each run."""
-    bronze = Lake(spark).table(BRONZE, "housing/streamed", KEYS, sequence_by=LANDING_ORDER)
-    for landed in _arrivals(spark, data_dir, "housing_landing"):
-        sinks.upsert_rows(landed.select(*BLOCK_COLUMNS, *LANDING_ORDER), bronze)
+    bronze = Lake(spark, root).table(BRONZE, "housing/streamed", KEYS, sequence_by=LANDING_ORDER)
+    landed = stream_input(spark, data_dir, "housing_landing")
+    sinks.upsert_rows(landed.select(*BLOCK_COLUMNS, *LANDING_ORDER), bronze)
     return bronze.read()
 
 
-def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_to_silver(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Follow bronze's change feed and keep silver current, also when changes come out of order."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    silver = following_silver(Lake(spark), "housing/streamed", blocks)
-    for changes in _arrivals(spark, data_dir, "housing_changes"):
-        sinks.apply_feed(with_labels(changes), silver)
+    silver = following_silver(Lake(spark, root), "housing/streamed", blocks)
+    sinks.apply_feed(with_labels(stream_input(spark, data_dir, "housing_changes")), silver)
     return silver.read().drop("last_change_id")
 
 
-def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Carry each micro-batch of landed rows through bronze and silver to gold."""
-    lake, dataset = Lake(spark), "housing/live"
+    lake, dataset = Lake(spark, root), "housing/live"
     bronze = lake.table(BRONZE, dataset, KEYS, sequence_by=LANDING_ORDER)
     silver, gold = lake.table(SILVER, dataset, KEYS), lake.summary_table(dataset, GOLD)
 
@@ -87,14 +91,13 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     steps.start_sequenced(bronze, read_input(spark, data_dir, "housing_blocks"), ["bigint"] * 2)
     follow()
-    for landed in _arrivals(spark, data_dir, "housing_landing"):
-        sinks.upsert_rows(landed, bronze, then=follow)
+    sinks.upsert_rows(stream_input(spark, data_dir, "housing_landing"), bronze, then=follow)
     return gold.read()
 
 
-def stream_district_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_district_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep per-district totals current from the streamed change feed and the site table."""
-    lake, dataset, summary = Lake(spark), "housing/districts", summary_by("district_id")
+    lake, dataset, summary = Lake(spark, root), "housing/districts", summary_by("district_id")
     blocks = read_input(spark, data_dir, "housing_blocks").select(*KEYS, *summary.measures)
     silver = following_silver(lake, dataset, blocks)
     gold = lake.summary_table(dataset, summary)
@@ -103,76 +106,55 @@ def stream_district_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         steps.follow_summary(silver, gold, lambda rows: with_districts(rows, data_dir))
 
     follow()
-    for changes in _arrivals(spark, data_dir, "housing_changes"):
-        sinks.apply_feed(changes, silver, then=follow)
+    sinks.apply_feed(stream_input(spark, data_dir, "housing_changes"), silver, then=follow)
     return gold.read()
 
 
-def stream_hourly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count incoming updates per hour of change time and region, without resent rows.
-
-    A row may be resent or arrive at any later time, so there is no watermark to drop state by.
-    """
+def stream_hourly_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count incoming updates per hour of change time and region, without resent rows."""
     groups = ["hour_start", "california_region"]
-    hourly = Lake(spark).table(GOLD_LAYER, "housing/hourly_updates", groups)
-    for landed in _arrivals(spark, data_dir, "housing_landing"):
-        counts = (
-            with_labels(landed)
-            .where("updated_at IS NOT NULL")
-            .select("row_id", "id", "updated_at", "california_region")
-            .dropDuplicates(["row_id"])
-            .withColumn("hour_start", hour_start(F.col("updated_at")))
-            .groupBy(*groups)
-            .agg(
-                F.count("*").alias("update_count"),
-                F.count_if(F.isnull("id")).alias("null_id_count"),
-                F.max("updated_at").alias("last_updated_at"),
-            )
-        )
-        sinks.store_updates(counts, hourly)
+    hourly = Lake(spark, root).table(GOLD_LAYER, "housing/hourly_updates", groups)
+    landed = with_labels(stream_input(spark, data_dir, "housing_landing"))
+    updates = landed.where("updated_at IS NOT NULL").selectExpr(
+        "row_id", "updated_at", "california_region", "id IS NULL AS lacks_id"
+    )
+    figures = {
+        "update_count": sinks.RunningFigure(F.count("*"), add),
+        "null_id_count": sinks.RunningFigure(F.count_if("lacks_id"), add),
+        "last_updated_at": sinks.RunningFigure(F.max("updated_at"), F.greatest),
+    }
+    once = first_arrivals(updates).withColumn("hour_start", hour_start(F.col("updated_at")))
+    sinks.accumulate(once, hourly, figures)
     return hourly.read()
 
 
-def stream_group_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_moves(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pair the two images of each streamed update, and keep those that change a block's group.
 
     A later image may take a move back, so the table gets deletes as well as upserts.
     """
     update = [*KEYS, "feed_version"]
-    moves = Lake(spark).table(GOLD_LAYER, "housing/group_moves", update)
-    for changes in _arrivals(spark, data_dir, "housing_changes"):
-        paired = feed.pair_updates(with_labels(changes), KEYS, LABELS)
-        labels = paired.select(*KEYS, feed.COMMIT_VERSION, "before.*", "after.*").toDF(
-            *update, "old_age", "old_region", "new_age", "new_region"
-        )
-        stayed = F.expr("old_age = new_age AND old_region = new_region")
-        sinks.store_updates(labels, moves, delete_when=stayed)
+    moves = Lake(spark, root).table(GOLD_LAYER, "housing/group_moves", update)
+    changes = with_labels(stream_input(spark, data_dir, "housing_changes"))
+    labels = (
+        feed.pair_updates(changes, KEYS, LABELS)
+        .select(*KEYS, feed.COMMIT_VERSION, "before.*", "after.*")
+        .toDF(*update, "old_age", "old_region", "new_age", "new_region")
+    )
+    stayed = F.expr("old_age = new_age AND old_region = new_region")
+    sinks.store_updates(labels, moves, delete_when=stayed)
     return moves.read().withColumnRenamed("feed_version", feed.COMMIT_VERSION)
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert the landed rows that lag more than a day behind the stream into a side table."""
-    lake = Lake(spark)
+def stream_late_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Divert the landed rows that lag more than a day behind the stream into a side table.
+
+    A micro-batch takes all files that have arrived, since a file may hold rows of any batch.
+    """
+    lake = Lake(spark, root)
     marks = lake.table(LANDING, "housing/high_marks", [BATCH], sequence_by=["updated_at"])
+    on_time = lake.table(LANDING, "housing/on_time", ["row_id"], sequence_by=[BATCH])
     late = lake.table(QUARANTINE, "housing/late", ["row_id"], sequence_by=[BATCH])
-    for landed in _arrivals(spark, data_dir, "housing_landing"):
-        divert_late_rows(landed, marks, late, lake.path(LANDING, "housing/on_time"), ALLOWED_LAG)
+    landed = stream_input(spark, data_dir, "housing_landing", max_bytes=None)
+    divert_late_rows(landed, marks, on_time, late, ALLOWED_LAG)
     return late.read().select("row_id", BATCH, "id", "updated_at", "cutoff")
-
-
-def _waves(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
-    """All rows of an input table in two parts: those that arrived earlier and those after them."""
-    rows, arrival = read_input(spark, data_dir, name), F.col(ARRIVAL_ORDER[name])
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first == last:
-        return [rows]
-    middle = (first + last) // 2
-    return [rows.where(arrival <= middle), rows.where(arrival > middle)]
-
-
-def _arrivals(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
-    """Deliver each wave of an input table to a new inbox, and then yield the stream over it."""
-    with working_folder(spark, "inbox") as inbox:
-        for rows in _waves(spark, data_dir, name):
-            rows.write.mode("append").parquet(inbox)
-            yield parquet_stream(spark, inbox, SCHEMAS[name])

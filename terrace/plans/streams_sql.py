@@ -48,8 +48,12 @@ FROM {UPDATES} WHERE old_age <> new_age OR old_region <> new_region
 """
 
 STREAM_LATE_ROWS = """
-SELECT DISTINCT row_id, batch_id, id, updated_at, max(updated_at) OVER (
-    ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-) - INTERVAL 24 HOUR AS cutoff
-FROM housing_landing QUALIFY updated_at < cutoff
+WITH cutoffs AS (
+    SELECT batch_id, max(max(updated_at)) OVER (
+        ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - INTERVAL 24 HOUR AS cutoff
+    FROM housing_landing GROUP BY batch_id
+)
+SELECT DISTINCT row_id, batch_id, id, updated_at, cutoff
+FROM housing_landing JOIN cutoffs USING (batch_id) WHERE updated_at < cutoff
 """

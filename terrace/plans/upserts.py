@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.housing import BLOCK_COLUMNS, KEYS, LANDING_ORDER
 from terrace.lake import steps
+from terrace.lake.layers import BATCH
 from terrace.lake.layout import BRONZE, Lake, table_name
 from terrace.operators.merge import Missing
 from terrace.operators.schema import align_to
-from terrace.plans.bronze import merge_new_batches, starting_bronze
+from terrace.plans.bronze import merge_batches, starting_bronze
 from terrace.plans.inputs import landed_batches, read_input
 from terrace.sources import catalog
 from terrace.sources.parquet import write_new
@@ -52,7 +53,7 @@ def upsert_repeated_target_keys(
     bronze = Lake(spark, root).table(BRONZE, "housing/unchecked", KEYS)
     if not bronze.exists():
         bronze.create(read_input(spark, data_dir, "housing_landing").select(*BLOCK_COLUMNS))
-    bronze.merge(read_input(spark, data_dir, "housing_snapshot"))
+    bronze.merge(read_input(spark, data_dir, "housing_snapshot"), unique_keys=True)
     return bronze.read()
 
 
@@ -62,8 +63,8 @@ def upsert_newest_wins(spark: SparkSession, data_dir: str, root: str | None = No
     bronze = Lake(spark, root).table(BRONZE, "housing/newest", KEYS, sequence_by=sequence)
     blocks = read_input(spark, data_dir, "housing_blocks")
     steps.start_sequenced(bronze, blocks, ["timestamp_ntz", "bigint", "bigint"])
-    with landed_batches(spark, data_dir) as landed:
-        merge_new_batches(bronze, {n: rows.dropna(subset=KEYS) for n, rows in landed.items()})
+    with landed_batches(spark, data_dir, after=bronze.position(BATCH)) as landed:
+        merge_batches(bronze, {n: rows.dropna(subset=KEYS) for n, rows in landed.items()})
     return bronze.read().drop(*LANDING_ORDER)
 
 

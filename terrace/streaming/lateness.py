@@ -17,13 +17,14 @@ from terrace.streaming.runner import MICRO_BATCH, drain
 
 
 def divert_late_rows(
-    stream: DataFrame, marks: Table, late: Table, on_time_folder: str, allowed: timedelta
+    stream: DataFrame, marks: Table, on_time: Table, late: Table, allowed: timedelta
 ) -> None:
-    """Send each row to the table ``late``, with its ``cutoff``, or else to ``on_time_folder``.
+    """Send each row to the table ``late``, with its ``cutoff``, or else to ``on_time``.
 
     A batch's cutoff is ``allowed`` before the greatest event time in all lower batches, which must
     have arrived no later than it. ``marks`` keeps those times: its key is the stream's batch
-    column and its sequence the event time. ``late`` holds a resent row once.
+    column and its sequence the event time. The other two are sequenced tables keyed by a row's
+    identity, so they hold a resent row once.
     """
     (batch,), (event_time,) = marks.keys, marks.sequence_by
     # This window sees one row per batch.
@@ -33,10 +34,9 @@ def divert_late_rows(
 
     def commit(rows: DataFrame, positions: Positions) -> None:
         # The first two writes change nothing when repeated; the last one records the position.
-        steps.load(marks, rows.groupBy(batch).agg(F.max(event_time).alias(event_time)))
+        steps.load(marks, rows.select(batch, event_time))
         judged = attach(rows, marks.read().select(batch, cutoff), [batch])
-        on_time = judged.where(~is_late).select(*rows.columns)
-        on_time.write.parquet(f"{on_time_folder}/{MICRO_BATCH}={positions[MICRO_BATCH]}", "overwrite")
+        steps.load(on_time, judged.where(~is_late).select(*rows.columns))
         steps.load(late, judged.where(is_late), positions=positions)
 
     drain(stream, late, commit)

@@ -17,14 +17,24 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a long queue of files in several micro-batches, oldest first."""
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+def file_stream(
+    spark: SparkSession, max_bytes: int | None = BYTES_PER_MICRO_BATCH
+) -> DataStreamReader:
+    """A reader that works off a long queue of files in micro-batches of ``max_bytes``, oldest first.
+
+    With None, a micro-batch takes all files that have arrived.
+    """
+    return spark.readStream.options(**({"maxBytesPerTrigger": max_bytes} if max_bytes else {}))
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_bytes: int | None = BYTES_PER_MICRO_BATCH,
+) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``."""
-    return file_stream(spark).schema(schema).parquet(folder)
+    return file_stream(spark, max_bytes).schema(schema).parquet(folder)
 
 
 def drain(

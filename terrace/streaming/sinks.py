@@ -1,19 +1,28 @@
 """Streams into stored tables. The results don't depend on how input is ordered, cut or restarted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from terrace.functions.names import quote, quote_all
 from terrace.lake import steps
 from terrace.lake.table import Table
 from terrace.lake.versions import Positions
+from terrace.operators.merge import Update
 from terrace.sources import csv
-from terrace.sources.records import from_records
 from terrace.sources.scratch import computed_once
 from terrace.streaming.runner import drain, file_stream
 
 
+class RunningFigure(NamedTuple):
+    """An ``aggregate`` over some rows, and how to ``combine`` the results of two sets of rows."""
+
+    aggregate: Column
+    combine: Callable[[Column, Column], Column]
+
+
 def upsert_rows(stream: DataFrame, table: Table, then: Callable[[], object] | None = None) -> None:
     """Upsert streamed rows into a sequenced table, which the first input creates if it is absent."""
     drain(stream, table, lambda rows, positions: steps.load(table, rows, positions=positions), then)
@@ -46,12 +55,44 @@ def store_updates(updates: DataFrame, table: Table, delete_when: Column | None =
 
     The table's keys are the aggregate's groups. Groups that meet ``delete_when`` are left out.
     """
-    if not table.exists():
-        table.create(from_records(table.spark, [], updates.schema.toDDL()), unique_keys=True)
 
     def commit(rows: DataFrame, positions: Positions) -> None:
-        # A merge reads its source more than once, and each reading would update the state again.
-        with computed_once(rows, "micro-batch") as groups:
-            table.merge(groups, delete_when=delete_when, unique_keys=True, positions=positions)
+        _upsert_groups(table, rows, positions, delete_when=delete_when)
 
     drain(updates, table, commit)
+
+
+def accumulate(stream: DataFrame, table: Table, figures: Mapping[str, RunningFigure]) -> None:
+    """Keep running ``figures`` per key of ``table``: each micro-batch's are merged into them."""
+
+    def combined(pairs: DataFrame) -> DataFrame:
+        before, after = F.col("before"), F.col("after")
+        merged = after
+        for name, figure in figures.items():
+            merged = merged.withField(quote(name), figure.combine(before[name], after[name]))
+        return pairs.withColumn("after", F.when(before.isNull(), after).otherwise(merged))
+
+    def commit(rows: DataFrame, positions: Positions) -> None:
+        aggregates = [figure.aggregate.alias(name) for name, figure in figures.items()]
+        groups = rows.groupBy(*quote_all(table.keys)).agg(*aggregates)
+        _upsert_groups(table, groups, positions, update=combined)
+
+    drain(stream, table, commit)
+
+
+def _upsert_groups(
+    table: Table,
+    groups: DataFrame,
+    positions: Positions,
+    delete_when: Column | None = None,
+    update: Update | None = None,
+) -> None:
+    if not table.exists():
+        kept = groups if delete_when is None else groups.where(~delete_when.eqNullSafe(True))
+        table.create(kept, unique_keys=True, positions=positions)
+        return
+    # A merge reads its source more than once, and each reading would update the state again.
+    with computed_once(groups, "micro-batch") as source:
+        table.merge(
+            source, delete_when=delete_when, update=update, unique_keys=True, positions=positions
+        )
