@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terrace.functions.names import quote_all
+
 
 def sha256_hex(text: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 bytes as they stand; null stays null."""
     return F.sha2(text.cast("string"), 256)
 
 
-def content_key(numbers: Sequence[Column]) -> Column:
-    """A 64-character key that is equal exactly for rows whose numbers are all equal.
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of ``columns``, for which null equals null, NaN equals NaN and 0 equals -0."""
+    # Spark's hash skips nulls, so without the flags (null, 1) would hash like (1, null).
+    flagged = ", ".join(f"{name} IS NULL, {name}" for name in quote_all(columns))
+    return F.expr(f"xxhash64({seed}, {flagged})")
+
 
-    Null equals null, NaN equals NaN, and 0 equals -0 (adding 0 drops the sign).
-    """
-    return sha256_hex(F.to_json(F.array(*[number + 0.0 for number in numbers])))
+def hex_digits(number: Column) -> Column:
+    """The 16 hex digits of a 64-bit integer."""
+    return F.lpad(F.hex(number), 16, "0")

@@ -88,7 +88,7 @@ def summary_by(*groups: str) -> Summary:
     )
 
 
-GOLD = summary_by(*LABELS)
+GOLD_SUMMARY = summary_by(*LABELS)
 
 
 def landing_faults() -> dict[str, Column]:

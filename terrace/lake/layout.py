@@ -63,6 +63,11 @@ class Lake:
             upkeep=self.upkeep,
         )
 
+    def open(self, layer: str, dataset: str) -> Table:
+        """A data set's existing table in a layer."""
+        name, path = table_name(layer, dataset), self.path(layer, dataset)
+        return Table.open(self.spark, name, path, self.upkeep)
+
     def summary_table(self, dataset: str, summary: Summary) -> SummaryTable:
         """A data set's gold table."""
         return SummaryTable(self.table(GOLD, dataset, [GROUP], hidden=[GROUP, TALLY]), summary)

@@ -1,0 +1,54 @@
+"""Checking that layers kept from changes still equal a recomputation from the layer before."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from terrace.functions.hashing import row_hash
+from terrace.lake.layout import GOLD, SILVER
+from terrace.lake.steps import Transform
+from terrace.lake.summary_table import SummaryTable
+from terrace.lake.table import Table
+from terrace.operators.schema import align_to
+
+Comparisons = Mapping[str, tuple[DataFrame, DataFrame]]
+
+
+def derived_layers(
+    bronze: Table, silver: Table, gold: SummaryTable, to_silver: Transform
+) -> Comparisons:
+    """What silver and gold hold, each with what it should hold. Gold's tallies compare exactly."""
+    return {
+        SILVER: (silver.read(), to_silver(bronze.read())),
+        GOLD: (gold.table.read(), gold.summary.tallied(silver.read())),
+    }
+
+
+def reconcile(layers: Comparisons) -> DataFrame:
+    """Per ``layer``: its ``stored_rows`` and ``expected_rows``, and whether the content ``agrees``.
+
+    Each side is reduced to a count and a sum of row hashes, so no row is shuffled.
+    """
+    sides = [
+        _fingerprint(align_to(rows, stored.schema)).withColumns(
+            {"layer": F.lit(layer), "is_stored": F.lit(is_stored)}
+        )
+        for layer, (stored, expected) in layers.items()
+        for is_stored, rows in ((True, stored), (False, expected))
+    ]
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy("layer")
+        .agg(
+            F.expr("max(n) FILTER (WHERE is_stored) AS stored_rows"),
+            F.expr("max(n) FILTER (WHERE NOT is_stored) AS expected_rows"),
+            F.expr("min(struct(n, checksum)) = max(struct(n, checksum)) AS agrees"),
+        )
+    )
+
+
+def _fingerprint(rows: DataFrame) -> DataFrame:
+    checksum = F.sum(row_hash(rows.columns).cast("decimal(38, 0)"))
+    return rows.agg(F.count("*").alias("n"), checksum.alias("checksum"))

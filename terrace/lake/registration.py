@@ -5,7 +5,6 @@ snapshot, and the changes since with one partition per version. Readers need not
 """
 
 import zlib
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -39,11 +38,10 @@ SELECT {columns} FROM {parts}_backlog WHERE NOT {keyed}
 class Registration:
     """The catalog entries of one stored table."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, hidden: Sequence[str]):
+    def __init__(self, spark: SparkSession, name: str, path: str):
         self._spark = spark
         self._name = name
         self._path = path
-        self._hidden = hidden
         self._namespace, self._short_name = name.split(".")
         self._published_query: str | None = None
 
@@ -56,29 +54,39 @@ class Registration:
         """The name of the external table over a version's snapshot."""
         return f"{self._parts(self._tag(version))}_snapshot"
 
+    def check_name(self) -> None:
+        """Raise if the name belongs to a table or view that wasn't registered here."""
+        taken = self._spark.catalog.tableExists(self._name)
+        if taken and _PARTS_PROPERTY not in catalog.properties(self._spark, self._name):
+            raise FileExistsError(f"the catalog already has a table {self._name}")
+
     def publish(self, version: Version) -> None:
         """Make the table's name show ``version``. After a merge, that is one more partition."""
-        parts, query = self._parts(self._tag(version)), self._query(version)
-        redefined = query != self._published_query
-        if redefined:
-            self._register_parts(version)
-        if version.backlog:
-            partitions = " ".join(
-                f"PARTITION ({COMMIT_VERSION} = {folder.version}) "
-                f"LOCATION {text_literal(f'{self._path}/{folder.name}')}"
-                for folder in version.backlog
-            )
-            self._spark.sql(f"ALTER TABLE {parts}_backlog ADD IF NOT EXISTS {partitions}")
-        if redefined:
-            self._replace_view(self._tag(version), query)
-        properties = {
+        tag, query, properties = self._tag(version), self._query(version), self._properties(version)
+        shown = catalog.properties(self._spark, self._name).get(_PARTS_PROPERTY)
+        if (shown, self._published_query) == (tag, query):
+            self._add_backlog(version)
+            catalog.set_properties(self._spark, self._name, properties, kind="VIEW")
+            return
+        if shown is None:
+            self.check_name()
+        self._register_parts(version)
+        self._add_backlog(version)
+        catalog.replace_view(self._spark, self._name, query, properties)
+        self._published_query = query
+        if shown not in (None, tag):
+            # These are external tables, so their files stay.
+            for part in ("snapshot", "backlog"):
+                self._spark.sql(f"DROP TABLE IF EXISTS {self._parts(shown)}_{part}")
+
+    def _properties(self, version: Version) -> dict[str, object]:
+        return {
             CHANGE_FEED_PROPERTY: "true",
             _PARTS_PROPERTY: self._tag(version),
             "terrace.location": self._path,
             "terrace.version": version.number,
             **{f"terrace.position.{name}": value for name, value in version.positions.items()},
         }
-        catalog.set_properties(self._spark, self._name, properties, kind="VIEW")
 
     def _tag(self, version: Version) -> str:
         """A new snapshot or schema gets parts with a new tag, so the view moves in one step."""
@@ -90,7 +98,7 @@ class Registration:
 
     def _query(self, version: Version) -> str:
         return (_CURRENT_ROWS if version.backlog else _SNAPSHOT_ROWS).format(
-            columns=name_list(name for name in version.schema.names if name not in self._hidden),
+            columns=name_list(name for name in version.schema.names if name not in version.hidden),
             parts=self._parts(self._tag(version)),
             keys=name_list(version.keys),
             keyed=has_key(version.keys),
@@ -113,11 +121,12 @@ class Registration:
             layout = f"PARTITIONED BY ({COMMIT_VERSION})"
             catalog.register_table(spark, name, self._path, version.feed_schema, layout)
 
-    def _replace_view(self, tag: str, query: str) -> None:
-        """Point the view at the parts with ``tag`` and unregister its earlier ones. Files stay."""
-        earlier = catalog.properties(self._spark, self._name).get(_PARTS_PROPERTY, tag)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._name} AS {query}")
-        self._published_query = query
-        if earlier != tag:
-            for part in ("snapshot", "backlog"):
-                self._spark.sql(f"DROP TABLE IF EXISTS {self._parts(earlier)}_{part}")
+    def _add_backlog(self, version: Version) -> None:
+        partitions = " ".join(
+            f"PARTITION ({COMMIT_VERSION} = {folder.version}) "
+            f"LOCATION {text_literal(f'{self._path}/{folder.name}')}"
+            for folder in version.backlog
+        )
+        if partitions:
+            name = f"{self._parts(self._tag(version))}_backlog"
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")

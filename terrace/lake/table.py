@@ -59,9 +59,17 @@ class Table:
         self.path = path
         self.keys = list(keys)
         self.sequence_by = list(sequence_by)
+        self.hidden = list(hidden)
         self._upkeep = upkeep
-        self._versions = Versions(spark, f"{path}/_versions")
-        self._registration = Registration(spark, name, path, hidden)
+        self._versions = Versions(spark, path)
+        self._registration = Registration(spark, name, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, path: str, upkeep: Upkeep = Upkeep()) -> "Table":
+        """An existing table, with the keys and other settings that it was stored with."""
+        head = cls(spark, name, path, keys=()).head()
+        settings = {"sequence_by": head.sequence_by, "hidden": head.hidden, "upkeep": upkeep}
+        return cls(spark, name, path, head.keys, **settings)
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -134,6 +142,7 @@ class Table:
         """Replace all rows and the schema in one step, creating the table if it is absent."""
         if reserved := sorted(set(rows.columns) & set(FEED_COLUMNS)):
             raise ValueError(f"the change feed needs these column names for itself: {reserved}")
+        self._registration.check_name()
         head = self.head() if self.exists() else None
         draft = self._draft(head, OVERWRITE if head else CREATE, rows.schema, positions)
         draft = replace(draft, unique_keys=unique_keys)
@@ -171,7 +180,8 @@ class Table:
             return self._commit_snapshot(draft, merge.merge_outcome(pairs))
         if self._upkeep.is_due(head) or self._upkeep.lacks_buckets(head):
             return self._rewrite(draft, source, rule)
-        pairs = merge.match_latest(self._stored(draft, near=source), source, rule)
+        stored = align_to(self._stored_for(draft, source), draft.feed_schema)
+        pairs = merge.match_latest(stored, source, rule)
         return self._commit_changes(draft, merge.merge_changes(pairs))
 
     def record(self, changes: DataFrame, *, positions: Positions | None = None) -> Version:
@@ -187,6 +197,22 @@ class Table:
         draft = self._draft(head, MERGE, widen(head.schema, feed.row_schema(changes)), positions)
         return self._commit_changes(draft, align_to(changes, draft.file_schema))
 
+    def sync(self, export: DataFrame, *, positions: Positions | None = None) -> Version:
+        """Make the table equal to a full export, deletes included, writing only what differs.
+
+        The keys of both must be unique and not null.
+        """
+        changes = feed.diff_snapshots(self.read(), export, self.keys)
+        return self.record(changes, positions=positions)
+
+    def restore(self, version: int) -> Version:
+        """Undo all later versions by a new one, which the tables that follow this one pick up.
+
+        Positions stay, so the undone input isn't loaded again.
+        """
+        earlier = self._version(version)
+        return self.overwrite(self.read(version), unique_keys=earlier.unique_keys)
+
     def advance(self, positions: Positions) -> Version:
         """Store new positions for input that turned out to hold no rows."""
         head = self.head()
@@ -198,7 +224,8 @@ class Table:
         if not head.backlog:
             return head
         draft = self._draft(head, COMPACT, head.schema, None)
-        return self._rewrite(draft, self._scan(head, []), MergeRule(self.keys, (), self.sequence_by))
+        no_rows = self._scan(head, [])
+        return self._rewrite(draft, no_rows, MergeRule(self.keys, sequence_by=self.sequence_by))
 
     def _version(self, number: int | None) -> Version:
         return self.head() if number is None else self._versions.get(number)
@@ -219,24 +246,31 @@ class Table:
             return self.spark.table(name).selectExpr("*", written_in)
         return self._scan(version, [version.snapshot])
 
-    def _stored(self, version: Version, near: DataFrame | None = None) -> DataFrame:
-        """The snapshot and the backlog as one feed, without preimages.
+    def _stored(self, version: Version) -> DataFrame:
+        """The snapshot and the backlog as one feed, without preimages."""
+        return feed.without_preimages(self._scan(version, [version.snapshot, *version.backlog]))
+
+    def _stored_for(self, version: Version, source: DataFrame) -> DataFrame:
+        """At least those :meth:`_stored` rows whose keys are in ``source``.
 
-        A bucketed snapshot is cut down to the keys of ``near`` where it lies, without a shuffle.
+        Spark broadcasts the keys if it finds them few enough. A bucketed snapshot is cut down
+        where it lies, however many they are.
         """
-        buckets = version.snapshot.buckets
-        if near is None or not buckets:
-            return feed.without_preimages(self._scan(version, [version.snapshot, *version.backlog]))
-        wanted = distinct_keys(align_to(near, version.schema), self.keys)
-        wanted = wanted.repartition(buckets, *quote_all(self.keys)).hint("shuffle_hash")
-        found = self._snapshot(version).join(wanted, self.keys, "left_semi")
-        return feed.without_preimages(self._scan(version, version.backlog).unionByName(found))
+        if self._upkeep.is_small(version):
+            return self._stored(version)
+        wanted = distinct_keys(align_to(source, version.schema), self.keys)
+        if not version.snapshot.buckets:
+            return self._stored(version).join(wanted, self.keys, "left_semi")
+        bucketed = wanted.repartition(version.snapshot.buckets, *quote_all(self.keys))
+        old = self._snapshot(version).join(bucketed.hint("shuffle_hash"), self.keys, "left_semi")
+        recent = self._scan(version, version.backlog).join(wanted, self.keys, "left_semi")
+        return feed.without_preimages(recent.unionByName(old))
 
     def _checked_head(self) -> Version:
         """The latest version, registered, and with what is known of its keys brought up to date."""
         head = self.head()
-        if head.keys != self.keys:
-            raise ValueError(f"{self.name} is keyed by {head.keys}, not by {self.keys}")
+        if (head.keys, head.sequence_by) != (self.keys, self.sequence_by):
+            raise ValueError(f"{self.name} has keys {head.keys} and sequence {head.sequence_by}")
         if not self._registration.is_published:
             self.register()
         if not head.unique_keys:
@@ -255,6 +289,8 @@ class Table:
             committed_at=str(datetime.now(UTC).replace(tzinfo=None)),
             schema=schema.toNullable(),
             keys=self.keys,
+            sequence_by=self.sequence_by,
+            hidden=self.hidden,
             unique_keys=bool(head and head.unique_keys),
             positions=(head.positions if head else {}) | (positions or {}),
             snapshot=head.snapshot if head else None,

@@ -16,7 +16,7 @@ class Upkeep:
     ``small_size``
         Up to this size, shuffling a table costs less than the extra stages that would avoid it.
     ``bucket_size``
-        What one task should have to read of a bucketed snapshot.
+        What one task should have to read of a snapshot. A larger snapshot is bucketed.
     ``folder_cost``
         Opening a folder costs as much as reading this many bytes.
     ``rewrite_cost``
@@ -25,12 +25,16 @@ class Upkeep:
         The most folders that a reader should have to open, however large the snapshot is.
     """
 
-    small_size: int = 64 << 20
+    small_size: int = 16 << 20
     bucket_size: int = 256 << 20
-    folder_cost: int = 2 << 20
-    rewrite_cost: float = 4.0
+    folder_cost: int = 1 << 20
+    rewrite_cost: float = 10.0
     backlog_versions: int = 500
 
+    def is_small(self, version: Version) -> bool:
+        """Whether a merge may as well shuffle all stored rows."""
+        return version.size <= self.small_size
+
     def is_due(self, version: Version) -> bool:
         """Whether the backlog should be folded into a new snapshot.
 
@@ -42,8 +46,8 @@ class Upkeep:
         return sum(readings) > rewrite or len(version.backlog) >= self.backlog_versions
 
     def lacks_buckets(self, version: Version) -> bool:
-        """Whether every merge would have to shuffle a large snapshot."""
-        return version.snapshot.size > self.small_size and not version.snapshot.buckets
+        """Whether every large merge would have to shuffle a large snapshot."""
+        return version.snapshot.size > self.bucket_size and not version.snapshot.buckets
 
     def buckets(self, spark: SparkSession, version: Version) -> int:
         """The bucket count of the next snapshot; 0 for a small table or one with repeated keys.
@@ -51,11 +55,10 @@ class Upkeep:
         It is a multiple of the shuffle partitions, so rows that have just been shuffled by key
         are in whole buckets already.
         """
-        size = sum(folder.size for folder in (version.snapshot, *version.backlog))
-        if size <= self.small_size or not version.unique_keys:
+        if version.size <= self.bucket_size or not version.unique_keys:
             return 0
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         buckets = min(shuffle_partitions(spark), most)
-        while buckets * self.bucket_size < size and 2 * buckets <= most:
+        while buckets * self.bucket_size < version.size and 2 * buckets <= most:
             buckets *= 2
         return buckets

@@ -35,12 +35,19 @@ class Version:
     committed_at: str
     schema: StructType
     keys: list[str]
+    sequence_by: list[str]
+    hidden: list[str]
     unique_keys: bool
     positions: Positions
     snapshot: Folder | None = None
     backlog: tuple[Folder, ...] = ()
     changes: Folder | None = None
 
+    @property
+    def size(self) -> int:
+        """The bytes on disk that a reader of this version has to go through."""
+        return sum(folder.size for folder in (self.snapshot, *self.backlog))
+
     @property
     def file_schema(self) -> StructType:
         """The columns of the table's files: its own and the change type."""
@@ -71,9 +78,9 @@ class Version:
 class Versions:
     """A table's version records, one small JSON file each, numbered from 0."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, table_folder: str):
         self._spark = spark
-        self._folder = folder
+        self._folder = f"{table_folder}/_versions"
         self._seen: dict[int, Version] = {}
 
     def __len__(self) -> int:

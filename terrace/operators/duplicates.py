@@ -2,31 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.hashing import content_key
-from terrace.functions.names import quote_all
-from terrace.operators.skew import attach
-from terrace.sources.scratch import materialize
+from terrace.functions.hashing import hex_digits, row_hash
+from terrace.operators.skew import ROWS_PER_PIECE, HotKeys
 
+_HALVES = ["_high", "_low"]
 
-def content_keys(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
-    """Per ``row_id``: the ``content_key`` of its numeric ``columns``, and who else has that key.
+
+def content_keys(
+    rows: DataFrame, row_id: str, columns: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """Per ``row_id``: the ``content_key`` of its ``columns``, and which other rows have that key.
 
     ``first_row_id`` is the smallest row id with the same content and ``copies`` their number.
-    Only contents that repeat are joined back, and one with very many copies is spread over tasks.
+    The key has 128 bits, so the odds of a clash among a trillion contents are about 1e-15. It is
+    shuffled as two integers and only spelled out at the end.
     """
-    key = content_key([F.col(name) for name in quote_all(columns)]).alias("content_key")
-    keyed = materialize(rows.select(row_id, key).distinct(), "content-keys")
-    repeated = (
-        keyed.groupBy("content_key")
-        .agg(F.min(row_id).alias("first_row_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return attach(keyed, repeated, ["content_key"]).select(
-        row_id,
-        "content_key",
-        F.coalesce("first_row_id", row_id).alias("first_row_id"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-    )
+    halves = [row_hash(columns, seed).alias(name) for seed, name in enumerate(_HALVES)]
+    hashed = rows.select(row_id, *halves)
+    figures = {"first_row_id": F.min(row_id), "copies": F.count("*")}
+    hot, others = HotKeys(hashed, _HALVES, rows_per_piece).split(hashed)
+
+    same_content = Window.partitionBy(*_HALVES)
+    windowed = others.distinct().withColumns({n: f.over(same_content) for n, f in figures.items()})
+    # A window would send a hot content to one task. Their totals are as few as the hot keys.
+    totals = hot.distinct().groupBy(*_HALVES).agg(*[f.alias(n) for n, f in figures.items()])
+    joined = hot.distinct().join(F.broadcast(totals), _HALVES)
+
+    key = F.concat(*[hex_digits(F.col(half)) for half in _HALVES]).alias("content_key")
+    return windowed.unionByName(joined).select(row_id, key, *figures)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.names import quote_all
+from terrace.operators.skew import shuffle_partitions
 from terrace.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -25,6 +26,11 @@ def range_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Shuffle each slice to a task of its own. Hashing would give some tasks several, some none."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def running_totals(
     sliced: DataFrame, order_by: str, weights: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -33,7 +39,7 @@ def running_totals(
     Adds ``<weight>_before`` for the lower rows, ``<weight>_so_far`` with the row and its ties too,
     and ``<weight>_total``. ``sliced`` comes from :func:`range_slices`.
     """
-    rows = sliced.repartition(SLICE)
+    rows = one_task_per_slice(sliced)
     for weight, groups in weights.items():
         in_order = Window.partitionBy(SLICE, *quote_all(groups)).orderBy(order_by)
         so_far = F.sum(weight).over(in_order)

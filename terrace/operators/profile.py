@@ -28,23 +28,6 @@ STATISTICS = {
 }
 
 
-def profile_aggregate(
-    columns: Sequence[str], statistics: Sequence[str], finite_only: bool = False
-) -> Column:
-    """One aggregate whose result is a profile: an array with a struct per column.
-
-    It can be given to ``DataFrame.observe``, to profile rows while they are written.
-    """
-    structs = []
-    for name in columns:
-        raw = f"double({quote(name)})"
-        forms = {"raw": raw, "finite": f"IF(abs({raw}) < double('inf'), {raw}, NULL)"}
-        forms["value"] = forms["finite"] if finite_only else f"nanvl({raw}, NULL)"
-        figures = ", ".join(f"{STATISTICS[s].format(**forms)} AS {s}" for s in statistics)
-        structs.append(f"struct({text_literal(name)} AS column_name, {figures})")
-    return F.expr(f"array({', '.join(structs)})")
-
-
 def profile(
     rows: DataFrame,
     columns: Sequence[str] | None = None,
@@ -61,7 +44,7 @@ def profile(
     columns = numeric_columns(rows) if columns is None else columns
     if not columns:
         raise ValueError("there is no numeric column to profile")
-    aggregate = profile_aggregate(columns, statistics, finite_only).alias("_profile")
+    aggregate = _profile_aggregate(columns, statistics, finite_only).alias("_profile")
     return rows.groupBy(*quote_all(by)).agg(aggregate).select(*quote_all(by), F.inline("_profile"))
 
 
@@ -116,3 +99,17 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "correlation",
         )
     )
+
+
+def _profile_aggregate(
+    columns: Sequence[str], statistics: Sequence[str], finite_only: bool
+) -> Column:
+    """One aggregate whose result is a profile: an array with a struct per column."""
+    structs = []
+    for name in columns:
+        raw = f"double({quote(name)})"
+        forms = {"raw": raw, "finite": f"IF(abs({raw}) < double('inf'), {raw}, NULL)"}
+        forms["value"] = forms["finite"] if finite_only else f"nanvl({raw}, NULL)"
+        figures = ", ".join(f"{STATISTICS[s].format(**forms)} AS {s}" for s in statistics)
+        structs.append(f"struct({text_literal(name)} AS column_name, {figures})")
+    return F.expr(f"array({', '.join(structs)})")

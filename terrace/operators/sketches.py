@@ -1,14 +1,21 @@
-"""Estimates from sketches of a fixed size, each in one pass and without shuffling the rows."""
+"""Estimates from sketches of a fixed size, each in one pass and without shuffling the rows.
+
+A large scan has hundreds of thousands of tasks, whose sketches are too many for one task to merge.
+So they are first merged into a few hundred parts, and only those meet in the end.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.names import quote
+from terrace.functions.names import quote, quote_all
 from terrace.functions.numbers import finite
 
+_PARTS = 512
+_LOG_DISTINCT_SAMPLE = 15
+
 
 def approx_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
@@ -17,42 +24,51 @@ def approx_quantiles(
 
     A column without finite values has no rows.
     """
-    # Half of the allowed error is left as a margin for merging the tasks' sketches.
-    accuracy = math.ceil(2 / rank_error)
-    shares = F.lit([percent / 100 for percent in percents])
-    values = {name: finite(F.col(quote(name)).cast("double")) for name in columns}
+    # A KLL sketch of size k keeps within about 3 / k in 99% of cases; this is a threefold margin.
+    size = math.ceil(9 / rank_error)
     sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, shares, accuracy).alias("quantiles"),
-        )
-        for name, value in values.items()
+        F.kll_sketch_agg_double(finite(F.col(quote(name)).cast("double")), size).alias(name)
+        for name in columns
     ]
+    shares = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_double("_sketch", shares)
     return (
-        rows.agg(F.array(*sketches).alias("_columns"))
-        .select(F.inline("_columns"))
-        .select("*", F.posexplode("quantiles").alias("_index", "quantile"))
-        .withColumn("percent", F.get(F.lit(list(percents)), F.col("_index")))
-        .select("column_name", "percent", "value_count", "quantile")
+        _by_part(rows)
+        .agg(*sketches)
+        .unpivot([], quote_all(columns), "column_name", "_sketch")
+        .where(F.kll_sketch_get_n_double("_sketch") > 0)
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_double("_sketch", size).alias("_sketch"))
+        .select("*", F.posexplode(quantiles).alias("_index", "quantile"))
+        .select(
+            "column_name",
+            F.get(F.lit(list(percents)), F.col("_index")).alias("percent"),
+            F.kll_sketch_get_n_double("_sketch").alias("value_count"),
+            "quantile",
+        )
     )
 
 
 def approx_distinct_by_period(rows: DataFrame, period: str, key: str) -> DataFrame:
     """Per ``period``: its ``row_count``, and estimates of its distinct keys and of those so far.
 
-    HyperLogLog with 2**16 registers has a standard error of 0.4%. The window merges one sketch
-    per period.
+    A theta sketch keeps the 2**15 smallest hashes, so it is exact up to that many keys, errs by
+    about 0.6% beyond, and depends on neither the order nor the repeats of the rows.
     """
-    sketched = rows.groupBy(period).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(key, 16).alias("_sketch")
-    )
-    so_far = F.hll_union_agg("_sketch").over(Window.orderBy(period))
-    return sketched.select(
-        period,
-        "row_count",
-        F.hll_sketch_estimate("_sketch").alias("distinct_keys"),
-        F.hll_sketch_estimate(so_far).alias("distinct_keys_so_far"),
+    union = F.theta_union_agg("_sketch", _LOG_DISTINCT_SAMPLE)
+    return (
+        _by_part(rows, period)
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg(key, _LOG_DISTINCT_SAMPLE).alias("_sketch"))
+        .groupBy(period)
+        .agg(F.sum("n").alias("row_count"), union.alias("_sketch"))
+        # The window sees one row per period.
+        .withColumn("_so_far", union.over(Window.orderBy(period)))
+        .select(
+            period,
+            "row_count",
+            F.theta_sketch_estimate("_sketch").alias("distinct_keys"),
+            F.theta_sketch_estimate("_so_far").alias("distinct_keys_so_far"),
+        )
     )
 
 
@@ -63,9 +79,18 @@ def approx_frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     # A frequent-items sketch that tracks m keys errs by at most 3.5 / m of the rows.
     tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
+    sketch = f"approx_top_k_accumulate({quote(key)}, {tracked}) AS _sketch"
+    top = f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {listed}) AS _top"
     return (
-        rows.where(f"{quote(key)} IS NOT NULL")
-        .selectExpr(f"approx_top_k({quote(key)}, {listed}, {tracked}) AS _top", "count(*) AS _total")
-        .selectExpr(f"inline(_top) AS ({quote(key)}, estimated_rows)", "_total AS total_rows")
+        _by_part(rows.where(f"{quote(key)} IS NOT NULL"))
+        .agg(F.expr(sketch), F.count("*").alias("n"))
+        # Unlike a total without groups, this has no row, and so no sketch to read, if there is no key.
+        .groupBy(F.lit(True))
+        .agg(F.expr(top), F.sum("n").alias("total_rows"))
+        .selectExpr(f"inline(_top) AS ({quote(key)}, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
+
+
+def _by_part(rows: DataFrame, *groups: str) -> GroupedData:
+    return rows.withColumn("_part", F.spark_partition_id() % _PARTS).groupBy("_part", *groups)

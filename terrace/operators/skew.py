@@ -16,6 +16,8 @@ ROWS_PER_PIECE = 10_000
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 10 << 20
 
+_SAMPLED_PER_PIECE = 100
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -26,19 +28,22 @@ class HotKeys:
     """The most frequent keys of some rows, and how many pieces to cut each into.
 
     It holds at most one key per shuffle partition, which bounds the broadcast. That is enough:
-    any other key has no more rows than an average partition. False if no key is hot.
+    any other key has no more rows than an average partition. The counts are estimated from a
+    sample, since they only decide how work is spread and never a result. False if no key is hot.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE):
         partitions = shuffle_partitions(rows.sparkSession)
+        sampled = min(rows_per_piece, _SAMPLED_PER_PIECE)
         self._hash = F.xxhash64(*quote_all(keys))
         self._pieces = (
-            rows.groupBy(self._hash.alias("_key_hash"))
+            rows.sample(sampled / rows_per_piece, seed=0)
+            .groupBy(self._hash.alias("_key_hash"))
             .count()
-            .where(F.col("count") > rows_per_piece)
+            .where(F.col("count") > sampled)
             .orderBy(F.desc("count"))
             .limit(partitions)
-            .selectExpr("_key_hash", f"least(ceil(count / {rows_per_piece}), {partitions})")
+            .selectExpr("_key_hash", f"least(ceil(count / {sampled}), {partitions})")
             .collect()
         )
 
@@ -51,6 +56,13 @@ class HotKeys:
         hashed = rows.withColumn("_key_hash", self._hash)
         return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is hot, and the others."""
+        if not self:
+            return rows.where("false"), rows
+        marked, is_hot = self.mark(rows), F.isnotnull(PIECES)
+        return marked.where(is_hot).drop(PIECES), marked.where(~is_hot).drop(PIECES)
+
 
 def salted_left_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE

@@ -19,9 +19,9 @@ from terrace.operators.feed import (
     INSERT,
 )
 from terrace.operators.keys import greatest_per_group
-from terrace.operators.ordered import SLICE, range_slices
+from terrace.operators.ordered import SLICE, one_task_per_slice, range_slices
 from terrace.operators.profile import profile
-from terrace.operators.skew import PIECES, ROWS_PER_PIECE, HotKeys
+from terrace.operators.skew import ROWS_PER_PIECE, HotKeys
 from terrace.operators.summary import Summary
 
 LIFETIME = ("_since", "_until")
@@ -103,46 +103,47 @@ def row_history(
     deciding = feed.without_preimages(changes).select(
         *start.columns, CHANGE_TYPE, COMMIT_TIMESTAMP, *FEED_ORDER
     )
-    opens = F.count_if(~feed.is_delete())
-
-    def periods(events: DataFrame, within: Sequence[str], before: Column, after: Column):
-        in_order = Window.partitionBy(*within).orderBy(*FEED_ORDER)
-        numbered = events.withColumns(
-            {
-                "version_no": before + opens.over(in_order),
-                "valid_from": F.col(COMMIT_TIMESTAMP),
-                "valid_to": F.coalesce(F.lead(COMMIT_TIMESTAMP).over(in_order), after),
-            }
-        )
-        return numbered.where(~feed.is_delete()).select(
-            *keys,
-            "version_no",
-            *[name for name in start.columns if name not in keys],
-            "valid_from",
-            "valid_to",
-            F.isnull("valid_to").alias("is_current"),
-        )
-
     hot = HotKeys(deciding, keys, rows_per_piece)
-    if not hot:
-        return periods(_after(start, deciding.distinct()), keys, F.lit(0), F.lit(None))
+    (hot_start, other_start), (hot_changes, other_changes) = hot.split(start), hot.split(deciding)
+    history = _periods(_after(other_start, other_changes.distinct()), keys, F.lit(0), F.lit(None))
+    if hot:
+        history = history.unionByName(
+            _sliced_periods(_after(hot_start, hot_changes.distinct()), keys)
+        )
+    values = [name for name in start.columns if name not in keys]
+    is_current = F.isnull("valid_to").alias("is_current")
+    return history.select(*keys, "version_no", *values, "valid_from", "valid_to", is_current)
+
+
+def _periods(events: DataFrame, within: Sequence[str], before: Column, after: Column) -> DataFrame:
+    """The versions that ``events`` open, given how many came ``before`` and the next change."""
+    in_order = Window.partitionBy(*within).orderBy(*FEED_ORDER)
+    numbered = events.withColumns(
+        {
+            "version_no": before + F.count_if(~feed.is_delete()).over(in_order),
+            "valid_from": F.col(COMMIT_TIMESTAMP),
+            "valid_to": F.coalesce(F.lead(COMMIT_TIMESTAMP).over(in_order), after),
+        }
+    )
+    return numbered.where(~feed.is_delete())
 
-    def events_where(condition: str) -> DataFrame:
-        first, later = (hot.mark(rows).where(condition).drop(PIECES) for rows in (start, deciding))
-        return _after(first, later.distinct())
 
-    sliced = range_slices(events_where(f"{PIECES} IS NOT NULL"), [*keys, *FEED_ORDER])
+def _sliced_periods(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sliced = range_slices(events, [*keys, *FEED_ORDER])
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     handed_on = (
         sliced.groupBy(*keys, SLICE)
-        .agg(opens.alias("_opens"), F.min_by(COMMIT_TIMESTAMP, F.struct(*FEED_ORDER)).alias("_at"))
-        .withColumn("_before", F.sum("_opens").over(slices) - F.col("_opens"))
-        .withColumn("_after", F.lead("_at").over(slices))
-    )
-    sliced = sliced.join(handed_on, [*keys, SLICE])
-    return periods(events_where(f"{PIECES} IS NULL"), keys, F.lit(0), F.lit(None)).unionByName(
-        periods(sliced, [*keys, SLICE], F.col("_before"), F.col("_after"))
+        .agg(
+            F.count_if(~feed.is_delete()).alias("_opened"),
+            F.min_by(COMMIT_TIMESTAMP, F.struct(*FEED_ORDER)).alias("_starts"),
+        )
+        .withColumn("_before", F.sum("_opened").over(slices) - F.col("_opened"))
+        .withColumn("_after", F.lead("_starts").over(slices))
+        .drop("_opened", "_starts")
     )
+    placed = one_task_per_slice(sliced.join(handed_on, [*keys, SLICE]))
+    periods = _periods(placed, [*keys, SLICE], F.col("_before"), F.col("_after"))
+    return periods.drop(SLICE, "_before", "_after")
 
 
 def _after(start: DataFrame, changes: DataFrame) -> DataFrame:

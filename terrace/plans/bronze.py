@@ -12,11 +12,12 @@ from terrace.housing import KEYS, LANDING_ORDER, MEASURES
 from terrace.lake import steps
 from terrace.lake.history import version_metrics
 from terrace.lake.layers import BATCH
-from terrace.lake.layout import BRONZE, LANDING, Lake, table_name
+from terrace.lake.layout import BRONZE, LANDING, QUARANTINE, Lake, table_name
 from terrace.lake.table import Table
 from terrace.operators import batches, duplicates
 from terrace.operators.merge import AmbiguousMergeError
-from terrace.plans.inputs import input_path, landed_batches, read_input
+from terrace.plans.exploration import drift_from
+from terrace.plans.inputs import input_path, landed_batches, landed_rows, read_input
 from terrace.reporting import RunLog
 from terrace.sources.parquet import read_parquet, write_replace
 from terrace.sources.records import from_records
@@ -24,6 +25,9 @@ from terrace.sources.scratch import materialize
 
 FAILED = "failed"
 
+# A batch is held back if over half of some measure's values have moved away from the table's.
+MAX_DRIFT = 0.5
+
 # The landing folders to load, in order, each with the input table that has just arrived in it.
 FOLDER_ARRIVALS = (
     ("housing/blocks", "housing_blocks"),
@@ -129,9 +133,32 @@ def merge_conflicts(
     return conflicts
 
 
+def drift_gated_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_drift: float = MAX_DRIFT
+) -> DataFrame:
+    """Merge the landed batches, but quarantine those in which a measure has drifted too far.
+
+    That catches a delivery in the wrong unit, which no rule on single rows can. Returns bronze.
+    """
+    lake, dataset = Lake(spark, root), "housing/gated"
+    bronze = starting_bronze(spark, data_dir, lake.root, dataset)
+    landing = landed_rows(spark, data_dir, after=bronze.position(BATCH))
+    drifts = drift_from(bronze.read(), landing).groupBy(BATCH).agg(F.max("distance")).collect()
+    held_back = [batch_id for batch_id, distance in drifts if (distance or 0) > max_drift]
+    for batch_id in held_back:
+        folder = f"{lake.path(QUARANTINE, dataset)}/{BATCH}={batch_id}"
+        write_replace(landing.where(F.col(BATCH) == batch_id).drop(BATCH), folder)
+    if drifts:
+        last = max(batch_id for batch_id, _ in drifts)
+        passed = landing.where(~F.col(BATCH).isin(held_back))
+        bronze.merge(passed, order_by=LANDING_ORDER, positions={BATCH: last})
+    return bronze.read()
+
+
 def content_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable key for each landed row, made from its measures, to merge a source without ids."""
-    return duplicates.content_keys(read_input(spark, data_dir, "housing_landing"), "row_id", MEASURES)
+    landing = read_input(spark, data_dir, "housing_landing")
+    return duplicates.content_keys(landing, "row_id", MEASURES)
 
 
 def starting_bronze(spark: SparkSession, data_dir: str, root: str | None, dataset: str) -> Table:

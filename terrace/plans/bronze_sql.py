@@ -1,6 +1,7 @@
 """The results of the bronze jobs, stated in DuckDB's SQL."""
 
 from terrace.plans.common_sql import BLOCK, LANDED, NEWEST_ROW, last_per_id
+from terrace.plans.exploration_sql import BATCH_DRIFT
 
 BRONZE_FIRST_LOAD = "SELECT * FROM housing_landing"
 
@@ -71,3 +72,9 @@ SELECT batch_id, id, count(*) AS row_count, count(DISTINCT struct_pack({BLOCK}))
     id IN (SELECT id FROM housing_blocks) AS matched
 FROM housing_landing WHERE id IS NOT NULL GROUP BY batch_id, id HAVING count(*) > 1
 """
+
+_UNDRIFTED = f"""(
+    FROM {LANDED} ANTI JOIN (FROM ({BATCH_DRIFT}) WHERE distance > 0.5) USING (batch_id)
+)"""
+
+DRIFT_GATED_MERGE = f"SELECT {BLOCK} FROM {last_per_id(_UNDRIFTED, NEWEST_ROW)}"

@@ -11,8 +11,8 @@ from terrace.housing import (
     BLOCK_COLUMNS,
     BLOCK_SCHEMA,
     EXTRACT_COLUMNS,
-    GOLD,
     GOLD_COLUMNS,
+    GOLD_SUMMARY,
     KEYS,
     LANDING_ORDER,
     MEASURES,
@@ -68,12 +68,12 @@ def summary_report(
         figures.update(profile.extremes(statistics).first().asDict())
     with suppress(FileExistsError), log.step("extract", folder=extract_folder):
         write_new(blocks.select(*EXTRACT_COLUMNS), extract_folder)
-    return GOLD.of(blocks).select(*GOLD_COLUMNS)
+    return GOLD_SUMMARY.of(blocks).select(*GOLD_COLUMNS)
 
 
 def block_layers(lake: Lake, dataset: str, order_by: Sequence[str]) -> Layers:
     """The four layers for batches of blocks, in which a block's last row by ``order_by`` counts."""
-    return Layers(lake, dataset, keys=KEYS, order_by=order_by, to_silver=with_labels, summary=GOLD)
+    return Layers(lake, dataset, keys=KEYS, order_by=order_by, to_silver=with_labels, summary=GOLD_SUMMARY)
 
 
 def csv_to_gold(

@@ -44,16 +44,20 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each batch's values lie from the table's, to catch a bad delivery before merging.
+    """How far each batch's values lie from the table's, to catch a bad delivery before merging."""
+    blocks = read_input(spark, data_dir, "housing_blocks")
+    return drift_from(blocks, read_input(spark, data_dir, "housing_landing"))
+
+
+def drift_from(blocks: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per landed batch and measure, the ``distance`` of its values from those of ``blocks``.
 
     A batch counts with the rows that a merge would write to a block, so a flood of rows for one
     id doesn't pass for drift. Rows without an id only make their batch known.
     """
-    landing = read_input(spark, data_dir, "housing_landing")
     measures = [F.when(F.isnotnull("id"), F.col(name)).alias(name) for name in MEASURES]
     rows = landing.select(BATCH, *KEYS, "row_id", *measures)
     winners = greatest_per_group(rows, [BATCH, *KEYS], ["row_id"])
-    blocks = read_input(spark, data_dir, "housing_blocks")
     return distributions.drift(blocks, winners, BATCH, MEASURES)
 
 

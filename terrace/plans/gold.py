@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.bands import band
+from terrace.functions.numbers import finite
 from terrace.housing import (
     CELL,
-    GOLD,
     GOLD_COLUMNS,
+    GOLD_SUMMARY,
     KEYS,
     LABELS,
     summary_by,
@@ -15,11 +16,10 @@ from terrace.housing import (
     with_labels,
 )
 from terrace.lake import steps
-from terrace.lake.layout import Lake
-from terrace.lake.summary_table import SummaryTable
+from terrace.lake.layout import GOLD, Lake
 from terrace.operators import feed, reports, tally, timeline
 from terrace.operators.distributions import quantile_edges
-from terrace.operators.summary import Summary
+from terrace.operators.summary import refresh_groups
 from terrace.plans.inputs import read_input
 from terrace.plans.silver import days_not_applied, following_silver
 from terrace.sources.scratch import materialize
@@ -28,12 +28,12 @@ from terrace.sources.scratch import materialize
 def band_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population and mean house value by age band and region, straight from the blocks."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    return GOLD.of(blocks).select(*GOLD_COLUMNS)
+    return GOLD_SUMMARY.of(blocks).select(*GOLD_COLUMNS)
 
 
 def gold_first_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create and register the gold table from all of silver."""
-    gold = Lake(spark, root).summary_table("housing/blocks", GOLD)
+    gold = Lake(spark, root).summary_table("housing/blocks", GOLD_SUMMARY)
     if not gold.table.exists():
         gold.create(with_labels(read_input(spark, data_dir, "housing_blocks")))
     return gold.read().select(*GOLD_COLUMNS)
@@ -41,7 +41,14 @@ def gold_first_load(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def silver_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Patch gold from each day's silver changes, so that it always equals a full recomputation."""
-    return daily_gold(spark, data_dir, root).read().select(*GOLD_COLUMNS)
+    lake, dataset = Lake(spark, root), "housing/daily"
+    blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
+    silver, gold = following_silver(lake, dataset, blocks), lake.summary_table(dataset, GOLD_SUMMARY)
+    steps.follow_summary(silver, gold)
+    for changes, positions in days_not_applied(silver, data_dir):
+        steps.merge_feed(silver, changes, positions=positions)
+        steps.follow_summary(silver, gold)
+    return gold.read().select(*GOLD_COLUMNS)
 
 
 def grid_gold_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -56,28 +63,51 @@ def grid_gold_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
     return gold.read()
 
 
+def cell_value_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each map cell's lowest and highest house value current through the change feed.
+
+    Extremes can't be patched when a value leaves, so the touched cells are recomputed.
+    """
+    value = "median_house_value"
+    figures = [
+        F.count("*").alias("block_count"),
+        F.min(finite(F.col(value))).alias("min_value"),
+        F.max(finite(F.col(value))).alias("max_value"),
+    ]
+    lake, dataset = Lake(spark), "housing/cell_ranges"
+    blocks = with_cells(read_input(spark, data_dir, "housing_blocks"))
+    silver = following_silver(lake, dataset, blocks.select(*KEYS, *CELL, value))
+    ranges = lake.table(GOLD, dataset, CELL)
+    ranges.create(silver.read().groupBy(*CELL).agg(*figures))
+
+    merged = steps.merge_feed(silver, with_cells(read_input(spark, data_dir, "housing_changes")))
+    changes = silver.changes(after=merged.number - 1)
+    ranges.overwrite(refresh_groups(ranges.read(), silver.read(), changes, CELL, figures))
+    return ranges.read()
+
+
 def snapshot_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring gold in line with a new full export, and reconcile each group's old and new size.
 
     The two exports meet in one join; all the rest works on the blocks that differ.
     """
     old, new = (
-        with_labels(read_input(spark, data_dir, name)).select(*KEYS, *LABELS, *GOLD.measures)
+        with_labels(read_input(spark, data_dir, name)).select(*KEYS, *LABELS, *GOLD_SUMMARY.measures)
         for name in ("housing_blocks", "housing_snapshot")
     )
     pairs = materialize(feed.pair_snapshots(old, new, KEYS), "changed-blocks")
-    gold = Lake(spark).summary_table("housing/exported", GOLD)
+    gold = Lake(spark).summary_table("housing/exported", GOLD_SUMMARY)
     first = gold.create(old)
     gold.apply(feed.change_images(pairs))
 
-    before = gold.read(first.number).select(*LABELS, F.col(GOLD.count).alias("old_blocks"))
-    after = gold.read().withColumnRenamed(GOLD.count, "new_blocks")
+    before = gold.read(first.number).select(*LABELS, F.col(GOLD_SUMMARY.count).alias("old_blocks"))
+    after = gold.read().withColumnRenamed(GOLD_SUMMARY.count, "new_blocks")
     counts = ["old_blocks", *reports.FLOWS, "new_blocks"]
     return (
         before.join(after, list(LABELS), "full")
         .join(reports.group_flows(pairs, LABELS), list(LABELS), "left")
         .fillna(0, counts)
-        .select(*LABELS, *counts, *GOLD.sums, *GOLD.means)
+        .select(*LABELS, *counts, *GOLD_SUMMARY.sums, *GOLD_SUMMARY.means)
     )
 
 
@@ -85,8 +115,8 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as it stood after every commit of the feed, for trends and audits."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
     changes = with_labels(read_input(spark, data_dir, "housing_changes"))
-    lived = timeline.lifetimes(blocks.select(*KEYS, *LABELS, *GOLD.measures), changes, KEYS)
-    return timeline.summary_by_commit(lived, timeline.commit_versions(changes), GOLD)
+    lived = timeline.lifetimes(blocks.select(*KEYS, *LABELS, *GOLD_SUMMARY.measures), changes, KEYS)
+    return timeline.summary_by_commit(lived, timeline.commit_versions(changes), GOLD_SUMMARY)
 
 
 def gold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +140,7 @@ def gold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with subtotals by age band and by region, a grand total and exact median values."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    totals = reports.with_subtotals(blocks, GOLD, median_of="median_house_value")
+    totals = reports.with_subtotals(blocks, GOLD_SUMMARY, median_of="median_house_value")
     return totals.withColumnRenamed("median", "median_value")
 
 
@@ -118,7 +148,7 @@ def district_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold by district and age band, with each band's share of its district's blocks."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
     summarised = summary_by("district_id", "age").of(with_districts(blocks, data_dir))
-    return reports.with_share(summarised, GOLD.count, ["district_id"], "block_share")
+    return reports.with_share(summarised, GOLD_SUMMARY.count, ["district_id"], "block_share")
 
 
 def quartile_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,19 +166,6 @@ def quartile_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_gold(spark: SparkSession, data_dir: str, root: str | None) -> SummaryTable:
-    """The gold table, after silver and then gold have taken each new day of the feed."""
-    lake, dataset = Lake(spark, root), "housing/daily"
-    blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    silver = following_silver(lake, dataset, blocks)
-    gold = lake.summary_table(dataset, GOLD)
-    steps.follow_summary(silver, gold)
-    for changes, positions in days_not_applied(silver, data_dir):
-        steps.merge_feed(silver, changes, positions=positions)
-        steps.follow_summary(silver, gold)
-    return gold
-
-
 def with_districts(blocks: DataFrame, data_dir: str) -> DataFrame:
     """Rows with distinct ids, with the ``district_id`` of their site or null."""
     sites = read_input(blocks.sparkSession, data_dir, "block_sites")

@@ -18,6 +18,13 @@ GRID_GOLD_REFRESH = f"""
 SELECT {CELL}, count(*) AS block_count, {FIGURES} FROM {FINAL_BLOCKS} GROUP BY ALL
 """
 
+CELL_VALUE_RANGES = f"""
+SELECT {CELL}, count(*) AS block_count,
+    min(median_house_value) FILTER (isfinite(median_house_value)) AS min_value,
+    max(median_house_value) FILTER (isfinite(median_house_value)) AS max_value
+FROM {FINAL_BLOCKS} GROUP BY ALL
+"""
+
 SNAPSHOT_TO_GOLD = f"""
 WITH sides AS (
     SELECT *, count(*) OVER (PARTITION BY id) = 2 AS in_both,

@@ -47,16 +47,19 @@ def stream_input(
     return parquet_stream(spark, input_path(data_dir, f"{{{name}}}"), SCHEMAS[name], max_bytes)
 
 
+def landed_rows(spark: SparkSession, data_dir: str, after: int | None = None) -> DataFrame:
+    """The rows of the landed batches later than ``after``; of all, if that is None."""
+    rows = read_input(spark, data_dir, "housing_landing")
+    return rows if after is None else rows.where(F.col("batch_id") > after)
+
+
 @contextmanager
 def landed_batches(
     spark: SparkSession, data_dir: str, after: int | None = None
 ) -> Iterator[dict[int, DataFrame]]:
-    """The landed batches later than ``after`` by ``batch_id``, each in a working folder."""
-    rows = read_input(spark, data_dir, "housing_landing")
-    if after is not None:
-        rows = rows.where(F.col("batch_id") > after)
+    """The :func:`landed_rows` by ``batch_id``, each batch in a working folder."""
     with working_folder(spark, "batches") as folder:
-        yield write_parts(rows, F.col("batch_id"), folder)
+        yield write_parts(landed_rows(spark, data_dir, after), F.col("batch_id"), folder)
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from terrace.functions.times import hour_start
 from terrace.housing import (
     BLOCK_COLUMNS,
     BLOCK_SCHEMA,
-    GOLD,
+    GOLD_SUMMARY,
     KEYS,
     LABELS,
     LANDING_ORDER,
@@ -23,8 +23,7 @@ from terrace.housing import (
 )
 from terrace.lake import steps
 from terrace.lake.layers import BATCH
-from terrace.lake.layout import BRONZE, LANDING, QUARANTINE, SILVER, Lake
-from terrace.lake.layout import GOLD as GOLD_LAYER
+from terrace.lake.layout import BRONZE, GOLD, LANDING, QUARANTINE, SILVER, Lake
 from terrace.operators import feed
 from terrace.plans.gold import with_districts
 from terrace.plans.inputs import read_input, stream_input
@@ -83,7 +82,7 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str, root: str | None
     """Carry each micro-batch of landed rows through bronze and silver to gold."""
     lake, dataset = Lake(spark, root), "housing/live"
     bronze = lake.table(BRONZE, dataset, KEYS, sequence_by=LANDING_ORDER)
-    silver, gold = lake.table(SILVER, dataset, KEYS), lake.summary_table(dataset, GOLD)
+    silver, gold = lake.table(SILVER, dataset, KEYS), lake.summary_table(dataset, GOLD_SUMMARY)
 
     def follow() -> None:
         steps.follow_rows(bronze, silver, with_labels)
@@ -113,7 +112,7 @@ def stream_district_gold(spark: SparkSession, data_dir: str, root: str | None =
 def stream_hourly_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count incoming updates per hour of change time and region, without resent rows."""
     groups = ["hour_start", "california_region"]
-    hourly = Lake(spark, root).table(GOLD_LAYER, "housing/hourly_updates", groups)
+    hourly = Lake(spark, root).table(GOLD, "housing/hourly_updates", groups)
     landed = with_labels(stream_input(spark, data_dir, "housing_landing"))
     updates = landed.where("updated_at IS NOT NULL").selectExpr(
         "row_id", "updated_at", "california_region", "id IS NULL AS lacks_id"
@@ -134,7 +133,7 @@ def stream_group_moves(spark: SparkSession, data_dir: str, root: str | None = No
     A later image may take a move back, so the table gets deletes as well as upserts.
     """
     update = [*KEYS, "feed_version"]
-    moves = Lake(spark, root).table(GOLD_LAYER, "housing/group_moves", update)
+    moves = Lake(spark, root).table(GOLD, "housing/group_moves", update)
     changes = with_labels(stream_input(spark, data_dir, "housing_changes"))
     labels = (
         feed.pair_updates(changes, KEYS, LABELS)

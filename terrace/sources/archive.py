@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.hashing import hex_digits
 from terrace.sources import files
 
 ARCHIVED_FILE = ("delivery_id", "file_name")
@@ -20,17 +21,18 @@ def restore_deliveries(
     in hex. A long file is written as several, each with the header, so that no task has to write
     it whole.
     """
-    delivery = F.lpad(F.hex(F.col("delivery_id").bitwiseXOR(-_SIGN_BIT)), 16, "0")
-    part = F.lpad(F.hex(F.expr(f"line_no DIV {lines_per_file}")), 16, "0")
+    delivery = hex_digits(F.col("delivery_id").bitwiseXOR(-_SIGN_BIT))
+    part = hex_digits(F.expr(f"line_no DIV {lines_per_file}"))
     placed = lines.withColumns(
         {"delivery": delivery, "file": F.concat_ws("-", F.hex("file_name"), part)}
     )
     # This window sees one row per written file.
     in_order = Window.partitionBy(*ARCHIVED_FILE).orderBy("line_no")
+    header = F.when(F.rank().over(in_order) > 1, F.first("first").over(in_order))
     repeated_headers = (
         placed.groupBy(*ARCHIVED_FILE, "delivery", "file")
         .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("first"))
-        .withColumn("line_text", F.when(F.rank().over(in_order) > 1, F.first("first").over(in_order)))
+        .withColumn("line_text", header)
         .where("line_text IS NOT NULL")
         .select("delivery", "file", "line_text")
     )

@@ -36,15 +36,21 @@ def point_table_at(spark: SparkSession, name: str, path: str, schema: StructType
         if _REPOINTABLE not in properties(spark, name):
             raise FileExistsError(f"the catalog already has a table {name}")
         spark.sql(f"DROP TABLE {name}")
-    register_table(spark, name, path, schema, f"TBLPROPERTIES ('{_REPOINTABLE}' = 'true')")
+    register_table(spark, name, path, schema, _clause({_REPOINTABLE: "true"}))
 
 
 def set_properties(
     spark: SparkSession, name: str, properties: Mapping[str, object], kind: str = "TABLE"
 ) -> None:
     """Set properties of a table or, with ``kind="VIEW"``, of a view."""
-    pairs = ", ".join(f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
-    spark.sql(f"ALTER {kind} {name} SET TBLPROPERTIES ({pairs})")
+    spark.sql(f"ALTER {kind} {name} SET {_clause(properties)}")
+
+
+def replace_view(
+    spark: SparkSession, name: str, query: str, properties: Mapping[str, object]
+) -> None:
+    """Create or redefine a view, together with its properties."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {_clause(properties)} AS {query}")
 
 
 def properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -65,3 +71,8 @@ def append_rows(rows: DataFrame, name: str) -> None:
     if added := schema.fields[len(stored) :]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
     align_to(rows, schema).write.insertInto(name)
+
+
+def _clause(properties: Mapping[str, object]) -> str:
+    pairs = ", ".join(f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
+    return f"TBLPROPERTIES ({pairs})"

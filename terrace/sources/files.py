@@ -52,4 +52,5 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
         raise FileExistsError(path)

@@ -17,11 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _local_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ from terrace.lake import steps
 from terrace.lake.table import Table
 from terrace.lake.versions import Positions
 from terrace.operators.skew import attach
-from terrace.streaming.runner import MICRO_BATCH, drain
+from terrace.streaming.runner import drain
 
 
 def divert_late_rows(

@@ -13,14 +13,21 @@ from terrace.lake.versions import Positions
 MICRO_BATCH = "micro_batch"
 BYTES_PER_MICRO_BATCH = 1 << 40
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the input is kept on disk, and only its changes are uploaded.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def file_stream(
     spark: SparkSession, max_bytes: int | None = BYTES_PER_MICRO_BATCH
 ) -> DataStreamReader:
-    """A reader that works off a long queue of files in micro-batches of ``max_bytes``, oldest first.
+    """A reader that takes waiting files in micro-batches of ``max_bytes``, oldest first.
 
     With None, a micro-batch takes all files that have arrived.
     """
@@ -73,12 +80,12 @@ def drain(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here off the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give streams that start in the block the state settings which the session leaves open."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
