@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.names import quote_all
 from terrace.lake.table import Table
 from terrace.operators import feed
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION
 from terrace.sources.records import from_records
 
+POSITION = "_position"
+
 
 def version_metrics(table: Table) -> DataFrame:
     """Per ``version``: its operation, the rows it inserted, updated and deleted, and those left."""
@@ -29,16 +32,28 @@ def version_metrics(table: Table) -> DataFrame:
     )
 
 
-def versions_by_position(table: Table, name: str) -> dict[int | str, int]:
-    """The version with which the table reached each position of the input ``name``."""
-    reached: dict[int | str, int] = {}
-    for version in table.versions():
-        if name in version.positions:
-            reached.setdefault(version.positions[name], version.number)
-    return reached
-
-
 def changes_by_position(table: Table, name: str) -> DataFrame:
     """The table's whole feed; ``_position`` is how far each change brought the input ``name``."""
     positions = ", ".join(f"{v.number}L, {v.positions[name]:d}L" for v in table.versions())
-    return table.changes().selectExpr("*", f"map({positions})[{COMMIT_VERSION}] AS _position")
+    return table.changes().selectExpr("*", f"map({positions})[{COMMIT_VERSION}] AS {POSITION}")
+
+
+def rows_by_position(table: Table, name: str) -> DataFrame:
+    """The rows that the table held at each ``_position`` which the input ``name`` has reached.
+
+    All positions come from one pass over the feed. The table's keys must be unique and not null.
+    """
+    reached = sorted({version.positions[name] for version in table.versions()})
+    # An overwrite deletes and inserts a key in the same version, in that order.
+    in_order = Window.partitionBy(*quote_all(table.keys)).orderBy(COMMIT_VERSION, ~feed.is_delete())
+    held_at = F.filter(
+        F.lit(reached).cast("array<bigint>"),
+        lambda at: (at >= F.col(POSITION)) & F.coalesce(at < F.col("_replaced"), F.lit(True)),
+    )
+    return (
+        feed.without_preimages(changes_by_position(table, name))
+        .withColumn("_replaced", F.lead(POSITION).over(in_order))
+        .where(~feed.is_delete())
+        .withColumn(POSITION, F.explode(held_at))
+        .drop("_replaced", *feed.FEED_COLUMNS)
+    )

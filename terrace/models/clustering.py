@@ -75,8 +75,8 @@ def _grid_centres(
         .select("mean", "weight")
     )
     cells = materialize(cells, "cluster-cells")
-    if cells.isEmpty():
-        return []
+    if len(few := cells.take(count + 1)) <= count:
+        return sorted(tuple(cell.mean) for cell in few)
     means = KMeans(k=count, weightCol="weight", tol=tolerance / 2, maxIter=200, seed=seed)
     model = means.fit(cells.withColumn("features", array_to_vector("mean")))
     return sorted((float(cx), float(cy)) for cx, cy in model.clusterCenters())

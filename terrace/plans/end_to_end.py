@@ -18,9 +18,10 @@ from terrace.housing import (
     MEASURES,
     with_labels,
 )
-from terrace.lake.history import changes_by_position, versions_by_position
+from terrace.lake.history import POSITION, changes_by_position, rows_by_position
 from terrace.lake.layers import BATCH, Layers
 from terrace.lake.layout import BRONZE, LAYERS, Lake
+from terrace.lake.summary_table import SummaryTable
 from terrace.operators import profile
 from terrace.operators.feed import CHANGE_TYPE
 from terrace.operators.summary import Summary
@@ -32,6 +33,8 @@ from terrace.sources.parquet import write_new
 from terrace.sources.records import from_records
 from terrace.sources.scratch import materialize, scratch_folder, working_folder
 
+DELIVERIES = "housing/deliveries"
+
 
 def summary_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the labelled seven-column extract to a new folder; an existing one is refused."""
@@ -42,7 +45,7 @@ def summary_extract(spark: SparkSession, data_dir: str, folder: str | None = Non
 def summary_report_job(
     spark: SparkSession, data_dir: str, extract_folder: str | None = None, log: RunLog | None = None
 ) -> DataFrame:
-    """:func:`summary_report` over all archived deliveries, taken as one data set."""
+    """The one-shot report over all archived deliveries, taken as one data set."""
     extract_folder = extract_folder or scratch_folder(spark, "extract")
     with working_folder(spark, "deliveries") as folder:
         restore_deliveries(read_input(spark, data_dir, "housing_csv"), folder)
@@ -76,20 +79,29 @@ def block_layers(lake: Lake, dataset: str, order_by: Sequence[str]) -> Layers:
     return Layers(lake, dataset, keys=KEYS, order_by=order_by, to_silver=with_labels, summary=GOLD_SUMMARY)
 
 
+def deliver(
+    lake: Lake, delivery_id: int, csv_folder: str, log: RunLog | None = None
+) -> SummaryTable:
+    """Take a folder of CSV files through all four layers; returns the gold table."""
+    layers = block_layers(lake, DELIVERIES, csv.LINE_ORDER)
+    read_batch = partial(csv.read_delivery, lake.spark, csv_folder, BLOCK_SCHEMA)
+    layers.run(delivery_id, read_batch, log=log)
+    return layers.gold
+
+
 def csv_to_gold(
     spark: SparkSession, data_dir: str, root: str | None = None, log: RunLog | None = None
 ) -> DataFrame:
     """Take each CSV delivery through all four layers; returns gold after each ``delivery_id``."""
-    layers = block_layers(Lake(spark, root), "housing/deliveries", csv.LINE_ORDER)
+    lake = Lake(spark, root)
     with csv_deliveries(spark, data_dir) as deliveries:
         for delivery_id, folder in deliveries.items():
-            read_batch = partial(csv.read_delivery, spark, folder, BLOCK_SCHEMA)
-            layers.run(delivery_id, read_batch, log=log)
-    labels = "delivery_id bigint, age string, california_region string"
-    states = from_records(spark, [], f"{labels}, s_population double, m_median_house_value double")
-    for delivery_id, version in versions_by_position(layers.gold.table, BATCH).items():
-        states = states.union(layers.gold.read(version).select(F.lit(delivery_id), *GOLD_COLUMNS))
-    return states
+            deliver(lake, delivery_id, folder, log)
+    gold = lake.summary_table(DELIVERIES, GOLD_SUMMARY).table
+    if not gold.exists():
+        labels = "delivery_id bigint, age string, california_region string"
+        return from_records(spark, [], f"{labels}, s_population double, m_median_house_value double")
+    return rows_by_position(gold, BATCH).select(F.col(POSITION).alias("delivery_id"), *GOLD_COLUMNS)
 
 
 def layers_restart_after_stop(
@@ -127,7 +139,7 @@ def _layer_totals(layers: Layers, batch_ids: Sequence[int]) -> DataFrame:
     populations = ("population", "population", "population", "s_population AS population")
     feeds = [
         changes_by_position(table, BATCH).selectExpr(
-            f"_position AS {BATCH}", f"'{layer}' AS layer", CHANGE_TYPE, population
+            f"{POSITION} AS {BATCH}", f"'{layer}' AS layer", CHANGE_TYPE, population
         )
         for layer, table, population in zip(LAYERS, tables, populations)
     ]

@@ -2,7 +2,8 @@
 
 from terrace.plans.common_sql import LABELS, each_measure, measure_values
 
-_BLOCK_VALUES = measure_values("housing_blocks")
+# The row of nulls counts nowhere, but gives every measure its result row in an empty table.
+_BLOCK_VALUES = measure_values("(FROM housing_blocks UNION ALL BY NAME SELECT NULL AS id)")
 _NAMES = "[" + each_measure("'{m}'") + "]"
 
 COLUMN_STDDEV = f"""
@@ -35,7 +36,7 @@ SELECT column_a, column_b, count(x) AS pair_count,
 FROM (
     SELECT a.column_name AS column_a, b.column_name AS column_b,
         IF(b.value IS NULL, NULL, a.value) AS x, IF(a.value IS NULL, NULL, b.value) AS y
-    FROM {_BLOCK_VALUES} a JOIN {_BLOCK_VALUES} b USING (id)
+    FROM {_BLOCK_VALUES} a JOIN {_BLOCK_VALUES} b ON a.id IS NOT DISTINCT FROM b.id
     WHERE list_position({_NAMES}, a.column_name) < list_position({_NAMES}, b.column_name)
 ) GROUP BY column_a, column_b
 """

@@ -52,7 +52,7 @@ def watch_csv_folder(lake: Lake, inbox: str) -> DataFrame:
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take all archived deliveries into a new bronze table through :func:`watch_csv_folder`."""
+    """Put all archived deliveries into a watched folder, and stream them into a new bronze table."""
     with working_folder(spark, "inbox") as inbox:
         restore_deliveries(read_input(spark, data_dir, "housing_csv"), inbox)
         return watch_csv_folder(Lake(spark), inbox)

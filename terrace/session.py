@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line behind every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch runs the same plans again; with the default of 100, their code is compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

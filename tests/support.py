@@ -2,6 +2,8 @@
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 NAN, INF = math.nan, math.inf
 
+# Plans as they are for large tables: nothing is broadcast by estimate, and no tasks are combined.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
@@ -54,6 +62,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows: DataFrame) -> int:
+    """How many shuffles the plan has."""
+    return len(re.findall(r"\bExchange ", physical_plan(rows)))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage gives out."""
+    tasks = Counter(task for (task,) in rows.selectExpr("spark_partition_id()").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the block."""
