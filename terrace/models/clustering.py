@@ -52,7 +52,7 @@ def find_centres(
 
 
 def assign(points: DataFrame, x: str, y: str, centres: Sequence[Point]) -> DataFrame:
-    """``points`` with ``cluster``, the number from 1 of their nearest centre, and that ``centre``."""
+    """``points`` with their nearest ``centre`` and its number from 1, ``cluster``."""
     squares = ", ".join(
         f"({x} - {cx!r}D) * ({x} - {cx!r}D) + ({y} - {cy!r}D) * ({y} - {cy!r}D)"
         for cx, cy in centres

@@ -32,14 +32,18 @@ class _LogScale:
     mean: float
     deviation: float
 
-    def score(self) -> str:
-        """The value in deviations from the mean; a missing one is taken to be typical."""
-        scaled = f"(asinh({quote(self.column)}) - {self.mean!r}D) / {self.deviation!r}D"
-        return f"least(greatest(coalesce(nanvl({scaled}, 0), 0), {-_LIMIT}), {_LIMIT})"
+    def log_at(self, score: float) -> float:
+        """The logarithm that lies ``score`` deviations from the mean."""
+        return self.mean + score * self.deviation
 
     def value_at(self, score: float) -> float:
-        """The value that lies ``score`` deviations from the mean."""
-        return math.sinh(min(max(self.mean + score * self.deviation, -300), 300))
+        """The value whose logarithm lies ``score`` deviations from the mean."""
+        return math.sinh(min(max(self.log_at(score), -300), 300))
+
+    def clipped_log(self) -> str:
+        """SQL for the column's logarithm within the limits; a missing one counts as typical."""
+        log = f"nanvl(asinh(coalesce({quote(self.column)}, double('nan'))), {self.mean!r}D)"
+        return f"least(greatest({log}, {self.log_at(-_LIMIT)!r}D), {self.log_at(_LIMIT)!r}D)"
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ class Estimator:
         """``rows`` with the estimate in the column ``name``."""
         terms = [f"{w!r}D * {piece}" for w, piece in zip(self.weights, _pieces(self.scales))]
         total = " + ".join([f"{self.intercept!r}D", *terms])
-        return _scored(rows, self.scales).selectExpr(*map(quote, rows.columns), f"{total} AS {name}")
+        logs = _with_logs(rows, self.scales)
+        return logs.selectExpr(*map(quote, rows.columns), f"{total} AS {quote(name)}")
 
 
 def fit(rows: DataFrame, target: str, predictors: Sequence[str], default: float = 0.0) -> Estimator:
@@ -71,7 +76,7 @@ def fit(rows: DataFrame, target: str, predictors: Sequence[str], default: float
     outcome = _LogScale(target, mean, deviation)
     low, high = outcome.value_at(-_LIMIT), outcome.value_at(_LIMIT)
     clipped = F.least(F.greatest(F.col(quote(target)), F.lit(low)), F.lit(high))
-    examples = _scored(training, scales).select(
+    examples = _with_logs(training, scales).select(
         ((clipped - low) / (high - low)).alias("label"),
         array_to_vector(F.expr(f"array({', '.join(_pieces(scales))})")).alias("features"),
     )
@@ -81,10 +86,13 @@ def fit(rows: DataFrame, target: str, predictors: Sequence[str], default: float
     return Estimator(scales, weights, low + model.intercept * (high - low))
 
 
-def _scored(rows: DataFrame, scales: Sequence[_LogScale]) -> DataFrame:
-    return rows.selectExpr("*", *[f"{s.score()} AS _score_{i}" for i, s in enumerate(scales)])
+def _with_logs(rows: DataFrame, scales: Sequence[_LogScale]) -> DataFrame:
+    return rows.selectExpr("*", *[f"{s.clipped_log()} AS _log_{i}" for i, s in enumerate(scales)])
 
 
 def _pieces(scales: Sequence[_LogScale]) -> list[str]:
-    """The features, whose weighted sums are the broken lines. The first of each is straight."""
-    return [f"abs(_score_{i} - {knot})" for i in range(len(scales)) for knot in (-_LIMIT, *_KNOTS)]
+    """The features, whose weighted sums are the broken lines: one straight, and one per bend."""
+    pieces = []
+    for i, scale in enumerate(scales):
+        pieces += [f"_log_{i}", *(f"abs(_log_{i} - {scale.log_at(knot)!r}D)" for knot in _KNOTS)]
+    return pieces

@@ -41,7 +41,9 @@ def one_to_one_violations(rows: DataFrame, side: DataFrame, keys: Sequence[str])
     )
 
 
-def mask_columns(rows: DataFrame, drop: Sequence[str] = (), hashed: Sequence[str] = ()) -> DataFrame:
+def mask_columns(
+    rows: DataFrame, drop: Sequence[str] = (), hashed: Sequence[str] = ()
+) -> DataFrame:
     """``rows`` without the ``drop`` columns, and with ``<name>_hash`` for each ``hashed`` one.
 
     Equal values still match, across tables and runs. For the same reason a value that can be

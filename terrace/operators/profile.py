@@ -57,7 +57,7 @@ def most_dispersed(profiled: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def extremes(profiled: DataFrame) -> DataFrame:
     """The one smallest and largest value over all columns of a profile."""
-    return profiled.agg(F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    return profiled.selectExpr("min(min_value) AS min_value", "max(max_value) AS max_value")
 
 
 def column_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

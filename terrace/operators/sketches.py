@@ -55,10 +55,11 @@ def approx_distinct_by_period(rows: DataFrame, period: str, key: str) -> DataFra
     A theta sketch keeps the 2**15 smallest hashes, so it is exact up to that many keys, errs by
     about 0.6% beyond, and depends on neither the order nor the repeats of the rows.
     """
+    sketch = F.theta_sketch_agg(key, _LOG_DISTINCT_SAMPLE)
     union = F.theta_union_agg("_sketch", _LOG_DISTINCT_SAMPLE)
     return (
         _by_part(rows, period)
-        .agg(F.count("*").alias("n"), F.theta_sketch_agg(key, _LOG_DISTINCT_SAMPLE).alias("_sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("_sketch"))
         .groupBy(period)
         .agg(F.sum("n").alias("row_count"), union.alias("_sketch"))
         # The window sees one row per period.
@@ -84,7 +85,7 @@ def approx_frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     return (
         _by_part(rows.where(f"{quote(key)} IS NOT NULL"))
         .agg(F.expr(sketch), F.count("*").alias("n"))
-        # Unlike a total without groups, this has no row, and so no sketch to read, if there is no key.
+        # Unlike a plain total, this gives no row, and so no empty sketch, if there is no key.
         .groupBy(F.lit(True))
         .agg(F.expr(top), F.sum("n").alias("total_rows"))
         .selectExpr(f"inline(_top) AS ({quote(key)}, estimated_rows)", "total_rows")

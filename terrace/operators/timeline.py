@@ -105,7 +105,8 @@ def row_history(
     )
     hot = HotKeys(deciding, keys, rows_per_piece)
     (hot_start, other_start), (hot_changes, other_changes) = hot.split(start), hot.split(deciding)
-    history = _periods(_after(other_start, other_changes.distinct()), keys, F.lit(0), F.lit(None))
+    events = _without_repeats(_after(other_start, other_changes), keys)
+    history = _periods(events, keys, F.lit(0), F.lit(None))
     if hot:
         history = history.unionByName(
             _sliced_periods(_after(hot_start, hot_changes.distinct()), keys)
@@ -115,6 +116,13 @@ def row_history(
     return history.select(*keys, "version_no", *values, "valid_from", "valid_to", is_current)
 
 
+def _without_repeats(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each change once. Unlike ``distinct``, this shares its shuffle with :func:`_periods`."""
+    previous = F.lag(feed.CHANGE_ID).over(Window.partitionBy(*keys).orderBy(*FEED_ORDER))
+    marked = events.withColumn("_repeat", previous == F.col(feed.CHANGE_ID))
+    return marked.where("_repeat IS NOT TRUE").drop("_repeat")
+
+
 def _periods(events: DataFrame, within: Sequence[str], before: Column, after: Column) -> DataFrame:
     """The versions that ``events`` open, given how many came ``before`` and the next change."""
     in_order = Window.partitionBy(*within).orderBy(*FEED_ORDER)

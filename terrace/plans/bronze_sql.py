@@ -29,7 +29,9 @@ SELECT run_id, coalesce(batch_id > earlier, true) AS applied,
         WHERE coalesce(l.batch_id <= last_batch_id, true)) AS bronze_rows
 FROM (
     SELECT *, max(batch_id) OVER (ORDER BY run_id) AS last_batch_id,
-        max(batch_id) OVER (ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) earlier
+        max(batch_id) OVER (
+            ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS earlier
     FROM run_schedule
 ) runs
 """

@@ -115,8 +115,8 @@ CSV_LINES = """(
 
 # Every data line with the text and the value of each column.
 CSV_ROWS = f"""(
-    SELECT *, CASE WHEN regexp_full_match(id_text, {INTEGER}) THEN try_cast(id_text AS BIGINT) END id,
-        {each_measure(f"IF(regexp_full_match({{m}}_text, {NUMBER}), {{m}}_text, NULL)::DOUBLE {{m}}")}
+    SELECT *, IF(regexp_full_match(id_text, {INTEGER}), try_cast(id_text AS BIGINT), NULL) AS id,
+        {each_measure(f"IF({{m}}_text SIMILAR TO {NUMBER}, {{m}}_text, NULL)::DOUBLE AS {{m}}")}
     FROM (
         SELECT *, fields[list_position(names, 'id')] AS id_text,
             {each_measure("fields[list_position(names, '{m}')] AS {m}_text")}

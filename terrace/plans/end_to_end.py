@@ -76,7 +76,9 @@ def summary_report(
 
 def block_layers(lake: Lake, dataset: str, order_by: Sequence[str]) -> Layers:
     """The four layers for batches of blocks, in which a block's last row by ``order_by`` counts."""
-    return Layers(lake, dataset, keys=KEYS, order_by=order_by, to_silver=with_labels, summary=GOLD_SUMMARY)
+    return Layers(
+        lake, dataset, keys=KEYS, order_by=order_by, to_silver=with_labels, summary=GOLD_SUMMARY
+    )
 
 
 def deliver(
@@ -100,7 +102,8 @@ def csv_to_gold(
     gold = lake.summary_table(DELIVERIES, GOLD_SUMMARY).table
     if not gold.exists():
         labels = "delivery_id bigint, age string, california_region string"
-        return from_records(spark, [], f"{labels}, s_population double, m_median_house_value double")
+        figures = "s_population double, m_median_house_value double"
+        return from_records(spark, [], f"{labels}, {figures}")
     return rows_by_position(gold, BATCH).select(F.col(POSITION).alias("delivery_id"), *GOLD_COLUMNS)
 
 

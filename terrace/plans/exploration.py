@@ -73,13 +73,13 @@ def clipped_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of every measure over all landed rows, to choose edges and see tails."""
+    """Approximate quantiles of every landed measure, to choose band edges and see the tails."""
     landing = read_input(spark, data_dir, "housing_landing")
     return sketches.approx_quantiles(landing, MEASURES, [1, 25, 50, 75, 99], rank_error=0.001)
 
 
 def approx_changed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many blocks change per day and so far, to weigh incremental runs against reloads."""
+    """About how many blocks change per day and so far, to weigh merges against full reloads."""
     changes = feed.without_preimages(read_input(spark, data_dir, "housing_changes"))
     daily = changes.withColumn("commit_date", feed.commit_date())
     estimates = sketches.approx_distinct_by_period(daily, "commit_date", "id")

@@ -1,4 +1,4 @@
-"""Full exports of the source: bronze follows them, deletes included, and the other layers bronze."""
+"""Full exports of the source, of which only the differences pass through the layers."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -44,7 +44,7 @@ def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) ->
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest changes that bring a copy of the starting blocks up to date with the whole feed."""
+    """The fewest changes that bring a copy of the starting blocks up to date with the feed."""
     return feed.net_changes(*_start_and_feed(spark, data_dir), KEYS)
 
 

@@ -43,7 +43,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str, root: str | None = None)
     """Patch gold from each day's silver changes, so that it always equals a full recomputation."""
     lake, dataset = Lake(spark, root), "housing/daily"
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    silver, gold = following_silver(lake, dataset, blocks), lake.summary_table(dataset, GOLD_SUMMARY)
+    silver = following_silver(lake, dataset, blocks)
+    gold = lake.summary_table(dataset, GOLD_SUMMARY)
     steps.follow_summary(silver, gold)
     for changes, positions in days_not_applied(silver, data_dir):
         steps.merge_feed(silver, changes, positions=positions)
@@ -91,10 +92,9 @@ def snapshot_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The two exports meet in one join; all the rest works on the blocks that differ.
     """
-    old, new = (
-        with_labels(read_input(spark, data_dir, name)).select(*KEYS, *LABELS, *GOLD_SUMMARY.measures)
-        for name in ("housing_blocks", "housing_snapshot")
-    )
+    columns = [*KEYS, *LABELS, *GOLD_SUMMARY.measures]
+    old = with_labels(read_input(spark, data_dir, "housing_blocks")).select(columns)
+    new = with_labels(read_input(spark, data_dir, "housing_snapshot")).select(columns)
     pairs = materialize(feed.pair_snapshots(old, new, KEYS), "changed-blocks")
     gold = Lake(spark).summary_table("housing/exported", GOLD_SUMMARY)
     first = gold.create(old)
@@ -147,7 +147,8 @@ def gold_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold by district and age band, with each band's share of its district's blocks."""
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    summarised = summary_by("district_id", "age").of(with_districts(blocks, data_dir))
+    sited = blocks.join(read_input(spark, data_dir, "block_sites"), list(KEYS), "left")
+    summarised = summary_by("district_id", "age").of(sited)
     return reports.with_share(summarised, GOLD_SUMMARY.count, ["district_id"], "block_share")
 
 
@@ -164,9 +165,3 @@ def quartile_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(bounds, F.col("band")).alias("upper_edge"),
         *summary.figures,
     )
-
-
-def with_districts(blocks: DataFrame, data_dir: str) -> DataFrame:
-    """Rows with distinct ids, with the ``district_id`` of their site or null."""
-    sites = read_input(blocks.sparkSession, data_dir, "block_sites")
-    return blocks.join(sites.select(*KEYS, "district_id"), list(KEYS), "left")

@@ -74,7 +74,8 @@ def value_prediction(spark: SparkSession, data_dir: str, log: RunLog | None = No
         scored = model.estimate(blocks, "estimate")
         error = F.avg(F.abs(F.col("estimate") - finite(F.col(VALUE))))
         (figures["held_out_error"],) = scored.where("held_out").agg(error).first()
-    return scored.select("id", "held_out", F.bround("estimate", 2).alias("predicted_value"))
+    # In whole cents, so that the order in which training added up its rows doesn't show.
+    return scored.selectExpr("id", "held_out", "rint(estimate * 100) / 100 AS predicted_value")
 
 
 def age_band_prediction(spark: SparkSession, data_dir: str, log: RunLog | None = None) -> DataFrame:

@@ -70,7 +70,7 @@ def feed_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 
 def silver_conformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the wide silver table: labels, each block's site, and its latest contact in disguise.
+    """Build the wide silver table: labels, each block's site, and its latest contact, masked.
 
     Contacts are masked as they are read, so no personal data reaches a shuffle or the table.
     """

@@ -5,6 +5,7 @@ there are no more. A run that stopped halfway is simply started again.
 """
 
 from datetime import timedelta
+from functools import partial
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from terrace.lake import steps
 from terrace.lake.layers import BATCH
 from terrace.lake.layout import BRONZE, GOLD, LANDING, QUARANTINE, SILVER, Lake
 from terrace.operators import feed
-from terrace.plans.gold import with_districts
+from terrace.operators.keys import distinct_keys
 from terrace.plans.inputs import read_input, stream_input
 from terrace.plans.silver import following_silver
 from terrace.sources import csv
@@ -52,7 +53,7 @@ def watch_csv_folder(lake: Lake, inbox: str) -> DataFrame:
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all archived deliveries into a watched folder, and stream them into a new bronze table."""
+    """Put all archived deliveries into a watched folder and stream them into a new bronze table."""
     with working_folder(spark, "inbox") as inbox:
         restore_deliveries(read_input(spark, data_dir, "housing_csv"), inbox)
         return watch_csv_folder(Lake(spark), inbox)
@@ -78,7 +79,9 @@ def stream_bronze_to_silver(
     return silver.read().drop("last_change_id")
 
 
-def stream_landing_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_landing_to_gold(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Carry each micro-batch of landed rows through bronze and silver to gold."""
     lake, dataset = Lake(spark, root), "housing/live"
     bronze = lake.table(BRONZE, dataset, KEYS, sequence_by=LANDING_ORDER)
@@ -98,13 +101,17 @@ def stream_district_gold(spark: SparkSession, data_dir: str, root: str | None =
     """Keep per-district totals current from the streamed change feed and the site table."""
     lake, dataset, summary = Lake(spark, root), "housing/districts", summary_by("district_id")
     blocks = read_input(spark, data_dir, "housing_blocks").select(*KEYS, *summary.measures)
+    sites = read_input(spark, data_dir, "block_sites").select(*KEYS, "district_id")
     silver = following_silver(lake, dataset, blocks)
     gold = lake.summary_table(dataset, summary)
 
-    def follow() -> None:
-        steps.follow_summary(silver, gold, lambda rows: with_districts(rows, data_dir))
+    def with_district(changes: DataFrame) -> DataFrame:
+        # An outer join can't broadcast its kept side, and would shuffle all sites for a few rows.
+        needed = sites.join(distinct_keys(changes, KEYS), list(KEYS), "left_semi")
+        return changes.join(needed, list(KEYS), "left")
 
-    follow()
+    steps.follow_summary(silver, gold, lambda rows: rows.join(sites, list(KEYS), "left"))
+    follow = partial(steps.follow_summary, silver, gold, with_district)
     sinks.apply_feed(stream_input(spark, data_dir, "housing_changes"), silver, then=follow)
     return gold.read()
 

@@ -45,7 +45,8 @@ def item_rows(
 
     A column comes from the member of its name unless ``paths`` gives another JSON path.
     """
-    items = parsed.where("reason IS NULL").select(*page, F.posexplode("items").alias("_no", "_item"))
+    good = parsed.where("reason IS NULL")
+    items = good.select(*page, F.posexplode("items").alias("_no", "_item"))
     values = [
         _value(F.col("_item"), paths.get(f.name, f"$['{f.name}']"), f.dataType).alias(f.name)
         for f in schema
@@ -54,7 +55,7 @@ def item_rows(
 
 
 def _value(item: Column, path: str, data_type: DataType) -> Column:
-    """The member at ``path``. Only JSON numbers count as numbers; a cast would take "5" and true."""
+    """The member at ``path``. Only JSON numbers are numbers; a cast would take "5" and true."""
     member = F.try_variant_get(item, path, "variant")
     value = member.try_cast(data_type)
     if isinstance(data_type, IntegralType):

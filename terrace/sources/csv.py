@@ -8,8 +8,6 @@ them, and no field spans lines. So a file of any size is split among tasks.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
-from terrace.functions.names import quote, quote_all
+from terrace.functions.names import quote_all
 from terrace.functions.numbers import is_number, parse_double, parse_long
+from terrace.operators.keys import has_key
 from terrace.operators.skew import attach
 
 FILE = ("file_path",)
@@ -27,8 +26,9 @@ LINE_ORDER = (*FILE, "line_no")
 # Each of these types holds all values of the ones before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
-# One field and the comma after it. Nothing backtracks, so the time is linear in a field's length.
-_FIELD = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
+# One field and the comma after it: its quote, if it has one, and its content. The content is
+# never backtracked into, so the time is linear in its length.
+_FIELD = r' *+("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1 *+,'
 
 
 def read_csv(
@@ -73,67 +73,40 @@ def _count_within(split: Column) -> Column:
 
 def read_delivery(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The :func:`typed_rows` of all CSV files under ``folder``."""
-    return typed_file_rows(read_lines(spark.read, folder), schema)
+    return typed_rows(read_lines(spark.read, folder), schema)
 
 
-def typed_file_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The :func:`typed_rows` of :func:`read_lines`, whose headers needn't be searched for."""
-    return _typed(lines, headers(lines.where("line_no = 0"), FILE), FILE, schema)
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of a line as they stand, with their quotes and spaces."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def field_text(field: Column) -> Column:
-    """A field without its quotes and outer spaces."""
-    text = F.trim(field)
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"') & text.endswith('"'), F.trim(inner)).otherwise(text)
-
-
-def headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Per file, the number and text of its first line and the lower-case ``names`` in it."""
-    first = F.min_by("line_text", "line_no")
-    names = F.transform(split_fields(F.col("header_text")), lambda f: F.lower(field_text(f)))
-    return (
-        lines.groupBy(*file)
-        .agg(F.min("line_no").alias("header_no"), first.alias("header_text"))
-        .withColumn("names", names)
-    )
-
-
-def typed_rows(lines: DataFrame, file: Sequence[str], schema: StructType) -> DataFrame:
-    """One row per data line: its file, ``line_no`` and the columns of ``schema``.
+def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per data line of :func:`read_lines`: its place and the columns of ``schema``.
 
     Blank lines, surplus fields and unknown columns are ignored. A value that is absent or doesn't
     spell its type is null.
     """
-    return _typed(lines, headers(lines, file), file, schema)
+    headers = _with_names(lines.where("line_no = 0").toDF(*FILE, "header_no", "header_text"))
+    return _data_lines(lines, headers, FILE, schema).select(*LINE_ORDER, *_values(schema))
 
 
 def checked_rows(
     lines: DataFrame, file: Sequence[str], schema: StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """:func:`typed_rows`, with the ``reason`` and ``line_text`` of each line that is malformed.
+    """Like :func:`typed_rows`, with the ``reason`` and ``line_text`` of each malformed line.
 
     The reason is the first of repeated_header, field_count, bad_id (a key is absent or doesn't
     spell its type) and bad_number (another field is neither empty nor of its type).
     """
-    unread = {name: F.col("_values")[name].isNull() for name in schema.names}
-    spoiled = [unread[name] & (F.col(quote(name)) != "") for name in unread if name not in keys]
-    reason = (
-        F.when(F.col("line_text") == F.col("header_text"), "repeated_header")
-        .when(F.col("_field_count") != F.col("_header_count"), "field_count")
-        .when(reduce(or_, (unread[key] for key in keys)), "bad_id")
-        .when(reduce(or_, spoiled, F.lit(False)), "bad_number")
+    spoiled = " OR ".join(
+        f"({name} IS NULL AND _text_{i} != '')" for i, name in enumerate(quote_all(schema.names))
     )
+    reason = f"""CASE
+        WHEN line_text = header_text THEN 'repeated_header'
+        WHEN size(_fields) != _header_count THEN 'field_count'
+        WHEN NOT {has_key(keys)} THEN 'bad_id'
+        WHEN {spoiled} THEN 'bad_number'
+    END"""
     return (
-        _field_texts(lines, headers(lines, file), file, schema)
-        .withColumn("_values", F.struct(*_values(schema)))
-        .select(*file, "line_no", "_values.*", reason.alias("reason"), "line_text")
+        _data_lines(lines, _find_headers(lines, file), file, schema)
+        .select("*", *_values(schema))
+        .selectExpr(*file, "line_no", *quote_all(schema.names), f"{reason} AS reason", "line_text")
         .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
     )
 
@@ -143,27 +116,28 @@ def infer_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
     A column without values is a string. Each task reduces its lines to one row per field.
     """
-    names = headers(lines, file)
+    headers = _find_headers(lines, file)
     text = F.col("_text")
-    number = parse_long(text)
+    whole = parse_long(text)
+    # The position in INFERRED_TYPES, from 1. The most common cases are settled first.
     width = (
         F.when(text == "", None)
-        .when(number.try_cast("int").isNotNull(), 1)
-        .when(number.isNotNull(), 2)
-        .when(is_number(text), 3)
-        .otherwise(4)
+        .when(~is_number(text), 4)
+        .when(text.contains(".") | whole.isNull(), 3)
+        .when(whole.between(-(2**31), 2**31 - 1), 1)
+        .otherwise(2)
     )
     widths = (
-        attach(lines, names.select(*file, "header_no"), file)
+        attach(lines, headers.select(*file, "header_no"), file)
         .where("line_no > header_no")
-        .select(*file, F.posexplode(split_fields(F.col("line_text"))).alias("_index", "_field"))
-        .withColumn("_text", field_text(F.col("_field")))
+        .select(*file, F.posexplode(_fields(F.col("line_text"))).alias("_index", "_field"))
+        .withColumn("_text", F.trim("_field"))
         .groupBy(*file, "_index")
         .agg(F.max(width).alias("_width"))
     )
     inferred = F.element_at(F.lit(list(INFERRED_TYPES)), F.coalesce("_width", F.lit(4)))
     return (
-        names.select(*file, F.posexplode("names").alias("_index", "column_name"))
+        headers.select(*file, F.posexplode("names").alias("_index", "column_name"))
         .join(widths, [*file, "_index"], "left")
         .select(
             *file,
@@ -174,36 +148,45 @@ def infer_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     )
 
 
-def _typed(lines: DataFrame, heads: DataFrame, file: Sequence[str], schema: StructType) -> DataFrame:
-    return _field_texts(lines, heads, file, schema).select(*file, "line_no", *_values(schema))
+def _fields(line: Column) -> Column:
+    """A line's fields without the quotes around them. Spaces and doubled quotes are still in."""
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 2)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
+
 
+def _find_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Per file, the number and text of its first line, and the names in it."""
+    first = F.min_by("line_text", "line_no").alias("header_text")
+    return _with_names(lines.groupBy(*file).agg(F.min("line_no").alias("header_no"), first))
 
-def _field_texts(
-    lines: DataFrame, heads: DataFrame, file: Sequence[str], schema: StructType
+
+def _with_names(headers: DataFrame) -> DataFrame:
+    names = F.transform(_fields(F.col("header_text")), lambda f: F.lower(_unescaped(F.trim(f))))
+    return headers.withColumn("names", names)
+
+
+def _data_lines(
+    lines: DataFrame, headers: DataFrame, file: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """The data lines, with the text of each of the schema's columns under the column's name."""
+    """The data lines, with the field for the schema's column number i as ``_text_<i>``."""
     wanted = F.lit([name.lower() for name in schema.names])
-    layouts = heads.select(
-        *file,
-        "header_no",
-        "header_text",
-        F.size("names").alias("_header_count"),
-        F.transform(wanted, lambda name: F.array_position("names", name) - 1)
-        .cast("array<int>")
-        .alias("_indexes"),
-    )
-    picked = [f"get(_fields, _indexes[{i}]) AS {n}" for i, n in enumerate(quote_all(schema.names))]
+    indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    layouts = headers.withColumns({"_header_count": F.size("names"), "_indexes": indexes})
+    texts = [f"trim(get(_fields, get(_indexes, {i}))) AS _text_{i}" for i in range(len(schema))]
     return (
-        attach(lines, layouts, file)
+        attach(lines, layouts.drop("names"), file)
         .where("line_no > header_no AND trim(line_text) != ''")
-        .withColumn("_fields", split_fields(F.col("line_text")))
-        .selectExpr("*", "size(_fields) AS _field_count", *picked)
-        .withColumns({name: field_text(F.col(quote(name))) for name in schema.names})
+        .withColumn("_fields", _fields(F.col("line_text")))
+        .selectExpr("*", *texts)
     )
 
 
 def _values(schema: StructType) -> list[Column]:
-    return [_parse(F.col(quote(f.name)), f.dataType).alias(f.name) for f in schema]
+    return [_parse(F.col(f"_text_{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema)]
 
 
 def _parse(text: Column, data_type: DataType) -> Column:
@@ -211,4 +194,4 @@ def _parse(text: Column, data_type: DataType) -> Column:
         return parse_long(text).try_cast(data_type)
     if isinstance(data_type, DoubleType):
         return parse_double(text)
-    return F.nullif(text, F.lit("")).try_cast(data_type)
+    return F.nullif(_unescaped(text), F.lit("")).try_cast(data_type)

@@ -1,4 +1,4 @@
-"""Streams into stored tables. The results don't depend on how input is ordered, cut or restarted."""
+"""Streams into stored tables. Results don't depend on how input is ordered, cut or restarted."""
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -25,7 +25,7 @@ class RunningFigure(NamedTuple):
 
 
 def upsert_rows(stream: DataFrame, table: Table, then: Callable[[], object] | None = None) -> None:
-    """Upsert streamed rows into a sequenced table, which the first input creates if it is absent."""
+    """Upsert streamed rows into a sequenced table, which the first input creates if need be."""
     drain(stream, table, lambda rows, positions: steps.load(table, rows, positions=positions), then)
 
 
@@ -45,7 +45,7 @@ def upsert_csv_files(folder: str, schema: StructType, table: Table) -> None:
     """
 
     def commit(lines: DataFrame, positions: Positions) -> None:
-        with computed_once(csv.typed_rows(lines, csv.FILE, schema), "micro-batch") as rows:
+        with computed_once(csv.typed_rows(lines, schema), "micro-batch") as rows:
             steps.load(table, rows, positions=positions)
 
     drain(csv.read_lines(file_stream(table.spark), folder), table, commit)

@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 from terrace.housing import MEASURES
 from tests.support import INF, NAN
 
-LONG, INT, DOUBLE, TEXT, TIME = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.timestamp("us")
+LONG, INT, DOUBLE = pa.int64(), pa.int32(), pa.float64()
+TEXT, TIME = pa.string(), pa.timestamp("us")
 BLOCK = {"id": LONG, **dict.fromkeys(MEASURES, DOUBLE)}
 SCHEMAS = {
     "housing_blocks": BLOCK,

@@ -67,6 +67,13 @@ def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", physical_plan(rows)))
 
 
+def longest_generated_method(rows: DataFrame) -> int:
+    """The size in bytes of the longest method that Spark generates for the plan."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        stages = rows.select("*")._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage gives out."""
     tasks = Counter(task for (task,) in rows.selectExpr("spark_partition_id()").collect())

@@ -20,10 +20,9 @@ TOTALS = Summary(["team"], count="n", sums={"total": "x"}, means={"mean": "x"})
 def test_a_diff_tells_null_from_nan_but_not_the_two_zeros(frame):
     old = frame("id bigint, x double", (1, None), (2, NAN), (3, 0.0), (4, None), (5, 1.0))
     new = frame("id bigint, x double", (1, None), (2, NAN), (3, -0.0), (4, NAN), (6, None))
-    assert_same_rows(
-        feed.diff_snapshots(old, new, ["id"]),
-        [(4, None, feed.PREIMAGE), (4, NAN, feed.POSTIMAGE), (5, 1.0, "delete"), (6, None, "insert")],
-    )
+    updated = [(4, None, feed.PREIMAGE), (4, NAN, feed.POSTIMAGE)]
+    expected = [*updated, (5, 1.0, feed.DELETE), (6, None, feed.INSERT)]
+    assert_same_rows(feed.diff_snapshots(old, new, ["id"]), expected)
 
 
 def test_applying_a_diff_gives_the_new_snapshot(spark, odd_tables):

@@ -84,7 +84,8 @@ def test_results_can_be_read_by_name_with_the_feed_on(spark, odd_tables, job, na
 
 def test_every_csv_line_is_either_landed_or_quarantined(spark, lake, odd_tables):
     landing.csv_quarantine(spark, odd_tables, lake.root)
-    data_lines = [t for texts in made_up_tables.CSV_FILES.values() for t in texts[1:] if t.strip(" ")]
+    files = made_up_tables.CSV_FILES.values()
+    data_lines = [line for lines in files for line in lines[1:] if line.strip(" ")]
     counts = [stored_count(lake, layer, "housing/checked_csv") for layer in (LANDING, QUARANTINE)]
     assert all(counts) and sum(counts) == len(data_lines)
 
@@ -132,8 +133,8 @@ def test_only_the_batch_in_the_wrong_unit_is_quarantined(spark, lake, tmp_path):
     blocks = [dict(id=id, median_income=1.0 + id % 9) for id in range(27)]
     stamp = dict(landed_at=made_up_tables.START)
     landed = [
-        dict(stamp, batch_id=batch_id, row_id=100 * batch_id + id, id=id, median_income=income * unit)
-        for batch_id, unit in [(1, 1.01), (2, 1000.0)]
+        dict(stamp, batch_id=batch, row_id=100 * batch + id, id=id, median_income=income * unit)
+        for batch, unit in [(1, 1.01), (2, 1000.0)]
         for id, income in (block.values() for block in blocks)
     ]
     data_dir = made_up_tables.write(tmp_path, dict(housing_blocks=blocks, housing_landing=landed))

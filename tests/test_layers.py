@@ -27,7 +27,9 @@ def with_size(rows):
 def open_layers(lake):
     def opened(to_silver=with_size):
         summary = Summary(["large"], count="n", sums={"total": "x"})
-        return Layers(lake, "sizes", keys=["id"], order_by=["n"], to_silver=to_silver, summary=summary)
+        return Layers(
+            lake, "sizes", keys=["id"], order_by=["n"], to_silver=to_silver, summary=summary
+        )
 
     return opened
 

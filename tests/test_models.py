@@ -80,7 +80,8 @@ def test_regions_are_compact_and_settled(spark, data_dir):
     squares = ((points.to_numpy() - own) ** 2).sum(axis=1)
     to_all = ((points.to_numpy()[:, None] - np.unique(own, axis=0)) ** 2).sum(axis=2)
     assert (squares <= to_all.min(axis=1) + 1e-12).all()
-    assert np.hypot(*(points.groupby(blocks.cluster).transform("mean") - own).T.values).max() <= 0.01
+    means = points.groupby(blocks.cluster).transform("mean")
+    assert np.linalg.norm(means - own, axis=1).max() <= 0.01
     halves = points - points.groupby(blocks.longitude < -119).transform("mean")
     assert squares.sum() <= (halves.to_numpy() ** 2).sum() / 2
 
@@ -118,7 +119,7 @@ def test_a_fit_that_is_not_unique_has_no_coefficients(frame):
     assert fits.count() == 12
 
 
-def test_values_are_estimated_well_without_a_look_at_held_out_blocks(spark, sample_tables, tmp_path):
+def test_values_are_estimated_well_without_seeing_held_out_blocks(spark, sample_tables, tmp_path):
     log = RunLog()
     estimates = modelling.value_prediction(spark, sample_tables, log)
     blocks = read_input(spark, sample_tables, "housing_blocks").join(estimates, "id").toPandas()
@@ -131,7 +132,7 @@ def test_values_are_estimated_well_without_a_look_at_held_out_blocks(spark, samp
     assert_same_rows(modelling.value_prediction(spark, changed), estimates)
 
 
-def test_ages_are_estimated_well_without_a_look_at_held_out_blocks(spark, sample_tables, tmp_path):
+def test_ages_are_estimated_well_without_seeing_held_out_blocks(spark, sample_tables, tmp_path):
     log = RunLog()
     estimates = modelling.age_band_prediction(spark, sample_tables, log)
     known = estimates.toPandas().dropna()

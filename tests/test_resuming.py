@@ -1,4 +1,4 @@
-"""Jobs that carry on in a lake: input in several parts, stops in between, and runs without input."""
+"""Jobs that carry on in a lake: input in parts, stops in between, and runs without input."""
 
 import random
 from pathlib import Path

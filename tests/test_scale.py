@@ -5,10 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from terrace.housing import BLOCK_SCHEMA, KEYS
 from terrace.operators import skew
 from terrace.operators.ordered import range_slices, running_totals
 from terrace.plans import bronze, exploration, feeds, gold, modelling, silver, upserts
-from tests.support import AT_SCALE, largest_task_share, physical_plan, settings, shuffles
+from terrace.plans.inputs import read_input
+from terrace.sources import csv
+from terrace.sources.archive import ARCHIVED_FILE
+from tests.support import (
+    AT_SCALE,
+    largest_task_share,
+    longest_generated_method,
+    physical_plan,
+    settings,
+    shuffles,
+)
 
 SCANS_AND_SHUFFLES = {
     upserts.schema_align: (1, 0),
@@ -49,6 +60,13 @@ def test_jobs_scan_and_shuffle_no_more_than_they_must(spark, sample_tables, job)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_wide_projections_stay_short_enough_for_the_jvm_to_compile(spark, odd_tables):
+    lines = read_input(spark, odd_tables, "housing_csv")
+    checked = csv.checked_rows(lines, ARCHIVED_FILE, BLOCK_SCHEMA, KEYS)
+    assert longest_generated_method(checked) < 8000
+    assert longest_generated_method(modelling.age_band_prediction(spark, odd_tables)) < 8000
+
+
 def test_gold_reads_only_its_four_columns(spark, sample_tables):
     plan = physical_plan(gold.band_region_summary(spark, sample_tables))
     read = re.findall(r"(\w+):double", plan.partition("ReadSchema")[2])
@@ -83,4 +101,5 @@ def test_a_running_total_over_one_group_is_shared_by_all_tasks(spark):
     sliced = range_slices(rows, ["value"])
     assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 2000
     totals = running_totals(sliced, "value", {"n": []})
-    assert totals.where("n_before = value AND n_so_far = value + 1 AND n_total = 8000").count() == 8000
+    right = totals.where("n_before = value AND n_so_far = value + 1 AND n_total = 8000")
+    assert right.count() == 8000

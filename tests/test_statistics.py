@@ -31,7 +31,7 @@ def finite_values(spark, data_dir, name):
 def largest_gap(first, second):
     """The largest difference between two samples' shares of values at or below any number."""
     points = np.concatenate([first, second])
-    shares = [np.searchsorted(np.sort(side), points, "right") / len(side) for side in (first, second)]
+    shares = [np.searchsorted(np.sort(xs), points, "right") / len(xs) for xs in (first, second)]
     return float(np.abs(shares[0] - shares[1]).max())
 
 
@@ -50,12 +50,12 @@ def clipped(values, max_cuts=20):
 
 def test_a_profile_takes_the_numeric_columns_and_skips_gaps(frame):
     rows = frame(
-        "note string, `a.b` int, same double, lone double, wild double",
+        "note string, `a.b` int, same double, one double, inf double",
         *[("x", 1, 0.1, 5.0, 1.0), ("y", 3, 0.1, NAN, INF), ("z", 5, 0.1, None, 2.0)],
     )
     assert_same_rows(
         profile.profile(rows, statistics=["value_count", "stddev", "max_value"]),
-        [("a.b", 3, 2.0, 5.0), ("same", 3, 0.0, 0.1), ("lone", 1, None, 5.0), ("wild", 3, NAN, INF)],
+        [("a.b", 3, 2.0, 5.0), ("same", 3, 0.0, 0.1), ("one", 1, None, 5.0), ("inf", 3, NAN, INF)],
         tolerance=0,
     )
 
@@ -157,7 +157,7 @@ def test_hot_keys_are_all_found_and_no_cool_ones(spark, data_dir):
 
 
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 450 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END"
+    key = "IF(id % 3 = 0, -1, IF(id % 450 = 1, -2, IF(id % 1200 = 2, -3, id)))"
     rows = spark.range(0, 900_000, 1, 12).selectExpr(f"{key} AS key")
     found = dict(sketches.approx_frequent_keys(rows, "key", 0.002).drop("total_rows").collect())
     assert found == pytest.approx({-1: 300_000, -2: 2000}, abs=450)
