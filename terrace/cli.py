@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.housing import KEYS
 from terrace.lake import steps
-from terrace.lake.history import version_metrics
+from terrace.lake.history import expired_folders, version_metrics
 from terrace.lake.layout import BRONZE, Lake
 from terrace.plans.end_to_end import deliver, summary_report
 from terrace.plans.landing import land_database
@@ -20,6 +20,7 @@ from terrace.reporting import RunLog, logger
 from terrace.session import get_session
 from terrace.sources.jdbc import Database
 from terrace.sources.parquet import write_new
+from terrace.sources.records import from_records
 
 PASSWORD_VARIABLE = "TERRACE_DB_PASSWORD"
 
@@ -100,6 +101,13 @@ def _history(spark: SparkSession, arguments: argparse.Namespace, _: RunLog) -> D
     return version_metrics(table).orderBy("version", ascending=False)
 
 
+def _expired(spark: SparkSession, arguments: argparse.Namespace, _: RunLog) -> DataFrame:
+    """List the folders of a stored table that only versions before a given one need."""
+    table = Lake(spark, arguments.lake).open(arguments.layer, arguments.dataset)
+    folders = expired_folders(table, arguments.keep_from)
+    return from_records(spark, [(folder,) for folder in folders], "folder string")
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
@@ -131,4 +139,5 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--order-by", nargs="+", default=(), help="a key's greatest row wins")
     add("show", _show, "lake", "layer", "dataset").add_argument("--version", type=int)
     add("history", _history, "lake", "layer", "dataset")
+    add("expired", _expired, "lake", "layer", "dataset").add_argument("keep_from", type=int)
     return parser

@@ -10,6 +10,7 @@ from terrace.lake.table import Table
 from terrace.lake.upkeep import Upkeep
 from terrace.operators.summary import GROUP, Summary
 from terrace.operators.tally import TALLY
+from terrace.sources.files import absolute
 from terrace.sources.scratch import scratch_folder
 
 LANDING, BRONZE, SILVER, GOLD = LAYERS = ("landing", "bronze", "silver", "gold")
@@ -36,7 +37,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None, upkeep: Upkeep = Upkeep()):
         self.spark = spark
-        self.root = root.rstrip("/") if root else scratch_folder(spark, "lake")
+        self.root = absolute(spark, root or scratch_folder(spark, "lake")).rstrip("/")
         self.upkeep = upkeep
 
     def path(self, layer: str, dataset: str) -> str:

@@ -56,13 +56,13 @@ class Table:
     ):
         self.spark = spark
         self.name = name
-        self.path = path
+        self.path = files.absolute(spark, path)
         self.keys = list(keys)
         self.sequence_by = list(sequence_by)
         self.hidden = list(hidden)
         self._upkeep = upkeep
-        self._versions = Versions(spark, path)
-        self._registration = Registration(spark, name, path)
+        self._versions = Versions(spark, self.path)
+        self._registration = Registration(spark, name, self.path)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, path: str, upkeep: Upkeep = Upkeep()) -> "Table":

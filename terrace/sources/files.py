@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` as readers and writers resolve it. The catalog puts a relative one elsewhere."""
+    system, location = locate(spark, path)
+    return path if location.isAbsolute() else system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

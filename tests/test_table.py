@@ -1,5 +1,6 @@
 """Stored tables: versions, change feeds, the catalog, and what a failure leaves behind."""
 
+import os
 import random
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from terrace.lake.history import rows_by_position, version_metrics
+from terrace.lake.history import expired_folders, rows_by_position, version_metrics
 from terrace.lake.layout import BRONZE, Lake, table_name
 from terrace.lake.registration import CHANGE_FEED_PROPERTY
 from terrace.lake.upkeep import Upkeep
@@ -164,6 +165,19 @@ def test_history_accounts_for_a_sync_and_its_undoing(table, frame):
     )
 
 
+def test_only_folders_that_no_kept_version_reads_are_listed_as_expired(table, frame):
+    table.merge(frame(ROW, ("c", 3)))
+    compacted = table.compact()
+    replaced = table.overwrite(frame(ROW, ("d", 4)))
+    assert expired_folders(table, keep_from=1) == []
+    expired = expired_folders(table, replaced.number)
+    assert len(expired) == 2 and expired == expired_folders(table, compacted.number)
+    needed = table.changes(after=compacted.number).inputFiles()
+    assert not [file for file in needed for folder in expired if folder in file]
+    with pytest.raises(LookupError):
+        expired_folders(table, replaced.number + 1)
+
+
 def test_a_table_is_only_merged_by_its_own_keys(lake, table, frame):
     with pytest.raises(ValueError, match="has keys"):
         lake.table(BRONZE, "things", ["v"]).merge(frame(ROW, ("a", 5)))
@@ -176,6 +190,13 @@ def test_the_name_follows_the_lake_that_committed_last(spark, table, frame, tmp_
     assert spark.table(table.name).count() == 4
 
 
+def test_the_catalog_finds_a_lake_at_a_relative_path_with_odd_characters(spark, frame, tmp_path):
+    table = Lake(spark, os.path.relpath(tmp_path / "Ana's 100% lake")).table(BRONZE, "near", ["id"])
+    table.create(frame(ROW, ("a", 1)))
+    table.merge(frame(ROW, ("b", 2)))
+    assert_same_rows(spark.table(table.name), [("a", 1), ("b", 2)])
+
+
 def test_a_view_registered_by_others_is_left_alone(spark, lake, table, frame):
     spark.sql("CREATE OR REPLACE VIEW bronze.theirs AS SELECT 1 AS one")
     ours = lake.table(BRONZE, "theirs", ["id"])
