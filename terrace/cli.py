@@ -5,14 +5,16 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.housing import KEYS
 from terrace.lake import steps
 from terrace.lake.history import expired_folders, version_metrics
-from terrace.lake.layout import BRONZE, Lake
-from terrace.plans.end_to_end import deliver, summary_report
+from terrace.lake.layers import Layers
+from terrace.lake.layout import BRONZE, LANDING, Lake
+from terrace.plans.end_to_end import block_layers, deliver, summary_report
 from terrace.plans.landing import land_database
 from terrace.plans.listing import all_jobs
 from terrace.plans.streams import watch_csv_folder
@@ -21,6 +23,7 @@ from terrace.session import get_session
 from terrace.sources.jdbc import Database
 from terrace.sources.parquet import write_new
 from terrace.sources.records import from_records
+from terrace.sources.scratch import materialize
 
 PASSWORD_VARIABLE = "TERRACE_DB_PASSWORD"
 
@@ -79,6 +82,12 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) ->
     return land_database(Lake(spark, arguments.lake), database, log=log)
 
 
+def _land(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> DataFrame:
+    """Copy any CSV files with one header over a landing folder, inferring their types."""
+    with log.step(LANDING, folder=arguments.dataset):
+        return steps.land_csv(Lake(spark, arguments.lake), arguments.dataset, arguments.csv_folder)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> DataFrame:
     """Load any landing folder into the bronze table of its name."""
     lake, dataset = Lake(spark, arguments.lake), arguments.dataset
@@ -89,6 +98,22 @@ def _load(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> Da
     return lake.open(BRONZE, dataset).read()
 
 
+def _promote(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> DataFrame:
+    """Bring silver and gold in line with a bronze table of blocks."""
+    layers = _stored_layers(spark, arguments)
+    layers.promote(log)
+    return layers.gold.read()
+
+
+def _verify(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> DataFrame:
+    """Check silver and gold against a full recomputation."""
+    verdicts = materialize(_stored_layers(spark, arguments).verify(), "verdicts")
+    with suppress(ValueError), log.step("verify"):
+        if differing := [verdict.layer for verdict in verdicts.where("NOT agrees").collect()]:
+            raise ValueError(f"out of line: {', '.join(differing)}")
+    return verdicts
+
+
 def _show(spark: SparkSession, arguments: argparse.Namespace, _: RunLog) -> DataFrame:
     """Give the rows of a stored table, now or at an earlier version."""
     table = Lake(spark, arguments.lake).open(arguments.layer, arguments.dataset)
@@ -108,6 +133,11 @@ def _expired(spark: SparkSession, arguments: argparse.Namespace, _: RunLog) -> D
     return from_records(spark, [(folder,) for folder in folders], "folder string")
 
 
+def _stored_layers(spark: SparkSession, arguments: argparse.Namespace) -> Layers:
+    lake = Lake(spark, arguments.lake)
+    return block_layers(lake, arguments.dataset, lake.open(BRONZE, arguments.dataset).keys)
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
@@ -134,9 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, "lake", "inbox")
     extract = add("extract", _extract, "lake", "url")
     extract.add_argument("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
+    add("land", _land, "lake", "dataset", "csv_folder")
     load = add("load", _load, "lake", "dataset")
     load.add_argument("--keys", nargs="+", default=KEYS)
     load.add_argument("--order-by", nargs="+", default=(), help="a key's greatest row wins")
+    add("promote", _promote, "lake", "dataset")
+    add("verify", _verify, "lake", "dataset")
     add("show", _show, "lake", "layer", "dataset").add_argument("--version", type=int)
     add("history", _history, "lake", "layer", "dataset")
     add("expired", _expired, "lake", "layer", "dataset").add_argument("keep_from", type=int)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from terrace.lake import steps
 from terrace.lake.layout import BRONZE, GOLD, LANDING, LAYERS, SILVER, Lake
+from terrace.operators.reconcile import reconcile
 from terrace.operators.summary import Summary
 from terrace.reporting import RunLog
 
@@ -15,10 +16,10 @@ BATCH = "batch_id"
 class Layers:
     """The four tables of one data set.
 
-    Landing holds the latest batch as it came. Bronze merges the batches on ``keys``, the greatest
-    ``order_by`` winning within a batch. Silver is ``to_silver`` of bronze, and gold is ``summary``
-    of silver. Each stores its last completed batch with its rows, and this object holds no state,
-    so a run may stop anywhere and simply be started again.
+    Landing holds the latest batch as it came. Bronze merges the batches on ``keys``; the greatest
+    ``order_by`` wins within a batch, and the greatest ``sequence_by`` among all batches. Silver is
+    ``to_silver`` of bronze, and gold is ``summary`` of silver. Each stores its last completed batch
+    with its rows, and this object holds no state, so a run may stop anywhere and be started again.
     """
 
     def __init__(
@@ -27,12 +28,13 @@ class Layers:
         dataset: str,
         *,
         keys: Sequence[str],
-        order_by: Sequence[str],
         to_silver: steps.Transform,
         summary: Summary,
+        order_by: Sequence[str] = (),
+        sequence_by: Sequence[str] = (),
     ):
         self.landing = lake.table(LANDING, dataset, keys)
-        self.bronze = lake.table(BRONZE, dataset, keys)
+        self.bronze = lake.table(BRONZE, dataset, keys, sequence_by=sequence_by)
         self.silver = lake.table(SILVER, dataset, keys)
         self.gold = lake.summary_table(dataset, summary)
         self._order_by = order_by
@@ -55,14 +57,35 @@ class Layers:
         work = {
             LANDING: lambda: self._land(batch_id, read_batch),
             BRONZE: self._merge_landed,
-            SILVER: lambda: steps.follow_rows(self.bronze, self.silver, self._to_silver),
-            GOLD: lambda: steps.follow_summary(self.silver, self.gold),
+            SILVER: self._follow_bronze,
+            GOLD: self._follow_silver,
         }
         for layer in LAYERS[: LAYERS.index(until) + 1]:
             with log.step(layer, batch_id=batch_id) as figures:
                 figures["action"] = work[layer]()
         return log
 
+    def promote(self, log: RunLog | None = None) -> RunLog:
+        """Bring silver and gold in line with a bronze table that was loaded in some other way."""
+        log = log or RunLog()
+        for layer, follow in ((SILVER, self._follow_bronze), (GOLD, self._follow_silver)):
+            with log.step(layer) as figures:
+                figures["action"] = follow()
+        return log
+
+    def verify(self, source: DataFrame | None = None) -> DataFrame:
+        """Per ``layer``, whether it ``agrees`` with a full recomputation from the one before.
+
+        Bronze is checked too if all rows of its ``source`` are given.
+        """
+        bronze, silver = self.bronze.read(), self.silver.read()
+        compared = {
+            **({} if source is None else {BRONZE: (bronze, source)}),
+            SILVER: (silver, self._to_silver(bronze)),
+            GOLD: (self.gold.table.read(), self.gold.summary.tallied(silver)),
+        }
+        return reconcile(compared, "layer")
+
     def _land(self, batch_id: int, read_batch: Callable[[], DataFrame]) -> str:
         if self.landing.has_reached(BATCH, batch_id):
             return steps.UP_TO_DATE
@@ -80,3 +103,9 @@ class Layers:
                 positions=steps.positions_at(self.landing, landed),
             )
         return action
+
+    def _follow_bronze(self) -> str:
+        return steps.follow_rows(self.bronze, self.silver, self._to_silver)
+
+    def _follow_silver(self) -> str:
+        return steps.follow_summary(self.silver, self.gold)

@@ -29,9 +29,9 @@ SELECT {columns} FROM (
     FROM {parts}_backlog WHERE {keyed} AND {decides}
 ) WHERE _recency = 1 AND {live}
 UNION ALL
-SELECT {columns} FROM {parts}_snapshot WHERE NOT {keyed}
+SELECT {columns} FROM {parts}_snapshot WHERE NOT {keyed} AND {live}
 UNION ALL
-SELECT {columns} FROM {parts}_backlog WHERE NOT {keyed}
+SELECT {columns} FROM {parts}_backlog WHERE NOT {keyed} AND {live}
 """
 
 

@@ -10,7 +10,8 @@ from terrace.lake.table import MERGE, Table
 from terrace.lake.versions import Positions, Version
 from terrace.operators import feed
 from terrace.operators.keys import latest_per_key
-from terrace.sources.parquet import read_parquet
+from terrace.sources.csv import read_csv
+from terrace.sources.parquet import read_parquet, write_replace
 
 FIRST_LOAD = "first_load"
 MERGED = "merge"
@@ -46,6 +47,11 @@ def load(
     return FIRST_LOAD
 
 
+def land_csv(lake: Lake, dataset: str, csv_path: str) -> DataFrame:
+    """Copy CSV files with one header, whatever its columns, over a data set's landing folder."""
+    return write_replace(read_csv(lake.spark, csv_path), lake.path(LANDING, dataset))
+
+
 def folder_to_bronze(
     lake: Lake, dataset: str, keys: Sequence[str], *, order_by: Sequence[str] = ()
 ) -> str:
@@ -112,10 +118,10 @@ def merge_feed(table: Table, changes: DataFrame, *, positions: Positions | None
     return table.merge(deciding, delete_when=feed.is_delete(), positions=positions)
 
 
-def _changed_after(source: Table, applied: int) -> list[Version]:
-    return [version for version in source.versions(applied) if version.changes]
-
-
 def positions_at(source: Table, version: Version) -> Positions:
     """A follower has come as far as its source, so it inherits the source's positions."""
     return version.positions | {source.name: version.number}
+
+
+def _changed_after(source: Table, applied: int) -> list[Version]:
+    return [version for version in source.versions(applied) if version.changes]

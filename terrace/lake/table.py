@@ -9,7 +9,6 @@ shuffling it.
 A table takes one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -17,16 +16,17 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from terrace.functions.names import quote_all
+from terrace.lake.folders import Folders
 from terrace.lake.registration import IS_LIVE, Registration
 from terrace.lake.upkeep import Upkeep
-from terrace.lake.versions import Folder, Positions, Version, Versions
+from terrace.lake.versions import Positions, Version, Versions
 from terrace.operators import feed, merge
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, FEED_COLUMNS
-from terrace.operators.keys import distinct_keys, repeated_keys
+from terrace.operators.keys import repeated_keys, split_keyless
 from terrace.operators.merge import MergeRule, Missing, Update
 from terrace.operators.schema import align_to, widen
 from terrace.sources import files
+from terrace.sources.records import no_rows
 
 CREATE = "create"
 OVERWRITE = "overwrite"
@@ -63,6 +63,7 @@ class Table:
         self._upkeep = upkeep
         self._versions = Versions(spark, self.path)
         self._registration = Registration(spark, name, self.path)
+        self._folders = Folders(spark, self.path, self._registration)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, path: str, upkeep: Upkeep = Upkeep()) -> "Table":
@@ -99,10 +100,10 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one."""
         wanted = self._version(version)
-        rows = self._snapshot(wanted).where(IS_LIVE).drop(*FEED_COLUMNS)
+        rows = self._folders.snapshot(wanted).where(IS_LIVE).drop(*FEED_COLUMNS)
         if not wanted.backlog:
             return rows
-        backlog = self._feed(wanted, wanted.backlog)
+        backlog = self._folders.changes(wanted, wanted.backlog)
         return feed.apply_changes(rows, backlog, wanted.keys, [COMMIT_VERSION])
 
     def changes(self, after: int = -1, until: int | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ class Table:
         """
         last = self._version(until)
         versions = [version for version in self.versions(after, last.number) if version.changes]
-        changes = self._feed(last, [version.changes for version in versions])
+        changes = self._folders.changes(last, [version.changes for version in versions])
         for version in versions:
             if version.operation == OVERWRITE:
                 gone = _as_type(align_to(self.read(version.number - 1), last.schema), feed.DELETE)
@@ -180,7 +181,8 @@ class Table:
             return self._commit_snapshot(draft, merge.merge_outcome(pairs))
         if self._upkeep.is_due(head) or self._upkeep.lacks_buckets(head):
             return self._rewrite(draft, source, rule)
-        stored = align_to(self._stored_for(draft, source), draft.feed_schema)
+        small = self._upkeep.is_small(head)
+        stored = self._folders.stored(draft) if small else self._folders.stored_for(draft, source)
         pairs = merge.match_latest(stored, source, rule)
         return self._commit_changes(draft, merge.merge_changes(pairs))
 
@@ -197,13 +199,21 @@ class Table:
         draft = self._draft(head, MERGE, widen(head.schema, feed.row_schema(changes)), positions)
         return self._commit_changes(draft, align_to(changes, draft.file_schema))
 
-    def sync(self, export: DataFrame, *, positions: Positions | None = None) -> Version:
+    def sync(
+        self, export: DataFrame, *, unique_keys: bool = False, positions: Positions | None = None
+    ) -> Version:
         """Make the table equal to a full export, deletes included, writing only what differs.
 
-        The keys of both must be unique and not null.
+        ``unique_keys`` vouches that the export repeats no key, which spares a check. Where a key
+        repeats or a stored row has none, changes by key won't do, and all rows are replaced.
         """
-        changes = feed.diff_snapshots(self.read(), export, self.keys)
-        return self.record(changes, positions=positions)
+        head = self._checked_head()
+        stored, export = self.read(), align_to(export, head.schema)
+        unique_keys = unique_keys or repeated_keys(export, self.keys).isEmpty()
+        _, keyless = split_keyless(stored, self.keys)
+        if head.unique_keys and unique_keys and keyless.isEmpty():
+            return self.record(feed.diff_snapshots(stored, export, self.keys), positions=positions)
+        return self.overwrite(export, unique_keys=unique_keys, positions=positions)
 
     def restore(self, version: int) -> Version:
         """Undo all later versions by a new one, which the tables that follow this one pick up.
@@ -224,48 +234,12 @@ class Table:
         if not head.backlog:
             return head
         draft = self._draft(head, COMPACT, head.schema, None)
-        no_rows = self._scan(head, [])
-        return self._rewrite(draft, no_rows, MergeRule(self.keys, sequence_by=self.sequence_by))
+        rule = MergeRule(self.keys, sequence_by=self.sequence_by)
+        return self._rewrite(draft, no_rows(self.spark, head.schema), rule)
 
     def _version(self, number: int | None) -> Version:
         return self.head() if number is None else self._versions.get(number)
 
-    def _scan(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
-        reader = self.spark.read.schema(version.feed_schema).option("basePath", self.path)
-        return reader.parquet(*paths)
-
-    def _feed(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
-        return self._scan(version, folders).where(f"{CHANGE_TYPE} IN {feed.CHANGE_TYPES}")
-
-    def _snapshot(self, version: Version) -> DataFrame:
-        # Spark only knows of buckets through the catalog.
-        name = self._registration.snapshot_table(version)
-        if version.snapshot.buckets and self.spark.catalog.tableExists(name):
-            written_in = f"{version.snapshot.version}L AS {COMMIT_VERSION}"
-            return self.spark.table(name).selectExpr("*", written_in)
-        return self._scan(version, [version.snapshot])
-
-    def _stored(self, version: Version) -> DataFrame:
-        """The snapshot and the backlog as one feed, without preimages."""
-        return feed.without_preimages(self._scan(version, [version.snapshot, *version.backlog]))
-
-    def _stored_for(self, version: Version, source: DataFrame) -> DataFrame:
-        """At least those :meth:`_stored` rows whose keys are in ``source``.
-
-        Spark broadcasts the keys if it finds them few enough. A bucketed snapshot is cut down
-        where it lies, however many they are.
-        """
-        if self._upkeep.is_small(version):
-            return self._stored(version)
-        wanted = distinct_keys(align_to(source, version.schema), self.keys)
-        if not version.snapshot.buckets:
-            return self._stored(version).join(wanted, self.keys, "left_semi")
-        bucketed = wanted.repartition(version.snapshot.buckets, *quote_all(self.keys))
-        old = self._snapshot(version).join(bucketed.hint("shuffle_hash"), self.keys, "left_semi")
-        recent = self._scan(version, version.backlog).join(wanted, self.keys, "left_semi")
-        return feed.without_preimages(recent.unionByName(old))
-
     def _checked_head(self) -> Version:
         """The latest version, registered, and with what is known of its keys brought up to date."""
         head = self.head()
@@ -298,30 +272,18 @@ class Table:
         )
 
     def _rewrite(self, draft: Version, source: DataFrame, rule: MergeRule) -> Version:
-        outcome = merge.merge_outcome(merge.match_latest(self._stored(draft), source, rule))
+        outcome = merge.merge_outcome(merge.match_latest(self._folders.stored(draft), source, rule))
         return self._commit_snapshot(draft, outcome, self._upkeep.buckets(self.spark, draft))
 
     def _commit_snapshot(self, draft: Version, rows: DataFrame, buckets: int = 0) -> Version:
-        folder = self._write(draft, rows, buckets)
+        folder = self._folders.write(draft, rows, buckets)
         changes = None if draft.operation == COMPACT else folder
         return self._commit(replace(draft, snapshot=folder, backlog=(), changes=changes))
 
     def _commit_changes(self, draft: Version, changes: DataFrame) -> Version:
-        folder = self._write(draft, changes)
+        folder = self._folders.write(draft, changes)
         return self._commit(replace(draft, backlog=(*draft.backlog, folder), changes=folder))
 
-    def _write(self, draft: Version, rows: DataFrame, buckets: int = 0) -> Folder:
-        """Write a folder for a version. Each attempt has its own, so a failed one does no harm."""
-        name = f"{COMMIT_VERSION}={draft.number}/{uuid.uuid4().hex[:8]}"
-        folder, path = Folder(name, draft.number, buckets=buckets), f"{self.path}/{name}"
-        if buckets:
-            table = self._registration.snapshot_table(replace(draft, snapshot=folder))
-            writer = rows.write.bucketBy(buckets, *self.keys).sortBy(*self.keys)
-            writer.saveAsTable(table, format="parquet", path=path)
-        else:
-            rows.write.parquet(path)
-        return replace(folder, size=files.size_in_bytes(self.spark, path))
-
     def _commit(self, version: Version) -> Version:
         self._versions.save(version)
         self._registration.publish(version)

@@ -2,7 +2,8 @@
 
 The model is additive: a broken line in the logarithm of each predictor, fitted with MLlib's linear
 regression through the normal equations. Training takes a fixed, small number of passes and draws
-no samples, so the same rows give the same model in any order.
+no samples. Its sums differ in their last digits with the order of the rows, so those digits are
+cut from the parameters, and the same rows give the same model.
 """
 
 import math
@@ -14,14 +15,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.names import quote
+from terrace.functions.names import quote, quote_all
 from terrace.functions.numbers import is_finite
 from terrace.operators.profile import profile
 
-# In deviations from the mean: where the lines may bend, and beyond which values are clipped.
-_KNOTS = (-1, 0, 1)
+# A predictor's score s counts deviations from its mean and is clipped at the limit. Weighted sums
+# of the pieces are the lines that may bend at -1, 0 and 1.
+_PIECES = ("{s}", "abs({s} + 1)", "abs({s})", "abs({s} - 1)")
 _LIMIT = 4
 _RIDGE = 1e-3
+_SCALE_DIGITS = 8
+_WEIGHT_DECIMALS = 5
 
 
 @dataclass(frozen=True)
@@ -32,18 +36,15 @@ class _LogScale:
     mean: float
     deviation: float
 
-    def log_at(self, score: float) -> float:
-        """The logarithm that lies ``score`` deviations from the mean."""
-        return self.mean + score * self.deviation
+    def score(self) -> str:
+        """SQL for the value in deviations from the mean; a missing one counts as typical."""
+        log = f"asinh(coalesce({quote(self.column)}, double('nan')))"
+        scaled = f"nanvl(({log} - {self.mean!r}D) * {1 / self.deviation!r}D, 0)"
+        return f"least(greatest({scaled}, {-_LIMIT}), {_LIMIT})"
 
     def value_at(self, score: float) -> float:
-        """The value whose logarithm lies ``score`` deviations from the mean."""
-        return math.sinh(min(max(self.log_at(score), -300), 300))
-
-    def clipped_log(self) -> str:
-        """SQL for the column's logarithm within the limits; a missing one counts as typical."""
-        log = f"nanvl(asinh(coalesce({quote(self.column)}, double('nan'))), {self.mean!r}D)"
-        return f"least(greatest({log}, {self.log_at(-_LIMIT)!r}D), {self.log_at(_LIMIT)!r}D)"
+        """The value that lies ``score`` deviations from the mean."""
+        return math.sinh(min(max(self.mean + score * self.deviation, -300), 300))
 
 
 @dataclass(frozen=True)
@@ -57,42 +58,44 @@ class Estimator:
     def estimate(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the estimate in the column ``name``."""
         terms = [f"{w!r}D * {piece}" for w, piece in zip(self.weights, _pieces(self.scales))]
-        total = " + ".join([f"{self.intercept!r}D", *terms])
-        logs = _with_logs(rows, self.scales)
-        return logs.selectExpr(*map(quote, rows.columns), f"{total} AS {quote(name)}")
+        total = F.expr(" + ".join([f"{self.intercept!r}D", *terms])).alias(name)
+        return _scored(rows, self.scales).select(*quote_all(rows.columns), total)
 
 
 def fit(rows: DataFrame, target: str, predictors: Sequence[str], default: float = 0.0) -> Estimator:
     """Learn ``target`` from the rows in which it is finite; without any, always say ``default``."""
     training = rows.where(is_finite(F.col(quote(target))))
-    logs = training.selectExpr(*[f"asinh({quote(c)}) AS {quote(c)}" for c in (target, *predictors)])
+    logs = training.selectExpr(*[f"asinh({c}) AS {c}" for c in quote_all([target, *predictors])])
     spread = profile(logs, statistics=["mean", "stddev"], finite_only=True).collect()
     (_, mean, deviation), *others = spread
-    scales = [_LogScale(*row) for row in others if row.stddev]
+    scales = [_steady_scale(*row) for row in others if row.stddev]
     if not deviation or not scales:
         return Estimator((), (), default if mean is None else math.sinh(mean))
 
-    # Targets are clipped, so that a few absurd ones can't steer the fit, and scaled to 0..1.
-    outcome = _LogScale(target, mean, deviation)
-    low, high = outcome.value_at(-_LIMIT), outcome.value_at(_LIMIT)
+    # Targets are clipped, so that a few absurd ones can't steer the fit, and then scaled.
+    outcome = _steady_scale(target, mean, deviation)
+    low, middle, above, high = map(outcome.value_at, (-_LIMIT, 0, 1, _LIMIT))
+    step = above - middle or 1.0
     clipped = F.least(F.greatest(F.col(quote(target)), F.lit(low)), F.lit(high))
-    examples = _with_logs(training, scales).select(
-        ((clipped - low) / (high - low)).alias("label"),
+    examples = _scored(training, scales).select(
+        ((clipped - middle) / step).alias("label"),
         array_to_vector(F.expr(f"array({', '.join(_pieces(scales))})")).alias("features"),
     )
-    ridge = _RIDGE * (outcome.value_at(1) - outcome.value_at(0)) / (high - low)
-    model = LinearRegression(solver="normal", regParam=ridge).fit(examples)
-    weights = [float(weight) * (high - low) for weight in model.coefficients]
-    return Estimator(scales, weights, low + model.intercept * (high - low))
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+    intercept, *weights = (
+        round(float(weight), _WEIGHT_DECIMALS) * step
+        for weight in (model.intercept, *model.coefficients)
+    )
+    return Estimator(scales, weights, middle + intercept)
+
+
+def _steady_scale(column: str, mean: float, deviation: float) -> _LogScale:
+    return _LogScale(column, *(float(f"{x:.{_SCALE_DIGITS}g}") for x in (mean, deviation)))
 
 
-def _with_logs(rows: DataFrame, scales: Sequence[_LogScale]) -> DataFrame:
-    return rows.selectExpr("*", *[f"{s.clipped_log()} AS _log_{i}" for i, s in enumerate(scales)])
+def _scored(rows: DataFrame, scales: Sequence[_LogScale]) -> DataFrame:
+    return rows.selectExpr("*", *[f"{s.score()} AS _score_{i}" for i, s in enumerate(scales)])
 
 
 def _pieces(scales: Sequence[_LogScale]) -> list[str]:
-    """The features, whose weighted sums are the broken lines: one straight, and one per bend."""
-    pieces = []
-    for i, scale in enumerate(scales):
-        pieces += [f"_log_{i}", *(f"abs(_log_{i} - {scale.log_at(knot)!r}D)" for knot in _KNOTS)]
-    return pieces
+    return [piece.format(s=f"_score_{i}") for i in range(len(scales)) for piece in _PIECES]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.names import quote_all
-from terrace.operators.skew import shuffle_partitions
 from terrace.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -28,7 +27,8 @@ def range_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Shuffle each slice to a task of its own. Hashing would give some tasks several, some none."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    # Each slice was stored as one file.
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
 
 
 def running_totals(

@@ -1,5 +1,6 @@
 """Into bronze: first loads, batch merges, and the accounts of those merges."""
 
+from collections.abc import Iterable
 from contextlib import suppress
 from functools import reduce
 
@@ -24,6 +25,7 @@ from terrace.sources.records import from_records
 from terrace.sources.scratch import materialize
 
 FAILED = "failed"
+_LOAD_ERRORS = (PySparkException, Py4JJavaError, AmbiguousMergeError, FileExistsError)
 
 # A batch is held back if over half of some measure's values have moved away from the table's.
 MAX_DRIFT = 0.5
@@ -55,26 +57,39 @@ def landing_to_bronze(spark: SparkSession, data_dir: str, root: str | None = Non
     return bronze.read()
 
 
-def datasets_to_bronze(
-    spark: SparkSession, data_dir: str, root: str | None = None, log: RunLog | None = None
-) -> DataFrame:
-    """Load a series of landing folders, whatever their schemas, through one entry point.
+def load_folders(lake: Lake, folders: Iterable[str], log: RunLog | None = None) -> DataFrame:
+    """Load landing folders, whatever their schemas, into the bronze tables named after them.
 
     Returns what each call did. One that fails is reported and doesn't hold up the others.
     """
-    lake, log = Lake(spark, root), log or RunLog()
-    calls = []
-    for call_no, (folder, arrived) in enumerate(FOLDER_ARRIVALS, start=1):
-        if arrived:
-            write_replace(read_input(spark, data_dir, arrived), lake.path(LANDING, folder))
-        name, action, row_count = table_name(BRONZE, folder), FAILED, None
-        with suppress(PySparkException, Py4JJavaError), log.step(BRONZE, folder=folder) as figures:
+    log, calls = log or RunLog(), []
+    for call_no, folder in enumerate(folders, start=1):
+        name, action = table_name(BRONZE, folder), FAILED
+        with suppress(*_LOAD_ERRORS), log.step(BRONZE, folder=folder) as figures:
             figures["action"] = action = steps.folder_to_bronze(lake, folder, KEYS)
-        if action != FAILED:
-            row_count = spark.table(name).count()
+        row_count = None if action == FAILED else lake.spark.table(name).count()
         calls.append((call_no, folder, name, action, row_count))
     columns = "call_no int, folder string, table_name string, action string, row_count bigint"
-    return from_records(spark, calls, columns)
+    return from_records(lake.spark, calls, columns)
+
+
+def datasets_to_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    log: RunLog | None = None,
+    arrivals: Iterable[tuple[str, str | None]] = FOLDER_ARRIVALS,
+) -> DataFrame:
+    """Land a series of data sets and load each into bronze through one entry point."""
+    lake = Lake(spark, root)
+
+    def land(folder: str, arrived: str | None) -> str:
+        if arrived:
+            write_replace(read_input(spark, data_dir, arrived), lake.path(LANDING, folder))
+        return folder
+
+    # One at a time, since a later arrival may replace an earlier one in its folder.
+    return load_folders(lake, (land(*arrival) for arrival in arrivals), log)
 
 
 def batch_ledger_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from terrace.reporting import RunLog
 from terrace.sources import csv
 from terrace.sources.archive import restore_deliveries
 from terrace.sources.parquet import write_new
-from terrace.sources.records import from_records
+from terrace.sources.records import no_rows
 from terrace.sources.scratch import materialize, scratch_folder, working_folder
 
 DELIVERIES = "housing/deliveries"
@@ -74,18 +74,18 @@ def summary_report(
     return GOLD_SUMMARY.of(blocks).select(*GOLD_COLUMNS)
 
 
-def block_layers(lake: Lake, dataset: str, order_by: Sequence[str]) -> Layers:
-    """The four layers for batches of blocks, in which a block's last row by ``order_by`` counts."""
-    return Layers(
-        lake, dataset, keys=KEYS, order_by=order_by, to_silver=with_labels, summary=GOLD_SUMMARY
-    )
+def block_layers(
+    lake: Lake, dataset: str, keys: Sequence[str] = KEYS, **ordering: Sequence[str]
+) -> Layers:
+    """The four layers for batches of blocks; ``ordering`` says which of a block's rows counts."""
+    return Layers(lake, dataset, keys=keys, to_silver=with_labels, summary=GOLD_SUMMARY, **ordering)
 
 
 def deliver(
     lake: Lake, delivery_id: int, csv_folder: str, log: RunLog | None = None
 ) -> SummaryTable:
     """Take a folder of CSV files through all four layers; returns the gold table."""
-    layers = block_layers(lake, DELIVERIES, csv.LINE_ORDER)
+    layers = block_layers(lake, DELIVERIES, order_by=csv.LINE_ORDER)
     read_batch = partial(csv.read_delivery, lake.spark, csv_folder, BLOCK_SCHEMA)
     layers.run(delivery_id, read_batch, log=log)
     return layers.gold
@@ -103,7 +103,7 @@ def csv_to_gold(
     if not gold.exists():
         labels = "delivery_id bigint, age string, california_region string"
         figures = "s_population double, m_median_house_value double"
-        return from_records(spark, [], f"{labels}, {figures}")
+        return no_rows(spark, f"{labels}, {figures}")
     return rows_by_position(gold, BATCH).select(F.col(POSITION).alias("delivery_id"), *GOLD_COLUMNS)
 
 
@@ -119,18 +119,18 @@ def layers_restart_after_stop(
     with landed_batches(spark, data_dir) as landed:
         if not landed:
             columns = "batch_id bigint, layer string, row_count bigint, total_population double"
-            return from_records(spark, [], columns)
+            return no_rows(spark, columns)
         readers = [
             (batch_id, partial(rows.select, *LANDING_ORDER, *BLOCK_COLUMNS))
             for batch_id, rows in landed.items()
         ]
         *finished, interrupted = readers[: len(readers) // 2 + 1]
-        stopping = block_layers(lake, dataset, LANDING_ORDER)
+        stopping = block_layers(lake, dataset, order_by=LANDING_ORDER)
         for batch_id, read_batch in finished:
             stopping.run(batch_id, read_batch, log=log)
         stopping.run(*interrupted, until=BRONZE, log=log)
 
-        layers = block_layers(Lake(spark, lake.root), dataset, LANDING_ORDER)
+        layers = block_layers(Lake(spark, lake.root), dataset, order_by=LANDING_ORDER)
         for batch_id, read_batch in readers:
             layers.run(batch_id, read_batch, log=log)
     return _layer_totals(layers, list(landed))

@@ -2,14 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.housing import GOLD_SUMMARY, KEYS, with_labels
-from terrace.lake import steps
-from terrace.lake.layout import BRONZE, SILVER, Lake
-from terrace.lake.reconcile import derived_layers, reconcile
-from terrace.lake.summary_table import SummaryTable
-from terrace.lake.table import Table
+from terrace.lake.layers import Layers
+from terrace.lake.layout import Lake
 from terrace.operators.feed import COMMIT_TIMESTAMP
-from terrace.plans.bronze import starting_bronze
+from terrace.plans.end_to_end import block_layers
 from terrace.plans.inputs import read_input
 
 
@@ -18,30 +14,21 @@ def export_to_layers(spark: SparkSession, data_dir: str, root: str | None = None
 
     Returns per layer whether it equals what a full recomputation from its input would give.
     """
-    bronze, silver, gold = _synced_layers(spark, data_dir, root)
-    export = read_input(spark, data_dir, "housing_snapshot")
-    derived = derived_layers(bronze, silver, gold, with_labels)
-    return reconcile({BRONZE: (bronze.read(), export), **derived})
+    layers = _synced_layers(Lake(spark, root), "housing/verified", data_dir)
+    return layers.verify(source=read_input(spark, data_dir, "housing_snapshot"))
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gold's own change feed once the export is in, so that reports refresh only changed groups."""
-    _, _, gold = _synced_layers(spark, data_dir, root)
-    return gold.changes().drop(COMMIT_TIMESTAMP)
-
-
-def _synced_layers(
-    spark: SparkSession, data_dir: str, root: str | None
-) -> tuple[Table, Table, SummaryTable]:
-    lake, dataset = Lake(spark, root), "housing/synced"
-    bronze = starting_bronze(spark, data_dir, lake.root, dataset)
-    silver, gold = lake.table(SILVER, dataset, KEYS), lake.summary_table(dataset, GOLD_SUMMARY)
-
-    def follow() -> None:
-        steps.follow_rows(bronze, silver, with_labels)
-        steps.follow_summary(silver, gold)
-
-    follow()
-    bronze.sync(read_input(spark, data_dir, "housing_snapshot"))
-    follow()
-    return bronze, silver, gold
+    layers = _synced_layers(Lake(spark, root), "housing/synced", data_dir)
+    return layers.gold.changes().drop(COMMIT_TIMESTAMP)
+
+
+def _synced_layers(lake: Lake, dataset: str, data_dir: str) -> Layers:
+    spark, layers = lake.spark, block_layers(lake, dataset)
+    if not layers.bronze.exists():
+        layers.bronze.create(read_input(spark, data_dir, "housing_blocks"), unique_keys=True)
+    layers.promote()
+    layers.bronze.sync(read_input(spark, data_dir, "housing_snapshot"), unique_keys=True)
+    layers.promote()
+    return layers

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.bands import band
 from terrace.functions.numbers import finite, without_nan
 from terrace.housing import (
     AGE_BANDS,
+    AGE_EDGES,
     CELL,
     CELLS_PER_DEGREE,
     COORDINATES,
@@ -71,11 +73,10 @@ def value_prediction(spark: SparkSession, data_dir: str, log: RunLog | None = No
     blocks = _examples(spark, data_dir)
     with (log or RunLog()).step("value model") as figures:
         model = estimation.fit(blocks.where("NOT held_out"), VALUE, _predictors_of(VALUE))
-        scored = model.estimate(blocks, "estimate")
-        error = F.avg(F.abs(F.col("estimate") - finite(F.col(VALUE))))
+        scored = model.estimate(blocks, "predicted_value")
+        error = F.avg(F.abs(F.col("predicted_value") - finite(F.col(VALUE))))
         (figures["held_out_error"],) = scored.where("held_out").agg(error).first()
-    # In whole cents, so that the order in which training added up its rows doesn't show.
-    return scored.selectExpr("id", "held_out", "rint(estimate * 100) / 100 AS predicted_value")
+    return scored.select("id", "held_out", "predicted_value")
 
 
 def age_band_prediction(spark: SparkSession, data_dir: str, log: RunLog | None = None) -> DataFrame:
@@ -84,17 +85,17 @@ def age_band_prediction(spark: SparkSession, data_dir: str, log: RunLog | None =
     The bands are ordered, so the model learns a band's number. Reports the accuracy over the
     held-out blocks, which training doesn't see.
     """
-    bands, oldest = F.lit(list(AGE_BANDS)), len(AGE_BANDS)
-    blocks = (
-        _examples(spark, data_dir)
-        .withColumn("known_age", F.when(without_nan(F.col(AGE)).isNotNull(), age_band()))
-        .withColumn("band", F.array_position(bands, F.col("known_age")))
+    numbers = list(range(len(AGE_BANDS)))
+    has_age = without_nan(F.col(AGE)).isNotNull()
+    known = {"known_age": age_band(), "band": band(F.col(AGE), AGE_EDGES, numbers)}
+    blocks = _examples(spark, data_dir).withColumns(
+        {name: F.when(has_age, value) for name, value in known.items()}
     )
-    nearest = F.least(F.greatest(F.rint("estimate"), F.lit(1)), F.lit(oldest)).cast("int")
+    nearest = band(F.col("estimate"), [number + 0.5 for number in numbers[:-1]], AGE_BANDS)
     with (log or RunLog()).step("age band model") as figures:
-        model = estimation.fit(blocks.where("NOT held_out"), "band", _predictors_of(AGE), oldest)
-        scored = model.estimate(blocks, "estimate")
-        scored = scored.withColumn("predicted_age", F.element_at(bands, nearest))
+        training = blocks.where("NOT held_out")
+        model = estimation.fit(training, "band", _predictors_of(AGE), default=numbers[-1])
+        scored = model.estimate(blocks, "estimate").withColumn("predicted_age", nearest)
         accuracy = F.expr("avg(int(predicted_age = known_age))")
         (figures["held_out_accuracy"],) = scored.where("held_out").agg(accuracy).first()
     return scored.select("id", "held_out", "known_age", "predicted_age")

@@ -15,7 +15,6 @@ from terrace.functions.times import hour_start
 from terrace.housing import (
     BLOCK_COLUMNS,
     BLOCK_SCHEMA,
-    GOLD_SUMMARY,
     KEYS,
     LABELS,
     LANDING_ORDER,
@@ -24,14 +23,15 @@ from terrace.housing import (
 )
 from terrace.lake import steps
 from terrace.lake.layers import BATCH
-from terrace.lake.layout import BRONZE, GOLD, LANDING, QUARANTINE, SILVER, Lake
+from terrace.lake.layout import BRONZE, GOLD, LANDING, QUARANTINE, Lake
 from terrace.operators import feed
 from terrace.operators.keys import distinct_keys
+from terrace.plans.end_to_end import block_layers
 from terrace.plans.inputs import read_input, stream_input
 from terrace.plans.silver import following_silver
 from terrace.sources import csv
 from terrace.sources.archive import restore_deliveries
-from terrace.sources.records import from_records
+from terrace.sources.records import no_rows
 from terrace.sources.scratch import working_folder
 from terrace.streaming import sinks
 from terrace.streaming.lateness import divert_late_rows
@@ -48,7 +48,7 @@ def watch_csv_folder(lake: Lake, inbox: str) -> DataFrame:
     bronze = lake.table(BRONZE, "housing/watched", KEYS, sequence_by=csv.LINE_ORDER)
     sinks.upsert_csv_files(inbox, BLOCK_SCHEMA, bronze)
     if not bronze.exists():
-        return from_records(lake.spark, [], BLOCK_SCHEMA.toDDL())
+        return no_rows(lake.spark, BLOCK_SCHEMA)
     return bronze.read().select(*BLOCK_COLUMNS)
 
 
@@ -83,18 +83,13 @@ def stream_landing_to_gold(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Carry each micro-batch of landed rows through bronze and silver to gold."""
-    lake, dataset = Lake(spark, root), "housing/live"
-    bronze = lake.table(BRONZE, dataset, KEYS, sequence_by=LANDING_ORDER)
-    silver, gold = lake.table(SILVER, dataset, KEYS), lake.summary_table(dataset, GOLD_SUMMARY)
-
-    def follow() -> None:
-        steps.follow_rows(bronze, silver, with_labels)
-        steps.follow_summary(silver, gold)
-
-    steps.start_sequenced(bronze, read_input(spark, data_dir, "housing_blocks"), ["bigint"] * 2)
-    follow()
-    sinks.upsert_rows(stream_input(spark, data_dir, "housing_landing"), bronze, then=follow)
-    return gold.read()
+    layers = block_layers(Lake(spark, root), "housing/live", sequence_by=LANDING_ORDER)
+    blocks = read_input(spark, data_dir, "housing_blocks")
+    steps.start_sequenced(layers.bronze, blocks, ["bigint", "bigint"])
+    layers.promote()
+    landed = stream_input(spark, data_dir, "housing_landing")
+    sinks.upsert_rows(landed, layers.bronze, then=layers.promote)
+    return layers.gold.read()
 
 
 def stream_district_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

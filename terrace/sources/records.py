@@ -13,3 +13,9 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], ddl: str) ->
     schema = StructType.fromDDL(ddl)
     rows = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame, which the optimizer drops from the plans that it is part of."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select().limit(0).to(schema.toNullable())

@@ -56,6 +56,23 @@ def test_deliveries_reach_gold_and_leave_a_history(lake, tmp_path, result_of):
     assert_same_rows(history, [(0, "create", 2, 0, 0, 2), (1, "merge", 0, 1, 0, 2)])
 
 
+def test_any_csv_goes_through_the_layers_one_command_at_a_time(lake, tmp_path, result_of):
+    source, dataset = tmp_path / "blocks.csv", (lake.root, "census/blocks")
+    header = "tract,longitude,housing_median_age,population,median_house_value\n"
+
+    def land_and_load(lines):
+        source.write_text(header + lines)
+        result_of("land", *dataset, source)
+        result_of("load", *dataset, "--keys", "tract")
+
+    land_and_load("a,-120.5,15.0,10,100.0\nb,-120.5,16.0,20,300.0\n")
+    assert_same_rows(result_of("promote", *dataset), [("de_0_ate_18", "norte", 2, 30.0, 200.0)])
+    land_and_load("b,-120.5,16.0,25,500.0\n")
+    assert main(["verify", *dataset]) == 1
+    assert_same_rows(result_of("promote", *dataset), [("de_0_ate_18", "norte", 2, 35.0, 300.0)])
+    assert main(["verify", *dataset]) == 0
+
+
 def test_database_tables_are_extracted_and_loaded(spark, lake, tmp_path, result_of):
     # Spark ships Derby, which runs inside its own process. The rows are made up for the test.
     url, java = f"jdbc:derby:memory:{tmp_path.name}", spark._jvm.java

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from terrace.lake import steps
 from terrace.lake.layers import Layers
 from terrace.lake.layout import BRONZE, GOLD, LANDING, LAYERS, SILVER
-from terrace.lake.reconcile import derived_layers, reconcile
 from terrace.operators.summary import Summary
 from terrace.reporting import RunLog
 from tests.support import assert_same_rows
@@ -44,8 +43,7 @@ def actions(log):
 
 
 def agreement(layers):
-    compared = derived_layers(layers.bronze, layers.silver, layers.gold, with_size)
-    return {row.layer: row.agrees for row in reconcile(compared).collect()}
+    return {row.layer: row.agrees for row in layers.verify().collect()}
 
 
 @pytest.mark.parametrize("stop_after", [LANDING, BRONZE, SILVER])

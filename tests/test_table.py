@@ -67,11 +67,13 @@ def test_a_late_row_neither_overwrites_nor_revives_even_after_compaction(sized_l
     table = sized_lake.table(BRONZE, "things", ["id"], sequence_by=["at"])
     table.create(frame(row, ("a", 1, None), ("b", 2, None), ("d", 4, None)))
     newer = frame(row, ("new", 1, 5), ("gone", 2, 5), ("gone", 3, 5), ("gone", 4, 5))
-    table.merge(newer, delete_when=gone)
+    table.merge(newer.union(frame(row, ("gone", None, 5))), delete_when=gone)
+    assert_same_rows(table.spark.table(table.name), [("new", 1, 5)])
     table.compact()
     late = frame(row, ("gone", 1, 4), ("late", 2, 4), ("late", 3, 4), ("back", 4, 6))
     table.merge(late, delete_when=gone)
-    assert_same_rows(table.read(), [("new", 1, 5), ("back", 4, 6)])
+    for rows in (table.read(), table.spark.table(table.name)):
+        assert_same_rows(rows, [("new", 1, 5), ("back", 4, 6)])
 
 
 def test_new_columns_show_in_the_catalog_and_not_in_the_past(spark, sized_lake, frame):
@@ -165,6 +167,12 @@ def test_history_accounts_for_a_sync_and_its_undoing(table, frame):
     )
 
 
+def test_a_sync_also_removes_null_keys_and_takes_repeated_ones(spark, table, frame):
+    for export in ([("a", 1), ("n", None)], [("a", 1)], [("a", 1), ("b", 1)]):
+        table.sync(frame(ROW, *export))
+        assert_same_rows(spark.table(table.name), export)
+
+
 def test_only_folders_that_no_kept_version_reads_are_listed_as_expired(table, frame):
     table.merge(frame(ROW, ("c", 3)))
     compacted = table.compact()
