@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from terrace.lake.summary_table import SummaryTable
 from terrace.lake.table import Table
-from terrace.lake.upkeep import Upkeep
 from terrace.operators.summary import GROUP, Summary
 from terrace.operators.tally import TALLY
 from terrace.sources.files import absolute
@@ -35,10 +34,9 @@ class Lake:
     Without a ``root`` it is a new, empty lake in the cluster's shared scratch folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, upkeep: Upkeep = Upkeep()):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = absolute(spark, root or scratch_folder(spark, "lake")).rstrip("/")
-        self.upkeep = upkeep
 
     def path(self, layer: str, dataset: str) -> str:
         """The folder of a data set in a layer."""
@@ -54,20 +52,12 @@ class Lake:
         hidden: Sequence[str] = (),
     ) -> Table:
         """A data set's table in a layer, whether or not it exists yet."""
-        return Table(
-            self.spark,
-            table_name(layer, dataset),
-            self.path(layer, dataset),
-            keys,
-            sequence_by=sequence_by,
-            hidden=hidden,
-            upkeep=self.upkeep,
-        )
+        name, path = table_name(layer, dataset), self.path(layer, dataset)
+        return Table(self.spark, name, path, keys, sequence_by=sequence_by, hidden=hidden)
 
     def open(self, layer: str, dataset: str) -> Table:
         """A data set's existing table in a layer."""
-        name, path = table_name(layer, dataset), self.path(layer, dataset)
-        return Table.open(self.spark, name, path, self.upkeep)
+        return Table.open(self.spark, table_name(layer, dataset), self.path(layer, dataset))
 
     def summary_table(self, dataset: str, summary: Summary) -> SummaryTable:
         """A data set's gold table."""

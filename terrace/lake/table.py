@@ -27,6 +27,7 @@ from terrace.operators.merge import MergeRule, Missing, Update
 from terrace.operators.schema import align_to, widen
 from terrace.sources import files
 from terrace.sources.records import no_rows
+from terrace.tuning import configured
 
 CREATE = "create"
 OVERWRITE = "overwrite"
@@ -52,7 +53,6 @@ class Table:
         *,
         sequence_by: Sequence[str] = (),
         hidden: Sequence[str] = (),
-        upkeep: Upkeep = Upkeep(),
     ):
         self.spark = spark
         self.name = name
@@ -60,17 +60,16 @@ class Table:
         self.keys = list(keys)
         self.sequence_by = list(sequence_by)
         self.hidden = list(hidden)
-        self._upkeep = upkeep
+        self._upkeep = configured(Upkeep, spark)
         self._versions = Versions(spark, self.path)
         self._registration = Registration(spark, name, self.path)
         self._folders = Folders(spark, self.path, self._registration)
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str, path: str, upkeep: Upkeep = Upkeep()) -> "Table":
+    def open(cls, spark: SparkSession, name: str, path: str) -> "Table":
         """An existing table, with the keys and other settings that it was stored with."""
         head = cls(spark, name, path, keys=()).head()
-        settings = {"sequence_by": head.sequence_by, "hidden": head.hidden, "upkeep": upkeep}
-        return cls(spark, name, path, head.keys, **settings)
+        return cls(spark, name, path, head.keys, sequence_by=head.sequence_by, hidden=head.hidden)
 
     def exists(self) -> bool:
         """Whether any version has been committed."""

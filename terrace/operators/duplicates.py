@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.hashing import hex_digits, row_hash
-from terrace.operators.skew import ROWS_PER_PIECE, HotKeys
+from terrace.operators.skew import HotKeys
 
 _HALVES = ["_high", "_low"]
 
 
-def content_keys(
-    rows: DataFrame, row_id: str, columns: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def content_keys(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """Per ``row_id``: the ``content_key`` of its ``columns``, and which other rows have that key.
 
     ``first_row_id`` is the smallest row id with the same content and ``copies`` their number.
@@ -23,7 +21,7 @@ def content_keys(
     halves = [row_hash(columns, seed).alias(name) for seed, name in enumerate(_HALVES)]
     hashed = rows.select(row_id, *halves)
     figures = {"first_row_id": F.min(row_id), "copies": F.count("*")}
-    hot, others = HotKeys(hashed, _HALVES, rows_per_piece).split(hashed)
+    hot, others = HotKeys(hashed, _HALVES).split(hashed)
 
     same_content = Window.partitionBy(*_HALVES)
     windowed = others.distinct().withColumns({n: f.over(same_content) for n, f in figures.items()})

@@ -1,6 +1,7 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,22 @@ from terrace.sources import files
 from terrace.sources.parquet import write_new
 from terrace.sources.records import from_records
 from terrace.sources.scratch import scratch_folder
+from terrace.tuning import configured
 
 PIECES = "_pieces"
-ROWS_PER_PIECE = 10_000
-BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 10 << 20
 
 _SAMPLED_PER_PIECE = 100
 
 
+@dataclass(frozen=True)
+class JoinSizes:
+    """How many rows of one key a task should get, and the most that a broadcast may hold."""
+
+    rows_per_piece: int = 10_000
+    broadcast_rows: int = 200_000
+    broadcast_size: int = 10 << 20
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,7 +40,8 @@ class HotKeys:
     sample, since they only decide how work is spread and never a result. False if no key is hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        rows_per_piece = configured(JoinSizes, rows.sparkSession).rows_per_piece
         partitions = shuffle_partitions(rows.sparkSession)
         sampled = min(rows_per_piece, _SAMPLED_PER_PIECE)
         self._hash = F.xxhash64(*quote_all(keys))
@@ -64,16 +73,14 @@ class HotKeys:
         return marked.where(is_hot).drop(PIECES), marked.where(~is_hot).drop(PIECES)
 
 
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows``, whose keys may be hot, to a ``lookup`` of any size, whose keys are not.
 
     The rows of a hot key are spread over several tasks and its lookup row is copied to each.
     The salt is the input partition: unlike a hash it separates exact copies, and unlike a random
     number it is the same when a lost task runs again.
     """
-    hot = HotKeys(rows, keys, rows_per_piece)
+    hot = HotKeys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), "left")
     pieces = F.coalesce(PIECES, F.lit(1))
@@ -82,17 +89,16 @@ def salted_left_join(
     return spread.join(copied.drop(PIECES), [*keys, "_salt"], "left").drop("_salt")
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to a computed ``lookup`` whose size the optimizer can't foresee.
 
     The lookup is written out and measured first. A small one is broadcast, so ``rows`` are not
     shuffled at all; a larger one takes the salted join.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "lookup")
+    folder, most = scratch_folder(spark, "lookup"), configured(JoinSizes, spark)
     lookup = write_new(lookup, folder)
-    if files.size_in_bytes(spark, folder) <= BROADCAST_BYTES and lookup.count() <= broadcast_rows:
+    is_small = files.size_in_bytes(spark, folder) <= most.broadcast_size
+    if is_small and lookup.count() <= most.broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     return salted_left_join(rows, lookup, keys)

@@ -21,7 +21,7 @@ from terrace.operators.feed import (
 from terrace.operators.keys import greatest_per_group
 from terrace.operators.ordered import SLICE, one_task_per_slice, range_slices
 from terrace.operators.profile import profile
-from terrace.operators.skew import ROWS_PER_PIECE, HotKeys
+from terrace.operators.skew import HotKeys
 from terrace.operators.summary import Summary
 
 LIFETIME = ("_since", "_until")
@@ -92,9 +92,7 @@ def profile_by_commit(
     )
 
 
-def row_history(
-    start: DataFrame, changes: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def row_history(start: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A type 2 history: every version of every row, numbered and with its validity period.
 
     Here every change counts, also several in one commit, so a hot key can't be reduced first. Its
@@ -103,7 +101,7 @@ def row_history(
     deciding = feed.without_preimages(changes).select(
         *start.columns, CHANGE_TYPE, COMMIT_TIMESTAMP, *FEED_ORDER
     )
-    hot = HotKeys(deciding, keys, rows_per_piece)
+    hot = HotKeys(deciding, keys)
     (hot_start, other_start), (hot_changes, other_changes) = hot.split(start), hot.split(deciding)
     events = _without_repeats(_after(other_start, other_changes), keys)
     history = _periods(events, keys, F.lit(0), F.lit(None))

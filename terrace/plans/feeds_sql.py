@@ -59,14 +59,13 @@ WITH once AS (
     SELECT *, bool_or(_change_type = 'update_preimage') OVER same AS has_preimage,
         bool_or(_change_type = 'update_postimage') OVER same AS has_postimage
     FROM (SELECT DISTINCT * FROM housing_changes) WINDOW same AS (PARTITION BY id, _commit_version)
+), states AS (
+    SELECT *, coalesce(_commit_version, -(1::HUGEINT << 64)) AS since FROM {EVENTS}
+    QUALIFY row_number() OVER (PARTITION BY id, _commit_version ORDER BY change_id DESC) = 1
 ), judged AS (
     SELECT c.*, c._change_type AS kind, coalesce(p._change_type <> 'delete', false) AS present,
         {differ("c", "p")} AS differs
-    FROM once c LEFT JOIN {EVENTS} p
-        ON p.id = c.id AND coalesce(p._commit_version < c._commit_version, true)
-    QUALIFY row_number() OVER (
-        PARTITION BY c.change_id ORDER BY p._commit_version DESC NULLS LAST, p.change_id DESC
-    ) = 1
+    FROM once c ASOF LEFT JOIN states p ON p.id = c.id AND p.since < c._commit_version
 )
 SELECT * FROM (
     SELECT change_id, unnest([

@@ -11,7 +11,7 @@ from terrace.operators import feed, timeline
 from terrace.operators.summary import Summary, refresh_groups
 from terrace.plans import feeds_sql
 from terrace.plans.inputs import read_input
-from tests.support import AT_SCALE, INF, NAN, assert_same_rows, settings, sql_result
+from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows, settings, sql_result
 
 ROW = "id bigint, team string, x double"
 TOTALS = Summary(["team"], count="n", sums={"total": "x"}, means={"mean": "x"})
@@ -33,8 +33,8 @@ def test_applying_a_diff_gives_the_new_snapshot(spark, odd_tables):
 
 def test_the_history_of_a_hot_key_is_the_same_when_cut_into_slices(spark, odd_tables):
     start, changes = (read_input(spark, odd_tables, f"housing_{n}") for n in ("blocks", "changes"))
-    with settings(spark, AT_SCALE):
-        history = timeline.row_history(start, changes, KEYS, rows_per_piece=5)
+    with settings(spark, AT_SCALE | LARGE_JOINS):
+        history = timeline.row_history(start, changes, KEYS)
         assert_same_rows(history, sql_result(feeds_sql.BLOCK_HISTORY, odd_tables))
 
 

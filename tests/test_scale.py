@@ -81,9 +81,10 @@ def test_the_run_day_reaches_the_scan(spark, sample_tables):
 
 def test_a_salted_join_spreads_a_hot_key_and_gives_the_plain_result(spark, skewed):
     lookup = spark.range(0, 32_000, 3).selectExpr("id AS key", "-id AS looked_up")
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    sizes = {"spark.sql.shuffle.partitions": "32", "spark.terrace.rows_per_piece": "1000"}
+    with settings(spark, sizes):
         plain = skewed.join(lookup, "key", "left")
-        salted = skew.salted_left_join(skewed, lookup, ["key"], rows_per_piece=1000)
+        salted = skew.salted_left_join(skewed, lookup, ["key"])
         assert largest_task_share(salted) < 0.15 < 0.5 < largest_task_share(plain)
         assert sorted(salted.collect()) == sorted(plain.collect())
 
@@ -91,7 +92,8 @@ def test_a_salted_join_spreads_a_hot_key_and_gives_the_plain_result(spark, skewe
 @pytest.mark.parametrize("limit, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_was_measured_small(spark, skewed, limit, join):
     lookup = spark.range(10).selectExpr("id AS key", "1 AS found")
-    joined = skew.attach(skewed, lookup, ["key"], broadcast_rows=limit)
+    with settings(spark, {"spark.terrace.broadcast_rows": str(limit)}):
+        joined = skew.attach(skewed, lookup, ["key"])
     assert re.search(rf"{join} \[key#", physical_plan(joined))
     assert joined.agg(F.count("*"), F.sum("found")).first() == (64_000, 32_005)
 

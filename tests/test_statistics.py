@@ -13,7 +13,7 @@ from terrace.housing import LABELS, MEASURES, with_labels
 from terrace.operators import distributions, duplicates, outliers, profile, sampling, sketches
 from terrace.plans import bronze, exploration
 from terrace.plans.inputs import read_input
-from tests.support import AT_SCALE, INF, NAN, assert_same_rows, settings
+from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows, settings
 
 every_data_set = pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 
@@ -207,9 +207,10 @@ def test_content_keys_are_equal_exactly_for_equal_measures(spark, data_dir):
     assert_keyed_by_content(bronze.content_keys(spark, data_dir), landing, MEASURES)
 
 
-def test_a_content_with_very_many_copies_is_counted_like_any_other(frame):
+def test_a_content_with_very_many_copies_is_counted_like_any_other(spark, frame):
     contents = [(0.0, NAN), (-0.0, NAN)] * 20 + [(None, 1.0), (1.0, None), (1.0, None)]
     numbered = [(row_id, *content) for row_id, content in enumerate(contents)]
     rows = frame("row_id bigint, a double, b double", *numbered, *numbered[::2])
-    keyed = duplicates.content_keys(rows, "row_id", ["a", "b"], rows_per_piece=5)
+    with settings(spark, LARGE_JOINS):
+        keyed = duplicates.content_keys(rows, "row_id", ["a", "b"])
     assert_keyed_by_content(keyed, rows, ["a", "b"])

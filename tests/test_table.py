@@ -11,23 +11,22 @@ from pyspark.sql import functions as F
 from terrace.lake.history import expired_folders, rows_by_position, version_metrics
 from terrace.lake.layout import BRONZE, Lake, table_name
 from terrace.lake.registration import CHANGE_FEED_PROPERTY
-from terrace.lake.upkeep import Upkeep
 from terrace.lake.versions import Versions
 from terrace.operators import feed
 from terrace.operators.merge import AmbiguousMergeError
 from terrace.sources import catalog
-from tests.support import AT_SCALE, assert_same_rows, physical_plan, settings
+from tests.support import (
+    AT_SCALE,
+    LARGE_TABLES,
+    MEDIUM_TABLES,
+    assert_same_rows,
+    physical_plan,
+    settings,
+)
 
 ROW = "v string, id bigint"
 FEED = ["v", "id", feed.CHANGE_TYPE, feed.COMMIT_VERSION]
 
-# Each of these makes a few rows take the path of a table of that size.
-UPKEEPS = {
-    "small": Upkeep(),
-    "medium": Upkeep(small_size=0, rewrite_cost=1e9, backlog_versions=2),
-    "large": Upkeep(small_size=0, bucket_size=1000, rewrite_cost=1e9, backlog_versions=2),
-}
-
 
 @pytest.fixture
 def table(lake, frame):
@@ -36,9 +35,10 @@ def table(lake, frame):
     return created
 
 
-@pytest.fixture(params=UPKEEPS)
-def sized_lake(request, spark, tmp_path):
-    return Lake(spark, str(tmp_path), UPKEEPS[request.param])
+@pytest.fixture(params=[{}, MEDIUM_TABLES, LARGE_TABLES], ids=["small", "medium", "large"])
+def sized_lake(request, spark, lake):
+    with settings(spark, request.param):
+        yield lake
 
 
 def test_random_merges_agree_with_a_dictionary(spark, sized_lake, frame):
@@ -87,8 +87,9 @@ def test_new_columns_show_in_the_catalog_and_not_in_the_past(spark, sized_lake,
     assert table.read(1).columns == ["v", "id"]
 
 
-def test_a_large_snapshot_is_read_in_its_buckets(spark, frame, tmp_path):
-    table = Lake(spark, str(tmp_path), UPKEEPS["large"]).table(BRONZE, "things", ["id"])
+def test_a_large_snapshot_is_read_in_its_buckets(spark, lake, frame):
+    with settings(spark, LARGE_TABLES):
+        table = lake.table(BRONZE, "things", ["id"])
     table.create(spark.range(500).selectExpr("'a' AS v", "id"), unique_keys=True)
     for value in "bc":
         table.merge(frame(ROW, (value, 1)), unique_keys=True)
