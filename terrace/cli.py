@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +53,13 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> Dat
     """Run a job on a folder of input tables."""
     job = all_jobs()[arguments.job]
     accepted = inspect.signature(job).parameters
-    if arguments.lake and "root" not in accepted:
-        raise SystemExit(f"{arguments.job} keeps nothing between runs, so it takes no --lake")
-    offered = {"root": arguments.lake, "log": log}
-    return job(spark, arguments.data, **{k: v for k, v in offered.items() if k in accepted})
+    options = {"log": log} if "log" in accepted else {}
+    for option, parameter in (("lake", "root"), ("moment", "moment")):
+        if value := getattr(arguments, option):
+            if parameter not in accepted:
+                raise SystemExit(f"{arguments.job} takes no --{option}")
+            options[parameter] = value
+    return job(spark, arguments.data, **options)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> DataFrame:
@@ -159,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data", help="the folder of the input tables")
     run.add_argument("--lake", help="carry on in this lake instead of a new scratch one")
+    run.add_argument("--moment", type=datetime.fromisoformat, help="for a job about the past")
     add("report", _report, "csv_folder", "extract_folder")
     add("deliver", _deliver, "lake", "csv_folder").add_argument("delivery_id", type=int)
     add("watch", _watch, "lake", "inbox")

@@ -28,7 +28,7 @@ class Upkeep:
     small_size: int = 16 << 20
     bucket_size: int = 256 << 20
     folder_cost: int = 1 << 20
-    rewrite_cost: float = 10.0
+    rewrite_cost: float = 5.0
     backlog_versions: int = 500
 
     def is_small(self, version: Version) -> bool:

@@ -14,15 +14,18 @@ class NotOneToOneError(ValueError):
     """A side table holds a key twice, so folding it in would repeat rows."""
 
 
-def fold_one_to_one(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with the columns of their partner in ``side``, or nulls; no row is lost or repeated.
+def fold_one_to_one(rows: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of their partner in each of ``sides``, or with nulls.
 
-    Raises :class:`NotOneToOneError` if ``side`` holds a key twice.
+    No row is lost or repeated, and the rows are shuffled once for all sides. Raises
+    :class:`NotOneToOneError` if a side holds a key twice.
     """
-    if example := repeated_keys(side, keys).first():
-        raise NotOneToOneError(f"the side table repeats a key: {example.asDict()}")
-    keyed, keyless = split_keyless(rows, keys)
-    return keyed.join(side, list(keys), "left").unionByName(keyless, allowMissingColumns=True)
+    folded, keyless = split_keyless(rows, keys)
+    for side in sides:
+        if example := repeated_keys(side, keys).first():
+            raise NotOneToOneError(f"a side table repeats a key: {example.asDict()}")
+        folded = folded.join(side, list(keys), "left")
+    return folded.unionByName(keyless, allowMissingColumns=True)
 
 
 def one_to_one_violations(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:

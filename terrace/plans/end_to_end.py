@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.housing import (
-    BLOCK_COLUMNS,
     BLOCK_SCHEMA,
     EXTRACT_COLUMNS,
     GOLD_COLUMNS,
@@ -120,10 +119,7 @@ def layers_restart_after_stop(
         if not landed:
             columns = "batch_id bigint, layer string, row_count bigint, total_population double"
             return no_rows(spark, columns)
-        readers = [
-            (batch_id, partial(rows.select, *LANDING_ORDER, *BLOCK_COLUMNS))
-            for batch_id, rows in landed.items()
-        ]
+        readers = [(batch_id, partial(landed.get, batch_id)) for batch_id in landed]
         *finished, interrupted = readers[: len(readers) // 2 + 1]
         stopping = block_layers(lake, dataset, order_by=LANDING_ORDER)
         for batch_id, read_batch in finished:

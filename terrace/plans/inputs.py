@@ -1,12 +1,12 @@
 """The input tables, each a Parquet file or folder ``<name>.parquet``, and their schemas."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.housing import MEASURES
+from terrace.housing import BLOCK_COLUMNS, LANDING_ORDER, MEASURES
 from terrace.sources.archive import restore_deliveries
 from terrace.sources.parquet import read_parquet, write_parts
 from terrace.sources.scratch import working_folder
@@ -55,11 +55,18 @@ def landed_rows(spark: SparkSession, data_dir: str, after: int | None = None) ->
 
 @contextmanager
 def landed_batches(
-    spark: SparkSession, data_dir: str, after: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    after: int | None = None,
+    order: Sequence[str] = LANDING_ORDER,
 ) -> Iterator[dict[int, DataFrame]]:
-    """The :func:`landed_rows` by ``batch_id``, each batch in a working folder."""
+    """The :func:`landed_rows` by ``batch_id``, each batch in a working folder.
+
+    Only what a merge needs is written: the blocks, and the columns that put them in ``order``.
+    """
+    rows = landed_rows(spark, data_dir, after).select(*order, *BLOCK_COLUMNS)
     with working_folder(spark, "batches") as folder:
-        yield write_parts(landed_rows(spark, data_dir, after), F.col("batch_id"), folder)
+        yield write_parts(rows, F.col("batch_id"), folder)
 
 
 @contextmanager

@@ -77,16 +77,16 @@ def silver_conformed(spark: SparkSession, data_dir: str, root: str | None = None
     contacts = mask_sensitive_columns(spark, data_dir).drop("tax_number_hash")
     latest_contacts = greatest_per_group(contacts, KEYS, ["contact_id"]).drop("contact_id")
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    with_sites = conform.fold_one_to_one(blocks, read_input(spark, data_dir, "block_sites"), KEYS)
+    sides = [read_input(spark, data_dir, "block_sites"), latest_contacts]
     silver = Lake(spark, root).table(SILVER, "housing/conformed", KEYS)
-    silver.overwrite(with_sites.join(latest_contacts, list(KEYS), "left"), unique_keys=True)
+    silver.overwrite(conform.fold_one_to_one(blocks, sides, KEYS), unique_keys=True)
     return silver.read()
 
 
 def fold_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks with the columns of their site. A site table that repeats an id is refused."""
     blocks = read_input(spark, data_dir, "housing_blocks")
-    return conform.fold_one_to_one(blocks, read_input(spark, data_dir, "block_sites"), KEYS)
+    return conform.fold_one_to_one(blocks, [read_input(spark, data_dir, "block_sites")], KEYS)
 
 
 def one_to_one_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def days_not_applied(silver: Table, data_dir: str) -> Iterator[tuple[DataFrame,
     The table has a change if it has reached the day and the change had been collected by then.
     Changes that were collected later for such days come first, all together.
     """
-    changes = with_labels(read_input(silver.spark, data_dir, "housing_changes"))
+    changes = feed.without_preimages(read_input(silver.spark, data_dir, "housing_changes"))
     (collected,) = changes.agg(F.max(feed.CHANGE_ID)).first()
     day = F.unix_date(feed.commit_date())
     if (reached := silver.position(COMMIT_DAY)) is not None:
@@ -129,7 +129,7 @@ def days_not_applied(silver: Table, data_dir: str) -> Iterator[tuple[DataFrame,
         day = F.greatest(day, F.lit(reached))
     with working_folder(silver.spark, "days") as folder:
         for number, rows in write_parts(changes, day, folder).items():
-            yield rows, {COMMIT_DAY: number, COLLECTED: collected}
+            yield with_labels(rows), {COMMIT_DAY: number, COLLECTED: collected}
 
 
 def _read_until(silver: Table) -> datetime:

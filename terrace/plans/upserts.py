@@ -63,7 +63,7 @@ def upsert_newest_wins(spark: SparkSession, data_dir: str, root: str | None = No
     bronze = Lake(spark, root).table(BRONZE, "housing/newest", KEYS, sequence_by=sequence)
     blocks = read_input(spark, data_dir, "housing_blocks")
     steps.start_sequenced(bronze, blocks, ["timestamp_ntz", "bigint", "bigint"])
-    with landed_batches(spark, data_dir, after=bronze.position(BATCH)) as landed:
+    with landed_batches(spark, data_dir, after=bronze.position(BATCH), order=sequence) as landed:
         merge_batches(bronze, {n: rows.dropna(subset=KEYS) for n, rows in landed.items()})
     return bronze.read().drop(*LANDING_ORDER)
 

@@ -6,6 +6,7 @@ import pytest
 
 from terrace.cli import main
 from terrace.lake.layout import LANDING
+from terrace.plans.inputs import read_input
 from tests.support import assert_same_rows
 
 
@@ -33,6 +34,11 @@ def test_a_job_shows_its_result(spark, odd_tables, capsys):
     assert "acima_37" in capsys.readouterr().out
 
 
+def test_a_moment_before_all_changes_gives_the_starting_blocks(spark, odd_tables, result_of):
+    blocks = result_of("run", "table_as_of", odd_tables, "--moment", "2020-01-01")
+    assert_same_rows(blocks.drop("last_version"), read_input(spark, odd_tables, "housing_blocks"))
+
+
 def test_a_reported_failure_sets_the_exit_status(spark, odd_tables):
     assert main(["run", "merge_conflicts", odd_tables]) == 1
 

@@ -83,11 +83,13 @@ def test_alignment_refuses_text_in_a_number_column(frame):
 
 
 def test_folding_keeps_every_row_and_refuses_a_repeated_partner(frame):
-    rows, side = frame(ROW, (1, "a"), (2, "b"), (None, "n")), "id bigint, zone string"
-    folded = conform.fold_one_to_one(rows, frame(side, (1, "z"), (None, "y"), (None, "x")), ["id"])
-    assert_same_rows(folded, [(1, "a", "z"), (2, "b", None), (None, "n", None)])
+    rows = frame(ROW, (1, "a"), (2, "b"), (None, "n"))
+    zones = frame("id bigint, zone string", (1, "z"), (None, "y"), (None, "x"))
+    sizes = frame("id bigint, size int", (2, 5), (7, 6))
+    folded = conform.fold_one_to_one(rows, [zones, sizes], ["id"])
+    assert_same_rows(folded, [(1, "a", "z", None), (2, "b", None, 5), (None, "n", None, None)])
     with pytest.raises(conform.NotOneToOneError):
-        conform.fold_one_to_one(rows, frame(side, (7, "z"), (7, "z")), ["id"])
+        conform.fold_one_to_one(rows, [zones, sizes.union(sizes.where("id = 7"))], ["id"])
 
 
 def test_a_misspelt_sensitive_column_is_an_error(frame):
