@@ -11,7 +11,8 @@ from terrace.operators import feed, timeline
 from terrace.operators.summary import Summary, refresh_groups
 from terrace.plans import feeds_sql
 from terrace.plans.inputs import read_input
-from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows, settings, sql_result
+from terrace.session import settings
+from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows, sql_result
 
 ROW = "id bigint, team string, x double"
 TOTALS = Summary(["team"], count="n", sums={"total": "x"}, means={"mean": "x"})

@@ -12,7 +12,8 @@ from terrace.functions.hashing import row_hash, sha256_hex
 from terrace.functions.names import quote, text_literal
 from terrace.functions.numbers import finite, parse_double, parse_long, without_nan
 from terrace.functions.times import hour_start
-from tests.support import INF, NAN, assert_same_rows, settings
+from terrace.session import settings
+from tests.support import INF, NAN, assert_same_rows
 
 
 @pytest.fixture

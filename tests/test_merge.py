@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from terrace.operators import conform
 from terrace.operators.merge import AmbiguousMergeError, upsert
 from terrace.operators.schema import align_to
-from tests.support import AT_SCALE, assert_same_rows, largest_task_share, settings, shuffles
+from terrace.session import settings
+from tests.support import AT_SCALE, assert_same_rows, largest_task_share, shuffles
 
 ROW = "id bigint, v string"
 both_plans = pytest.mark.parametrize("target_unique", [True, False])

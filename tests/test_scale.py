@@ -10,6 +10,7 @@ from terrace.operators import skew
 from terrace.operators.ordered import range_slices, running_totals
 from terrace.plans import bronze, exploration, feeds, gold, modelling, silver, upserts
 from terrace.plans.inputs import read_input
+from terrace.session import settings
 from terrace.sources import csv
 from terrace.sources.archive import ARCHIVED_FILE
 from tests.support import (
@@ -17,7 +18,6 @@ from tests.support import (
     largest_task_share,
     longest_generated_method,
     physical_plan,
-    settings,
     shuffles,
 )
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
+from terrace.session import settings
 from terrace.sources import api, catalog, csv, files
 from terrace.sources.archive import restore_deliveries
 from terrace.sources.parquet import write_new, write_parts, write_replace
 from terrace.sources.scratch import SHARED_FOLDER_SETTING, computed_once, scratch_folder
-from tests.support import assert_same_rows, settings, shuffles
+from tests.support import assert_same_rows, shuffles
 
 SCHEMA = StructType().add("id", LongType()).add("size", DoubleType())
 FILE = ["file"]

@@ -13,7 +13,8 @@ from terrace.housing import LABELS, MEASURES, with_labels
 from terrace.operators import distributions, duplicates, outliers, profile, sampling, sketches
 from terrace.plans import bronze, exploration
 from terrace.plans.inputs import read_input
-from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows, settings
+from terrace.session import settings
+from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows
 
 every_data_set = pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 

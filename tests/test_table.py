@@ -14,6 +14,7 @@ from terrace.lake.registration import CHANGE_FEED_PROPERTY
 from terrace.lake.versions import Versions
 from terrace.operators import feed
 from terrace.operators.merge import AmbiguousMergeError
+from terrace.session import settings
 from terrace.sources import catalog
 from tests.support import (
     AT_SCALE,
@@ -21,7 +22,6 @@ from tests.support import (
     MEDIUM_TABLES,
     assert_same_rows,
     physical_plan,
-    settings,
 )
 
 ROW = "v string, id bigint"
