@@ -15,6 +15,9 @@ from terrace.llm.decontamination import find_overlaps
 from terrace.llm.lattice import Vocabulary
 from terrace.llm.likelihood import score_likelihood
 from terrace.llm.mixing import Mix, cyclic_weights, mix_sources
+from terrace.llm.near_duplicates import duplicate_classes
+from terrace.llm.passages import remove_repeated_passages
+from terrace.llm.pii import find_personal_data
 from terrace.llm.quality import QualityModel, fit_quality
 from terrace.llm.text_stats import STATS, with_text_stats
 from terrace.llm.token_counts import with_token_counts
@@ -44,6 +47,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out_label().alias("held_out"), "score", "predicted")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that it repeats, and where each of them came from."""
+    cleaned = remove_repeated_passages(read_input(spark, data_dir, "documents"))
+    sources = F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids")
+    return cleaned.select("doc_id", "has_repeat", "n_removed_words", sources, "passages", "text")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity ``score``, its verdict, and the probability of each category."""
     docs = read_input(spark, data_dir, "documents")
@@ -104,6 +114,31 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and how many documents it is similar to."""
+    classes = duplicate_classes(read_input(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listing(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_input(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

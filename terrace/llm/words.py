@@ -149,13 +149,8 @@ class Words:
         hashes[longer] += np.add.reduceat(rest, bounds_of(pieces)[:-1])
         return mix(hashes)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all runs of ``width`` words inside a text, and how many each text has."""
-        counts = np.maximum(self.counts - width + 1, 0)
-        return window_hashes(self.hashes(), width)[ranges(self.bounds[:-1], counts)], counts
-
 
 def _offsets(texts: pa.Array) -> np.ndarray:
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     offsets = np.frombuffer(texts.buffers()[1], width, texts.offset + len(texts) + 1)
     return offsets[texts.offset :].astype(np.int64)

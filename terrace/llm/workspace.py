@@ -6,11 +6,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.session import settings
 from terrace.sources.parquet import write_new
 from terrace.sources.scratch import working_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Once a table is written nothing needs the shuffles behind it, so their disk space is freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
@@ -18,6 +22,6 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 
     This cuts the lineage in a way that outlives the loss of any executor.
     """
-    with working_folder(spark, label) as folder:
+    with working_folder(spark, label) as folder, settings(spark, _FREE_SHUFFLES):
         numbers = itertools.count()
         yield lambda rows: write_new(rows, f"{folder}/{next(numbers)}")
