@@ -116,6 +116,8 @@ class TokenCounter(dict):
         is_cut = np.zeros(len(raw) + 1, bool)
         is_cut[:-2] = among(string.whitespace.encode())[:-1] & among(self._solid)[1:]
         is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(self._stops)[1:]
+        # A text's last byte is followed by the next text, which says nothing about it.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
