@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.workspace import growing
+
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = "document"
 
@@ -65,5 +67,5 @@ def with_findings(
     key_name, found = unused_name(docs, "key"), unused_name(docs, "found")
     keyed = docs.withColumn(key_name, document_key() if key is None else key)
     packed = findings.select(F.col(KEY).alias(key_name), F.struct("*").alias(found))
-    joined = keyed.join(packed, key_name, "left")
+    joined = keyed.join(growing(packed), key_name, "left")
     return joined.withColumns(dict(results(F.col(found)))).drop(key_name, found)

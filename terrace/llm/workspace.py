@@ -1,4 +1,4 @@
-"""Intermediate tables of an operator, kept on the shared storage while it runs."""
+"""Intermediate tables of an operator: kept on the shared storage while it runs, and joined."""
 
 import itertools
 from collections.abc import Callable, Iterator
@@ -25,3 +25,12 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     with working_folder(spark, label) as folder, settings(spark, _FREE_SHUFFLES):
         numbers = itertools.count()
         yield lambda rows: write_new(rows, f"{folder}/{next(numbers)}")
+
+
+def growing(side: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join as one that grows with the corpus.
+
+    It is never broadcast, so the plan is the same at every size, and it is hashed by partition, so
+    the larger side needn't be sorted. Adaptive execution splits the partitions of hot keys.
+    """
+    return side.hint("shuffle_hash")
