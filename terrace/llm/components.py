@@ -17,7 +17,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     falling = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     edges = store(falling.distinct())
     while not _are_stars(edges):
-        edges = store(_contract(edges, store(edges.groupBy("node").agg(F.min("root").alias("low")))))
+        lowest = store(edges.groupBy("node").agg(F.min("root").alias("low")))
+        edges = store(_contract(edges, lowest))
     return edges.union(edges.select("root", "root").distinct())
 
 

@@ -126,7 +126,7 @@ def _search_shard(
     item_starts: np.ndarray,
     item_ids: pa.Array,
 ) -> pa.Array:
-    """What the items match in each text. A word that no item has ends a suffix, like a text's end."""
+    """What the items match in each text. A word that no item has ends a suffix."""
     words = Words.of(texts, ALPHANUMERIC)
     numbers = pc.index_in(words.as_strings(), vocabulary).fill_null(-1).to_numpy() + 1
     index = SuffixArray(np.insert(numbers, words.bounds[1:], 0))

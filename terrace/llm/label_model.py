@@ -15,10 +15,11 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 5
     Labelers are taken to err independently and to be neither perfect nor worse than chance.
     """
     reliabilities = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
+    cast = counts @ (votes != 0)
     for _ in range(steps):
         truth = soft_labels(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * truth + (votes < 0) * (1 - truth))
-        updated = np.clip((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5, 0.99)
+        updated = np.clip((right + _PRIOR_RIGHT) / (cast + _PRIOR_VOTES), 0.5, 0.99)
         if np.allclose(updated, reliabilities, rtol=0, atol=1e-9):
             break
         reliabilities = updated

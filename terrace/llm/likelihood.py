@@ -100,7 +100,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
                     words, totals = Words.of(part).as_strings().value_counts().flatten()
                     words = pa.concat_arrays([words, pa.array([""])])
                     totals = np.append(totals.to_numpy(), len(part))
-                    yield pa.record_batch({"word": words, "count": totals * trains, "total": totals})
+                    yield pa.record_batch(dict(word=words, count=totals * trains, total=totals))
 
     counted = texts.mapInArrow(count_in_task, "word string, count long, total long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
@@ -155,7 +155,7 @@ def _sum_by_document(docs: DataFrame, table: DataFrame, most: int, store: Store)
         rare = lists(owners[is_rare], len(texts), spelled.filter(is_rare))
         return structs(n_tokens=words.counts + 1, **sums, rare=rare)
 
-    fields = ", ".join(["n_tokens long", *(f"{name} double" for name in _SUMS), "rare array<string>"])
+    fields = "n_tokens long, n_known double, base_score double, score double, rare array<string>"
     summed = text_udf(sum_common, fields, _TEXT_BYTES)(F.col("text")).alias("sums")
     partial = store(keyed_texts(docs).select(KEY, summed).dropDuplicates([KEY]))
     shared.destroy()

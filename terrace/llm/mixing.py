@@ -36,9 +36,9 @@ class Mix:
     def accounts(self) -> DataFrame:
         """Every input row's ``doc_id``, sizes and target, and the words ``taken`` from it."""
         uses = self.queue.groupBy("row").count()
-        taken = F.coalesce("count", F.lit(0)) * F.col("size")
+        taken = (F.coalesce("count", F.lit(0)) * F.col("size")).alias("taken")
         return self.members.join(uses, "row", "left").select(
-            f"{KEY}.page.doc_id", "size", "source_size", "target", taken.alias("taken"), "flow.source"
+            f"{KEY}.page.doc_id", "size", "source_size", "target", taken, "flow.source"
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class Mix:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source`` with a ``weight`` from the repeating ``cycle``, in order and with null last."""
+    """Each ``source`` with a ``weight`` from the repeating ``cycle``, in order, null last."""
     sources = docs.select("source", F.lit(1).alias("one")).distinct()
     with workspace(docs.sparkSession, "weights") as store:
         ranked = _running(sources, [F.isnull("source"), F.col("source")], {"one": []}, store)
@@ -66,7 +66,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 1, seed: int = 0
 ) -> Mix:
-    """Plan a mix of ``budget`` times the words in ``docs``, by ``weights`` (``source``, ``weight``).
+    """Plan a mix of ``budget`` times the words in ``docs``, by ``weights`` (source, weight).
 
     No document is used more than ``max_epochs`` times. What a source can't supply for that reason
     is shared among the others by weight. Documents are taken whole and the budget isn't exceeded.
@@ -101,7 +101,8 @@ def _with_targets(sources: DataFrame, words: float, max_epochs: int, store: Stor
     """
     supply, weight = max_epochs * F.col("source_size"), F.col("weight")
     weighted = sources.where(weight > 0).withColumn("supply", supply)
-    ranked = _running(weighted, [supply / weight, F.col("flow")], {"supply": [], "weight": []}, store)
+    running_dry = [supply / weight, F.col("flow")]
+    ranked = _running(weighted, running_dry, {"supply": [], "weight": []}, store)
     left = F.try_divide(words - F.col("supply_before"), F.expr("weight_total - weight_before"))
     level = ranked.agg(F.max(left)).first()[0] or 0.0
     target = F.when(weight > 0, F.least(supply.cast("double"), level * weight)).otherwise(0.0)

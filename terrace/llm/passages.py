@@ -120,15 +120,15 @@ def _shared_seeds(seeded: DataFrame) -> DataFrame:
 
 
 def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of matches whose margins touch in both documents, with an ``own`` and a ``source`` side."""
+    """Runs of matches whose margins touch in both documents: an ``own`` and a ``source`` side."""
     pairs = matches.withColumn("origin", F.col(f"first.{KEY}"))
     along = Window.partitionBy(KEY, "origin").orderBy("word")
     steps = [F.abs(F.col(word) - F.lag(word).over(along)) for word in ("word", "first.word")]
 
     def side(key: str, prefix: str) -> Column:
         word = F.greatest(F.min(f"{prefix}word") - rule.margin, F.lit(0))
-        low, high = F.min(f"{prefix}low"), F.max(f"{prefix}high")
-        return F.struct(F.col(key).alias(KEY), word.alias("word"), low.alias("low"), high.alias("high"))
+        low, high = F.min(f"{prefix}low").alias("low"), F.max(f"{prefix}high").alias("high")
+        return F.struct(F.col(key).alias(KEY), word.alias("word"), low, high)
 
     return (
         pairs.withColumn("breaks", F.greatest(*steps) > 2 * rule.margin)

@@ -92,7 +92,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     return (
         keyed_texts(docs)
         .select(KEY, F.inline(proposed))
-        .withColumns({"features": features, "length": F.length(value), "size": F.octet_length(value)})
+        .withColumns(dict(features=features, length=F.length(value), size=F.octet_length(value)))
         .drop("value", "before")
         .distinct()
         .select(

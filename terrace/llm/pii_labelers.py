@@ -50,8 +50,8 @@ class Finder:
     """Proposes the leftmost non-overlapping matches of ``pattern`` as spans of a ``kind``.
 
     A text without ``trigger`` can't match and is skipped. ``check`` tests a match's form,
-    ``listed`` is a pattern from a gazetteer, and ``cues`` may come before it. A ``certain`` finder's
-    matches that pass the check are personal data whatever the vote says.
+    ``listed`` is a pattern from a gazetteer, and ``cues`` may come before it. A ``certain``
+    finder's matches that pass the check are personal data whatever the vote says.
     """
 
     kind: str

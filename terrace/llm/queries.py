@@ -36,7 +36,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the words of ``docs`` by ``SOURCE_WEIGHTS``, none used more than twice."""
+    """One and a half times the words of ``docs`` by ``SOURCE_WEIGHTS``, none used over twice."""
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), budget=1.5, max_epochs=2)
 
 

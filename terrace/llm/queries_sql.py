@@ -55,11 +55,13 @@ FROM texts JOIN by_document USING (doc_id) LEFT JOIN repeats USING (doc_id)
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words FROM documents),
 items AS (
-    SELECT DISTINCT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words
+    SELECT DISTINCT item_id::VARCHAR AS item_id,
+        regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words
     FROM benchmark
 ),
 windows AS (
-    SELECT item_id, hash(words) AS wording, origin, width, words[origin:origin + width - 1] AS phrase
+    SELECT item_id, hash(words) AS wording, origin, width,
+        words[origin:origin + width - 1] AS phrase
     FROM (
         SELECT *, least(len(words), 13) AS width, unnest(range(1, len(words) - width + 2)) AS origin
         FROM items WHERE len(words) > 0
@@ -68,7 +70,8 @@ windows AS (
 phrases AS (
     SELECT doc_id, width, generate_subscripts(found, 1) AS place, unnest(found) AS phrase
     FROM (
-        SELECT doc_id, width, [words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)] found
+        SELECT doc_id, width,
+            [words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)] AS found
         FROM texts, (SELECT DISTINCT width FROM windows)
     )
 ),

@@ -195,7 +195,9 @@ def _vectors(texts: pa.Array) -> SparseMatrix:
     return SparseMatrix(rows, columns, values, (len(texts), 1 << _TERM_BITS))
 
 
-def _design(vectors: SparseMatrix, terms: np.ndarray, earlier: Sequence[np.ndarray]) -> SparseMatrix:
+def _design(
+    vectors: SparseMatrix, terms: np.ndarray, earlier: Sequence[np.ndarray]
+) -> SparseMatrix:
     dense = np.column_stack([*earlier, np.ones(vectors.shape[0])])
     return vectors.take_columns(terms).beside(dense)
 

@@ -12,7 +12,7 @@ from terrace.sources.scratch import working_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written nothing needs the shuffles behind it, so their disk space is freed at once.
+# Once a table is written nothing needs the shuffles behind it, so their disk space is freed.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

@@ -28,7 +28,8 @@ def subwords() -> Vocabulary:
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
-    items = [(10, "ONE!"), (9, "one"), (9, "one"), (2, "again " * 20), (3, None), (4, "?"), (5, "éclair")]
+    items = [(10, "ONE!"), (9, "one"), (9, "one"), (2, "again " * 20)]
+    items += [(3, None), (4, "?"), (5, "éclair")]
     labels = [(3, 1, 0), (3, 1, 0), (4, 1, None), (8, None, 1), (None, 1, 1)]
     return write_corpus(tmp_path_factory.mktemp("odd"), list(enumerate(ODD_TEXTS)), labels, items)
 

@@ -50,11 +50,11 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
 
 
 def write_corpus(folder: Path, texts: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
-    """Write the three corpus tables from (doc_id, text), (doc_id, quality, toxic) and (id, text)."""
+    """Write the corpus tables from (doc_id, text), (doc_id, quality, toxic) and (item_id, text)."""
     long, text = pa.int64(), pa.string()
-    documents = [(n, own, None, ("a", "b", None)[n % 3], own and len(own) or None) for n, own in texts]
+    docs = [(n, own, None, ("a", "b", None)[n % 3], len(own) if own else None) for n, own in texts]
     tables = {
-        "documents": (documents, dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)),
+        "documents": (docs, dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)),
         "labels": (labels, dict(doc_id=long, quality=pa.int32(), toxic=pa.int32())),
         "benchmark": (items, dict(item_id=long, text=text)),
     }

@@ -53,20 +53,15 @@ def results(frame, subwords, tokenizer_file):
     """The futures of each operator on the awkward rows and on none. Several run at once."""
     labels = frame("doc_id bigint, toxic int", (None, 1), (0, 0), (3, 1), (3, 0), (21, None))
     benchmark = frame("item_id bigint, text string", (None, "the same"), (1, None), (1, ""))
-    given = SimpleNamespace(
-        labels=labels, benchmark=benchmark, subwords=subwords, tokenizer_file=tokenizer_file
-    )
-    nothing = SimpleNamespace(**vars(given) | dict(labels=labels.limit(0), benchmark=benchmark.limit(0)))
     docs = frame(SOURCED, *ROWS).withColumns({name: F.lit("mine") for name in [*EXTRA, "score"]})
 
-    def run(operator, rows, side):
-        return operator(rows, side).toArrow()
+    def run(name, keep):
+        tables = dict(labels=labels.where(keep), benchmark=benchmark.where(keep))
+        given = SimpleNamespace(**tables, subwords=subwords, tokenizer_file=tokenizer_file)
+        return OPERATORS[name][0](docs.where(keep), given).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            name: (pool.submit(run, operator, docs, given), pool.submit(run, operator, docs.limit(0), nothing))
-            for name, (operator, _) in OPERATORS.items()
-        }
+        yield {n: [pool.submit(run, n, keep) for keep in ("true", "false")] for n in OPERATORS}
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -38,7 +38,8 @@ def test_a_line_goes_only_on_the_host_where_enough_documents_have_it(frame):
 @pytest.mark.parametrize("limits, removed", [(LineLimits(0.1), 0), (LineLimits(0.1, 3, 9), 10)])
 def test_a_large_host_may_repeat_a_line_more_often_but_not_without_end(frame, limits, removed):
     docs = frame(SOURCED, *[(n, "footer" if n < 10 else "x" * n, "a") for n in range(100)])
-    assert remove_frequent_lines(docs, limits=limits).where("n_removed_lines > 0").count() == removed
+    cleaned = remove_frequent_lines(docs, limits=limits)
+    assert cleaned.where("n_removed_lines > 0").count() == removed
 
 
 def test_overlapping_repeats_count_each_word_once(frame):

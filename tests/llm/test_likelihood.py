@@ -45,7 +45,8 @@ def word_model(rows, trains):
 def test_the_recursions_sum_over_every_segmentation(words):
     marginals, uses = [], np.zeros(len(TINY.pieces))
     for count, word in enumerate(words, start=1):
-        paths = {path: TINY.probabilities[list(path)].prod() for path in segmentations(f" {word}".encode())}
+        spellings = segmentations(f" {word}".encode())
+        paths = {path: TINY.probabilities[list(path)].prod() for path in spellings}
         marginals.append(sum(paths.values()))
         for path, probability in paths.items():
             np.add.at(uses, list(path), count * probability / marginals[-1])

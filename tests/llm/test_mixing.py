@@ -20,7 +20,8 @@ LONGEST = 30
 def docs(frame):
     draw = random.Random(6)
     sources = draw.choices(SOURCES, weights=[1, 2, 12, 6, 1, 3, 4], k=700)
-    return frame(SOURCED, *[(n, "w " * draw.randint(0, LONGEST), own) for n, own in enumerate(sources)])
+    rows = [(n, "w " * draw.randint(0, LONGEST), source) for n, source in enumerate(sources)]
+    return frame(SOURCED, *rows)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_sources_come_near_their_reshared_targets(mix):
     targets = reshared(sizes)
     assert len(rows) == 700 and 0 <= 1.5 * sizes.total() - taken.total() < LONGEST
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         assert abs(taken[row.source] - row.target) <= 2 * LONGEST
 

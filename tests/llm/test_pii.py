@@ -65,7 +65,8 @@ def test_the_vote_adds_what_no_certain_pattern_finds_and_spares_look_alikes(fram
         "Dear Zed Quux, meet Maria Nobody": "Dear [NAME], meet [NAME]",
         "lives at 12 Nosuch Street now": "lives at [ADDRESS] now",
         "ssn 078-05-1120": "ssn [SSN]",
-        'token = "0f1e2d3c4b5a69788796a5b4" password=opensesame': 'token = "[SECRET]" password=[SECRET]',
+        'token = "0f1e2d3c4b5a69788796a5b4"': 'token = "[SECRET]"',
+        "password=opensesame": "password=[SECRET]",
         "mail ana [at] nowhere [dot] org": "mail [EMAIL]",
         "1234567890123456 4012888888881881": "1234567890123456 [CARD]",
         "4012888888881881@example.org": "[EMAIL]",
@@ -98,7 +99,8 @@ def test_the_report_lists_every_certain_span_and_leaves_plain_prose_alone(spark,
         spans = plain_spans(row.text)
         named = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(named).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in PLAIN_RULES)
+        kinds = [kind for kind, _, _ in spans]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in PLAIN_RULES)
         assert set(named) <= set(row.spans.split(","))
         assert ("secret" in row.spans) == bool(re.search("AKIA|password=|token = ", row.text))
         assert re.search("[0-9]|AKIA", row.text) or not row.spans

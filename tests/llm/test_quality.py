@@ -68,5 +68,6 @@ def test_held_out_labels_are_predicted_but_never_learnt_from(spark, sample_table
     assert scored.selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
 
     flip = "IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
-    models = [queries.quality_model(docs, own) for own in (labels, labels.selectExpr("doc_id", flip))]
+    flipped = labels.selectExpr("doc_id", flip)
+    models = [queries.quality_model(docs, own) for own in (labels, flipped)]
     assert (models[0].weights == models[1].weights).all()

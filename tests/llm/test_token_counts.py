@@ -30,7 +30,8 @@ def test_awkward_texts_count_as_the_library_encodes_them(tokenizer):
     @settings(max_examples=500, deadline=None)
     @given(st.lists(TEXTS, min_size=1))
     def check(texts):
-        assert counter.count(pa.array(texts)).to_pylist() == [len(tokenizer.encode(t)) for t in texts]
+        expected = [len(tokenizer.encode(text)) for text in texts]
+        assert counter.count(pa.array(texts)).to_pylist() == expected
 
     check()
 

@@ -40,7 +40,7 @@ def test_a_row_has_no_say_in_its_own_out_of_fold_probability():
     vectors = SparseMatrix(rows, rows // 20, np.ones(40), (40, 2))
     target, fold = rows < 20, rows % 4
     flipped = np.where(fold == 0, ~target, target)
-    first, second = (out_of_fold(vectors, [], own, fold, ChainTraining()) for own in (target, flipped))
+    first, second = (out_of_fold(vectors, [], y, fold, ChainTraining()) for y in (target, flipped))
     assert (first == second)[fold == 0].all() and (first != second)[fold != 0].all()
 
 
