@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` in ``sf_dir`` through all stages, each written as Parquet and reread."""
+    """Take the ``documents`` in ``sf_dir`` through all stages, each written and reread."""
     *cleaning, (_, last) = STAGES
     docs = read_input(spark, sf_dir, "documents")
     with workspace(spark, "corpus-stages") as store:
