@@ -5,7 +5,8 @@ positions and splits on the token that its sets have at each, so a pair at the t
 together on one path on average, and less similar pairs soon part. Small buckets are brute-forced
 and large ones split further. There are as many runs as the target recall needs, side by side.
 
-Close copies never part, so a large bucket that is full of them is settled around one of its sets.
+A bucket is split by shuffles until it fits in a task, which carries on by itself. Close copies
+never part, so a bucket that is full of them is brute-forced, or if huge settled around one set.
 
 The result isn't a list of pairs, which could be quadratic, but enough links to connect every pair
 that was found.
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.shingles import SKETCH_TOKENS, sketch_tokens
-from terrace.llm.words import lists, mix, structs
-from terrace.llm.workspace import Store
+from terrace.llm.words import bounds_of, lists, mix, structs
+from terrace.llm.workspace import Store, growing
 
 # Splits between two shuffles. After the first, few sets are left, so they can afford to go deeper
 # and along several paths, which keeps the recall from fading however deep the recursion goes.
@@ -37,12 +38,14 @@ _DENSE_SHARE = 0.25
 class ChosenPath:
     """A search that finds a pair at ``threshold`` with probability ``recall``, and others above.
 
-    Buckets of at most ``bucket_limit`` sets are brute-forced.
+    Buckets of at most ``bucket_limit`` sets are brute-forced. No task gets a bucket of more than
+    ``task_limit``.
     """
 
     threshold: float = 0.8
     recall: float = 0.999
-    bucket_limit: int = 512
+    bucket_limit: int = 256
+    task_limit: int = 16_384
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -82,8 +85,8 @@ class ChosenPath:
         members = self._split(sets, F.lit(self.seed).cast("long"), self.runs(), _FIRST_SPLITS)
         while True:
             sizes = store(members.groupBy("path").count().where("count > 1"))
-            placed = store(members.join(sizes, "path"))
-            is_small = F.col("count") <= self.bucket_limit
+            placed = store(members.join(growing(sizes), "path"))
+            is_small = F.col("count") <= self.task_limit
             small.append(placed.where(is_small).select("path", "node"))
             if sizes.where(~is_small).count() == 0:
                 break
@@ -94,7 +97,7 @@ class ChosenPath:
             if deeper.count() == 0:
                 break
             members = self._split(deeper, F.col("path"), self.later_paths(), _LATER_SPLITS)
-        compared = self._brute_force(reduce(DataFrame.union, small), sets)
+        compared = self._finish_in_tasks(reduce(DataFrame.union, small), sets)
         return reduce(DataFrame.union, settled, compared)
 
     def _distance_odds(self) -> np.ndarray:
@@ -104,22 +107,28 @@ class ChosenPath:
 
     def _split(self, sets: DataFrame, bucket: Column, paths: int, splits: int) -> DataFrame:
         """Each set in the buckets that ``splits`` splits lead to along ``paths`` paths."""
-        branching = 1 / self.threshold
 
         @F.arrow_udf("array<long>")
         def descend(packed: pa.Array, buckets: pa.Array) -> pa.Array:
-            tokens = sketch_tokens(packed)
-            owner, number = np.divmod(np.arange(len(packed) * paths), paths)
-            path = mix(mix(buckets.to_numpy().view(np.uint64))[owner] + number.view(np.uint64) + 1)
-            for _ in range(splits):
-                children = np.floor(branching + (path >> 11) / 2**53).astype(np.int64)
-                parent, child = np.nonzero(np.arange(math.ceil(branching)) < children[:, None])
-                owner, draw = owner[parent], mix(path[parent] + child.astype(np.uint64))
-                path = mix(draw + tokens[owner, draw % SKETCH_TOKENS])
-            return lists(owner, len(packed), pa.array(path.view(np.int64)))
+            owner, path = self._descend(sketch_tokens(packed), buckets.to_numpy(), paths, splits)
+            return lists(owner, len(packed), pa.array(path))
 
         return sets.select("node", F.explode(descend("sketch", bucket)).alias("path"))
 
+    def _descend(
+        self, tokens: np.ndarray, buckets: np.ndarray, paths: int, splits: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``tokens`` and the buckets that they reach. A bucket's number seeds its draws."""
+        branching = 1 / self.threshold
+        owner, number = np.divmod(np.arange(len(tokens) * paths), paths)
+        path = mix(mix(buckets.view(np.uint64))[owner] + number.view(np.uint64) + 1)
+        for _ in range(splits):
+            children = np.floor(branching + (path >> 11) / 2**53).astype(np.int64)
+            parent, child = np.nonzero(np.arange(math.ceil(branching)) < children[:, None])
+            owner, draw = owner[parent], mix(path[parent] + child.astype(np.uint64))
+            path = mix(draw + tokens[owner, draw % SKETCH_TOKENS])
+        return owner, path.view(np.int64)
+
     def _around_pivots(self, members: DataFrame, store: Store) -> DataFrame:
         """Mark the sets of large buckets that are ``linked`` to a ``pivot``, and the ``settled``.
 
@@ -128,13 +137,14 @@ class ChosenPath:
         within their radius plus ``max_distance`` of the pivot; linking all those loses no pair.
         """
 
-        @F.arrow_udf("long")
+        @F.arrow_udf("short")
         def differing(ones: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array((sketch_tokens(ones) != sketch_tokens(others)).sum(axis=1))
+            return pa.array(_distances(sketch_tokens(ones), sketch_tokens(others)))
 
         pivot = F.struct(F.col("node").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
-        drawn = members.groupBy("path").agg(F.min_by(pivot, F.xxhash64("path", "sketch")).alias("p"))
-        measured = members.join(store(drawn.select("path", "p.*")), "path")
+        drawn = F.min_by(pivot, F.xxhash64("path", "sketch")).alias("drawn")
+        pivots = members.groupBy("path").agg(drawn).select("path", "drawn.*")
+        measured = members.join(store(pivots), "path")
         measured = measured.withColumn("distance", differing("sketch", "pivot_sketch"))
         measured = store(measured.drop("pivot_sketch"))
         distance, limit = F.col("distance"), self.max_distance()
@@ -153,40 +163,64 @@ class ChosenPath:
             }
         )
 
-    def _brute_force(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the sketches within each small bucket. Buckets of the same sets count once."""
-        limit = self.max_distance()
+    def _finish_in_tasks(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The links within buckets that fit in a task."""
+        limit, paths = self.max_distance(), self.later_paths()
 
         @F.arrow_udf("array<struct<node: long, to: long>>")
-        def compare(buckets: pa.Array) -> pa.Array:
+        def connect(buckets: pa.Array, numbers: pa.Array) -> pa.Array:
             nodes, packed = buckets.flatten().flatten()
-            tokens, bounds = sketch_tokens(packed), buckets.offsets.to_numpy()
-            spans = itertools.pairwise(bounds - bounds[0])
-            roots = np.concatenate([low + _clusters(tokens[low:high], limit) for low, high in spans])
-            links = structs(node=nodes, to=nodes.take(roots))
-            return pa.ListArray.from_arrays(bounds - bounds[0], links)
-
+            tokens, bounds = sketch_tokens(packed), bounds_of(buckets.value_lengths().to_numpy())
+            found = [
+                low + self._recurse(tokens[low:high], number, limit, paths)
+                for low, high, number in zip(bounds, bounds[1:], numbers.to_numpy())
+            ]
+            one, other = np.concatenate(found, axis=1)
+            owner = np.searchsorted(bounds, one, "right") - 1
+            return lists(owner, len(buckets), structs(node=nodes.take(one), to=nodes.take(other)))
+
+        # Small buckets of the same sets are compared once. Larger ones each have their own draws.
         buckets = members.groupBy("path").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
         return (
-            buckets.groupBy("nodes")
+            buckets.groupBy("nodes", F.when(F.size("nodes") > self.bucket_limit, F.col("path")))
             .agg(F.min("path").alias("path"))
             .select("path", F.explode("nodes").alias("node"))
             .join(sets, "node")
             .groupBy("path")
-            .agg(F.collect_list(F.struct("node", "sketch")).alias("bucket"))
-            .select(F.inline(compare("bucket")))
+            .agg(F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("bucket"))
+            .select(F.inline(connect("bucket", "path")))
         )
 
-
-def _clusters(tokens: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each sketch, the first one that it reaches in steps of at most ``max_distance``."""
-    roots, unseen = np.arange(len(tokens)), np.arange(len(tokens))
+    def _recurse(self, tokens: np.ndarray, bucket: int, limit: int, paths: int) -> np.ndarray:
+        """Pairs of rows that connect those at most ``limit`` apart in one bucket."""
+        if len(tokens) <= self.bucket_limit:
+            return _brute_force(tokens, limit)
+        draws = mix((tokens.sum(axis=1, dtype=np.int64) ^ bucket).view(np.uint64))
+        if (_distances(tokens, tokens[np.argmin(draws)]) <= limit).mean() >= _DENSE_SHARE:
+            return _brute_force(tokens, limit)
+        owner, reached = self._descend(tokens, np.full(len(tokens), bucket), paths, _LATER_SPLITS)
+        order, found = np.argsort(reached, kind="stable"), [np.zeros((2, 0), np.int64)]
+        children, starts, sizes = np.unique(reached[order], return_index=True, return_counts=True)
+        for child, start, size in np.stack([children, starts, sizes], axis=1)[sizes > 1]:
+            rows = owner[order[start : start + size]]
+            found.append(rows[self._recurse(tokens[rows], child, limit, paths)])
+        return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (ones != others).sum(axis=1, dtype=np.int16)
+
+
+def _brute_force(tokens: np.ndarray, limit: int) -> np.ndarray:
+    """Rows, each with the first one that it reaches in steps of at most ``limit``."""
+    rows = unseen = np.arange(len(tokens))
+    roots = rows.copy()
     while len(unseen) > 1:
         frontier, unseen = [unseen[0]], unseen[1:]
         while frontier and len(unseen):
             own = frontier.pop()
-            is_close = (tokens[unseen] != tokens[own]).sum(axis=1, dtype=np.uint8) <= max_distance
+            is_close = _distances(tokens[unseen], tokens[own]) <= limit
             roots[unseen[is_close]] = roots[own]
             frontier.extend(unseen[is_close])
             unseen = unseen[~is_close]
-    return roots
+    return np.stack([rows, roots])[:, rows != roots]

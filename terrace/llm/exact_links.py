@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.shingles import shingle_sets
 from terrace.llm.words import bounds_of, slices, structs
-from terrace.llm.workspace import Store
+from terrace.llm.workspace import Store, growing
 
 _CORE_VOTERS = 9
 _COLUMNS_AT_ONCE = 2048
@@ -35,7 +35,7 @@ class Tiling:
 def exact_links(
     members: DataFrame, width: int, threshold: float, tiling: Tiling, store: Store
 ) -> DataFrame:
-    """Rows (``node``, ``to``, ``links``) for ``members`` (``node``, ``group``, ``copies``, ``text``).
+    """Rows (``node``, ``to``, ``links``) for ``members`` (node, group, copies, text).
 
     Summed by node, ``links`` is the number of copies of the other texts that are at least
     ``threshold`` similar. The pairs of ``node`` and ``to`` connect exactly what those links do.
@@ -53,7 +53,7 @@ def exact_links(
         F.min(F.when(inner, F.col("node"))).alias("inner_node"),
         F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"),
     )
-    planned = reduced.join(store(plans), "group")
+    planned = reduced.join(growing(store(plans)), "group")
     by_bound = planned.where(inner).selectExpr("node", "inner_node", "inner_copies - copies")
     return _compare_in_tiles(planned.where("outer_blocks > 0"), threshold).union(by_bound)
 
@@ -64,7 +64,7 @@ def _differences(
     """Each text's ``size``, its ``difference`` from its group's core, and whether it is ``inner``.
 
     Two texts that miss m and m' of a core's c shingles and add e and e' are at least
-    (c - m - m') / (c + e + e') similar. An inner text uses up no more than half of what that allows.
+    (c - m - m') / (c + e + e') similar. An inner text uses up at most half of what that allows.
     """
 
     @F.arrow_udf("array<long>")
@@ -90,8 +90,8 @@ def _differences(
         return structs(size=size, difference=_list_array(differences), inner=inner)
 
     # A shingle takes two bytes of text at the least.
-    load = F.greatest(F.count("*") / tiling.texts, F.sum(F.octet_length("text")) / 2 / tiling.shingles)
-    large = store(members.groupBy("group").agg(load.alias("load")).where("load > 1"))
+    is_large = (F.count("*") > tiling.texts) | (F.sum(F.octet_length("text")) > 2 * tiling.shingles)
+    large = members.groupBy("group").agg(is_large.alias("is_large")).where("is_large")
     draw = Window.partitionBy("group").orderBy(F.xxhash64("node"))
     cores = (
         members.join(large, "group", "left_semi")

@@ -16,7 +16,7 @@ from terrace.llm.documents import KEY, unused_name, whole_text
 from terrace.llm.exact_links import Tiling, exact_links
 from terrace.llm.shingles import sketches
 from terrace.llm.words import text_udf
-from terrace.llm.workspace import Store, workspace
+from terrace.llm.workspace import Store, growing, workspace
 from terrace.sources.scratch import materialize
 
 
@@ -45,15 +45,17 @@ def duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     with workspace(docs.sparkSession, "near-duplicates") as store:
         rows = store(keyed.select(KEY, f"{KEY}.*", sketch.alias("sketch")))
         texts = store(_distinct_texts(rows))
-        groups = connected_components(join.search.links(texts.select("node", "sketch"), store), store)
+        candidates = join.search.links(texts.select("node", "sketch"), store)
+        groups = connected_components(candidates, store)
         wanted = texts.join(groups.toDF("node", "group"), "node").select(
             F.struct("doc_id", "fingerprint").alias(KEY), "node", "group", "copies"
         )
-        members = store(keyed.join(store(wanted), KEY).drop(KEY).dropDuplicates(["node"]))
+        members = store(keyed.join(growing(wanted), KEY).drop(KEY).dropDuplicates(["node"]))
         links = store(exact_links(members, join.width, join.search.threshold, join.tiling, store))
 
         first = F.coalesce("first", KEY)
-        classed = rows.join(store(_classes(texts, links, store)), "fingerprint", "left").select(
+        classes = growing(store(_classes(texts, links, store)))
+        classed = rows.join(classes, "fingerprint", "left").select(
             "doc_id",
             first["doc_id"].alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -105,5 +107,6 @@ def _classes(texts: DataFrame, links: DataFrame, store: Store) -> DataFrame:
         .where("n_links > 0")
     )
     key = F.struct("doc_id", "fingerprint")
-    firsts = related.groupBy("root").agg(F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("first"))
+    first = F.min_by(key, F.struct(F.isnull("doc_id"), key))
+    firsts = related.groupBy("root").agg(first.alias("first"))
     return related.join(store(firsts), "root").select("fingerprint", "n_links", "first")

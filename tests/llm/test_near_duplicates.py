@@ -13,7 +13,11 @@ from terrace.llm.workspace import workspace
 from tests.llm.made_up_texts import DOCS, ODD_TEXTS, edited, prose, words_of
 from tests.support import assert_same_rows
 
-SMALL_PIECES = JaccardJoin(search=ChosenPath(bucket_limit=6), tiling=Tiling(texts=9, shingles=900))
+JOINS = {
+    "whole": JaccardJoin(),
+    "split_in_tasks": JaccardJoin(search=ChosenPath(bucket_limit=3), tiling=Tiling(texts=9)),
+    "split_by_shuffles": JaccardJoin(search=ChosenPath(task_limit=6), tiling=Tiling(shingles=900)),
+}
 
 
 def all_pairs(texts):
@@ -22,7 +26,8 @@ def all_pairs(texts):
         for words in map(words_of, texts)
     ]
     links = [
-        [k for k, other in enumerate(sets) if k != n and own and 5 * len(own & other) >= 4 * len(own | other)]
+        {k for k, other in enumerate(sets) if 5 * len(own & other) >= 4 * len(own | other) > 0}
+        - {n}
         for n, own in enumerate(sets)
     ]
     classes = list(range(len(texts)))
@@ -45,7 +50,7 @@ def texts():
     return draw.sample(found, len(found))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), SMALL_PIECES], ids=["whole", "split_and_tiled"])
+@pytest.mark.parametrize("join", JOINS.values(), ids=JOINS)
 def test_classes_and_links_are_those_of_comparing_all_pairs(frame, texts, join):
     classes = duplicate_classes(frame(DOCS, *enumerate(texts)), join)
     assert_same_rows(classes.select("doc_id", "class_id", "n_links"), all_pairs(texts))
@@ -57,7 +62,8 @@ def test_pairs_right_at_the_threshold_are_found_with_the_target_recall(frame, re
     for _ in range(1000):
         words = prose(draw, 54)
         texts += [" ".join(words), " ".join(words[:44])]
-    classes = duplicate_classes(frame(DOCS, *enumerate(texts)), JaccardJoin(search=ChosenPath(0.8, recall)))
+    join = JaccardJoin(search=ChosenPath(0.8, recall))
+    classes = duplicate_classes(frame(DOCS, *enumerate(texts)), join)
     assert least <= classes.agg(F.avg("n_links")).first()[0] <= 1
 
 
@@ -68,7 +74,7 @@ def test_one_row_of_each_class_stays(frame):
 
 def test_long_paths_and_stars_each_become_one_component(spark, frame):
     path = random.Random(11).sample(range(200), 200)
-    links = [*zip(path, path[1:]), *((999, n) for n in range(900, 950)), (500, 500)]
+    links = [*zip(path, path[1:]), *((950, n) for n in range(900, 950)), (500, 500)]
     with workspace(spark, "test") as store:
         found = connected_components(frame("a bigint, b bigint", *links), store)
-        assert_same_rows(found, [(n, 0) for n in path] + [(n, 900) for n in [*range(900, 950), 999]])
+        assert_same_rows(found, [(n, 0) for n in path] + [(n, 900) for n in range(900, 951)])
