@@ -21,7 +21,7 @@ from terrace.llm.pii import find_personal_data
 from terrace.llm.quality import QualityModel, fit_quality
 from terrace.llm.text_stats import STATS, with_text_stats
 from terrace.llm.token_counts import with_token_counts
-from terrace.llm.toxicity import LEXICON, fit_chain, with_categories
+from terrace.llm.toxicity import LEXICON, fit_chain, labelled_examples, with_categories
 from terrace.plans.inputs import read_input
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -57,8 +57,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity ``score``, its verdict, and the probability of each category."""
     docs = read_input(spark, data_dir, "documents")
-    labels = with_categories(docs, read_input(spark, data_dir, "labels").where(~_held_out_label()))
-    scored = fit_chain(docs, labels, [*LEXICON, "toxic"]).score(docs)
+    labels = read_input(spark, data_dir, "labels").where(~_held_out_label())
+    examples = with_categories(labelled_examples(docs, labels.select("doc_id", "toxic")))
+    scored = fit_chain(examples, [*LEXICON, "toxic"]).score(docs)
     return scored.select(
         "doc_id",
         _held_out_label().alias("held_out"),

@@ -1,8 +1,8 @@
 """Toxicity by a classifier chain (Read et al., 2011): one logistic model per category, in order.
 
-Each model sees the hashed words of the whole text and the probabilities of the categories before
-it. In training those probabilities come from models that haven't seen the document, so a later
-model learns to trust them only as far as it can when scoring.
+Each model sees the hashed words and stems of the whole text and the probabilities of the categories
+before it. In training those come from models that haven't seen the document, so a later model
+learns to trust them only as far as it can when scoring.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.names import quote
-from terrace.llm.documents import KEY, document_key, keyed_texts, whole_text, with_computed
+from terrace.llm.documents import document_key, whole_text, with_computed
 from terrace.llm.linear import SparseMatrix, fit_logistic, sigmoid
 from terrace.llm.words import ALPHANUMERIC, Words, lists, structs, text_udf
+from terrace.sources.scratch import computed_once
 
 # Common English words of abuse, by the kind of abuse that they mark.
 LEXICON = {
@@ -28,21 +29,24 @@ LEXICON = {
 
 _TERM_BITS = 20
 
+# A word's first bytes are a term of their own, which carries over to forms that no example has.
+_STEM_BYTES = 5
+
 
 @dataclass(frozen=True)
 class ChainTraining:
     """How a chain is fitted.
 
     It learns from a random sample of whole labelled documents: at most ``max_examples`` of them,
-    with at most ``max_bytes`` of text together. Each model uses the ``max_terms`` words or fewer
+    with at most ``max_bytes`` of text together. Each model uses the ``max_terms`` terms or fewer
     that go with its category most clearly.
     """
 
     max_examples: int = 20_000
-    max_bytes: int = 64 << 20
+    max_bytes: int = 32 << 20
     max_terms: int = 4096
     folds: int = 4
-    penalty: float = 0.3
+    penalty: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,27 @@ class ToxicityChain:
         return with_computed(docs, scored(F.col("text")), lambda p: {n: p[n] for n in links})
 
 
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, training: ChainTraining = ChainTraining()
+) -> DataFrame:
+    """The ``doc_id``, ``text`` and 0/1 labels of at most ``max_examples`` random labelled ids.
+
+    Rows of ``labels`` with a null are ignored, and of several for one id the highest counts. The
+    drawn ids are broadcast, so no text is shuffled.
+    """
+    known = labels.dropna()
+    marks = [F.max(quote(name)).alias(name) for name in labels.columns if name != "doc_id"]
+    drawn = known.groupBy("doc_id").agg(*marks).orderBy(F.xxhash64("doc_id"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
+
+
 def with_categories(
-    docs: DataFrame, labels: DataFrame, lexicon: Mapping[str, Sequence[str]] = LEXICON
+    examples: DataFrame, lexicon: Mapping[str, Sequence[str]] = LEXICON
 ) -> DataFrame:
-    """Category labels for a corpus whose ``labels`` only say whether a ``doc_id`` is ``toxic``.
+    """Add category labels to ``examples`` that are only marked as ``toxic`` or not.
 
-    A toxic document is in each category of whose lower-case words it uses one; a harmless one is
-    in none. Null ids and null labels are left out.
+    A toxic one is in each category of whose words it uses one; a harmless one is in none.
     """
 
     def uses_words(texts: pa.Array) -> pa.Array:
@@ -99,25 +117,23 @@ def with_categories(
         return structs(**used)
 
     uses = text_udf(uses_words, ", ".join(f"{quote(name)} boolean" for name in lexicon))
-    marked = docs.select("doc_id", uses(F.col("text")).alias("uses"))
     toxic = F.col("toxic").cast("int")
-    categories = [(F.col("uses")[name].cast("int") * toxic).alias(name) for name in lexicon]
-    known = labels.select("doc_id", "toxic").dropna().distinct()
-    return marked.join(known, "doc_id").select("doc_id", *categories, toxic)
+    return with_computed(
+        examples,
+        uses(F.col("text")),
+        lambda used: {category: used[category].cast("int") * toxic for category in lexicon},
+    )
 
 
 def fit_chain(
-    docs: DataFrame,
-    labels: DataFrame,
-    categories: Sequence[str],
-    training: ChainTraining = ChainTraining(),
+    examples: DataFrame, categories: Sequence[str], training: ChainTraining = ChainTraining()
 ) -> ToxicityChain:
-    """Fit a chain to ``labels``: a ``doc_id`` and a 0/1 column for each of ``categories``.
+    """Fit a chain to ``examples``: documents with a 0/1 column for each of ``categories``.
 
-    Rows with a null in any of these are ignored. Of several labels for one id the highest counts,
-    and a repeated document counts once. A category with no positive example is never predicted.
+    Rows with a null label are ignored, and a repeated document counts once, with its highest
+    labels. A category with no positive example is never predicted.
     """
-    vectors, targets = _training_sample(docs, labels, categories, training)
+    vectors, targets = _training_sample(examples, categories, training)
     fold = np.arange(len(targets)) % training.folds
     links, earlier = {}, []
     for category, target in zip(categories, targets.T):
@@ -143,53 +159,43 @@ def out_of_fold(
 
 
 def _training_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: ChainTraining
+    examples: DataFrame, categories: Sequence[str], training: ChainTraining
 ) -> tuple[SparseMatrix, np.ndarray]:
-    """The word vectors and labels of the sample. Only its keys are shuffled or broadcast."""
-    marks = [F.col(quote(name)).cast("int") for name in categories]
-    targets = (
-        labels.where(~F.exists(F.array(*marks), lambda mark: mark.isNull()))
-        .groupBy("doc_id")
-        .agg(F.array(*map(F.max, marks)).alias("targets"))
-    )
-    drawn = (
-        docs.select("doc_id", document_key().alias(KEY), F.octet_length(whole_text()).alias("size"))
-        .distinct()
-        .join(targets, "doc_id")
-        .select(F.xxhash64(KEY).alias("draw"), KEY, "size", "targets")
-        .orderBy("draw")
-        .limit(training.max_examples)
-        .toArrow()
-    )
-    drawn = drawn.filter(drawn["size"].to_numpy() <= training.max_bytes)
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= training.max_bytes)
-    if not len(drawn):
-        return _vectors(pa.array([], pa.string())), np.zeros((0, len(categories)), bool)
+    """The term vectors and labels of as many random examples as the bounds allow."""
 
     def entries(texts: pa.Array) -> pa.Array:
         vectors = _vectors(texts)
         return lists(vectors.rows, len(texts), structs(term=vectors.columns, value=vectors.values))
 
-    vector = text_udf(entries, "array<struct<term: int, value: float>>")
-    sample = (
-        keyed_texts(docs)
-        .join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), KEY)
-        .dropDuplicates(["draw"])
-        .select("draw", vector(F.col("text")).alias("vector"))
-        .toArrow()
+    vector = text_udf(entries, "array<struct<term: int, value: float>>")(F.col("text"))
+    marks = F.array(*[F.col(quote(name)).cast("int") for name in categories])
+    size = F.octet_length(whole_text())
+    usable = examples.where(~F.exists(marks, F.isnull) & (size <= training.max_bytes)).select(
+        F.xxhash64(document_key()).alias("draw"), size.alias("size"), "text", marks.alias("marks")
     )
-    places = np.searchsorted(drawn["draw"].to_numpy(), sample["draw"].to_numpy()).astype(np.int32)
-    rows = np.repeat(places, pc.list_value_length(sample["vector"]).to_numpy())
-    terms, values = (part.to_numpy() for part in pc.list_flatten(sample["vector"]).flatten())
-    vectors = SparseMatrix(rows, terms, values, (len(drawn), 1 << _TERM_BITS))
-    return vectors, np.array(drawn["targets"].to_pylist()) > 0
+    with computed_once(usable, "examples") as stored:
+        highest = [F.max(F.col("marks")[n]) > 0 for n in range(len(categories))]
+        drawn = stored.groupBy("draw", "size").agg(*highest).orderBy("draw")
+        drawn = drawn.limit(training.max_examples).toArrow()
+        drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= training.max_bytes)
+        draws, _, *targets = (column.to_numpy() for column in drawn.columns)
+        if not len(draws):
+            return _vectors(pa.array([], pa.string())), np.stack(targets, 1)
+        sample = stored.where(F.col("draw") <= int(draws[-1])).select("draw", "text").distinct()
+        own, found = sample.select("draw", vector).toArrow().columns
+    places = np.searchsorted(draws, own.to_numpy()).astype(np.int32)
+    rows = np.repeat(places, pc.list_value_length(found).to_numpy())
+    terms, values = (part.to_numpy() for part in pc.list_flatten(found).flatten())
+    return SparseMatrix(rows, terms, values, (len(draws), 1 << _TERM_BITS)), np.stack(targets, 1)
 
 
 def _vectors(texts: pa.Array) -> SparseMatrix:
-    """The root of each hashed word's count per hundred words; a shorter text counts as hundred."""
+    """The root of each hashed term's count per hundred words; a shorter text counts as hundred."""
     words = Words.of(texts, ALPHANUMERIC)
-    terms = (words.hashes() >> (64 - _TERM_BITS)).view(np.int64)
-    entries, counts = np.unique(words.owners() << _TERM_BITS | terms, return_counts=True)
+    owners, is_long = words.owners(), words.ends - words.starts > _STEM_BYTES
+    hashes = np.concatenate([words.hashes(), words.hashes(_STEM_BYTES)[is_long]])
+    owners, terms = np.concatenate([owners, owners[is_long]]), hashes >> (64 - _TERM_BITS)
+    entries, counts = np.unique(owners << _TERM_BITS | terms.view(np.int64), return_counts=True)
     rows, columns = entries >> _TERM_BITS, (entries & (1 << _TERM_BITS) - 1).astype(np.int32)
     values = np.sqrt(100 * counts / np.maximum(words.counts, 100)[rows]).astype(np.float32)
     return SparseMatrix(rows, columns, values, (len(texts), 1 << _TERM_BITS))

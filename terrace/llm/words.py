@@ -135,10 +135,10 @@ class Words:
         data = np.frombuffer(self.data, np.uint8)[self.inside]
         return strings(bounds_of(self.ends - self.starts), data)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, which is read eight bytes at a time."""
+    def hashes(self, stem: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each whole word, or of its first ``stem`` bytes, eight at a time."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
-        lengths = self.ends - self.starts
+        lengths = (self.ends - self.starts).clip(max=stem)
         hashes = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes += lengths.view(np.uint64) * _GOLDEN_RATIO
         longer = np.flatnonzero(lengths > 8)

@@ -16,7 +16,7 @@ from terrace.llm.pii import redact_personal_data
 from terrace.llm.quality import fit_quality
 from terrace.llm.text_stats import with_text_stats
 from terrace.llm.token_counts import with_token_counts
-from terrace.llm.toxicity import fit_chain
+from terrace.llm.toxicity import fit_chain, labelled_examples
 from tests.llm.made_up_texts import ODD_TEXTS, SOURCED
 
 ROWS = [
@@ -37,7 +37,10 @@ EXTRA = """document key Key_ found computed use row size flow host lines cell tr
 OPERATORS = {
     "quality": (lambda docs, given: fit_quality(docs, given.labels).score(docs), 17),
     "passages": (lambda docs, _: remove_repeated_passages(docs), 17),
-    "toxicity": (lambda docs, given: fit_chain(docs, given.labels, ["toxic"]).score(docs), 17),
+    "toxicity": (
+        lambda docs, given: fit_chain(labelled_examples(docs, given.labels), ["toxic"]).score(docs),
+        17,
+    ),
     "likelihood": (lambda docs, given: score_likelihood(docs, given.subwords), 16),
     "boilerplate": (lambda docs, _: remove_frequent_lines(with_text_stats(docs)), 17),
     "mixing": (lambda docs, _: queries.training_mix(docs).documents(docs), None),

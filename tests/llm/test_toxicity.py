@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from terrace.llm import queries
 from terrace.llm.linear import SparseMatrix
-from terrace.llm.toxicity import ChainTraining, fit_chain, out_of_fold, with_categories
+from terrace.llm.toxicity import (
+    ChainTraining,
+    fit_chain,
+    labelled_examples,
+    out_of_fold,
+    with_categories,
+)
 from terrace.plans.inputs import read_input
 from tests.llm.made_up_texts import DOCS, prose
 from tests.support import assert_same_rows, data_folder
@@ -28,7 +34,7 @@ def labelled(frame):
 
 
 def test_each_category_is_learnt_and_the_last_leans_on_the_earlier_ones(labelled):
-    chain = fit_chain(labelled, labelled.where("doc_id < 600"), CATEGORIES)
+    chain = fit_chain(labelled.where("doc_id < 600"), CATEGORIES)
     wrong = " OR ".join(f"int(p_{name} >= 0.5) != {name}" for name in CATEGORIES)
     assert chain.score(labelled.where("doc_id >= 600")).where(wrong).count() <= 3
     *_, on_rude, on_menacing, _ = chain.links["toxic"].weights
@@ -46,15 +52,17 @@ def test_a_row_has_no_say_in_its_own_out_of_fold_probability():
 
 @pytest.mark.parametrize("bound", [dict(max_examples=0), dict(max_bytes=10)])
 def test_the_sample_keeps_to_its_bounds_and_no_examples_flag_nothing(labelled, bound):
-    chain = fit_chain(labelled, labelled, CATEGORIES, ChainTraining(**bound))
+    chain = fit_chain(labelled, CATEGORIES, ChainTraining(**bound))
     assert chain.score(labelled).agg(F.max("p_toxic")).first()[0] < 1e-9
 
 
 def test_a_lexicon_sorts_only_the_toxic_documents_into_categories(frame):
     docs = frame(DOCS, (1, "GRUMPF, you"), (2, "grumpf"), (3, None), (4, "zonk"), (None, "zonk"))
     labels = frame("doc_id bigint, toxic int", (1, 1), (2, 0), (3, 1), (4, None), (None, 1))
-    sorted_out = with_categories(docs, labels, {"rude": ["grumpf"], "menacing": ["zonk"]})
-    assert_same_rows(sorted_out, [(1, 1, 0, 1), (2, 0, 0, 0), (3, 0, 0, 1)])
+    lexicon = {"rude": ["grumpf"], "menacing": ["zonk"]}
+    sorted_out = with_categories(labelled_examples(docs, labels), lexicon)
+    marks = sorted_out.select("doc_id", *CATEGORIES)
+    assert_same_rows(marks, [(1, 1, 0, 1), (2, 0, 0, 0), (3, 0, 0, 1)])
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
@@ -62,4 +70,4 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     labels = read_input(spark, tables, "labels").selectExpr("doc_id", "toxic AS label")
     judged = queries.toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
