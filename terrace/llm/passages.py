@@ -6,48 +6,22 @@
 3. Matches that lie close together in both documents mark a stretch of each, and only those
    excerpts are fetched.
 4. Inside a pair of excerpts the matches are chained and aligned; see :mod:`terrace.llm.chaining`.
+5. A seed's first document may hold only a snippet of a passage that later ones share. So the
+   windows around matched seeds that no chain explains are joined once more, whole. No verbatim
+   passage is then left in two documents.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.chaining import fuzzy_passages
 from terrace.llm.documents import KEY, keyed_texts, with_findings
+from terrace.llm.seeds import COMPARISON, SEEDS, PassageRule, compare_excerpts, find_seeds
 from terrace.llm.spans import earlier_spans, reach, replace_spans
-from terrace.llm.words import Words, lists, ranges, slices, structs, text_udf, window_hashes
-from terrace.llm.workspace import workspace
+from terrace.llm.words import slices, text_udf
+from terrace.llm.workspace import Store, workspace
 from terrace.sources.scratch import materialize
 
-_SEEDS = "array<struct<seed: long, word: int, low: int, high: int>>"
-_PLACES = ("start", "end", "source_start", "low", "high")
-_ALIGNED = f"array<struct<{', '.join(f'{name}: int' for name in _PLACES)}, identity: double>>"
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """A passage has ``min_words`` words or more, and at least ``min_identity`` of them agree.
-
-    Of every ``stride`` consecutive runs of ``seed_words`` words, one is a seed.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    stride: int = 20
-
-    def __post_init__(self) -> None:
-        if self.seed_words + self.stride - 1 > self.min_words:
-            raise ValueError("a passage of min_words would not be sure to hold a seed")
-
-    @property
-    def margin(self) -> int:
-        """How many words around a seed are compared."""
-        return self.min_words + self.stride
-
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``docs`` with the passages that an earlier document has cut out of ``text``.
@@ -62,13 +36,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession, "passages") as store:
-        seeds = text_udf(lambda part: _seeds(part, rule), _SEEDS)(F.col("text"))
+        seeds = text_udf(lambda part: find_seeds(part, rule), SEEDS)(F.col("text"))
         seeded = store(texts.select(KEY, seeds.alias("seeds"))).select(KEY, F.inline("seeds"))
-        # With both sides stored, adaptive execution can split the join's hot seeds.
-        matches = seeded.join(store(_shared_seeds(seeded)), "seed")
-        stretches = store(_stretches(matches.where(F.col(KEY) != F.col(f"first.{KEY}")), rule))
-        passages = store(_align(_with_excerpts(stretches, texts), rule))
-        findings = materialize(_by_document(passages), "passages")
+        stretches = store(_stretches(_join_to_first(seeded, store), rule))
+        compared = store(_compare(_with_excerpts(stretches, texts), rule))
+        passages = _aligned(compared).unionByName(_verbatim(compared, rule, store))
+        findings = materialize(_by_document(store(passages)), "passages")
 
     def results(found: Column) -> dict[str, Column]:
         return {
@@ -81,47 +54,18 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return with_findings(docs, findings, results)
 
 
-def _seeds(texts: pa.Array, rule: PassageRule) -> pa.Array:
-    """Each text's seeds, with the number of their first word and the bytes within the margin."""
-    words = Words.of(texts)
-    runs = window_hashes(words.hashes(), rule.seed_words)
-    least, width = runs >> 32 << 32 | np.arange(len(runs), dtype=np.uint64), 1
-    while width < rule.stride:
-        shift = min(width, rule.stride - width)
-        least, width = np.minimum(least[:-shift], least[shift:]), width + shift
-    windows = (words.counts - rule.seed_words - rule.stride + 2) * (words.counts >= rule.min_words)
-    chosen = (least[ranges(words.bounds[:-1], windows)] & 0xFFFFFFFF).view(np.int64)
-    chosen = chosen[np.diff(chosen, prepend=-1) != 0]
-    owner = np.searchsorted(words.bounds, chosen, "right") - 1
-
-    # Where one run repeats over and over, every window picks anew; one per stride is enough.
-    marks = np.stack([runs[chosen].view(np.int64), owner, (chosen - words.bounds[owner]) // width])
-    new = np.diff(marks, prepend=-1).any(axis=0)
-    chosen, owner = chosen[new], owner[new]
-    first = np.maximum(chosen - rule.margin, words.bounds[owner])
-    last = np.minimum(chosen + rule.seed_words + rule.margin, words.bounds[owner + 1]) - 1
-    found = structs(
-        seed=runs[chosen].view(np.int64),
-        word=(chosen - words.bounds[owner]).astype(np.int32),
-        low=(words.starts[first] - words.offsets[owner]).astype(np.int32),
-        high=(words.ends[last] - words.offsets[owner]).astype(np.int32),
-    )
-    return lists(owner, len(texts), found)
-
-
-def _shared_seeds(seeded: DataFrame) -> DataFrame:
-    """Every seed that occurs more than once, with its ``first`` occurrence."""
+def _join_to_first(seeded: DataFrame, store: Store) -> DataFrame:
+    """The later occurrences of seeds that several documents have, each with the ``first`` one."""
     occurrence = F.struct(F.isnull(f"{KEY}.doc_id").alias("nameless"), KEY, "word", "low", "high")
-    return (
-        seeded.groupBy("seed")
-        .agg(F.min(occurrence).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
+    is_shared = F.min(F.hash(KEY)) != F.max(F.hash(KEY))
+    firsts = seeded.groupBy("seed").agg(F.min(occurrence).alias("first"), is_shared.alias("shared"))
+    # With both sides stored, adaptive execution can split the join's hot seeds.
+    matches = seeded.join(store(firsts.where("shared").drop("shared")), "seed")
+    return matches.where(occurrence != F.col("first")).withColumn("origin", F.col(f"first.{KEY}"))
 
 
 def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Runs of matches whose margins touch in both documents: an ``own`` and a ``source`` side."""
-    pairs = matches.withColumn("origin", F.col(f"first.{KEY}"))
     along = Window.partitionBy(KEY, "origin").orderBy("word")
     steps = [F.abs(F.col(word) - F.lag(word).over(along)) for word in ("word", "first.word")]
 
@@ -130,73 +74,90 @@ def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
         low, high = F.min(f"{prefix}low").alias("low"), F.max(f"{prefix}high").alias("high")
         return F.struct(F.col(key).alias(KEY), word.alias("word"), low, high)
 
+    sides = side(KEY, "").alias("own"), side("origin", "first.").alias("source")
     return (
-        pairs.withColumn("breaks", F.greatest(*steps) > 2 * rule.margin)
+        matches.withColumn("breaks", F.greatest(*steps) > 2 * rule.margin)
         .withColumn("stretch", F.count_if("breaks").over(along))
         .groupBy(KEY, "origin", "stretch")
-        .agg(side(KEY, "").alias("own"), side("origin", "first.").alias("source"))
-        .select("own", "source")
+        .agg(*sides, F.collect_set("seed").alias("seeds"))
+        .select("own", "source", "stretch", "seeds")
     )
 
 
 def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """Both sides' excerpts, by one join. A long source is cut down before it is shuffled again."""
-    sides = stretches.select("*", F.inline(F.array("own", "source")))
-    data = F.col("text").cast("binary")
-    excerpt = F.substring(data, F.col("low") + 1, F.col("high") - F.col("low")).cast("string")
-    is_own = F.col(KEY) == F.col(f"own.{KEY}")
+    sides = stretches.select("*", F.posexplode(F.array("own", "source")).alias("number", "side"))
+    low, high, is_own = F.col("side.low"), F.col("side.high"), F.col("number") == 0
+    excerpt = F.substring(F.col("text").cast("binary"), low + 1, high - low).cast("string")
+    # A document isn't aligned with itself, but the windows around its repeated seeds are open.
+    is_other = F.col(KEY) != F.col(f"own.{KEY}")
+    parts = {
+        "own_excerpt": F.when(is_own, excerpt),
+        "source_excerpt": F.when(is_other, excerpt).otherwise(""),
+        "seeds": F.when(is_own, F.col("seeds")),
+    }
     return (
-        sides.join(texts, KEY)
-        .select("own", "source", is_own.alias("is_own"), excerpt.alias("excerpt"))
-        .groupBy("own", "source")
-        .agg(
-            F.max(F.when(F.col("is_own"), F.col("excerpt"))).alias("own_excerpt"),
-            F.max(F.when(~F.col("is_own"), F.col("excerpt"))).alias("source_excerpt"),
-        )
+        sides.withColumn(KEY, F.col(f"side.{KEY}"))
+        .join(texts, KEY)
+        .withColumns(parts)
+        .groupBy("own", "source", "stretch")
+        .agg(*[F.max(name).alias(name) for name in parts])
     )
 
 
-def _align(stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The passages in each stretch, with positions that count from the documents' starts."""
-
-    @F.arrow_udf(_ALIGNED)
-    def aligned(texts: pa.Array, sources: pa.Array) -> pa.Array:
+def _compare(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    @F.arrow_udf(COMPARISON)
+    def compare(texts: pa.Array, sources: pa.Array, seeds: pa.Array) -> pa.Array:
         found, done = [], 0
         for part in slices(texts):
-            found.append(_align_slice(part, sources.slice(done, len(part)), rule))
-            done += len(part)
+            rows = slice(done, done := done + len(part))
+            found.append(compare_excerpts(part, sources[rows], seeds[rows], rule))
         return pa.concat_arrays(found)
 
-    return stretches.select(
-        "own", "source", F.inline(aligned("own_excerpt", "source_excerpt"))
-    ).selectExpr(
-        f"own.{KEY}",
+    found = compare("own_excerpt", "source_excerpt", "seeds").alias("found")
+    return stretches.select("own", "source", found).select("own", "source", "found.*")
+
+
+def _placed(compared: DataFrame, side: str, found: str) -> DataFrame:
+    """One row for each thing ``found`` in a side's excerpt, placed within the whole document."""
+    shifts = {"word": "word", "low": "low", "high": "low"}
+    moved = {name: F.col(name) + F.col(side)[by] for name, by in shifts.items()}
+    rows = compared.select("own", "source", F.inline(found))
+    return rows.withColumns({KEY: F.col(side)[KEY], **moved})
+
+
+def _aligned(compared: DataFrame) -> DataFrame:
+    return _placed(compared, "own", "passages").selectExpr(
+        KEY,
         f"source.{KEY} AS origin",
-        "own.word + start AS start",
-        "own.word + end AS end",
-        "source.word + source_start AS source_start",
-        "own.low + low AS low",
-        "own.low + high AS high",
+        "word AS start",
+        "word + length AS end",
+        "source.word + source_word AS source_start",
+        "low",
+        "high",
         "identity",
     )
 
 
-def _align_slice(texts: pa.Array, sources: pa.Array, rule: PassageRule) -> pa.Array:
-    own, other = Words.of(texts), Words.of(sources)
-    pairs = zip(*(np.split(words.hashes(), words.bounds[1:-1]) for words in (own, other)))
-    found = [
-        (row, *passage)
-        for row, (text, source) in enumerate(pairs)
-        for passage in fuzzy_passages(
-            text.tolist(), source.tolist(), rule.min_words, rule.min_identity
+def _verbatim(compared: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """The passages made of consecutive open windows that an earlier document has open too."""
+    own, source = (_placed(compared, side, f"{side}_windows") for side in ("own", "source"))
+    matches = _join_to_first(own.union(source).drop("own", "source"), store)
+    along = Window.partitionBy(KEY, "origin").orderBy("word")
+    return (
+        matches.where(F.col(KEY) != F.col("origin"))
+        .withColumn("run", F.col("word") - F.dense_rank().over(along))
+        .groupBy(KEY, "origin", "run")
+        .agg(
+            F.min("word").alias("start"),
+            (F.max("word") + rule.min_words).alias("end"),
+            F.min_by("first.word", "word").alias("source_start"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.lit(1.0).alias("identity"),
         )
-    ]
-    table = np.array(found, float).reshape(-1, 5)
-    row, start, end, source_start = table[:, :4].T.astype(np.int32)
-    low = own.starts[own.bounds[row] + start] - own.offsets[row]
-    high = own.ends[own.bounds[row] + end - 1] - own.offsets[row]
-    places = (start, end, source_start, low.astype(np.int32), high.astype(np.int32))
-    return lists(row, len(texts), structs(**dict(zip(_PLACES, places)), identity=table[:, 4]))
+        .drop("run")
+    )
 
 
 def _by_document(passages: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Chaining against brute force, and passages planted in made-up documents."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from terrace.llm.chaining import GAP_COST, Match, chain_scores, edit_distance, fuzzy_passages
-from terrace.llm.passages import PassageRule, remove_repeated_passages
+from terrace.llm.passages import remove_repeated_passages
+from terrace.llm.seeds import PassageRule
 from tests.llm.made_up_texts import DOCS, prose
 
 SHORT_SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
@@ -87,6 +89,31 @@ def test_every_word_of_a_verbatim_repeat_goes(frame):
         seen.update(windows)
 
 
+def test_a_passage_is_found_though_its_seeds_first_occur_in_snippets(frame):
+    passage = prose(random.Random(4), 70)
+    texts = [
+        passage[:45] + ["a"] * 9,
+        ["b"] * 9 + passage[25:],
+        ["c", *passage, "c"],
+        ["d", *passage, "d"],
+    ]
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    (row,) = cleaned.where("n_removed_words > 0").collect()
+    assert (row.doc_id, row.text, tuple(row.passages[0])) == (3, "d  d", (1, 71, 2, 1, 1.0))
+
+
+def test_no_window_is_left_in_two_documents_however_repetitive_they_are(frame):
+    draw, rule = random.Random(5), PassageRule(min_words=10, seed_words=3, stride=4)
+    texts = [draw.choices("aab", k=draw.randint(0, 60)) for _ in range(60)]
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))), rule)
+    left = Counter()
+    for words, row in zip(texts, cleaned.orderBy("doc_id").collect(), strict=True):
+        for own in row.passages:
+            words[own.start : own.end] = "-" * (own.end - own.start)
+        left.update({"".join(words[start : start + 10]) for start in range(len(words) - 9)})
+    assert {count for window, count in left.items() if "-" not in window} == {1}
+
+
 def test_seeds_must_be_dense_enough_for_the_shortest_passage():
     with pytest.raises(ValueError):
         PassageRule(min_words=20)
