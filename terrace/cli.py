@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.housing import KEYS
 from terrace.lake import steps
-from terrace.lake.history import expired_folders, version_metrics
+from terrace.lake.history import version_metrics
 from terrace.lake.layers import Layers
 from terrace.lake.layout import BRONZE, LANDING, Lake
 from terrace.plans.end_to_end import block_layers, deliver, summary_report
@@ -23,7 +23,6 @@ from terrace.reporting import RunLog, logger
 from terrace.session import get_session
 from terrace.sources.jdbc import Database
 from terrace.sources.parquet import write_new
-from terrace.sources.records import from_records
 from terrace.sources.scratch import materialize
 
 PASSWORD_VARIABLE = "TERRACE_DB_PASSWORD"
@@ -97,7 +96,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace, log: RunLog) -> Da
     lake, dataset = Lake(spark, arguments.lake), arguments.dataset
     with log.step(BRONZE, folder=dataset) as figures:
         figures["action"] = steps.folder_to_bronze(
-            lake, dataset, arguments.keys, order_by=arguments.order_by
+            lake, dataset, arguments.keys, order_by=arguments.order_by, evolve=arguments.evolve
         )
     return lake.open(BRONZE, dataset).read()
 
@@ -130,13 +129,6 @@ def _history(spark: SparkSession, arguments: argparse.Namespace, _: RunLog) -> D
     return version_metrics(table).orderBy("version", ascending=False)
 
 
-def _expired(spark: SparkSession, arguments: argparse.Namespace, _: RunLog) -> DataFrame:
-    """List the folders of a stored table that only versions before a given one need."""
-    table = Lake(spark, arguments.lake).open(arguments.layer, arguments.dataset)
-    folders = expired_folders(table, arguments.keep_from)
-    return from_records(spark, [(folder,) for folder in folders], "folder string")
-
-
 def _stored_layers(spark: SparkSession, arguments: argparse.Namespace) -> Layers:
     lake = Lake(spark, arguments.lake)
     return block_layers(lake, arguments.dataset, lake.open(BRONZE, arguments.dataset).keys)
@@ -173,9 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "lake", "dataset")
     load.add_argument("--keys", nargs="+", default=KEYS)
     load.add_argument("--order-by", nargs="+", default=(), help="a key's greatest row wins")
+    load.add_argument("--evolve", action="store_true", help="let new columns join the table")
     add("promote", _promote, "lake", "dataset")
     add("verify", _verify, "lake", "dataset")
     add("show", _show, "lake", "layer", "dataset").add_argument("--version", type=int)
     add("history", _history, "lake", "layer", "dataset")
-    add("expired", _expired, "lake", "layer", "dataset").add_argument("keep_from", type=int)
     return parser

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.functions.names import quote_all
-from terrace.lake.registration import Registration
+from terrace.lake.registration import IS_LIVE, Registration
 from terrace.lake.versions import Folder, Version
 from terrace.operators import feed
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION
-from terrace.operators.keys import distinct_keys
+from terrace.operators.keys import distinct_keys, has_key, split_keyless
 from terrace.operators.schema import align_to
 from terrace.sources import files
 from terrace.sources.records import no_rows
@@ -35,15 +36,32 @@ class Folders:
         folder, path = Folder(name, draft.number, buckets=buckets), f"{self._path}/{name}"
         if buckets:
             table = self._registration.snapshot_table(replace(draft, snapshot=folder))
+            keyed, keyless = split_keyless(rows, draft.keys)
+            rows = keyed.repartition(buckets, *quote_all(draft.keys)).union(keyless)
             writer = rows.write.bucketBy(buckets, *draft.keys).sortBy(*draft.keys)
             writer.saveAsTable(table, format="parquet", path=path)
         else:
             rows.write.parquet(path)
         return replace(folder, size=files.size_in_bytes(self._spark, path))
 
-    def changes(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
-        """The changes in ``folders``, in the schema of ``version``."""
-        return self._scan(version, folders).where(f"{CHANGE_TYPE} IN {feed.CHANGE_TYPES}")
+    def changes(
+        self, version: Version, folders: Sequence[Folder], types: tuple[str, ...]
+    ) -> DataFrame:
+        """The rows of these ``types`` in ``folders``, in the schema of ``version``."""
+        return self._scan(version, folders).where(f"{CHANGE_TYPE} IN {types}")
+
+    def rows(self, version: Version) -> DataFrame:
+        """A version's rows: for each key, those that the last version to touch it left."""
+        keys, columns = version.keys, quote_all(version.schema.names)
+        old, backlog = self.snapshot(version), self._scan(version, version.backlog)
+        if version.backlog and keys:
+            newest = F.max(COMMIT_VERSION).alias(COMMIT_VERSION)
+            last = backlog.groupBy(*quote_all(keys)).agg(newest)
+            untouched = old.where(has_key(keys)).join(last, keys, "left_anti")
+            rewritten = backlog.join(last, [*keys, COMMIT_VERSION], "left_semi")
+            keyless = old.union(backlog).where(f"NOT {has_key(keys)}")
+            return keyless.unionByName(untouched).unionByName(rewritten).where(IS_LIVE)[columns]
+        return old.union(backlog).where(IS_LIVE)[columns]
 
     def snapshot(self, version: Version) -> DataFrame:
         """All that a version's snapshot holds. Spark knows of buckets only through the catalog."""

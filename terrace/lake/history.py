@@ -1,10 +1,10 @@
-"""The past of a stored table: what each version did and held, and which files it still needs."""
+"""The past of a stored table: what each version did and held."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.names import quote_all
-from terrace.lake.table import OVERWRITE, Table
+from terrace.lake.table import Table
 from terrace.operators import feed
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION
 from terrace.sources.records import from_records
@@ -57,21 +57,3 @@ def rows_by_position(table: Table, name: str) -> DataFrame:
         .withColumn(POSITION, F.explode(held_at))
         .drop("_replaced", *feed.FEED_COLUMNS)
     )
-
-
-def expired_folders(table: Table, keep_from: int) -> list[str]:
-    """The folders that neither the rows nor the changes of version ``keep_from`` or later need.
-
-    They are only listed; removing them is up to the storage's own retention. ``keep_from`` must
-    not be later than the position of any table that follows this one.
-    """
-    versions = table.versions()
-    if not 0 <= keep_from < len(versions):
-        raise LookupError(f"{table.name} has no version {keep_from}")
-    # The changes of an overwrite are read from the rows of the version before it.
-    first = keep_from - 1 if versions[keep_from].operation == OVERWRITE else keep_from
-    earlier, kept = (
-        {folder.name for version in some for folder in (version.snapshot, *version.backlog)}
-        for some in (versions[:first], versions[first:])
-    )
-    return [f"{table.path}/{name}" for name in sorted(earlier - kept)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from terrace.lake import steps
 from terrace.lake.layout import BRONZE, GOLD, LANDING, LAYERS, SILVER, Lake
 from terrace.operators.reconcile import reconcile
+from terrace.operators.schema import missing_fields
 from terrace.operators.summary import Summary
 from terrace.reporting import RunLog
 
@@ -20,6 +21,9 @@ class Layers:
     ``order_by`` wins within a batch, and the greatest ``sequence_by`` among all batches. Silver is
     ``to_silver`` of bronze, and gold is ``summary`` of silver. Each stores its last completed batch
     with its rows, and this object holds no state, so a run may stop anywhere and be started again.
+
+    With ``evolve`` a batch's new columns join bronze and, through its changes, silver. Without it
+    they are left out, and bronze's step reports them as ``ignored_columns``.
     """
 
     def __init__(
@@ -32,6 +36,7 @@ class Layers:
         summary: Summary,
         order_by: Sequence[str] = (),
         sequence_by: Sequence[str] = (),
+        evolve: bool = False,
     ):
         self.landing = lake.table(LANDING, dataset, keys)
         self.bronze = lake.table(BRONZE, dataset, keys, sequence_by=sequence_by)
@@ -39,6 +44,7 @@ class Layers:
         self.gold = lake.summary_table(dataset, summary)
         self._order_by = order_by
         self._to_silver = to_silver
+        self._evolve = evolve
 
     def run(
         self,
@@ -63,14 +69,18 @@ class Layers:
         for layer in LAYERS[: LAYERS.index(until) + 1]:
             with log.step(layer, batch_id=batch_id) as figures:
                 figures["action"] = work[layer]()
+                if layer == BRONZE and (ignored := self._ignored_columns()):
+                    figures["ignored_columns"] = ignored
         return log
 
-    def promote(self, log: RunLog | None = None) -> RunLog:
+    def promote(self, log: RunLog | None = None, *, until: str = GOLD) -> RunLog:
         """Bring silver and gold in line with a bronze table that was loaded in some other way."""
         log = log or RunLog()
         for layer, follow in ((SILVER, self._follow_bronze), (GOLD, self._follow_silver)):
             with log.step(layer) as figures:
                 figures["action"] = follow()
+            if layer == until:
+                break
         return log
 
     def verify(self, source: DataFrame | None = None) -> DataFrame:
@@ -100,10 +110,15 @@ class Layers:
                 self.bronze,
                 self.landing.read(landed.number),
                 order_by=self._order_by,
+                evolve=self._evolve,
                 positions=steps.positions_at(self.landing, landed),
             )
         return action
 
+    def _ignored_columns(self) -> list[str]:
+        lacking = missing_fields(self.bronze.head().schema, self.landing.head().schema)
+        return [field.name for field in lacking if field.name not in self._order_by]
+
     def _follow_bronze(self) -> str:
         return steps.follow_rows(self.bronze, self.silver, self._to_silver)
 

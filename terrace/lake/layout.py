@@ -39,8 +39,11 @@ class Lake:
         self.root = absolute(spark, root or scratch_folder(spark, "lake")).rstrip("/")
 
     def path(self, layer: str, dataset: str) -> str:
-        """The folder of a data set in a layer."""
-        return f"{self.root}/{layer}/{_checked(dataset)}"
+        """The folder of a data set in a layer: ``housing/blocks`` is in ``housing.blocks``.
+
+        No data set lies inside another, so replacing one can't remove a second.
+        """
+        return f"{self.root}/{layer}/{_checked(dataset).replace('/', '.')}"
 
     def table(
         self,

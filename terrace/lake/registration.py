@@ -20,19 +20,19 @@ CHANGE_FEED_PROPERTY = "terrace.enableChangeDataFeed"
 _PARTS_PROPERTY = "terrace.parts"
 
 _SNAPSHOT_ROWS = "SELECT {columns} FROM {parts}_snapshot WHERE {live}"
-_CURRENT_ROWS = """
-SELECT {columns} FROM {parts}_snapshot ANTI JOIN {parts}_backlog USING ({keys})
-WHERE {keyed} AND {live}
-UNION ALL
-SELECT {columns} FROM (
-    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {version} DESC) AS _recency
-    FROM {parts}_backlog WHERE {keyed} AND {decides}
-) WHERE _recency = 1 AND {live}
-UNION ALL
+_KEYLESS_ROWS = """
 SELECT {columns} FROM {parts}_snapshot WHERE NOT {keyed} AND {live}
 UNION ALL
 SELECT {columns} FROM {parts}_backlog WHERE NOT {keyed} AND {live}
 """
+_KEYED_ROWS = """
+SELECT {columns} FROM {parts}_snapshot ANTI JOIN {parts}_backlog USING ({keys})
+WHERE {keyed} AND {live}
+UNION ALL
+SELECT {columns} FROM {parts}_backlog SEMI JOIN (
+    SELECT {keys}, max({version}) AS {version} FROM {parts}_backlog GROUP BY {keys}
+) USING ({keys}, {version}) WHERE {live}
+"""
 
 
 class Registration:
@@ -97,13 +97,13 @@ class Registration:
         return f"{self._namespace}_parts.{self._short_name}_{tag}"
 
     def _query(self, version: Version) -> str:
-        return (_CURRENT_ROWS if version.backlog else _SNAPSHOT_ROWS).format(
+        parts = [_KEYED_ROWS, _KEYLESS_ROWS] if version.keys else [_KEYLESS_ROWS]
+        return ("UNION ALL".join(parts) if version.backlog else _SNAPSHOT_ROWS).format(
             columns=name_list(name for name in version.schema.names if name not in version.hidden),
             parts=self._parts(self._tag(version)),
             keys=name_list(version.keys),
             keyed=has_key(version.keys),
             live=IS_LIVE,
-            decides=f"{CHANGE_TYPE} != '{feed.PREIMAGE}'",
             version=COMMIT_VERSION,
         )
 

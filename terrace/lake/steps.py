@@ -1,17 +1,21 @@
 """The steps from one layer to the next. Each picks first load or merge by itself."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from terrace.functions.names import quote_all
 from terrace.lake.layout import BRONZE, LANDING, Lake
 from terrace.lake.summary_table import SummaryTable
 from terrace.lake.table import MERGE, Table
 from terrace.lake.versions import Positions, Version
 from terrace.operators import feed
-from terrace.operators.keys import latest_per_key
+from terrace.operators.keys import has_key, latest_per_key, split_keyless
 from terrace.sources.csv import read_csv
 from terrace.sources.parquet import read_parquet, write_replace
+from terrace.sources.scratch import computed_once
 
 FIRST_LOAD = "first_load"
 MERGED = "merge"
@@ -21,6 +25,7 @@ UP_TO_DATE = "up_to_date"
 FEED_SEQUENCE = ("last_version", "last_change_id")
 
 Transform = Callable[[DataFrame], DataFrame]
+Fold = Callable[..., DataFrame]
 
 
 def load(
@@ -53,11 +58,16 @@ def land_csv(lake: Lake, dataset: str, csv_path: str) -> DataFrame:
 
 
 def folder_to_bronze(
-    lake: Lake, dataset: str, keys: Sequence[str], *, order_by: Sequence[str] = ()
+    lake: Lake,
+    dataset: str,
+    keys: Sequence[str],
+    *,
+    order_by: Sequence[str] = (),
+    evolve: bool = False,
 ) -> str:
     """Load a landing folder, whatever its schema, into the bronze table named after it."""
     rows = read_parquet(lake.spark, lake.path(LANDING, dataset))
-    return load(lake.table(BRONZE, dataset, keys), rows, order_by=order_by)
+    return load(lake.table(BRONZE, dataset, keys), rows, order_by=order_by, evolve=evolve)
 
 
 def follow_rows(source: Table, target: Table, transform: Transform) -> str:
@@ -71,17 +81,43 @@ def follow_rows(source: Table, target: Table, transform: Transform) -> str:
     pending = [source.head()] if applied is None else _changed_after(source, applied)
     for version in pending:
         positions = positions_at(source, version)
-        if applied is None or version.operation != MERGE or not version.unique_keys:
+        if applied is None or version.operation != MERGE:
             rows = transform(source.read(version.number))
-            target.overwrite(rows, unique_keys=version.unique_keys, positions=positions)
+            target.overwrite(rows, unique_keys=bool(version.unique_keys), positions=positions)
         else:
-            changes = source.changes(version.number - 1, version.number)
-            target.record(transform(changes), positions=positions)
+            changes = source.changes(version.number - 1, version.number, with_copies=True)
+            target.record(transform(changes), unique_keys=version.unique_keys, positions=positions)
     if applied is None:
         return FIRST_LOAD
     return MERGED if pending else UP_TO_DATE
 
 
+def follow_folded(source: Table, sides: Sequence[Table], target: Table, fold: Fold) -> str:
+    """Bring ``target`` in line with ``fold`` of the rows of ``source`` and its ``sides``.
+
+    All of them have the target's key columns, and ``fold`` must make a key's one row from that
+    key's rows alone. Only the keys that changed in any of them are folded again.
+    """
+    tables, keys = [source, *sides], target.keys
+    positions = {table.name: table.head().number for table in tables}
+    applied = [target.position(table.name) for table in tables]
+    if None in applied or any(v.operation != MERGE for v in _changed_after(source, applied[0])):
+        target.overwrite(fold(*[table.read() for table in tables]), positions=positions)
+        return FIRST_LOAD if None in applied else MERGED
+    feeds = [table.changes(n) for table, n in zip(tables, applied) if _changed_after(table, n)]
+    if not feeds:
+        return UP_TO_DATE
+    changed = reduce(DataFrame.union, [changes.select(*quote_all(keys)) for changes in feeds])
+    with computed_once(changed.where(has_key(keys)).distinct(), "touched") as touched:
+        rows, *partners = (table.read().join(touched, keys, "left_semi") for table in tables)
+        _, added = split_keyless(source.changes(applied[0]).drop(*feed.FEED_COLUMNS), keys)
+        gone = touched.join(rows, keys, "left_anti").withColumn("_gone", F.lit(True))
+        folded = fold(rows.unionByName(added), *partners)
+        outcome = folded.unionByName(gone, allowMissingColumns=True)
+        target.merge(outcome, delete_when=F.col("_gone"), unique_keys=True, positions=positions)
+    return MERGED
+
+
 def follow_summary(source: Table, gold: SummaryTable, transform: Transform | None = None) -> str:
     """Bring ``gold`` in line with ``source``, from the changes that it hasn't applied yet.
 

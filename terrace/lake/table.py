@@ -2,9 +2,8 @@
 
 A merge writes only its changes, to a new folder, and then a version record that names it. A stop
 before the record leaves the previous version in force. Nothing is overwritten or removed, so
-every version stays readable. Now and then a merge also writes the unchanged rows, which makes its
-folder the new snapshot; a large one is bucketed by key, so that merges and reads scan it without
-shuffling it.
+every version stays readable. Once the changes have piled up, a compaction writes a new snapshot. A
+large snapshot is bucketed by key, so that merges and reads scan it without shuffling it.
 
 A table takes one writer at a time.
 """
@@ -17,16 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from terrace.lake.folders import Folders
-from terrace.lake.registration import IS_LIVE, Registration
+from terrace.lake.registration import Registration
 from terrace.lake.upkeep import Upkeep
 from terrace.lake.versions import Positions, Version, Versions
 from terrace.operators import feed, merge
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, FEED_COLUMNS
-from terrace.operators.keys import repeated_keys, split_keyless
+from terrace.operators.keys import distinct_keys, latest_per_key, repeated_keys, split_keyless
 from terrace.operators.merge import MergeRule, Missing, Update
 from terrace.operators.schema import align_to, widen
+from terrace.operators.skew import shuffle_partitions
 from terrace.sources import files
 from terrace.sources.records import no_rows
+from terrace.sources.scratch import computed_once
 from terrace.tuning import configured
 
 CREATE = "create"
@@ -98,21 +99,20 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one."""
-        wanted = self._version(version)
-        rows = self._folders.snapshot(wanted).where(IS_LIVE).drop(*FEED_COLUMNS)
-        if not wanted.backlog:
-            return rows
-        backlog = self._folders.changes(wanted, wanted.backlog)
-        return feed.apply_changes(rows, backlog, wanted.keys, [COMMIT_VERSION])
-
-    def changes(self, after: int = -1, until: int | None = None) -> DataFrame:
+        return self._folders.rows(self._version(version))
+
+    def changes(
+        self, after: int = -1, until: int | None = None, *, with_copies: bool = False
+    ) -> DataFrame:
         """The change feed of the versions later than ``after``; only their folders are read.
 
-        A first load shows as inserts, an overwrite as deletes and inserts.
+        A first load shows as inserts, an overwrite as deletes and inserts. ``with_copies`` adds
+        the unchanged rows that share their key with a changed one, which :meth:`record` needs.
         """
         last = self._version(until)
         versions = [version for version in self.versions(after, last.number) if version.changes]
-        changes = self._folders.changes(last, [version.changes for version in versions])
+        types = (*feed.CHANGE_TYPES, feed.UNCHANGED) if with_copies else feed.CHANGE_TYPES
+        changes = self._folders.changes(last, [version.changes for version in versions], types)
         for version in versions:
             if version.operation == OVERWRITE:
                 gone = _as_type(align_to(self.read(version.number - 1), last.schema), feed.DELETE)
@@ -145,8 +145,17 @@ class Table:
         self._registration.check_name()
         head = self.head() if self.exists() else None
         draft = self._draft(head, OVERWRITE if head else CREATE, rows.schema, positions)
-        draft = replace(draft, unique_keys=unique_keys)
-        return self._commit_snapshot(draft, _as_type(rows, feed.INSERT))
+        draft = replace(draft, unique_keys=unique_keys or None)
+        draft = self._with_snapshot(draft, _as_type(rows, feed.INSERT), _input_size(rows))
+        return self._commit(replace(draft, changes=draft.snapshot))
+
+    def append(self, rows: DataFrame, *, positions: Positions | None = None) -> Version:
+        """Add rows to a table without keys, or create it. Nothing is shuffled or read back."""
+        if self.keys:
+            raise ValueError(f"{self.name} has keys, so new rows need a merge")
+        if not self.exists():
+            return self.create(rows, positions=positions)
+        return self.record(_as_type(rows, feed.INSERT), positions=positions)
 
     def merge(
         self,
@@ -175,27 +184,26 @@ class Table:
             draft = replace(draft, unique_keys=False)
 
         if not draft.unique_keys:
-            # Changes by key can't describe a table that repeats keys, so it needs a snapshot.
-            pairs = merge.match_every_copy(align_to(self.read(), schema), source, rule)
-            return self._commit_snapshot(draft, merge.merge_outcome(pairs))
-        if self._upkeep.is_due(head) or self._upkeep.lacks_buckets(head):
-            return self._rewrite(draft, source, rule)
-        small = self._upkeep.is_small(head)
-        stored = self._folders.stored(draft) if small else self._folders.stored_for(draft, source)
-        pairs = merge.match_latest(stored, source, rule)
-        return self._commit_changes(draft, merge.merge_changes(pairs))
-
-    def record(self, changes: DataFrame, *, positions: Positions | None = None) -> Version:
+            return self._merge_every_copy(draft, source, rule)
+        if self._upkeep.is_small(head):
+            pairs = merge.match_latest(self._folders.stored(draft), source, rule)
+            return self._commit_changes(draft, merge.merge_changes(pairs))
+        reduced = latest_per_key(source, self.keys, rule.order) if rule.order else source
+        with computed_once(reduced, "winners") as winners:
+            pairs = merge.match_latest(self._folders.stored_for(draft, winners), winners, rule)
+            return self._commit_changes(draft, merge.merge_changes(pairs))
+
+    def record(
+        self, changes: DataFrame, *, unique_keys: bool = True, positions: Positions | None = None
+    ) -> Version:
         """Commit ``changes`` that are known to fit the stored rows, without reading those.
 
-        Each key has at most one insert, one delete or one pair of images.
+        They must hold every row that a touched key is left with. ``unique_keys`` vouches that
+        they make no key repeat.
         """
-        head = self._checked_head()
-        if not head.unique_keys:
-            raise ValueError(f"{self.name} holds repeated keys, so its changes need a merge")
-        if self._upkeep.is_due(head):
-            head = self.compact()
+        head = self._writable_head()
         draft = self._draft(head, MERGE, widen(head.schema, feed.row_schema(changes)), positions)
+        draft = replace(draft, unique_keys=unique_keys and draft.unique_keys)
         return self._commit_changes(draft, align_to(changes, draft.file_schema))
 
     def sync(
@@ -211,17 +219,11 @@ class Table:
         unique_keys = unique_keys or repeated_keys(export, self.keys).isEmpty()
         _, keyless = split_keyless(stored, self.keys)
         if head.unique_keys and unique_keys and keyless.isEmpty():
-            return self.record(feed.diff_snapshots(stored, export, self.keys), positions=positions)
+            keyed, added = split_keyless(export, self.keys)
+            changes = feed.diff_snapshots(stored, keyed, self.keys)
+            return self.record(changes.union(_as_type(added, feed.INSERT)), positions=positions)
         return self.overwrite(export, unique_keys=unique_keys, positions=positions)
 
-    def restore(self, version: int) -> Version:
-        """Undo all later versions by a new one, which the tables that follow this one pick up.
-
-        Positions stay, so the undone input isn't loaded again.
-        """
-        earlier = self._version(version)
-        return self.overwrite(self.read(version), unique_keys=earlier.unique_keys)
-
     def advance(self, positions: Positions) -> Version:
         """Store new positions for input that turned out to hold no rows."""
         head = self.head()
@@ -229,24 +231,27 @@ class Table:
 
     def compact(self) -> Version:
         """Fold the backlog, if there is one, into a new snapshot now. No row changes."""
-        head = self._checked_head()
+        head = self.head()
         if not head.backlog:
             return head
-        draft = self._draft(head, COMPACT, head.schema, None)
-        rule = MergeRule(self.keys, sequence_by=self.sequence_by)
-        return self._rewrite(draft, no_rows(self.spark, head.schema), rule)
+        return self._commit(self._draft(self._compacted(head), COMPACT, head.schema, None))
 
     def _version(self, number: int | None) -> Version:
         return self.head() if number is None else self._versions.get(number)
 
-    def _checked_head(self) -> Version:
-        """The latest version, registered, and with what is known of its keys brought up to date."""
+    def _writable_head(self) -> Version:
+        """The latest version, registered. If due it is compacted, as part of the next version."""
         head = self.head()
         if (head.keys, head.sequence_by) != (self.keys, self.sequence_by):
             raise ValueError(f"{self.name} has keys {head.keys} and sequence {head.sequence_by}")
         if not self._registration.is_published:
             self.register()
-        if not head.unique_keys:
+        return self._compacted(head) if self.keys and self._upkeep.is_due(head) else head
+
+    def _checked_head(self) -> Version:
+        """The :meth:`_writable_head`, for which it is known whether its keys are unique."""
+        head = self._writable_head()
+        if head.unique_keys is None:
             head = replace(head, unique_keys=repeated_keys(self.read(), self.keys).isEmpty())
         if self.sequence_by and not head.unique_keys:
             raise ValueError(f"{self.name} holds repeated keys, so its rows have no sequence")
@@ -264,20 +269,34 @@ class Table:
             keys=self.keys,
             sequence_by=self.sequence_by,
             hidden=self.hidden,
-            unique_keys=bool(head and head.unique_keys),
+            unique_keys=head.unique_keys if head else None,
             positions=(head.positions if head else {}) | (positions or {}),
             snapshot=head.snapshot if head else None,
             backlog=head.backlog if head else (),
         )
 
-    def _rewrite(self, draft: Version, source: DataFrame, rule: MergeRule) -> Version:
-        outcome = merge.merge_outcome(merge.match_latest(self._folders.stored(draft), source, rule))
-        return self._commit_snapshot(draft, outcome, self._upkeep.buckets(self.spark, draft))
-
-    def _commit_snapshot(self, draft: Version, rows: DataFrame, buckets: int = 0) -> Version:
-        folder = self._folders.write(draft, rows, buckets)
-        changes = None if draft.operation == COMPACT else folder
-        return self._commit(replace(draft, snapshot=folder, backlog=(), changes=changes))
+    def _merge_every_copy(self, draft: Version, source: DataFrame, rule: MergeRule) -> Version:
+        """Merge where keys repeat. A key that changes is stored anew with all its copies."""
+        pairs = merge.match_every_copy(align_to(self.read(), draft.schema), source, rule)
+        with computed_once(merge.merge_outcome(pairs.where("applied")), "matched") as matched:
+            keyed, keyless = split_keyless(matched, self.keys)
+            changed = distinct_keys(keyed.where(f"{CHANGE_TYPE} != '{feed.UNCHANGED}'"), self.keys)
+            touched = keyed.join(changed, self.keys, "left_semi")
+            return self._commit_changes(draft, keyless.unionByName(touched))
+
+    def _compacted(self, head: Version) -> Version:
+        rows = _as_type(self._folders.rows(head), feed.UNCHANGED)
+        if self.sequence_by:
+            # Merging nothing gives the same rows, and the tombstones too.
+            stored, nothing = self._folders.stored(head), no_rows(self.spark, head.schema)
+            rule = MergeRule(self.keys, sequence_by=self.sequence_by)
+            rows = merge.merge_outcome(merge.match_latest(stored, nothing, rule))
+        return self._with_snapshot(head, rows, head.size)
+
+    def _with_snapshot(self, version: Version, rows: DataFrame, size: int) -> Version:
+        is_large = version.unique_keys and size > self._upkeep.bucket_size
+        buckets = shuffle_partitions(self.spark) if is_large else 0
+        return replace(version, snapshot=self._folders.write(version, rows, buckets), backlog=())
 
     def _commit_changes(self, draft: Version, changes: DataFrame) -> Version:
         folder = self._folders.write(draft, changes)
@@ -291,3 +310,9 @@ class Table:
 
 def _as_type(rows: DataFrame, change_type: str) -> DataFrame:
     return rows.selectExpr("*", f"'{change_type}' AS {CHANGE_TYPE}")
+
+
+def _input_size(rows: DataFrame) -> int:
+    """The size of the largest input behind ``rows``. Spark's estimate of a join is too high."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))

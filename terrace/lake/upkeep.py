@@ -1,64 +1,31 @@
-"""When a table is worth rewriting whole, and how many buckets it then gets."""
+"""The sizes at which a table counts as large, is bucketed, and has its changes folded in."""
 
 from dataclasses import dataclass
-from itertools import accumulate
-
-from pyspark.sql import SparkSession
 
 from terrace.lake.versions import Version
-from terrace.operators.skew import shuffle_partitions
 
 
 @dataclass(frozen=True)
 class Upkeep:
-    """The costs by which a table is looked after. Sizes are bytes on disk.
+    """Sizes are bytes on disk.
 
     ``small_size``
         Up to this size, shuffling a table costs less than the extra stages that would avoid it.
     ``bucket_size``
-        What one task should have to read of a snapshot. A larger snapshot is bucketed.
-    ``folder_cost``
-        Opening a folder costs as much as reading this many bytes.
-    ``rewrite_cost``
-        Rewriting a snapshot costs as much as reading this many times its size in changes.
+        A larger snapshot with unique keys gets a bucket for each shuffle partition.
     ``backlog_versions``
-        The most folders that a reader should have to open, however large the snapshot is.
+        The most folders of changes that a reader should have to open.
     """
 
     small_size: int = 16 << 20
     bucket_size: int = 256 << 20
-    folder_cost: int = 1 << 20
-    rewrite_cost: float = 5.0
-    backlog_versions: int = 500
+    backlog_versions: int = 50
 
     def is_small(self, version: Version) -> bool:
         """Whether a merge may as well shuffle all stored rows."""
         return version.size <= self.small_size
 
     def is_due(self, version: Version) -> bool:
-        """Whether the backlog should be folded into a new snapshot.
-
-        Every merge reads the backlog again. Waiting until those readings have cost as much as a
-        rewrite lets a huge table take small merges for a long time.
-        """
-        readings = accumulate(max(folder.size, self.folder_cost) for folder in version.backlog)
-        rewrite = self.rewrite_cost * max(version.snapshot.size, self.small_size)
-        return sum(readings) > rewrite or len(version.backlog) >= self.backlog_versions
-
-    def lacks_buckets(self, version: Version) -> bool:
-        """Whether every large merge would have to shuffle a large snapshot."""
-        return version.snapshot.size > self.bucket_size and not version.snapshot.buckets
-
-    def buckets(self, spark: SparkSession, version: Version) -> int:
-        """The bucket count of the next snapshot; 0 for a small table or one with repeated keys.
-
-        It is a multiple of the shuffle partitions, so rows that have just been shuffled by key
-        are in whole buckets already.
-        """
-        if version.size <= self.bucket_size or not version.unique_keys:
-            return 0
-        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(shuffle_partitions(spark), most)
-        while buckets * self.bucket_size < version.size and 2 * buckets <= most:
-            buckets *= 2
-        return buckets
+        """Whether to compact: the changes are too many, or have outgrown their snapshot."""
+        outgrown = version.size > 2 * max(version.snapshot.size, self.small_size)
+        return outgrown or len(version.backlog) >= self.backlog_versions

@@ -28,6 +28,7 @@ class Version:
 
     ``changes`` is the folder that holds what this version changed. ``positions`` says how far each
     input has been loaded; it is saved with the rows, so the two can't disagree after a stop.
+    ``unique_keys`` is None as long as nobody has checked or vouched for it.
     """
 
     number: int
@@ -37,7 +38,7 @@ class Version:
     keys: list[str]
     sequence_by: list[str]
     hidden: list[str]
-    unique_keys: bool
+    unique_keys: bool | None
     positions: Positions
     snapshot: Folder | None = None
     backlog: tuple[Folder, ...] = ()

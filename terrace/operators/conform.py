@@ -14,20 +14,29 @@ class NotOneToOneError(ValueError):
     """A side table holds a key twice, so folding it in would repeat rows."""
 
 
-def fold_one_to_one(rows: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def one_to_one(side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``side``, once it is checked. Raises :class:`NotOneToOneError` if it holds a key twice."""
+    if example := repeated_keys(side, keys).first():
+        raise NotOneToOneError(f"a side table repeats a key: {example.asDict()}")
+    return side
+
+
+def fold_unique(rows: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """``rows`` with the columns of their partner in each of ``sides``, or with nulls.
 
-    No row is lost or repeated, and the rows are shuffled once for all sides. Raises
-    :class:`NotOneToOneError` if a side holds a key twice.
+    The sides must be known to repeat no key. The rows are shuffled once for all of them.
     """
     folded, keyless = split_keyless(rows, keys)
     for side in sides:
-        if example := repeated_keys(side, keys).first():
-            raise NotOneToOneError(f"a side table repeats a key: {example.asDict()}")
         folded = folded.join(side, list(keys), "left")
     return folded.unionByName(keyless, allowMissingColumns=True)
 
 
+def fold_one_to_one(rows: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """:func:`fold_unique` with each side checked first, so that no row is lost or repeated."""
+    return fold_unique(rows, [one_to_one(side, keys) for side in sides], keys)
+
+
 def one_to_one_violations(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``side`` whose ``problem`` is null_id, orphan or repeated, with ``row_count``."""
     known = distinct_keys(rows, keys).withColumn("_known", F.lit(True))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.hashing import hex_digits, row_hash
@@ -11,6 +11,11 @@ from terrace.operators.skew import HotKeys
 _HALVES = ["_high", "_low"]
 
 
+def content_key(columns: Sequence[str]) -> Column:
+    """The key of a row's ``columns``, in 32 hex digits. It is never null."""
+    return F.concat(*[hex_digits(row_hash(columns, seed)) for seed in range(len(_HALVES))])
+
+
 def content_keys(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """Per ``row_id``: the ``content_key`` of its ``columns``, and which other rows have that key.
 

@@ -122,8 +122,8 @@ def change_images(
 ) -> DataFrame:
     """The feed rows for pairs of ``before`` and ``after`` rows, led by the ``carry`` columns.
 
-    Equal pairs give nothing, unless ``with_unchanged``; null equals null and NaN equals NaN. If
-    the pairs have a ``tombstone`` column, its rows are passed on under that type.
+    Null equals null, NaN equals NaN and 0 equals -0. Equal pairs give nothing, or their ``before``
+    row ``with_unchanged``. The rows of a ``tombstone`` column are passed on under that type.
     """
     changed = _differ(pairs)
     types_by_row = {
@@ -131,7 +131,7 @@ def change_images(
         f"IF({changed}, after, NULL)": f"IF(before IS NULL, '{INSERT}', '{POSTIMAGE}')",
     }
     if with_unchanged:
-        types_by_row[f"IF({changed}, NULL, after)"] = f"'{UNCHANGED}'"
+        types_by_row[f"IF({changed}, NULL, before)"] = f"'{UNCHANGED}'"
     if TOMBSTONE in pairs.columns:
         types_by_row[TOMBSTONE] = f"'{TOMBSTONE}'"
     images = (f"struct({row} AS _row, {t} AS {CHANGE_TYPE})" for row, t in types_by_row.items())

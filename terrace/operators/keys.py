@@ -9,8 +9,8 @@ from terrace.functions.names import name_list, quote, quote_all
 
 
 def has_key(keys: Sequence[str]) -> str:
-    """The SQL condition that no key column is null."""
-    return "(" + " AND ".join(f"{quote(key)} IS NOT NULL" for key in keys) + ")"
+    """The SQL condition that there are key columns and none of them is null."""
+    return "(" + (" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys) or "false") + ")"
 
 
 def split_keyless(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -1,14 +1,15 @@
 """Column statistics, for any number of columns in one pass over the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.functions.names import quote, quote_all, text_literal
 from terrace.functions.numbers import finite, is_finite
 from terrace.operators.schema import numeric_columns
+from terrace.sources.records import from_records
 
 # {raw} is the column and {value} the values of it that count. Equal values get a deviation of
 # exactly 0, which merging partial results would not always give.
@@ -48,6 +49,24 @@ def profile(
     return rows.groupBy(*quote_all(by)).agg(aggregate).select(*quote_all(by), F.inline("_profile"))
 
 
+def profile_in_passing(
+    rows: DataFrame, columns: Sequence[str], statistics: Sequence[str]
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``rows``, and a function that gives their :func:`profile` once they have been written.
+
+    The statistics are gathered during that write, so they cost no pass of their own.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    aggregate = _profile_aggregate(columns, statistics, finite_only=False).alias("profile")
+    empty = profile(rows.limit(0), columns, statistics)
+
+    def profiled() -> DataFrame:
+        records = seen.get.get("profile")
+        return from_records(spark, records, empty.schema.toDDL()) if records else empty
+
+    return rows.observe(seen, aggregate), profiled
+
+
 def most_dispersed(profiled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The profile's row with the largest ``stddev``; on a tie, the first in ``columns``."""
     position = F.array_position(F.lit(list(columns)), F.col("column_name"))

@@ -12,6 +12,7 @@ from terrace.operators.tally import TALLY
 
 # The group columns as one struct, so that a null group value matches like any other.
 GROUP = "_group"
+EMPTIED = "_emptied"
 
 
 @dataclass(frozen=True)
@@ -118,20 +119,21 @@ class Summary:
         return [f"{value} AS {name}" for value, name in figures]
 
 
-def refresh_groups(
-    summary: DataFrame,
-    rows: DataFrame,
-    changes: DataFrame,
-    groups: Sequence[str],
-    aggregates: Sequence[Column],
+def touched_groups(
+    rows: DataFrame, changes: DataFrame, groups: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
-    """``summary`` with the groups that ``changes`` touch recomputed from the current ``rows``.
+    """Each ``_group`` that ``changes`` touch, recomputed from its current ``rows`` alone.
 
     This is the way for figures that can't be patched, such as extremes. ``changes`` must include
-    preimages and deletes, or a group that a row left would stay stale. Emptied groups disappear.
+    preimages and deletes, or a group that a row left would stay stale. A group that has no rows
+    any more is marked ``_emptied``.
     """
     group = F.struct(*quote_all(groups))
     touched = changes.select(group.alias(GROUP)).distinct()
-    fresh = rows.groupBy(*quote_all(groups)).agg(*aggregates)
-    kept = summary.join(touched, group == F.col(GROUP), "left_anti")
-    return kept.unionByName(fresh.join(touched, group == F.col(GROUP), "left_semi"))
+    fresh = (
+        rows.join(touched, group == F.col(GROUP), "left_semi")
+        .groupBy(*quote_all(groups))
+        .agg(*aggregates)
+        .withColumns({GROUP: group, EMPTIED: F.lit(False)})
+    )
+    return touched.join(fresh, GROUP, "left").fillna({EMPTIED: True})

@@ -22,7 +22,7 @@ from terrace.plans.inputs import input_path, landed_batches, landed_rows, read_i
 from terrace.reporting import RunLog
 from terrace.sources.parquet import read_parquet, write_replace
 from terrace.sources.records import from_records
-from terrace.sources.scratch import materialize
+from terrace.sources.scratch import materialize, temporary_scratch
 
 FAILED = "failed"
 _LOAD_ERRORS = (PySparkException, Py4JJavaError, AmbiguousMergeError, FileExistsError)
@@ -30,6 +30,9 @@ _LOAD_ERRORS = (PySparkException, Py4JJavaError, AmbiguousMergeError, FileExists
 # A batch is held back if over half of some measure's values have moved away from the table's.
 MAX_DRIFT = 0.5
 
+# How far the values of a batch and a table of these sizes lie apart by chance, 19 times out of 20.
+_SAMPLING_ERROR = "1.36 * sqrt(try_divide(1, batch_values) + try_divide(1, table_values))"
+
 # The landing folders to load, in order, each with the input table that has just arrived in it.
 FOLDER_ARRIVALS = (
     ("housing/blocks", "housing_blocks"),
@@ -153,13 +156,18 @@ def drift_gated_merge(
 ) -> DataFrame:
     """Merge the landed batches, but quarantine those in which a measure has drifted too far.
 
-    That catches a delivery in the wrong unit, which no rule on single rows can. Returns bronze.
+    That catches a delivery in the wrong unit, which no rule on single rows can. Every batch is held
+    against bronze's first load, so its verdict doesn't depend on when it comes. The limit is
+    ``max_drift`` plus the sampling error, so a small batch isn't held back by chance.
+    Returns bronze.
     """
     lake, dataset = Lake(spark, root), "housing/gated"
     bronze = starting_bronze(spark, data_dir, lake.root, dataset)
     landing = landed_rows(spark, data_dir, after=bronze.position(BATCH))
-    drifts = drift_from(bronze.read(), landing).groupBy(BATCH).agg(F.max("distance")).collect()
-    held_back = [batch_id for batch_id, distance in drifts if (distance or 0) > max_drift]
+    excess = F.max(F.col("distance") - F.expr(_SAMPLING_ERROR))
+    with temporary_scratch(spark):
+        drifts = drift_from(bronze.read(0), landing).groupBy(BATCH).agg(excess).collect()
+    held_back = [batch_id for batch_id, drift in drifts if (drift or 0) > max_drift]
     for batch_id in held_back:
         folder = f"{lake.path(QUARANTINE, dataset)}/{BATCH}={batch_id}"
         write_replace(landing.where(F.col(BATCH) == batch_id).drop(BATCH), folder)

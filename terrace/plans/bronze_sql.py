@@ -76,7 +76,9 @@ FROM housing_landing WHERE id IS NOT NULL GROUP BY batch_id, id HAVING count(*)
 """
 
 _UNDRIFTED = f"""(
-    FROM {LANDED} ANTI JOIN (FROM ({BATCH_DRIFT}) WHERE distance > 0.5) USING (batch_id)
+    FROM {LANDED} ANTI JOIN (
+        FROM ({BATCH_DRIFT}) WHERE distance > 0.5 + 1.36 * sqrt(1 / batch_values + 1 / table_values)
+    ) USING (batch_id)
 )"""
 
 DRIFT_GATED_MERGE = f"SELECT {BLOCK} FROM {last_per_id(_UNDRIFTED, NEWEST_ROW)}"

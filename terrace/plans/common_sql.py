@@ -106,9 +106,9 @@ CSV_LINES = """(
         [lower(name) FOR name IN first(fields) OVER file] AS names
     FROM (
         SELECT *, [
-            trim(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, ' ')
-            FOR f IN regexp_extract_all(line_text || ',', ' *("(?:[^"]|"")*"|[^,]*) *,', 1)
-        ] AS fields FROM housing_csv
+            IF(trim(f, ' ') LIKE '"%"', replace(trim(f, ' ')[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)
+        ] AS padded_fields, [trim(f, ' ') FOR f IN padded_fields] AS fields FROM housing_csv
     )
     WINDOW file AS (PARTITION BY delivery_id, file_name ORDER BY line_no)
 )"""

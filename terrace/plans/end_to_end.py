@@ -1,7 +1,6 @@
 """From raw input to the gold figures in one go: the one-shot report, and the four-layer run."""
 
 from collections.abc import Sequence
-from contextlib import suppress
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,17 @@ from terrace.housing import (
     GOLD_COLUMNS,
     GOLD_SUMMARY,
     KEYS,
+    LABELS,
     LANDING_ORDER,
     MEASURES,
     with_labels,
 )
 from terrace.lake.history import POSITION, changes_by_position, rows_by_position
 from terrace.lake.layers import BATCH, Layers
-from terrace.lake.layout import BRONZE, LAYERS, Lake
+from terrace.lake.layout import BRONZE, LAYERS, SILVER, Lake
 from terrace.lake.summary_table import SummaryTable
 from terrace.operators import profile
+from terrace.operators.duplicates import content_key
 from terrace.operators.feed import CHANGE_TYPE
 from terrace.operators.summary import Summary
 from terrace.plans.inputs import csv_deliveries, landed_batches, read_input
@@ -33,6 +34,7 @@ from terrace.sources.records import no_rows
 from terrace.sources.scratch import materialize, scratch_folder, working_folder
 
 DELIVERIES = "housing/deliveries"
+KEYLESS_DELIVERIES = "housing/keyless"
 
 
 def summary_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -61,23 +63,25 @@ def summary_report(
     """
     log = log or RunLog()
     rows = csv.read_delivery(spark, csv_folder, BLOCK_SCHEMA).select(*MEASURES)
-    blocks = with_labels(materialize(rows, "blocks"))
+    explored = ["stddev", "min_value", "max_value"]
+    rows, profiled = profile.profile_in_passing(rows, MEASURES, explored)
+    extract = with_labels(rows).select(*EXTRACT_COLUMNS)
+    try:
+        with log.step("extract", folder=extract_folder):
+            summary = GOLD_SUMMARY.of(write_new(extract, extract_folder))
+    except FileExistsError:
+        summary = materialize(GOLD_SUMMARY.of(extract), "summary")
     with log.step("explore") as figures:
-        statistics = profile.profile(blocks, MEASURES, ["stddev", "min_value", "max_value"])
-        statistics = spark.createDataFrame(statistics.toArrow())
+        statistics = profiled()
         widest = profile.most_dispersed(statistics, MEASURES).first()
         figures["most_dispersed"] = widest.column_name if widest else None
         figures.update(profile.extremes(statistics).first().asDict())
-    with suppress(FileExistsError), log.step("extract", folder=extract_folder):
-        write_new(blocks.select(*EXTRACT_COLUMNS), extract_folder)
-    return GOLD_SUMMARY.of(blocks).select(*GOLD_COLUMNS)
+    return summary.select(*GOLD_COLUMNS)
 
 
-def block_layers(
-    lake: Lake, dataset: str, keys: Sequence[str] = KEYS, **ordering: Sequence[str]
-) -> Layers:
-    """The four layers for batches of blocks; ``ordering`` says which of a block's rows counts."""
-    return Layers(lake, dataset, keys=keys, to_silver=with_labels, summary=GOLD_SUMMARY, **ordering)
+def block_layers(lake: Lake, dataset: str, keys: Sequence[str] = KEYS, **options) -> Layers:
+    """The four layers for batches of blocks, with any further ``options`` of :class:`Layers`."""
+    return Layers(lake, dataset, keys=keys, to_silver=with_labels, summary=GOLD_SUMMARY, **options)
 
 
 def deliver(
@@ -98,12 +102,47 @@ def csv_to_gold(
     with csv_deliveries(spark, data_dir) as deliveries:
         for delivery_id, folder in deliveries.items():
             deliver(lake, delivery_id, folder, log)
-    gold = lake.summary_table(DELIVERIES, GOLD_SUMMARY).table
-    if not gold.exists():
-        labels = "delivery_id bigint, age string, california_region string"
-        figures = "s_population double, m_median_house_value double"
-        return no_rows(spark, f"{labels}, {figures}")
-    return rows_by_position(gold, BATCH).select(F.col(POSITION).alias("delivery_id"), *GOLD_COLUMNS)
+    after_each = _gold_by_batch(lake.summary_table(DELIVERIES, GOLD_SUMMARY))
+    return after_each.select(F.col(POSITION).alias("delivery_id"), *GOLD_COLUMNS)
+
+
+def deliver_keyless(lake: Lake, load_no: int, csv_folder: str, log: RunLog | None = None) -> Layers:
+    """Take a folder of CSV files without ids through all four layers, keyed by their measures."""
+
+    def read_batch() -> DataFrame:
+        rows = csv.read_delivery(lake.spark, csv_folder, BLOCK_SCHEMA)
+        return rows.select(content_key(MEASURES).alias("content_key"), *MEASURES, *csv.LINE_ORDER)
+
+    layers = block_layers(lake, KEYLESS_DELIVERIES, ["content_key"], order_by=csv.LINE_ORDER)
+    layers.run(load_no, read_batch, log=log)
+    return layers
+
+
+def keyless_csv_to_gold(spark: SparkSession, data_dir: str, log: RunLog | None = None) -> DataFrame:
+    """Load the CSV deliveries by content instead of by id, so a redelivery never counts twice.
+
+    The first delivery comes once more at the end. Returns gold after each ``load_no``.
+    """
+    lake = Lake(spark)
+    with csv_deliveries(spark, data_dir) as deliveries:
+        folders = list(deliveries.values())
+        for load_no, folder in enumerate(folders + folders[:1], start=1):
+            deliver_keyless(lake, load_no, folder, log)
+    after_each = _gold_by_batch(lake.summary_table(KEYLESS_DELIVERIES, GOLD_SUMMARY))
+    return after_each.selectExpr(f"int({POSITION}) AS load_no", *LABELS, *GOLD_SUMMARY.figures)
+
+
+def new_columns_to_silver(
+    spark: SparkSession, data_dir: str, root: str | None = None, log: RunLog | None = None
+) -> DataFrame:
+    """Carry the newer batch's new columns through bronze's change feed into the stored silver."""
+    lake = Lake(spark, root)
+    layers = block_layers(lake, "housing/widening", order_by=["revision_id"], evolve=True)
+    if not layers.bronze.exists():
+        layers.bronze.create(read_input(spark, data_dir, "housing_blocks"), unique_keys=True)
+    layers.promote(log, until=SILVER)
+    layers.run(1, partial(read_input, spark, data_dir, "housing_revisions"), until=SILVER, log=log)
+    return layers.silver.read()
 
 
 def layers_restart_after_stop(
@@ -132,6 +171,14 @@ def layers_restart_after_stop(
     return _layer_totals(layers, list(landed))
 
 
+def _gold_by_batch(gold: SummaryTable) -> DataFrame:
+    """Gold as it stood at each batch ``_position``; no rows if there was no batch."""
+    if gold.table.exists():
+        return rows_by_position(gold.table, BATCH)
+    nothing = GOLD_SUMMARY.of(with_labels(no_rows(gold.table.spark, BLOCK_SCHEMA)))
+    return nothing.withColumn(POSITION, F.lit(None).cast("bigint"))
+
+
 def _layer_totals(layers: Layers, batch_ids: Sequence[int]) -> DataFrame:
     """The rows and population of each layer after each batch, from the layers' own feeds."""
     tables = (layers.landing, layers.bronze, layers.silver, layers.gold.table)

@@ -1,6 +1,15 @@
 """The results of the report and the four-layer runs, stated in DuckDB's SQL."""
 
-from terrace.plans.common_sql import CSV_ROWS, FIGURES, LABELS, NEWEST_LINE, NEWEST_ROW
+from terrace.plans.common_sql import (
+    BLOCK,
+    CSV_ROWS,
+    FIGURES,
+    LABELS,
+    MEASURES,
+    NEWEST_LINE,
+    NEWEST_ROW,
+    last_per_id,
+)
 
 
 def _merged_after_each(rows: str, table: str, batch: str, order: str) -> str:
@@ -23,6 +32,22 @@ SELECT mark AS delivery_id, {LABELS}, {FIGURES}
 FROM {_merged_after_each(CSV_ROWS, "housing_csv", "delivery_id", NEWEST_LINE)} GROUP BY ALL
 """
 
+GOLD_BY_CONTENT_AFTER_EACH_LOAD = f"""
+WITH deliveries AS (SELECT DISTINCT delivery_id AS mark FROM housing_csv),
+    loads AS (FROM deliveries UNION ALL SELECT max(mark) FROM deliveries),
+    blocks AS (SELECT {MEASURES}, min(delivery_id) AS since FROM {CSV_ROWS} GROUP BY ALL)
+SELECT load_no, {LABELS}, count(*) AS block_count, {FIGURES}
+FROM (SELECT mark, (row_number() OVER (ORDER BY mark))::INT AS load_no FROM loads)
+JOIN blocks ON since <= mark GROUP BY ALL
+"""
+
+_REVISED = "(FROM housing_blocks UNION ALL BY NAME FROM housing_revisions)"
+
+WIDENED_SILVER = f"""
+SELECT {BLOCK}, {LABELS}, revision_id, median_rent, remarks
+FROM {last_per_id(_REVISED, "revision_id DESC NULLS LAST")}
+"""
+
 LAYER_TOTALS_BY_BATCH = f"""
 WITH merged AS {_merged_after_each("housing_landing", "housing_landing", "batch_id", NEWEST_ROW)}
 SELECT batch_id, 'landing' AS layer, count(*) AS row_count, sum(population) AS total_population

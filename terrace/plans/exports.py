@@ -14,21 +14,31 @@ def export_to_layers(spark: SparkSession, data_dir: str, root: str | None = None
 
     Returns per layer whether it equals what a full recomputation from its input would give.
     """
-    layers = _synced_layers(Lake(spark, root), "housing/verified", data_dir)
-    return layers.verify(source=read_input(spark, data_dir, "housing_snapshot"))
+    layers = _current_layers(Lake(spark, root), "housing/verified", data_dir)
+    export = read_input(spark, data_dir, "housing_snapshot")
+    _take_in(layers, export)
+    return layers.verify(source=export)
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Gold's own change feed once the export is in, so that reports refresh only changed groups."""
-    layers = _synced_layers(Lake(spark, root), "housing/synced", data_dir)
-    return layers.gold.changes().drop(COMMIT_TIMESTAMP)
+    """What a full export changes in gold, so that reports refresh only those groups.
+
+    An export that equals the table gives no rows.
+    """
+    layers = _current_layers(Lake(spark, root), "housing/synced", data_dir)
+    before = layers.gold.table.head().number
+    _take_in(layers, read_input(spark, data_dir, "housing_snapshot"))
+    return layers.gold.changes(after=before).drop(COMMIT_TIMESTAMP)
 
 
-def _synced_layers(lake: Lake, dataset: str, data_dir: str) -> Layers:
-    spark, layers = lake.spark, block_layers(lake, dataset)
+def _current_layers(lake: Lake, dataset: str, data_dir: str) -> Layers:
+    layers = block_layers(lake, dataset)
     if not layers.bronze.exists():
-        layers.bronze.create(read_input(spark, data_dir, "housing_blocks"), unique_keys=True)
-    layers.promote()
-    layers.bronze.sync(read_input(spark, data_dir, "housing_snapshot"), unique_keys=True)
+        layers.bronze.create(read_input(lake.spark, data_dir, "housing_blocks"), unique_keys=True)
     layers.promote()
     return layers
+
+
+def _take_in(layers: Layers, export: DataFrame) -> None:
+    layers.bronze.sync(export, unique_keys=True)
+    layers.promote()

@@ -13,9 +13,8 @@ GOLD_CHANGE_FEED = f"""
 WITH old AS (SELECT {LABELS}, count(*) AS block_count, {FIGURES} FROM housing_blocks GROUP BY ALL),
     new AS (SELECT {LABELS}, count(*) AS block_count, {FIGURES} FROM housing_snapshot GROUP BY ALL),
     kept AS (SELECT age, california_region FROM old JOIN new USING (age, california_region))
-SELECT *, 'insert' AS _change_type, 0::BIGINT AS _commit_version FROM old
-UNION ALL
-SELECT gone.*, IF(kept.age IS NULL, 'delete', 'update_preimage'), 1
+SELECT gone.*, IF(kept.age IS NULL, 'delete', 'update_preimage') AS _change_type,
+    1::BIGINT AS _commit_version
 FROM (FROM old EXCEPT FROM new) gone LEFT JOIN kept USING (age, california_region)
 UNION ALL
 SELECT came.*, IF(kept.age IS NULL, 'insert', 'update_postimage'), 1

@@ -19,10 +19,10 @@ from terrace.lake import steps
 from terrace.lake.layout import GOLD, Lake
 from terrace.operators import feed, reports, tally, timeline
 from terrace.operators.distributions import quantile_edges
-from terrace.operators.summary import refresh_groups
+from terrace.operators.summary import EMPTIED, GROUP, touched_groups
 from terrace.plans.inputs import read_input
 from terrace.plans.silver import days_not_applied, following_silver
-from terrace.sources.scratch import materialize
+from terrace.sources.scratch import computed_once, materialize
 
 
 def band_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +64,12 @@ def grid_gold_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
     return gold.read()
 
 
-def cell_value_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_value_range_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep each map cell's lowest and highest house value current through the change feed.
 
-    Extremes can't be patched when a value leaves, so the touched cells are recomputed.
+    Extremes can't be patched when a value leaves, so the touched cells are recomputed and merged.
     """
     value = "median_house_value"
     figures = [
@@ -75,16 +77,20 @@ def cell_value_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(finite(F.col(value))).alias("min_value"),
         F.max(finite(F.col(value))).alias("max_value"),
     ]
-    lake, dataset = Lake(spark), "housing/cell_ranges"
+    lake, dataset = Lake(spark, root), "housing/cell_ranges"
     blocks = with_cells(read_input(spark, data_dir, "housing_blocks"))
     silver = following_silver(lake, dataset, blocks.select(*KEYS, *CELL, value))
-    ranges = lake.table(GOLD, dataset, CELL)
-    ranges.create(silver.read().groupBy(*CELL).agg(*figures))
+    ranges = lake.table(GOLD, dataset, [GROUP], hidden=[GROUP])
+    if not ranges.exists():
+        cells = silver.read().groupBy(*CELL).agg(*figures).withColumn(GROUP, F.struct(*CELL))
+        ranges.create(cells, unique_keys=True, positions=steps.positions_at(silver, silver.head()))
 
     merged = steps.merge_feed(silver, with_cells(read_input(spark, data_dir, "housing_changes")))
-    changes = silver.changes(after=merged.number - 1)
-    ranges.overwrite(refresh_groups(ranges.read(), silver.read(), changes, CELL, figures))
-    return ranges.read()
+    changes = silver.changes(after=ranges.position(silver.name))
+    with computed_once(touched_groups(silver.read(), changes, CELL, figures), "cells") as cells:
+        positions = steps.positions_at(silver, merged)
+        ranges.merge(cells, delete_when=F.col(EMPTIED), unique_keys=True, positions=positions)
+    return ranges.read().drop(GROUP)
 
 
 def snapshot_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

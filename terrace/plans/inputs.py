@@ -70,7 +70,11 @@ def landed_batches(
 
 
 @contextmanager
-def csv_deliveries(spark: SparkSession, data_dir: str) -> Iterator[dict[int, str]]:
-    """The archived deliveries restored as CSV files: the working folder of each ``delivery_id``."""
+def csv_deliveries(
+    spark: SparkSession, data_dir: str, after: int | None = None
+) -> Iterator[dict[int, str]]:
+    """The archived deliveries later than ``after`` as CSV files: each one's working folder."""
+    lines = read_input(spark, data_dir, "housing_csv")
+    lines = lines if after is None else lines.where(F.col("delivery_id") > after)
     with working_folder(spark, "deliveries") as folder:
-        yield restore_deliveries(read_input(spark, data_dir, "housing_csv"), folder)
+        yield restore_deliveries(lines, folder)

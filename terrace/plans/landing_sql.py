@@ -22,14 +22,36 @@ END AS reason, line_text
 FROM {CSV_ROWS} WHERE reason IS NOT NULL
 """
 
-CSV_SCHEMA_INFERENCE = f"""
-SELECT delivery_id, file_name, place::INT AS position, column_name, CASE
+_NARROWEST_TYPE = f"""CASE
     WHEN count(text) = 0 THEN 'string'
     WHEN count(text) = count(try_cast(whole AS INT)) THEN 'int'
     WHEN count(text) = count(try_cast(whole AS BIGINT)) THEN 'bigint'
     WHEN bool_and(regexp_full_match(text, {NUMBER})) THEN 'double'
     ELSE 'string'
-END AS inferred_type
+END"""
+
+INFERRED_COLUMN_TOTALS = f"""
+WITH lines AS (
+    SELECT *, line_text <> header_text AND trim(line_text, ' ') <> '' AS is_data,
+        count(*) FILTER (is_data) OVER (PARTITION BY delivery_id) AS row_count
+    FROM {CSV_LINES}
+)
+SELECT delivery_id, column_name, {_NARROWEST_TYPE} AS stored_type, row_count,
+    count(text) AS value_count,
+    IF(stored_type = 'string', NULL, sum(try_cast(text AS DOUBLE))) AS number_sum,
+    IF(stored_type = 'string', coalesce(sum(characters), 0), NULL)::BIGINT AS text_length
+FROM (
+    SELECT delivery_id, row_count, names[place] AS column_name,
+        CASE WHEN is_data THEN nullif(fields[place], '') END AS text,
+        CASE WHEN regexp_full_match(text, {INTEGER}) THEN text END AS whole,
+        CASE WHEN text IS NOT NULL THEN length(padded_fields[place]) END AS characters
+    FROM (SELECT *, generate_subscripts(names, 1) AS place FROM lines)
+)
+WHERE column_name <> '' GROUP BY delivery_id, column_name, row_count
+"""
+
+CSV_SCHEMA_INFERENCE = f"""
+SELECT delivery_id, file_name, place::INT AS position, column_name, {_NARROWEST_TYPE} inferred_type
 FROM (
     SELECT delivery_id, file_name, place, names[place] AS column_name,
         CASE WHEN line_no > header_no THEN nullif(fields[place], '') END AS text,

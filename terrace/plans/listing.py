@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from terrace.plans import (
+    all_sources,
     bronze,
     end_to_end,
     exploration,
@@ -19,7 +20,7 @@ from terrace.plans import (
     upserts,
 )
 
-_LOADING = (end_to_end, landing, bronze, upserts, silver, gold, exports, streams)
+_LOADING = (end_to_end, all_sources, landing, bronze, upserts, silver, gold, exports, streams)
 _ANALYSING = (feeds, exploration, modelling)
 
 

@@ -1,10 +1,11 @@
 """Into silver: labelled blocks, kept current from bronze's change feed, with their side tables."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.times import moment
@@ -22,10 +23,12 @@ from terrace.sources.parquet import write_parts
 from terrace.sources.records import from_records
 from terrace.sources.scratch import working_folder
 
-# How far a table has followed the feed: daily runs store the first two, scheduled runs the third.
+# How far a table has followed the feed. Changes are collected late, so a time alone won't do: a
+# table has a change if it has reached its day or time and the change had been collected by then.
 COMMIT_DAY = "commit_day"
-COLLECTED = "collected_change_id"
 READ_UNTIL = "read_until"
+COLLECTED = "collected_change_id"
+FEED_VERSION = "feed_version"
 
 _EPOCH = date(1970, 1, 1)
 
@@ -50,23 +53,25 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None
 def feed_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Let each scheduled run read the feed from where the last one stopped, up to its own start.
 
-    So a rerun repeats nothing and missed days are caught up. Returns per run the changes that it
-    read, the feed version reached and the size of silver afterwards.
+    So a rerun repeats nothing and missed days are caught up, as are changes that were collected
+    after their run. Returns per run the changes that it read, the feed version reached and the
+    size of silver afterwards.
     """
     lake, dataset = Lake(spark, root), "housing/scheduled"
     blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
     silver = following_silver(lake, dataset, blocks)
-    changes = with_labels(read_input(spark, data_dir, "housing_changes"))
+    changes = _unread(read_input(spark, data_dir, "housing_changes"), silver)
     schedule = read_input(spark, data_dir, "run_schedule").select("started_at", "run_id")
-    # What earlier calls have read is on record as a run without an id.
-    runs = [(None, _read_until(silver), silver.head().number)]
-    with working_folder(spark, "days") as folder:
-        days = write_parts(_unread(changes, silver), F.unix_date(feed.commit_date()), folder)
+    day = F.greatest(F.unix_date(feed.commit_date()), F.lit(_day_of(_read_until(silver))))
+    runs = []
+    with _staged_days(silver, changes, day) as (days, collected):
         for started_at, run_id in sorted(schedule.collect()):
             silver = following_silver(lake, dataset, blocks)
-            _catch_up(silver, days, started_at)
-            runs.append((run_id, _read_until(silver), silver.head().number))
-    return _run_report(runs, changes, silver)
+            changes_read = _catch_up(silver, days, started_at, collected)
+            runs.append((run_id, changes_read, silver.position(FEED_VERSION), silver.head().number))
+    columns = "run_id bigint, changes_read bigint, last_version bigint, version bigint"
+    sizes = version_metrics(silver).selectExpr("version", "row_count AS silver_rows")
+    return from_records(spark, runs, columns).join(sizes, "version").drop("version")
 
 
 def silver_conformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -74,15 +79,22 @@ def silver_conformed(spark: SparkSession, data_dir: str, root: str | None = None
 
     Contacts are masked as they are read, so no personal data reaches a shuffle or the table.
     """
-    contacts = mask_sensitive_columns(spark, data_dir).drop("tax_number_hash")
-    latest_contacts = greatest_per_group(contacts, KEYS, ["contact_id"]).drop("contact_id")
-    blocks = with_labels(read_input(spark, data_dir, "housing_blocks"))
-    sides = [read_input(spark, data_dir, "block_sites"), latest_contacts]
+    blocks, sites, contacts = (
+        read_input(spark, data_dir, name)
+        for name in ("housing_blocks", "block_sites", "block_contacts")
+    )
     silver = Lake(spark, root).table(SILVER, "housing/conformed", KEYS)
-    silver.overwrite(conform.fold_one_to_one(blocks, sides, KEYS), unique_keys=True)
+    silver.overwrite(conformed(blocks, conform.one_to_one(sites, KEYS), contacts), unique_keys=True)
     return silver.read()
 
 
+def conformed(blocks: DataFrame, sites: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The labelled blocks with their one site and their latest contact, masked."""
+    masked = conform.mask_columns(contacts, DROPPED_CONTACT_COLUMNS, HASHED_CONTACT_COLUMNS)
+    latest = greatest_per_group(masked.drop("tax_number_hash"), KEYS, ["contact_id"])
+    return conform.fold_unique(with_labels(blocks), [sites, latest.drop("contact_id")], KEYS)
+
+
 def fold_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks with the columns of their site. A site table that repeats an id is refused."""
     blocks = read_input(spark, data_dir, "housing_blocks")
@@ -117,57 +129,57 @@ def following_silver(lake: Lake, dataset: str, start: DataFrame) -> Table:
 def days_not_applied(silver: Table, data_dir: str) -> Iterator[tuple[DataFrame, Positions]]:
     """The labelled changes that the table lacks, a day at a time, with the positions they bring.
 
-    The table has a change if it has reached the day and the change had been collected by then.
-    Changes that were collected later for such days come first, all together.
+    Changes that were collected after the table had reached their day come first, all together.
     """
     changes = feed.without_preimages(read_input(silver.spark, data_dir, "housing_changes"))
-    (collected,) = changes.agg(F.max(feed.CHANGE_ID)).first()
     day = F.unix_date(feed.commit_date())
     if (reached := silver.position(COMMIT_DAY)) is not None:
         later_day = F.col(feed.COMMIT_TIMESTAMP) >= moment(_EPOCH + timedelta(reached + 1))
         changes = changes.where(later_day | (F.col(feed.CHANGE_ID) > silver.position(COLLECTED)))
         day = F.greatest(day, F.lit(reached))
-    with working_folder(silver.spark, "days") as folder:
-        for number, rows in write_parts(changes, day, folder).items():
+    with _staged_days(silver, changes, day) as (days, collected):
+        for number, rows in days.items():
             yield with_labels(rows), {COMMIT_DAY: number, COLLECTED: collected}
 
 
+@contextmanager
+def _staged_days(
+    silver: Table, changes: DataFrame, day: Column
+) -> Iterator[tuple[dict[int, DataFrame], int | None]]:
+    """``changes`` by day in a working folder, and the last change collected, from the same pass."""
+    seen, before = Observation(), F.lit(silver.position(COLLECTED))
+    watched = changes.observe(seen, F.greatest(F.max(feed.CHANGE_ID), before).alias(COLLECTED))
+    with working_folder(silver.spark, "days") as folder:
+        days = write_parts(watched, day, folder)
+        yield days, seen.get[COLLECTED] if days else None
+
+
+def _day_of(time: datetime) -> int:
+    return (time.date() - _EPOCH).days
+
+
 def _read_until(silver: Table) -> datetime:
     position = silver.position(READ_UNTIL)
     return datetime.fromisoformat(position) if position else datetime.min
 
 
 def _unread(changes: DataFrame, silver: Table) -> DataFrame:
-    return changes.where(F.col(feed.COMMIT_TIMESTAMP) > moment(_read_until(silver)))
-
-
-def _catch_up(silver: Table, days: dict[int, DataFrame], until: datetime) -> None:
-    """Merge the changes from the stored position up to ``until``, if there are any."""
-    first, last = ((time.date() - _EPOCH).days for time in (_read_until(silver), until))
-    open_days = [rows for day, rows in days.items() if first <= day <= last]
-    if open_days:
-        due = _unread(feed.changes_until(reduce(DataFrame.union, open_days), until), silver)
-        if not due.isEmpty():
-            steps.merge_feed(silver, due, positions={READ_UNTIL: until.isoformat()})
-
-
-def _run_report(runs: list[tuple], changes: DataFrame, silver: Table) -> DataFrame:
-    """The figures of all runs in one pass, from the position and version that each one left."""
-    turns = [(turn, run_id, version) for turn, (run_id, _, version) in enumerate(runs)]
-    committed = F.col(feed.COMMIT_TIMESTAMP)
-    read_in = [F.when(committed <= moment(until), turn) for turn, (_, until, _) in enumerate(runs)]
-    consumed = changes.groupBy(F.coalesce(*read_in).alias("turn")).agg(
-        F.count_distinct(feed.CHANGE_ID).alias("changes_read"),
-        F.max(feed.COMMIT_VERSION).alias("last_version"),
-    )
-    sizes = version_metrics(silver).selectExpr("version", "row_count AS silver_rows")
-    return (
-        from_records(silver.spark, turns, "turn int, run_id bigint, version bigint")
-        .join(consumed, "turn", "left")
-        .join(sizes, "version")
-        # The window sees one row per run.
-        .withColumn("last_version", F.max("last_version").over(Window.orderBy("turn")))
-        .where("run_id IS NOT NULL")
-        .fillna({"changes_read": 0})
-        .select("run_id", "changes_read", "last_version", "silver_rows")
-    )
+    if (collected := silver.position(COLLECTED)) is None:
+        return changes
+    later = F.col(feed.COMMIT_TIMESTAMP) > moment(_read_until(silver))
+    return changes.where(later | (F.col(feed.CHANGE_ID) > collected))
+
+
+def _catch_up(silver: Table, days: dict[int, DataFrame], until: datetime, collected: int) -> int:
+    """Merge the changes up to ``until`` that the table lacks; returns how many there were."""
+    reached = _read_until(silver)
+    open_days = [rows for day, rows in days.items() if _day_of(reached) <= day <= _day_of(until)]
+    if until < reached or not open_days:
+        return 0
+    due = _unread(feed.changes_until(reduce(DataFrame.union, open_days), until), silver)
+    newest = F.greatest(F.max(feed.COMMIT_VERSION), F.lit(silver.position(FEED_VERSION)))
+    count, version = due.agg(F.count_distinct(feed.CHANGE_ID), newest).first()
+    if count:
+        positions = {READ_UNTIL: until.isoformat(), COLLECTED: collected, FEED_VERSION: version}
+        steps.merge_feed(silver, with_labels(due), positions=positions)
+    return count

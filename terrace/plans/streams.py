@@ -24,15 +24,15 @@ from terrace.housing import (
 from terrace.lake import steps
 from terrace.lake.layers import BATCH
 from terrace.lake.layout import BRONZE, GOLD, LANDING, QUARANTINE, Lake
+from terrace.lake.table import Table
 from terrace.operators import feed
 from terrace.operators.keys import distinct_keys
 from terrace.plans.end_to_end import block_layers
 from terrace.plans.inputs import read_input, stream_input
 from terrace.plans.silver import following_silver
 from terrace.sources import csv
-from terrace.sources.archive import restore_deliveries
+from terrace.sources.archive import ARCHIVED_ORDER, restore_deliveries, with_archived_order
 from terrace.sources.records import no_rows
-from terrace.sources.scratch import working_folder
 from terrace.streaming import sinks
 from terrace.streaming.lateness import divert_late_rows
 from terrace.streaming.resends import first_arrivals
@@ -47,16 +47,20 @@ def watch_csv_folder(lake: Lake, inbox: str) -> DataFrame:
     """
     bronze = lake.table(BRONZE, "housing/watched", KEYS, sequence_by=csv.LINE_ORDER)
     sinks.upsert_csv_files(inbox, BLOCK_SCHEMA, bronze)
-    if not bronze.exists():
-        return no_rows(lake.spark, BLOCK_SCHEMA)
-    return bronze.read().select(*BLOCK_COLUMNS)
+    return _blocks_in(bronze)
 
 
-def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all archived deliveries into a watched folder and stream them into a new bronze table."""
-    with working_folder(spark, "inbox") as inbox:
-        restore_deliveries(read_input(spark, data_dir, "housing_csv"), inbox)
-        return watch_csv_folder(Lake(spark), inbox)
+def stream_csv_to_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Put the newly archived files into the lake's watched folder and stream them into bronze.
+
+    Of a block's lines the last by delivery, file name and line counts, whenever it came.
+    """
+    lake, dataset = Lake(spark, root), "housing/archived"
+    archive, inbox = read_input(spark, data_dir, "housing_csv"), lake.path(LANDING, dataset)
+    restore_deliveries(archive, inbox)
+    bronze = lake.table(BRONZE, dataset, KEYS, sequence_by=ARCHIVED_ORDER)
+    sinks.upsert_csv_files(inbox, BLOCK_SCHEMA, bronze, partial(with_archived_order, lines=archive))
+    return _blocks_in(bronze)
 
 
 def stream_landing_to_bronze(
@@ -154,8 +158,14 @@ def stream_late_rows(spark: SparkSession, data_dir: str, root: str | None = None
     """
     lake = Lake(spark, root)
     marks = lake.table(LANDING, "housing/high_marks", [BATCH], sequence_by=["updated_at"])
-    on_time = lake.table(LANDING, "housing/on_time", ["row_id"], sequence_by=[BATCH])
+    on_time = lake.table(LANDING, "housing/on_time", keys=())
     late = lake.table(QUARANTINE, "housing/late", ["row_id"], sequence_by=[BATCH])
     landed = stream_input(spark, data_dir, "housing_landing", max_bytes=None)
     divert_late_rows(landed, marks, on_time, late, ALLOWED_LAG)
     return late.read().select("row_id", BATCH, "id", "updated_at", "cutoff")
+
+
+def _blocks_in(bronze: Table) -> DataFrame:
+    if not bronze.exists():
+        return no_rows(bronze.spark, BLOCK_SCHEMA)
+    return bronze.read().select(*BLOCK_COLUMNS)

@@ -1,65 +1,121 @@
 """Stored responses of a paged web source: rows with an ``http_status`` and a JSON ``body``.
 
 Bodies are parsed as variants rather than against a schema, so one value of the wrong type costs
-only that value and not its item or page.
+only that value and not its item or page. That parser refuses some valid JSON, such as a repeated
+member or a huge string, so the few bodies that it refuses are parsed again in Python.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
+from terrace.sources.scratch import computed_once
 
-def parse_pages(pages: DataFrame, items_path: str = "$.items") -> DataFrame:
+# The second parser travels to the executors by value, so these don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ITEMS = "items"
+
+
+@contextmanager
+def parsed_pages(
+    pages: DataFrame, schema: StructType, paths: Mapping[str, Sequence[str]]
+) -> Iterator[DataFrame]:
+    """What :func:`item_rows` and :func:`failed_pages` read, parsed once and kept for the block.
+
+    A column of ``schema`` comes from the item's member of its name, unless ``paths`` gives the
+    nested members that lead to it.
+    """
+    members = [paths.get(name, [name]) for name in schema.names]
+
+    def typed(items: DataFrame) -> DataFrame:
+        item = F.col("item")
+        values = [_value(item, path, f.dataType).alias(f.name) for path, f in zip(members, schema)]
+        return items.withColumn("item", F.struct(*values))
+
+    @F.arrow_udf("reason string, items array<string>")
+    def parse_again(bodies: pa.Array) -> pa.Array:
+        found = [_reduced_items(body.as_py(), members) for body in bodies]
+        return pa.array(found, pa.struct({"reason": pa.string(), "items": pa.list_(pa.string())}))
+
+    with computed_once(typed(_one_row_per_item(_as_variants(pages))), "pages") as parsed:
+        refused = F.col("reason").eqNullSafe("bad_json")
+        again = parsed.where(refused).select(*pages.columns, F.inline(F.array(parse_again("body"))))
+        rescued = typed(_one_row_per_item(again).withColumn("item", F.try_parse_json("item")))
+        yield parsed.where(~refused).unionByName(rescued)
+
+
+def failed_pages(parsed: DataFrame) -> DataFrame:
+    """The pages that give no rows, whole and with their ``reason``."""
+    return parsed.where("reason IS NOT NULL").drop("place", "item")
+
+
+def item_rows(parsed: DataFrame, page: Sequence[str]) -> DataFrame:
+    """One row per item of every good page: the ``page`` columns, ``item_no`` and its values."""
+    return parsed.where("place IS NOT NULL").selectExpr(*page, "place + 1 AS item_no", "item.*")
+
+
+def _as_variants(pages: DataFrame) -> DataFrame:
     """``pages`` with their ``items``, or with the ``reason`` why they have none."""
     # The parser stops after the first value and ignores what follows. Wrapping the body in a list
     # that ends with its own hash shows whether the body was one value and nothing more.
-    seal = F.xxhash64("body").cast("string")
+    seal, succeeded = F.xxhash64("body").cast("string"), F.col("http_status").eqNullSafe(200)
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
     document = F.col("_document")
-    items = F.try_variant_get(document, items_path.replace("$", "$[0]", 1), "array<variant>")
     reason = (
-        F.when(~F.col("http_status").eqNullSafe(200), "http_status")
+        F.when(~succeeded, "http_status")
         .when(~(F.try_variant_get(document, "$[1]", "string") == seal).eqNullSafe(True), "bad_json")
         .when(F.isnull("items"), "no_items")
     )
     return (
-        # A generator keeps later filters from copying the parse into each of their conditions.
-        pages.withColumn("_document", F.explode(F.array(wrapped)))
-        .withColumn("items", items)
+        # A generator keeps later expressions from each copying the parse.
+        pages.withColumn("_document", F.explode(F.array(F.when(succeeded, wrapped))))
+        .withColumn("items", F.try_variant_get(document, f"$[0].{_ITEMS}", "array<variant>"))
         .withColumn("reason", reason)
         .drop("_document")
     )
 
 
-def failed_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that give no rows, whole and with their ``reason``."""
-    return parsed.where("reason IS NOT NULL").drop("items")
+def _one_row_per_item(pages: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``place``, or one row without any. Only failed pages keep a body."""
+    slim = pages.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    return slim.select("*", F.posexplode_outer("items").alias("place", "item")).drop("items")
 
 
-def item_rows(
-    parsed: DataFrame, page: Sequence[str], schema: StructType, paths: Mapping[str, str]
-) -> DataFrame:
-    """One row per item of every good page: the ``page`` columns, ``item_no`` and ``schema``.
+def _reduced_items(body: str | None, members: Sequence[Sequence[str]]) -> dict:
+    """A page's ``items`` as JSON with only the wanted members, or the ``reason`` for none."""
+    try:
+        page = json.loads(body or "", parse_int=_Number, parse_float=_Number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return {"reason": "bad_json"}
+    if not isinstance(page, dict) or not isinstance(page.get(_ITEMS), list):
+        return {"reason": "no_items"}
+    return {"items": [_reduced(item, members) for item in page[_ITEMS]]}
 
-    A column comes from the member of its name unless ``paths`` gives another JSON path.
-    """
-    good = parsed.where("reason IS NULL")
-    items = good.select(*page, F.posexplode("items").alias("_no", "_item"))
-    values = [
-        _value(F.col("_item"), paths.get(f.name, f"$['{f.name}']"), f.dataType).alias(f.name)
-        for f in schema
-    ]
-    return items.select(*page, (F.col("_no") + 1).alias("item_no"), *values)
-
-
-def _value(item: Column, path: str, data_type: DataType) -> Column:
-    """The member at ``path``. Only JSON numbers are numbers; a cast would take "5" and true."""
-    member = F.try_variant_get(item, path, "variant")
-    value = member.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(member) == "BIGINT", value)
-    if isinstance(data_type, NumericType):
-        return F.when(F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
-    return value
+
+class _Number(str):
+    """A JSON number as it was written, so that Spark reads it just as on any other page."""
+
+
+def _reduced(value: object, members: Sequence[Sequence[str]]) -> str:
+    if not all(members):
+        return value if isinstance(value, _Number) else "null"
+    names = {path[0] for path in members} & set(value if isinstance(value, dict) else ())
+    inner = {name: [path[1:] for path in members if path[0] == name] for name in names}
+    return "{" + ",".join(f"{json.dumps(n)}:{_reduced(value[n], inner[n])}" for n in names) + "}"
+
+
+def _value(item: Column, path: Sequence[str], data_type: DataType) -> Column:
+    """The number at ``path``. Only JSON numbers are numbers; a cast would take "5" and true."""
+    if not isinstance(data_type, NumericType):
+        raise ValueError(f"only numbers are read from pages, not {data_type.simpleString()}")
+    member = F.try_variant_get(item, "$" + "".join(f"['{name}']" for name in path), "variant")
+    kinds = "^BIGINT" if isinstance(data_type, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
+    return F.when(F.schema_of_variant(member).rlike(kinds), member.try_cast(data_type))

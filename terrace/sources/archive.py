@@ -1,51 +1,90 @@
-"""Restoring CSV deliveries that were archived as a table of lines, to take them in again."""
+"""Restoring CSV deliveries that were archived as a table of lines, to take them in again.
 
-from pyspark.sql import DataFrame, Window
+A file's name may have any length and any characters, so it isn't part of the restored path. That is
+``delivery=<id>/file=<rank>-<digest of id and name>-<part>``, all in hex of fixed width.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.hashing import hex_digits
+from terrace.operators.skew import attach
 from terrace.sources import files
+from terrace.sources.scratch import computed_once
 
 ARCHIVED_FILE = ("delivery_id", "file_name")
+ARCHIVED_ORDER = (*ARCHIVED_FILE, "part", "line_no")
 LINES_PER_FILE = 100_000
 
 _SIGN_BIT = 1 << 63
+_PART = [*ARCHIVED_FILE, "part"]
 
 
 def restore_deliveries(
     lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE
 ) -> dict[int, str]:
-    """Add the archived files to ``folder`` as CSV files; returns the folder of each delivery in it.
+    """Add the archived files that ``folder`` lacks as CSV files; returns each delivery's folder.
 
-    Paths sort like (delivery_id, file_name by code point, line_no), which is why they are spelled
-    in hex. A long file is written as several, each with the header, so that no task has to write
-    it whole.
+    The paths written by one call sort like (delivery_id, file_name by code point, line_no). A long
+    file is written in parts, each with the header, so that no task has to write it whole.
     """
-    delivery = hex_digits(F.col("delivery_id").bitwiseXOR(-_SIGN_BIT))
-    part = hex_digits(F.expr(f"line_no DIV {lines_per_file}"))
-    placed = lines.withColumns(
-        {"delivery": delivery, "file": F.concat_ws("-", F.hex("file_name"), part)}
-    )
+    spark = lines.sparkSession
+    placed = lines.withColumn("part", _sortable(F.expr(f"line_no DIV {lines_per_file}")))
+    parts = _parts(placed)
+    if files.exists(spark, folder):
+        listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        present = listed.withColumns(_origin(F.col("path"))).select("digest", "part")
+        parts = parts.join(present, ["digest", "part"], "left_anti")
+    name = F.concat_ws("-", hex_digits(F.monotonically_increasing_id()), "digest", "part")
+    delivery = _sortable(F.col("delivery_id")).alias("delivery")
+    with computed_once(parts.orderBy(*_PART).withColumn("file", name), "restored") as named:
+        headers = named.where("header IS NOT NULL").withColumn("line_text", F.col("header"))
+        (
+            placed.join(named, _PART)
+            .unionByName(headers, allowMissingColumns=True)
+            .select(delivery, "file", "line_no", "line_text")
+            .repartition("delivery", "file")
+            .sortWithinPartitions("delivery", "file", "line_no")
+            .drop("line_no")
+            .write.mode("append")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy("delivery", "file")
+            .text(folder)
+        )
+    names = [name for name in files.list_names(spark, folder) if name.startswith("delivery=")]
+    return {int(name.partition("=")[2], 16) - _SIGN_BIT: f"{folder}/{name}" for name in names}
+
+
+def with_archived_order(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` of files restored from ``lines``, with ``ARCHIVED_ORDER`` in place of ``file_path``.
+
+    Unlike the paths, it also holds between files that were restored by different calls.
+    """
+    names = lines.select(*ARCHIVED_FILE).distinct().withColumn("digest", _digest())
+    traced = rows.withColumns(_origin(F.col("file_path"))).drop("file_path")
+    return attach(traced, names, ["digest"]).drop("digest")
+
+
+def _parts(placed: DataFrame) -> DataFrame:
+    """A row for each file to write, with the ``header`` to repeat if it isn't a first part."""
     # This window sees one row per written file.
-    in_order = Window.partitionBy(*ARCHIVED_FILE).orderBy("line_no")
+    in_order = Window.partitionBy(*ARCHIVED_FILE).orderBy("part")
     header = F.when(F.rank().over(in_order) > 1, F.first("first").over(in_order))
-    repeated_headers = (
-        placed.groupBy(*ARCHIVED_FILE, "delivery", "file")
-        .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("first"))
-        .withColumn("line_text", header)
-        .where("line_text IS NOT NULL")
-        .select("delivery", "file", "line_text")
+    return (
+        placed.groupBy(*_PART)
+        .agg(F.min_by("line_text", "line_no").alias("first"))
+        .select(*_PART, header.alias("header"), _digest().alias("digest"))
     )
-    (
-        placed.select("delivery", "file", "line_no", "line_text")
-        .unionByName(repeated_headers, allowMissingColumns=True)
-        .repartition("delivery", "file")
-        .sortWithinPartitions("delivery", "file", "line_no")
-        .drop("line_no")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("delivery", "file")
-        .text(folder)
-    )
-    names = [n for n in files.list_names(lines.sparkSession, folder) if n.startswith("delivery=")]
-    return {int(name.partition("=")[2], 16) - _SIGN_BIT: f"{folder}/{name}" for name in names}
+
+
+def _digest() -> Column:
+    return F.sha2(F.concat_ws("/", *ARCHIVED_FILE), 256)
+
+
+def _origin(path: Column) -> dict[str, Column]:
+    pieces = F.split(F.substring_index(path, "/", -2), "[-/]")
+    return {"digest": F.get(pieces, 1), "part": F.get(pieces, 2)}
+
+
+def _sortable(number: Column) -> Column:
+    return hex_digits(number.bitwiseXOR(-_SIGN_BIT))

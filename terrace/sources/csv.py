@@ -7,18 +7,21 @@ names in its own header. It works on *lines*: rows with columns that name a file
 them, and no field spans lines. So a file of any size is split among tasks.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from terrace.functions.names import quote_all
+from terrace.functions.names import quote, quote_all
 from terrace.functions.numbers import is_number, parse_double, parse_long
 from terrace.operators.keys import has_key
 from terrace.operators.skew import attach
+from terrace.sources.lines import LineReader
+from terrace.sources.records import no_rows
 
 FILE = ("file_path",)
 LINE_ORDER = (*FILE, "line_no")
@@ -26,9 +29,22 @@ LINE_ORDER = (*FILE, "line_no")
 # Each of these types holds all values of the ones before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
-# One field and the comma after it: its quote, if it has one, and its content. The content is
-# never backtracked into, so the time is linear in its length.
-_FIELD = r' *+("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1 *+,'
+# One field's content and the comma after it. The content is never backtracked into, so the time is
+# linear in its length.
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?: *+"(?={_QUOTED}" *+,))?+((?<="){_QUOTED}|[^,]*+)(?:" *+)?,'
+
+
+class NoColumnsError(ValueError):
+    """No header names a column, so there is nothing to infer or store."""
+
+
+class Layout(NamedTuple):
+    """A ``header`` line, the ``names`` in it, and the data ``lines`` of the files that have it."""
+
+    header: str
+    names: list[str]
+    lines: DataFrame
 
 
 def read_csv(
@@ -40,50 +56,52 @@ def read_csv(
     )
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files under ``folder``, through ``spark.read`` or ``spark.readStream``.
+def read_layouts(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
+    """The CSV files at or under ``paths``, grouped by their few distinct headers.
 
-    ``line_no`` is 0 for a file's first line and rises from there, though not in steps of one.
+    Only the start of each file is read for this. Each group's fields then lie at constant
+    positions, so its lines are parsed in the one pass that reads them, without a join.
     """
-    lines = reader.options(recursiveFileLookup="true", lineSep="\n").text(folder)
-    path, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.when(path.contains("%"), decoded).otherwise(path).alias("file_path"),
-        # A split has fewer lines than bytes, so its numbers stay below those of the next.
-        (split_start + _count_within(F.xxhash64(path, split_start))).alias("line_no"),
-        F.expr(r"trim(TRAILING '\r' FROM value) AS line_text"),
-    )
-
-
-def _count_within(split: Column) -> Column:
-    """Each row's index in its file split, which Spark tells for Parquet but not for text."""
-
-    # Defined here so that it travels to the executors by value, without this package.
-    @F.pandas_udf("bigint")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        open_split, rows_before = None, 0
-        for splits in batches:
-            index = splits.groupby(splits).cumcount() + (splits == open_split) * rows_before
-            open_split, rows_before = splits.iloc[-1], index.iloc[-1] + 1
-            yield index
-
-    return count.asNondeterministic()(split)
+    reader, layouts = LineReader(spark), []
+    for header, files in reader.by_first_line(paths).items():
+        names = [f.strip(" ").replace('""', '"').lower() for f in re.findall(_FIELD, f"{header},")]
+        lines = reader.lines(files).where("line_no > 0 AND trim(line_text) != ''")
+        layouts.append(Layout(header, names, lines.withColumn("_fields", _fields("line_text"))))
+    return layouts
 
 
 def read_delivery(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The :func:`typed_rows` of all CSV files under ``folder``."""
-    return typed_rows(read_lines(spark.read, folder), schema)
+    return typed_rows(spark, read_layouts(spark, [folder]), schema)
+
 
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """All named columns of the CSV files under ``folder``, each in the narrowest type that fits.
 
-def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per data line of :func:`read_lines`: its place and the columns of ``schema``.
+    Finding the types takes a pass of its own. Repeats of a header are skipped, since they would
+    turn every column into text. A column without values is a string.
+    """
+    layouts = [
+        layout._replace(lines=layout.lines.where(F.col("line_text") != layout.header))
+        for layout in read_layouts(spark, [folder])
+    ]
+    names = [name for name in dict.fromkeys(n for own in layouts for n in own.names) if name]
+    if not names:
+        raise NoColumnsError(f"no file under {folder} names a column")
+    widths = [F.max(_width(F.trim(f"_text_{i}"))) for i in range(len(names))]
+    types = _field_texts(spark, layouts, names).agg(*map(_type_name, widths)).first()
+    schema = StructType.fromDDL(", ".join(f"{quote(n)} {kind}" for n, kind in zip(names, types)))
+    return _field_texts(spark, layouts, names).select(*_values(schema))
+
+
+def typed_rows(spark: SparkSession, layouts: Sequence[Layout], schema: StructType) -> DataFrame:
+    """One row per data line of ``layouts``: its place and the columns of ``schema``.
 
     Blank lines, surplus fields and unknown columns are ignored. A value that is absent or doesn't
     spell its type is null.
     """
-    headers = _with_names(lines.where("line_no = 0").toDF(*FILE, "header_no", "header_text"))
-    return _data_lines(lines, headers, FILE, schema).select(*LINE_ORDER, *_values(schema))
+    names = [name.lower() for name in schema.names]
+    return _field_texts(spark, layouts, names).select(*LINE_ORDER, *_values(schema))
 
 
 def checked_rows(
@@ -95,7 +113,8 @@ def checked_rows(
     spell its type) and bad_number (another field is neither empty nor of its type).
     """
     spoiled = " OR ".join(
-        f"({name} IS NULL AND _text_{i} != '')" for i, name in enumerate(quote_all(schema.names))
+        f"({name} IS NULL AND trim(_text_{i}) != '')"
+        for i, name in enumerate(quote_all(schema.names))
     )
     reason = f"""CASE
         WHEN line_text = header_text THEN 'repeated_header'
@@ -117,25 +136,13 @@ def infer_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     A column without values is a string. Each task reduces its lines to one row per field.
     """
     headers = _find_headers(lines, file)
-    text = F.col("_text")
-    whole = parse_long(text)
-    # The position in INFERRED_TYPES, from 1. The most common cases are settled first.
-    width = (
-        F.when(text == "", None)
-        .when(~is_number(text), 4)
-        .when(text.contains(".") | whole.isNull(), 3)
-        .when(whole.between(-(2**31), 2**31 - 1), 1)
-        .otherwise(2)
-    )
     widths = (
         attach(lines, headers.select(*file, "header_no"), file)
         .where("line_no > header_no")
-        .select(*file, F.posexplode(_fields(F.col("line_text"))).alias("_index", "_field"))
-        .withColumn("_text", F.trim("_field"))
+        .select(*file, F.posexplode(_fields("line_text")).alias("_index", "_field"))
         .groupBy(*file, "_index")
-        .agg(F.max(width).alias("_width"))
+        .agg(F.max(_width(F.trim("_field"))).alias("_width"))
     )
-    inferred = F.element_at(F.lit(list(INFERRED_TYPES)), F.coalesce("_width", F.lit(4)))
     return (
         headers.select(*file, F.posexplode("names").alias("_index", "column_name"))
         .join(widths, [*file, "_index"], "left")
@@ -143,15 +150,43 @@ def infer_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
             *file,
             (F.col("_index") + 1).alias("position"),
             "column_name",
-            inferred.alias("inferred_type"),
+            _type_name(F.col("_width")).alias("inferred_type"),
         )
     )
 
 
-def _fields(line: Column) -> Column:
+def _width(text: Column) -> Column:
+    """A value's position in ``INFERRED_TYPES``, from 1. The most common cases are settled first."""
+    whole = parse_long(text)
+    return (
+        F.when(text.isNull() | (text == ""), None)
+        .when(~is_number(text), 4)
+        .when(text.contains(".") | whole.isNull(), 3)
+        .when(whole.between(-(2**31), 2**31 - 1), 1)
+        .otherwise(2)
+    )
+
+
+def _type_name(width: Column) -> Column:
+    return F.element_at(F.lit(list(INFERRED_TYPES)), F.coalesce(width, F.lit(4)))
+
+
+def _fields(line: str) -> Column:
     """A line's fields without the quotes around them. Spaces and doubled quotes are still in."""
-    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 2)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(F.col(line).contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def _field_texts(spark: SparkSession, layouts: Sequence[Layout], names: Sequence[str]) -> DataFrame:
+    """The place of every data line, and its field for name number i as ``_text_<i>``."""
+
+    def picked(layout: Layout) -> DataFrame:
+        places = [layout.names.index(name) if name in layout.names else -1 for name in names]
+        return layout.lines.selectExpr(*LINE_ORDER, *[f"get(_fields, {n})" for n in places])
+
+    texts = "".join(f", _text_{i} string" for i in range(len(names)))
+    nothing = no_rows(spark, f"file_path string, line_no bigint{texts}")
+    return reduce(DataFrame.union, map(picked, layouts), nothing)
 
 
 def _unescaped(text: Column) -> Column:
@@ -165,7 +200,7 @@ def _find_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
-    names = F.transform(_fields(F.col("header_text")), lambda f: F.lower(_unescaped(F.trim(f))))
+    names = F.transform(_fields("header_text"), lambda f: F.lower(_unescaped(F.trim(f))))
     return headers.withColumn("names", names)
 
 
@@ -176,11 +211,11 @@ def _data_lines(
     wanted = F.lit([name.lower() for name in schema.names])
     indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     layouts = headers.withColumns({"_header_count": F.size("names"), "_indexes": indexes})
-    texts = [f"trim(get(_fields, get(_indexes, {i}))) AS _text_{i}" for i in range(len(schema))]
+    texts = [f"get(_fields, get(_indexes, {i})) AS _text_{i}" for i in range(len(schema))]
     return (
         attach(lines, layouts.drop("names"), file)
         .where("line_no > header_no AND trim(line_text) != ''")
-        .withColumn("_fields", _fields(F.col("line_text")))
+        .withColumn("_fields", _fields("line_text"))
         .selectExpr("*", *texts)
     )
 
@@ -189,9 +224,11 @@ def _values(schema: StructType) -> list[Column]:
     return [_parse(F.col(f"_text_{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema)]
 
 
-def _parse(text: Column, data_type: DataType) -> Column:
+def _parse(field: Column, data_type: DataType) -> Column:
+    text = F.trim(field)
     if isinstance(data_type, IntegralType):
         return parse_long(text).try_cast(data_type)
     if isinstance(data_type, DoubleType):
         return parse_double(text)
-    return F.nullif(_unescaped(text), F.lit("")).try_cast(data_type)
+    kept = field if isinstance(data_type, StringType) else text
+    return F.when(text != "", _unescaped(kept)).try_cast(data_type)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from terrace.sources.parquet import write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
@@ -24,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _local_folder()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary_root.get() or shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -38,6 +41,17 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(made_here, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove after the block whatever its operators put in scratch, so write results inside it."""
+    with working_folder(spark, "temporary") as folder:
+        outside = _temporary_root.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(outside)
+
+
 @functools.cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="terrace-")

@@ -13,7 +13,8 @@ from terrace.lake import steps
 from terrace.lake.table import Table
 from terrace.lake.versions import Positions
 from terrace.operators.skew import attach
-from terrace.streaming.runner import drain
+from terrace.sources.scratch import temporary_scratch
+from terrace.streaming.runner import MICRO_BATCH, drain
 
 
 def divert_late_rows(
@@ -23,8 +24,9 @@ def divert_late_rows(
 
     A batch's cutoff is ``allowed`` before the greatest event time in all lower batches, which must
     have arrived no later than it. ``marks`` keeps those times: its key is the stream's batch
-    column and its sequence the event time. The other two are sequenced tables keyed by a row's
-    identity, so they hold a resent row once.
+    column and its sequence the event time. ``late`` is a sequenced table keyed by a row's identity,
+    so it holds a resent row once. ``on_time`` has no keys: its rows, nearly all of the stream, are
+    appended as they come, without a shuffle or a look at the earlier ones.
     """
     (batch,), (event_time,) = marks.keys, marks.sequence_by
     # This window sees one row per batch.
@@ -33,10 +35,12 @@ def divert_late_rows(
     is_late = (F.col(event_time) < F.col("cutoff")).eqNullSafe(True)
 
     def commit(rows: DataFrame, positions: Positions) -> None:
-        # The first two writes change nothing when repeated; the last one records the position.
-        steps.load(marks, rows.select(batch, event_time))
-        judged = attach(rows, marks.read().select(batch, cutoff), [batch])
-        steps.load(on_time, judged.where(~is_late).select(*rows.columns))
-        steps.load(late, judged.where(is_late), positions=positions)
+        # Merging the marks again changes nothing; the other two tables each record the position.
+        steps.load(marks, rows.groupBy(batch).agg(F.max(event_time).alias(event_time)))
+        with temporary_scratch(late.spark):
+            judged = attach(rows, marks.read().select(batch, cutoff), [batch])
+            if not on_time.has_reached(MICRO_BATCH, positions[MICRO_BATCH]):
+                on_time.append(judged.where(~is_late).select(*rows.columns), positions=positions)
+            steps.load(late, judged.where(is_late), positions=positions)
 
     drain(stream, late, commit)

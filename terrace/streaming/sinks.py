@@ -12,10 +12,12 @@ from terrace.lake import steps
 from terrace.lake.table import Table
 from terrace.lake.versions import Positions
 from terrace.operators.merge import Update
-from terrace.sources import csv
-from terrace.sources.scratch import computed_once
+from terrace.sources import csv, lines
+from terrace.sources.scratch import computed_once, materialize, temporary_scratch
 from terrace.streaming.runner import drain, file_stream
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class RunningFigure(NamedTuple):
     """An ``aggregate`` over some rows, and how to ``combine`` the results of two sets of rows."""
@@ -38,17 +40,25 @@ def apply_feed(changes: DataFrame, table: Table, then: Callable[[], object] | No
     drain(changes, table, commit, then)
 
 
-def upsert_csv_files(folder: str, schema: StructType, table: Table) -> None:
-    """Upsert the CSV files that arrive under ``folder`` into a table sequenced by ``LINE_ORDER``.
+def upsert_csv_files(
+    folder: str, schema: StructType, table: Table, with_order: steps.Transform | None = None
+) -> None:
+    """Upsert the CSV files that arrive under ``folder`` into a sequenced table.
 
-    A micro-batch holds whole files, so every line finds its header in it.
+    The sequence is ``LINE_ORDER``, unless ``with_order`` gives the rows another. The stream says
+    which files are new, and each micro-batch reads those by their own headers.
     """
+    spark = table.spark
 
-    def commit(lines: DataFrame, positions: Positions) -> None:
-        with computed_once(csv.typed_rows(lines, schema), "micro-batch") as rows:
-            steps.load(table, rows, positions=positions)
+    def commit(arrived: DataFrame, positions: Positions) -> None:
+        paths = lines.literally([path for (path,) in arrived.collect()])
+        rows = csv.typed_rows(spark, csv.read_layouts(spark, paths), schema)
+        with temporary_scratch(spark):
+            rows = materialize(rows, "micro-batch")
+            steps.load(table, with_order(rows) if with_order else rows, positions=positions)
 
-    drain(csv.read_lines(file_stream(table.spark), folder), table, commit)
+    reader = file_stream(spark).format("binaryFile").schema(_FILE_SCHEMA)
+    drain(reader.load(folder, recursiveFileLookup=True).select("path"), table, commit)
 
 
 def store_updates(updates: DataFrame, table: Table, delete_when: Column | None = None) -> None:

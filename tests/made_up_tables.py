@@ -85,6 +85,8 @@ CSV_FILES = {
     (2, "a.csv"): [' "Population" , ID ,remarks', '70,1,"says ""no, thanks"", twice"', "80,+5,"],
     (2, "_B+%.csv"): ["id,population", "5,90", "3000000000,1", "-6,2"],
     (2, "é.csv"): ["remarks,id,population", f'"{"long, " * 9000}",5,100'],
+    (2, "ü" * 150 + "b.csv"): ["id,population", "11,2"],
+    (2, "ü" * 150 + "a.csv"): ["id,population,,remarks", '11,1,x, padded ,"surplus"', '12,1,," "'],
     (10, "blank header.csv"): ["", "7,1"],
     (10, "no id.csv"): ["longitude,median_house_value", "-121,5", "-121,5"],
 }
@@ -94,6 +96,9 @@ API_BODIES = (
     ' { "next" : "x" , "items" : [ {"id":1,"population":"many","households":true,"Id":9} ] } ',
     '{"items":[{"id":"2","longitude":5},{"id":2.5},{"id":9223372036854775808},null,7,[],{}]}',
     '{"items":[{"id":-9223372036854775808,"location":"none","total_rooms":[1],"population":-0.5}]}',
+    '{"next":1,"next":2,"items":[{"id":2,"population":5,"x":1,"x":2},{"id":2.5,"households":"3"}]}',
+    '{"x":1,"x":1,"items":[{"id":9223372036854775808,"location":{"latitude":-1e-2}},null,true]}',
+    '{"x":1,"x":1}',
     '{"items":[]}',
     '{"items":{"id":3}}',
     '{"Items":[{"id":3}]}',

@@ -22,11 +22,7 @@ AT_SCALE = {
 }
 
 # These make a few rows take the way of tables, lookups and keys of that size.
-MEDIUM_TABLES = {
-    "spark.terrace.small_size": "0",
-    "spark.terrace.rewrite_cost": "1e9",
-    "spark.terrace.backlog_versions": "2",
-}
+MEDIUM_TABLES = {"spark.terrace.small_size": "0", "spark.terrace.backlog_versions": "2"}
 LARGE_TABLES = MEDIUM_TABLES | {"spark.terrace.bucket_size": "1000"}
 LARGE_JOINS = {"spark.terrace.broadcast_size": "0", "spark.terrace.rows_per_piece": "5"}
 

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from terrace.housing import KEYS
 from terrace.operators import feed, timeline
-from terrace.operators.summary import Summary, refresh_groups
+from terrace.operators.summary import EMPTIED, Summary, touched_groups
 from terrace.plans import feeds_sql
 from terrace.plans.inputs import read_input
 from terrace.session import settings
-from tests.support import AT_SCALE, INF, LARGE_JOINS, NAN, assert_same_rows, sql_result
+from tests.support import (
+    AT_SCALE,
+    INF,
+    LARGE_JOINS,
+    NAN,
+    assert_same_rows,
+    physical_plan,
+    sql_result,
+)
 
 ROW = "id bigint, team string, x double"
 TOTALS = Summary(["team"], count="n", sums={"total": "x"}, means={"mean": "x"})
@@ -74,10 +82,17 @@ def test_a_tally_holds_any_single_double_exactly(frame):
 
 
 @pytest.mark.parametrize("moved_to", ["b", None])
-def test_refreshing_touched_groups_equals_a_full_recomputation(frame, moved_to):
+def test_only_the_touched_groups_are_recomputed(spark, frame, moved_to):
     old = frame(ROW, (1, "a", 9.0), (2, "a", 1.0), (3, None, 3.0), (4, "c", 4.0), (5, "d", 5.0))
     new = frame(ROW, (1, moved_to, 9.0), (2, "a", 1.0), (3, None, 3.0), (5, "d", 5.0))
     highest = F.max("x").alias("highest")
     changes = feed.diff_snapshots(old, new, ["id"])
-    refreshed = refresh_groups(old.groupBy("team").agg(highest), new, changes, ["team"], [highest])
-    assert_same_rows(refreshed, new.groupBy("team").agg(highest))
+    with settings(spark, AT_SCALE):
+        touched = touched_groups(new, changes, ["team"], [highest])
+        plan = physical_plan(touched)
+    assert plan.index("partial_max") < plan.index("LeftSemi")
+    expected = new.where("team IS DISTINCT FROM 'd'").groupBy("team").agg(highest)
+    if moved_to:
+        expected = expected.where("team IS NOT NULL")
+    assert_same_rows(touched.where(~F.col(EMPTIED)).select("team", "highest"), expected)
+    assert_same_rows(touched.where(EMPTIED).select("_group.team"), [("c",)])

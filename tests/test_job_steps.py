@@ -10,10 +10,21 @@ from terrace.lake.layers import BATCH
 from terrace.lake.layout import BRONZE, LANDING, QUARANTINE, SILVER
 from terrace.lake.registration import CHANGE_FEED_PROPERTY
 from terrace.operators.merge import AmbiguousMergeError
-from terrace.plans import bronze, bronze_sql, end_to_end, gold, landing, silver, streams, upserts
+from terrace.plans import (
+    bronze,
+    bronze_sql,
+    end_to_end,
+    exports,
+    gold,
+    landing,
+    silver,
+    streams,
+    upserts,
+)
 from terrace.plans.inputs import read_input
 from terrace.reporting import RunLog
 from terrace.sources import catalog
+from terrace.sources.scratch import SHARED_FOLDER_SETTING
 from tests import made_up_tables
 from tests.support import assert_same_rows, sql_result
 
@@ -50,7 +61,7 @@ def test_the_report_explores_writes_its_extract_once_and_summarises(spark, tmp_p
     log = RunLog()
     assert_same_rows(end_to_end.summary_report(spark, str(source), str(extract), log), BLOCKS_GOLD)
     explored = dict(most_dispersed="median_house_value", min_value=-122.0, max_value=500001.0)
-    assert (log.outcomes[0].figures, log.failures) == (explored, [])
+    assert (log.outcomes[-1].figures, log.failures) == (explored, [])
     assert spark.read.parquet(str(extract)).columns == list(EXTRACT_COLUMNS)
 
     written = sorted(extract.iterdir())
@@ -99,8 +110,8 @@ def test_every_landed_row_is_either_accepted_or_held_back(spark, lake, odd_table
 def test_every_streamed_row_is_either_on_time_or_late(spark, lake, odd_tables):
     late = streams.stream_late_rows(spark, odd_tables, lake.root).select("row_id")
     on_time = lake.open(LANDING, "housing/on_time").read().select("row_id")
-    landed = read_input(spark, odd_tables, "housing_landing").select("row_id").distinct()
-    assert_same_rows(late.union(on_time), landed)
+    landed = read_input(spark, odd_tables, "housing_landing").select("row_id")
+    assert_same_rows(on_time, landed.join(late, "row_id", "left_anti"))
 
 
 def test_bronze_gets_a_version_and_a_feed_for_each_batch(spark, lake, odd_tables):
@@ -129,19 +140,57 @@ def test_a_strict_merge_refuses_a_batch_with_conflicts(spark, lake, odd_tables):
     assert lake.open(BRONZE, "housing/strict").head().number == 0
 
 
-def test_only_the_batch_in_the_wrong_unit_is_quarantined(spark, lake, tmp_path):
-    blocks = [dict(id=id, median_income=1.0 + id % 9) for id in range(27)]
-    stamp = dict(landed_at=made_up_tables.START)
-    landed = [
-        dict(stamp, batch_id=batch, row_id=100 * batch + id, id=id, median_income=income * unit)
-        for batch, unit in [(1, 1.01), (2, 1000.0)]
-        for id, income in (block.values() for block in blocks)
-    ]
-    data_dir = made_up_tables.write(tmp_path, dict(housing_blocks=blocks, housing_landing=landed))
-    merged = bronze.drift_gated_merge(spark, data_dir, lake.root)
-    assert merged.agg(F.max("median_income")).first()[0] == pytest.approx(9.09)
+@pytest.mark.parametrize("calls", [[[1, 2, 3, 4]], [[1], [2, 3], [4]]], ids=["at_once", "in_turn"])
+def test_only_drifted_batches_are_quarantined_however_they_come(spark, lake, tmp_path, calls):
+    blocks = [dict(id=id, median_income=float(id)) for id in range(300)]
+    incomes = {1: range(120, 420), 2: range(240, 540), 3: [299], 4: range(1000, 301_000, 1000)}
+    made_up_tables.write(tmp_path, dict(housing_blocks=blocks))
+    for batches in calls:
+        landed = [
+            dict(batch_id=batch, row_id=1000 * batch + id, id=id, median_income=float(income))
+            for batch in batches
+            for id, income in enumerate(incomes[batch])
+        ]
+        data_dir = made_up_tables.write(tmp_path, dict(housing_landing=landed))
+        merged = bronze.drift_gated_merge(spark, data_dir, lake.root)
+    expected = enumerate(map(float, [299, *range(121, 420)]))
+    assert_same_rows(merged.select("id", "median_income"), expected)
     held_back = Path(lake.path(QUARANTINE, "housing/gated")).iterdir()
-    assert [folder.name for folder in held_back] == ["batch_id=2"]
+    assert sorted(folder.name for folder in held_back) == ["batch_id=2", "batch_id=4"]
+
+
+def test_an_unchanged_export_changes_no_gold_group(spark, tmp_path):
+    blocks = made_up_tables.odd_rows()["housing_blocks"]
+    data_dir = made_up_tables.write(tmp_path, dict(housing_blocks=blocks, housing_snapshot=blocks))
+    assert exports.gold_change_feed(spark, data_dir).isEmpty()
+
+
+def test_a_delivery_without_ids_adds_nothing_when_it_comes_again(lake, tmp_path):
+    (source := tmp_path / "blocks.csv").write_text("longitude,population\n-120,5\n-120.0,5\n,\n")
+    for load_no in (1, 2):
+        layers = end_to_end.deliver_keyless(lake, load_no, str(source))
+    assert layers.bronze.read().count() == 2
+    for table in (layers.bronze, layers.silver, layers.gold.table):
+        assert table.position(BATCH) == 2 and table.changes(after=0).isEmpty()
+
+
+def test_new_columns_show_in_both_registered_tables_without_a_reload(spark, lake, odd_tables):
+    end_to_end.new_columns_to_silver(spark, odd_tables, lake.root)
+    for layer in (BRONZE, SILVER):
+        table = lake.open(layer, "housing/widening")
+        assert [version.operation for version in table.versions()] == ["create", "merge"]
+        added = spark.table(table.name).dtypes[-2:]
+        assert added == [("median_rent", "double"), ("remarks", "string")]
+
+
+@pytest.mark.parametrize(
+    "job", [landing.csv_quarantine, landing.api_to_landing, end_to_end.csv_to_gold]
+)
+def test_a_job_in_a_lake_leaves_nothing_in_scratch(spark, lake, odd_tables, job):
+    scratch = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(scratch.glob("*"))
+    job(spark, odd_tables, lake.root).collect()
+    assert set(scratch.glob("*")) == before
 
 
 def test_no_personal_data_is_stored_in_silver(spark, lake, odd_tables):

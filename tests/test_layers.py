@@ -78,8 +78,49 @@ def test_restoring_bronze_takes_a_bad_batch_out_of_all_layers(open_layers, batch
     layers = open_layers()
     layers.run(*batch(1))
     layers.run(*batch(2))
-    layers.bronze.restore(0)
+    layers.bronze.sync(layers.bronze.read(0))
     assert agreement(layers) == {SILVER: False, GOLD: True}
     layers.run(*batch(2))
     assert agreement(layers) == {SILVER: True, GOLD: True}
     assert_same_rows(layers.gold.read(), [(False, 1, 2.0), (True, 1, 20.0)])
+
+
+def test_one_repeated_key_does_not_end_incremental_loading(spark, open_layers, frame):
+    layers = open_layers()
+    rows = spark.range(500).selectExpr("id", "double(id) AS x")
+    layers.bronze.create(rows.union(frame("id bigint, x double", (7, 99.0))))
+    layers.promote()
+    for changed, written in [((3, 50.0), 2), ((7, 99.0), 3), ((7, 99.0), 0)]:
+        layers.bronze.merge(frame("id bigint, x double", changed))
+        layers.promote()
+        for table in (layers.bronze, layers.silver):
+            folder = f"{table.path}/{table.head().changes.name}"
+            assert spark.read.parquet(folder).count() == written
+    assert agreement(layers) == {SILVER: True, GOLD: True}
+    layers.silver.compact()
+    assert_same_rows(spark.table(layers.bronze.name).where("id = 7"), [(7, 99.0)] * 2)
+    assert_same_rows(layers.silver.read().where("id = 7"), [(7, 99.0, True)] * 2)
+
+
+def test_a_new_column_that_is_left_out_is_reported(open_layers, batch, frame):
+    open_layers().run(*batch(1), until=BRONZE)
+    wider = frame("id bigint, x double, n int, rent double", (1, 1.0, 1, 9.0))
+    *_, merged = open_layers().run(2, lambda: wider, until=BRONZE).outcomes
+    assert merged.figures["ignored_columns"] == ["rent"]
+
+
+def test_a_folded_table_follows_changes_on_either_side(lake, frame):
+    things, sides, wide = (lake.table(SILVER, name, ["id"]) for name in ("thin", "side", "wide"))
+    things.create(frame("id bigint, x int", (1, 1), (2, 2), (3, 3), (4, 4)))
+    sides.create(frame("id bigint, y int", (1, 10), (2, 20), (4, 40)))
+
+    def fold(rows, side):
+        return rows.join(side, "id", "left")
+
+    assert steps.follow_folded(things, [sides], wide, fold) == steps.FIRST_LOAD
+    things.sync(frame("id bigint, x int", (2, 2), (3, 3), (4, 4), (None, 5)))
+    sides.sync(frame("id bigint, y int", (1, 10), (3, 30), (4, 40), (9, 90)))
+    assert steps.follow_folded(things, [sides], wide, fold) == steps.MERGED
+    assert_same_rows(wide.read(), fold(things.read(), sides.read()))
+    assert {row.id for row in wide.changes(after=0).collect()} == {1, 2, 3, None}
+    assert steps.follow_folded(things, [sides], wide, fold) == steps.UP_TO_DATE

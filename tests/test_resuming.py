@@ -1,13 +1,14 @@
 """Jobs that carry on in a lake: input in parts, stops in between, and runs without input."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from terrace.lake import steps
-from terrace.lake.layout import BRONZE
+from terrace.lake.layout import BRONZE, SILVER
 from terrace.lake.registration import Registration
 from terrace.plans import (
     bronze,
@@ -25,7 +26,7 @@ from terrace.streaming.runner import MICRO_BATCH, parquet_stream
 from tests import made_up_tables
 from tests.support import assert_same_rows, sql_result
 
-ARRIVING = ("housing_landing", "housing_changes")
+ARRIVING = ("housing_landing", "housing_changes", "housing_csv")
 
 
 def in_any_order(row, draw):
@@ -36,6 +37,10 @@ def batch_by_batch(row, _):
     return row.get("batch_id", 0) < 5
 
 
+def greater_names_first(row, _):
+    return row.get("file_name", "").endswith(("é.csv", "b.csv"))
+
+
 def arrivals(comes_first):
     """The odd tables in two parts; the second holds the rest of the tables that keep growing."""
     draw, first, second = random.Random(5), made_up_tables.odd_rows(), {}
@@ -57,6 +62,7 @@ def name_of(value):
 @pytest.mark.parametrize(
     "job, sql, order",
     [
+        (streams.stream_csv_to_bronze, streams_sql.STREAM_CSV_TO_BRONZE, greater_names_first),
         (streams.stream_landing_to_bronze, streams_sql.STREAM_LANDING_TO_BRONZE, in_any_order),
         (streams.stream_bronze_to_silver, streams_sql.STREAM_BRONZE_TO_SILVER, in_any_order),
         (streams.stream_landing_to_gold, streams_sql.STREAM_LANDING_TO_GOLD, in_any_order),
@@ -121,10 +127,33 @@ def test_a_schedule_that_has_been_served_reads_nothing_more(spark, lake, odd_tab
     assert commits(lake.root) == committed
 
 
+def test_a_change_collected_after_its_run_is_caught_up(spark, lake, tmp_path):
+    def at(hour):
+        return made_up_tables.START + timedelta(hours=hour)
+
+    def insert(change_id, version, hour):
+        commit = dict(_commit_version=version, _commit_timestamp=at(hour))
+        return dict(commit, change_id=change_id, id=change_id, _change_type="insert")
+
+    first = dict(
+        housing_blocks=[],
+        housing_changes=[insert(1, 3, 4), insert(2, 5, 30)],
+        run_schedule=[dict(run_id=1, started_at=at(5))],
+    )
+    second = dict(
+        housing_changes=[insert(3, 1, -40), insert(4, 2, 3), insert(5, 4, 8)],
+        run_schedule=[dict(run_id=2, started_at=at(9))],
+    )
+    for tables, report in [(first, [(1, 1, 3, 1)]), (second, [(1, 2, 3, 3), (2, 1, 4, 4)])]:
+        data_dir = made_up_tables.write(tmp_path / "input", tables)
+        assert_same_rows(silver.feed_catch_up(spark, data_dir, lake.root), report)
+    assert_same_rows(lake.open(SILVER, "housing/scheduled").read().select("id"), zip([1, 3, 4, 5]))
+
+
 def test_a_watched_file_counts_by_its_name_whenever_it_comes(lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "b.csv").write_text("id,population\n1,10\n1,11\n,5\n")
+    (inbox / "b [%+].csv").write_text("id,population\n1,10\n1,11\n,5\n")
     streams.watch_csv_folder(lake, str(inbox))
     (inbox / "a.csv").write_text("population,id\n12,1\n20,2\n5,\n")
     for _ in range(2):

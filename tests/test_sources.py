@@ -1,6 +1,7 @@
 """Reading and writing files, pages and catalog tables. All CSV and JSON here is made up."""
 
 import gzip
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
+from terrace.lake import steps
+from terrace.lake.layout import LANDING
 from terrace.session import settings
 from terrace.sources import api, catalog, csv, files
 from terrace.sources.archive import restore_deliveries
 from terrace.sources.parquet import write_new, write_parts, write_replace
 from terrace.sources.scratch import SHARED_FOLDER_SETTING, computed_once, scratch_folder
-from tests.support import assert_same_rows, shuffles
+from tests.support import AT_SCALE, LARGE_JOINS, assert_same_rows, physical_plan, shuffles
 
 SCHEMA = StructType().add("id", LongType()).add("size", DoubleType())
 FILE = ["file"]
@@ -39,7 +42,7 @@ def test_tidy_files_have_their_types_inferred(spark, tmp_path):
 
 def test_each_file_is_read_by_its_own_header_without_a_shuffle(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfid,size\r\n1,10\r\n\r\n2,n/a\r\n")
-    (tmp_path / "b +%.csv").write_text('note, "SIZE" ,Id\n"x, ""y""", 30 ,3,surplus')
+    (tmp_path / "b +%[1]{,*}.csv").write_text('note, "SIZE" ,Id\n"x, ""y""", 30 ,3,surplus')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"id\n4\nid\n"))
     (tmp_path / "empty.csv").touch()
     rows = csv.read_delivery(spark, str(tmp_path), SCHEMA).select("id", "size")
@@ -47,6 +50,16 @@ def test_each_file_is_read_by_its_own_header_without_a_shuffle(spark, tmp_path):
     assert_same_rows(rows, [(1, 10.0), (2, None), (3, 30.0), (4, None), (None, None)])
 
 
+def test_files_of_one_layout_take_one_scan_and_no_python_or_join(spark, tmp_path):
+    for name in "abcdefghijklmnopqrst":
+        (tmp_path / f"{name}.csv").write_text("size,id\n5,1\n")
+    with settings(spark, AT_SCALE | LARGE_JOINS | {"spark.sql.files.maxPartitionNum": "1"}):
+        rows = csv.read_delivery(spark, str(tmp_path), SCHEMA)
+        plan = physical_plan(rows)
+        assert_same_rows(rows.drop("file_path"), [(1, 1, 5.0)] * 20)
+    assert plan.count("FileScan") == 1 and not re.search("Python|Arrow|Join|Exchange", plan)
+
+
 def test_a_file_split_among_tasks_keeps_its_line_order(spark, tmp_path):
     (tmp_path / "long.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(3000)))
     tiny = {
@@ -60,7 +73,7 @@ def test_a_file_split_among_tasks_keeps_its_line_order(spark, tmp_path):
 
 
 def test_restored_files_sort_like_the_archive(spark, frame, tmp_path):
-    names = ["", "B", "_a", "a", "a/b", "ab", "é"]
+    names = ["", "B", "_a", "a", "a/b", "ab", "é" * 150, "é" * 150 + "a"]
     archive = frame(
         "delivery_id bigint, file_name string, line_no bigint, line_text string",
         *[(-1, name, 1, "id") for name in names],
@@ -68,7 +81,7 @@ def test_restored_files_sort_like_the_archive(spark, frame, tmp_path):
     )
     folders = restore_deliveries(archive, str(tmp_path), lines_per_file=2)
     assert list(folders) == [-1]
-    assert ids_in_line_order(csv.read_delivery(spark, folders[-1], SCHEMA)) == list(range(21))
+    assert ids_in_line_order(csv.read_delivery(spark, folders[-1], SCHEMA)) == list(range(24))
 
 
 def test_a_malformed_line_gets_the_first_reason_that_applies(lines):
@@ -96,12 +109,28 @@ def test_pages_without_items_are_set_aside_with_a_reason(frame):
         (2, None, '{"items":[{"id":1}]}'),
         (3, 200, '{"items":[{"id":1}]}{}'),
         (4, 200, '{"items":null}'),
+        (5, 200, '{"items":[{"size":NaN}]}'),
     )
-    parsed = api.parse_pages(pages)
-    failed = api.failed_pages(parsed).select("page_id", "reason")
-    assert_same_rows(failed, [(2, "http_status"), (3, "bad_json"), (4, "no_items")])
-    items = api.item_rows(parsed, ["page_id"], SCHEMA, {})
-    assert_same_rows(items, [(1, 1, 1, None), (1, 2, None, 2.5)])
+    with api.parsed_pages(pages, SCHEMA, {}) as parsed:
+        failed = api.failed_pages(parsed)
+        assert_same_rows(failed.drop("reason"), pages.where("page_id > 1"))
+        reasons = [(2, "http_status"), (3, "bad_json"), (4, "no_items"), (5, "bad_json")]
+        assert_same_rows(failed.select("page_id", "reason"), reasons)
+        assert_same_rows(api.item_rows(parsed, ["page_id"]), [(1, 1, 1, None), (1, 2, None, 2.5)])
+
+
+def test_a_page_lands_its_items_however_huge_an_unknown_member_is(spark):
+    body = """'{"items":[{"id":7,"note":"' || repeat('x', int(id) + 21000000) || '","size":1}]}'"""
+    pages = spark.range(1).selectExpr("id AS page_id", "200 AS http_status", f"{body} AS body")
+    with api.parsed_pages(pages, SCHEMA, {}) as parsed:
+        assert_same_rows(api.item_rows(parsed, ["page_id"]), [(0, 1, 7, 1.0)])
+
+
+def test_landing_one_data_set_leaves_a_nested_one_intact(spark, lake, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    for dataset in ("housing/blocks", "housing"):
+        steps.land_csv(lake, dataset, str(tmp_path / "a.csv"))
+    assert spark.read.parquet(lake.path(LANDING, "housing/blocks")).count() == 1
 
 
 def test_a_new_folder_is_never_written_over_but_may_be_replaced(spark, tmp_path):

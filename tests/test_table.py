@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from terrace.lake.history import expired_folders, rows_by_position, version_metrics
+from terrace.lake.history import rows_by_position, version_metrics
 from terrace.lake.layout import BRONZE, Lake, table_name
 from terrace.lake.registration import CHANGE_FEED_PROPERTY
 from terrace.lake.versions import Versions
@@ -151,7 +151,7 @@ def test_repeated_keys_stay_repeated_and_merging_again_changes_nothing(table, fr
 
 def test_history_accounts_for_a_sync_and_its_undoing(table, frame):
     table.sync(frame(ROW, ("B", 2), ("c", 3), ("d", 4)), positions={"batch": 2})
-    table.restore(0)
+    table.overwrite(table.read(0))
     table.advance({"batch": 3})
     assert_same_rows(
         version_metrics(table),
@@ -174,17 +174,31 @@ def test_a_sync_also_removes_null_keys_and_takes_repeated_ones(spark, table, fra
         assert_same_rows(spark.table(table.name), export)
 
 
-def test_only_folders_that_no_kept_version_reads_are_listed_as_expired(table, frame):
-    table.merge(frame(ROW, ("c", 3)))
-    compacted = table.compact()
-    replaced = table.overwrite(frame(ROW, ("d", 4)))
-    assert expired_folders(table, keep_from=1) == []
-    expired = expired_folders(table, replaced.number)
-    assert len(expired) == 2 and expired == expired_folders(table, compacted.number)
-    needed = table.changes(after=compacted.number).inputFiles()
-    assert not [file for file in needed for folder in expired if folder in file]
-    with pytest.raises(LookupError):
-        expired_folders(table, replaced.number + 1)
+def test_every_merge_path_keeps_the_stored_bits_of_an_equal_value(sized_lake, frame):
+    table = sized_lake.table(BRONZE, "things", ["id"])
+    table.create(frame("id bigint, x double", (1, 0.0)), unique_keys=True)
+    for _ in range(3):
+        table.merge(frame("id bigint, x double", (1, -0.0)), unique_keys=True)
+        assert str(table.read().first().x) == "0.0"
+
+
+def test_the_first_merge_into_a_large_table_writes_only_its_changes(spark, lake, frame):
+    with settings(spark, LARGE_TABLES):
+        table = lake.table(BRONZE, "things", ["id"])
+    first = table.create(spark.range(500).selectExpr("'a' AS v", "id"), unique_keys=True)
+    merged = table.merge(frame(ROW, ("b", 1)))
+    assert first.snapshot.buckets and merged.snapshot == first.snapshot
+    assert spark.read.parquet(f"{table.path}/{merged.changes.name}").count() == 2
+
+
+def test_a_table_without_keys_is_appended_to(spark, lake, table, frame):
+    log = lake.table(BRONZE, "log", keys=())
+    for _ in range(3):
+        log.append(frame(ROW, ("a", 1)))
+    for rows in (log.read(), spark.table(log.name)):
+        assert_same_rows(rows, [("a", 1)] * 3)
+    with pytest.raises(ValueError, match="need a merge"):
+        table.append(frame(ROW))
 
 
 def test_a_table_is_only_merged_by_its_own_keys(lake, table, frame):
