@@ -56,20 +56,22 @@ def fuzzy_passages(
 
     A chain that aligns too badly is cut at its worst gap, so a good part of it isn't lost.
     """
-    waiting = chains(exact_matches(text, source))
+    waiting = [
+        (chain, [_gap_edits(text, source, before, after) for before, after in pairwise(chain)])
+        for chain in chains(exact_matches(text, source))
+    ]
     while waiting:
-        chain = waiting.pop()
+        chain, edits = waiting.pop()
         first, last = chain[0], chain[-1]
         length = last.x + last.length - first.x
         if length < min_words:
             continue
-        edits = [_gap_edits(text, source, before, after) for before, after in pairwise(chain)]
         identity = 1 - sum(edits) / max(length, last.y + last.length - first.y)
         if identity >= min_identity:
             yield Passage(first.x, first.x + length, first.y, identity)
         else:
             cut = edits.index(max(edits)) + 1
-            waiting += [chain[:cut], chain[cut:]]
+            waiting += [(chain[:cut], edits[: cut - 1]), (chain[cut:], edits[cut:])]
 
 
 def exact_matches(text: Sequence, source: Sequence) -> list[Match]:

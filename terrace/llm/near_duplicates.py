@@ -73,7 +73,7 @@ def remove_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     name = unused_name(docs, KEY)
     later = duplicate_classes(docs, join).where("NOT is_first").select(KEY).toDF(name)
     keyed = docs.withColumn(name, _exact_key())
-    return keyed.join(later, name, "left_anti").dropDuplicates([name]).drop(name)
+    return keyed.dropDuplicates([name]).join(later, name, "left_anti").drop(name)
 
 
 def _exact_key() -> Column:

@@ -1,11 +1,14 @@
 """The stages in a row, on made-up documents with one planted case for each."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+import terrace.llm
 from terrace.plans.inputs import read_input
 from terrace.sources.parquet import write_new
 from tests.llm.made_up_texts import prose, sentences, write_corpus
@@ -43,3 +46,12 @@ def test_the_whole_run_copes_with_odd_and_empty_tables(spark, request, tables):
     docs, mix = read_input(spark, data_dir, "documents"), corpus_pipeline.run(spark, data_dir)
     assert mix.columns == [*docs.columns, "epoch", "position"]
     assert mix.isEmpty() == docs.isEmpty()
+
+
+def test_the_readme_example_cleans_the_corpus(spark, sample_tables, tmp_path):
+    readme = Path(terrace.llm.__file__).with_name("README.md").read_text()
+    docs, labels = (read_input(spark, sample_tables, name) for name in ("documents", "labels"))
+    names = dict(spark=spark, docs=docs, labels=labels, folder=str(tmp_path / "good"))
+    exec(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)[-1], names)
+    texts = [row.text for row in names["clean"].collect()]
+    assert 0.7 * docs.count() < len(texts) == len(set(texts)) and "@" not in "".join(texts)
