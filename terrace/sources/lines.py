@@ -62,8 +62,8 @@ class LineReader:
     def by_first_line(self, paths: Sequence[str]) -> dict[str, list[str]]:
         """The files that aren't empty, grouped by their first line and ready for :meth:`lines`.
 
-        Each task stops after its first few rows. As in Spark's own listing, the driver gets an
-        entry per file.
+        Each task stops after its first few rows. What comes back is an entry per file, as in
+        Spark's own listing of them.
         """
 
         # Defined here so that it travels to the executors by value, without this package.
