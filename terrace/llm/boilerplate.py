@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from terrace.functions.names import quote
 from terrace.llm.documents import KEY, document_key, let, whole_text, with_findings
-from terrace.sources.scratch import computed_once, materialize
+from terrace.llm.workspace import growing, workspace
+from terrace.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,11 @@ def remove_frequent_lines(
     """
     key = F.struct(F.xxhash64(quote(host)).alias("host"), document_key().alias("page"))
     pages = docs.select(key.alias(KEY), _hashed_lines(whole_text()).alias("lines"))
-    with computed_once(pages, "lines") as stored:
-        losses = materialize(_losses(stored.dropDuplicates([KEY]), limits), "frequent-lines")
+    with workspace(docs.sparkSession, "lines") as store:
+        pages = store(pages.dropDuplicates([KEY]))
+        # With both sides stored, adaptive execution can split the join's hot lines.
+        frequent = store(_frequent_lines(pages, limits))
+        losses = materialize(_losses(pages, frequent, limits), "frequent-lines")
 
     def results(loss: Column) -> dict[str, Column]:
         shortened = _without_lines(F.col("text"), loss["removed"])
@@ -81,7 +85,7 @@ def _frequent_lines(pages: DataFrame, limits: LineLimits) -> DataFrame:
     )
 
 
-def _losses(pages: DataFrame, limits: LineLimits) -> DataFrame:
+def _losses(pages: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
     """For each document that loses lines: their numbers, and whether it is depleted."""
     total = F.aggregate("lines.letters", F.lit(0), lambda so_far, letters: so_far + letters)
     lines = (
@@ -93,7 +97,7 @@ def _losses(pages: DataFrame, limits: LineLimits) -> DataFrame:
     needed = F.greatest(F.col("total") * limits.min_kept_share, F.lit(limits.min_kept_letters))
     removed = F.sort_array(F.collect_list("number"))
     return (
-        lines.join(_frequent_lines(pages, limits), ["host", "hash"], "left_semi")
+        lines.join(growing(frequent), ["host", "hash"], "left_semi")
         .groupBy(KEY, "total")
         .agg(removed.alias("removed"), (left < needed).alias("depleted"))
     )

@@ -86,9 +86,11 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, penalty: float = 0.3) -> Qu
     cell = text_udf(lambda texts: pa.array(_cells(texts)), "long")
     counted = (
         docs.select("doc_id", cell(F.col("text")).alias("cell"))
+        .groupBy("doc_id", "cell")
+        .count()
         .join(known, "doc_id", "left")
         .groupBy("cell", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"))
-        .agg(F.count("trusted").alias("positive"), F.count("*").alias("unlabelled"))
+        .agg(F.expr("sum(if(trusted, count, 0)) AS positive"), F.sum("count").alias("unlabelled"))
         .toArrow()
         .sort_by([("cell", "ascending"), ("half", "ascending")])
     )
