@@ -92,11 +92,11 @@ def _differences(
     # A shingle takes two bytes of text at the least.
     is_large = (F.count("*") > tiling.texts) | (F.sum(F.octet_length("text")) > 2 * tiling.shingles)
     large = members.groupBy("group").agg(is_large.alias("is_large")).where("is_large")
-    draw = Window.partitionBy("group").orderBy(F.xxhash64("node"))
+    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
+    drawn = members.select("node", "group", draw.alias("draw")).where(f"draw <= {_CORE_VOTERS}")
+    voters = store(drawn.join(large, "group", "left_semi").select("node"))
     cores = (
-        members.join(large, "group", "left_semi")
-        .withColumn("draw", F.row_number().over(draw))
-        .where(F.col("draw") <= _CORE_VOTERS)
+        members.join(voters, "node", "left_semi")
         .groupBy("group")
         .agg(F.collect_list("text").alias("sample"))
         .select("group", core_of("sample").alias("core"))
@@ -126,16 +126,14 @@ def _compare_in_tiles(planned: DataFrame, threshold: float) -> DataFrame:
     block = F.when(F.col("inner"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.when(F.col("inner"), outer).otherwise(outer + inner)
     side = (F.col("block") > F.col("partner")).alias("side")
+    # As one struct it needs a shuffle of its own; by its parts, a group's tiles would share a task.
+    tile = F.expr("struct(group, least(block, partner) first, greatest(block, partner) second)")
     return (
         planned.withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .groupBy(
-            "group",
-            F.least("block", "partner").alias("first"),
-            F.greatest("block", "partner").alias("second"),
-        )
-        .agg(F.collect_list(F.struct("node", "copies", "size", side, "difference")).alias("tile"))
-        .select(F.inline(compare("tile", F.col("first") == F.col("second"))))
+        .groupBy(tile.alias("tile"))
+        .agg(F.collect_list(F.struct("node", "copies", "size", side, "difference")).alias("sets"))
+        .select(F.inline(compare("sets", F.col("tile.first") == F.col("tile.second"))))
     )
 
 
