@@ -176,7 +176,7 @@ class Table:
         that it repeats none, which spares the check.
         """
         rule = MergeRule(self.keys, order_by, self.sequence_by, delete_when, missing, update)
-        head = self._checked_head()
+        head = self._compacted_if_due(self._checked_head())
         schema = widen(head.schema, feed.row_schema(source)) if evolve else head.schema
         draft = self._draft(head, MERGE, schema, positions)
         if not (unique_keys or rule.order or repeated_keys(source, self.keys).isEmpty()):
@@ -201,7 +201,7 @@ class Table:
         They must hold every row that a touched key is left with. ``unique_keys`` vouches that
         they make no key repeat.
         """
-        head = self._writable_head()
+        head = self._compacted_if_due(self._registered_head())
         draft = self._draft(head, MERGE, widen(head.schema, feed.row_schema(changes)), positions)
         draft = replace(draft, unique_keys=unique_keys and draft.unique_keys)
         return self._commit_changes(draft, align_to(changes, draft.file_schema))
@@ -239,18 +239,17 @@ class Table:
     def _version(self, number: int | None) -> Version:
         return self.head() if number is None else self._versions.get(number)
 
-    def _writable_head(self) -> Version:
-        """The latest version, registered. If due it is compacted, as part of the next version."""
+    def _registered_head(self) -> Version:
         head = self.head()
         if (head.keys, head.sequence_by) != (self.keys, self.sequence_by):
             raise ValueError(f"{self.name} has keys {head.keys} and sequence {head.sequence_by}")
         if not self._registration.is_published:
             self.register()
-        return self._compacted(head) if self.keys and self._upkeep.is_due(head) else head
+        return head
 
     def _checked_head(self) -> Version:
-        """The :meth:`_writable_head`, for which it is known whether its keys are unique."""
-        head = self._writable_head()
+        """The latest version, for which it is known whether its keys are unique."""
+        head = self._registered_head()
         if head.unique_keys is None:
             head = replace(head, unique_keys=repeated_keys(self.read(), self.keys).isEmpty())
         if self.sequence_by and not head.unique_keys:
@@ -284,6 +283,10 @@ class Table:
             touched = keyed.join(changed, self.keys, "left_semi")
             return self._commit_changes(draft, keyless.unionByName(touched))
 
+    def _compacted_if_due(self, head: Version) -> Version:
+        """The new snapshot is committed with the next change, so it takes no version of its own."""
+        return self._compacted(head) if self.keys and self._upkeep.is_due(head) else head
+
     def _compacted(self, head: Version) -> Version:
         rows = _as_type(self._folders.rows(head), feed.UNCHANGED)
         if self.sequence_by:
