@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     edges = store(falling.distinct())
     while not _are_stars(edges):
         lowest = store(edges.groupBy("node").agg(F.min("root").alias("low")))
-        edges = store(_contract(edges, lowest))
+        edges = store(_hook_and_jump(edges, lowest))
     return edges.union(edges.select("root", "root").distinct())
 
 
@@ -28,7 +28,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return tangled.where("tangled").count() == 0
 
 
-def _contract(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def _hook_and_jump(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     hooked = edges.join(lowest, "node").selectExpr("if(root = low, node, root) AS node", "low")
     jumped = hooked.join(lowest.toDF("low", "lower"), "low", "left")
     return jumped.select("node", F.coalesce("lower", "low").alias("root")).distinct()
