@@ -21,7 +21,7 @@ from terrace.llm.documents import KEY, document_key, keyed_texts, unused_name, w
 from terrace.llm.suffix_array import SuffixArray
 from terrace.llm.words import ALPHANUMERIC, Words, lists, ranges, structs, text_udf
 from terrace.sources.parquet import read_parquet
-from terrace.sources.scratch import scratch_folder
+from terrace.sources.scratch import materialize, scratch_folder
 
 _FOUND = """n_words long, item_ids array<string>,
     matches array<struct<start: long, length: long, item_id: string, item_start: long>>"""
@@ -84,6 +84,8 @@ def remove_contaminated(
     """
     name = unused_name(docs, KEY)
     tainted = find_overlaps(docs, benchmark, rule).where("contaminated").select(KEY).toDF(name)
+    # Once stored their size is known, so if they are few, as is usual, no text is shuffled.
+    tainted = materialize(tainted, "contaminated")
     return docs.withColumn(name, document_key()).join(tainted, name, "left_anti").drop(name)
 
 
