@@ -50,6 +50,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def once_per_key(docs: DataFrame, key: Column, partner: DataFrame, name: str) -> DataFrame:
+    """One row of ``docs`` per ``key``, which is added as ``name`` for a join with ``partner``.
+
+    The key gets exactly the partner's type. A struct whose fields differ even in being nullable
+    would be cast by the join, and the texts shuffled a second time.
+    """
+    return docs.withColumn(name, key.cast(partner.schema[name].dataType)).dropDuplicates([name])
+
+
 def with_computed(docs: DataFrame, value: Column, results: Results) -> DataFrame:
     """``docs`` with the columns that ``results`` derives from ``value``; they replace namesakes."""
     name = unused_name(docs, "computed")

@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.documents import KEY, document_key, unused_name, whole_text, word_count
+from terrace.llm.documents import (
+    KEY,
+    document_key,
+    once_per_key,
+    unused_name,
+    whole_text,
+    word_count,
+)
 from terrace.llm.workspace import Store, workspace
 from terrace.operators.ordered import SLICE, running_totals
 from terrace.sources.scratch import materialize
@@ -49,7 +56,7 @@ class Mix:
         """
         key, use = unused_name(docs, KEY), unused_name(docs, "use")
         uses = self.queue.select(F.col(KEY).alias(key), F.struct("epoch", "position").alias(use))
-        rows = docs.withColumn(key, _member_key()).dropDuplicates([key]).join(uses, key)
+        rows = once_per_key(docs, _member_key(), uses, key).join(uses, key)
         placed = rows.withColumns({name: F.col(use)[name] for name in ("epoch", "position")})
         return placed.drop(key, use)
 

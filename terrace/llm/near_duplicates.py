@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.chosen_path import ChosenPath
 from terrace.llm.components import connected_components
-from terrace.llm.documents import KEY, unused_name, whole_text
+from terrace.llm.documents import KEY, once_per_key, unused_name, whole_text
 from terrace.llm.exact_links import Tiling, exact_links
 from terrace.llm.shingles import sketches
 from terrace.llm.words import text_udf
@@ -72,8 +72,7 @@ def remove_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     """
     name = unused_name(docs, KEY)
     later = duplicate_classes(docs, join).where("NOT is_first").select(KEY).toDF(name)
-    keyed = docs.withColumn(name, _exact_key())
-    return keyed.dropDuplicates([name]).join(later, name, "left_anti").drop(name)
+    return once_per_key(docs, _exact_key(), later, name).join(later, name, "left_anti").drop(name)
 
 
 def _exact_key() -> Column:

@@ -10,7 +10,7 @@ from terrace.llm import queries
 from terrace.llm.mixing import mix_sources
 from terrace.session import settings
 from tests.llm.made_up_texts import SOURCED
-from tests.support import AT_SCALE, assert_same_rows
+from tests.support import AT_SCALE, assert_same_rows, shuffles
 
 SOURCES = ["", "B", "a", "a1", "é", "😀", None]
 LONGEST = 30
@@ -70,6 +70,7 @@ def test_documents_are_served_by_virtual_finish_time(mix):
 def test_the_mix_holds_what_was_accounted_however_the_input_is_cut(spark, docs, mix):
     with settings(spark, AT_SCALE):
         again = queries.training_mix(docs.repartition(3)).documents(docs)
+        assert shuffles(again) == 2
     assert_same_rows(again, mix.documents(docs))
     uses = mix.accounts().where("taken > 0").selectExpr("doc_id", "taken DIV size AS count")
     assert_same_rows(again.groupBy("doc_id").count(), uses)
