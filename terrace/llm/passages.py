@@ -61,7 +61,7 @@ def _join_to_first(seeded: DataFrame, store: Store) -> DataFrame:
     firsts = seeded.groupBy("seed").agg(F.min(occurrence).alias("first"), is_shared.alias("shared"))
     # With both sides stored, adaptive execution can split the join's hot seeds.
     matches = seeded.join(store(firsts.where("shared").drop("shared")), "seed")
-    later = matches.where(occurrence != F.col("first")).distinct()
+    later = matches.where(occurrence != F.col("first")).dropDuplicates([KEY, "word"])
     return later.withColumn("origin", F.col(f"first.{KEY}"))
 
 
