@@ -35,6 +35,7 @@ class Folders:
         name = f"{COMMIT_VERSION}={draft.number}/{uuid.uuid4().hex[:8]}"
         folder, path = Folder(name, draft.number, buckets=buckets), f"{self._path}/{name}"
         if buckets:
+            self._registration.create_namespaces()
             table = self._registration.snapshot_table(replace(draft, snapshot=folder))
             keyed, keyless = split_keyless(rows, draft.keys)
             rows = keyed.repartition(buckets, *quote_all(draft.keys)).union(keyless)

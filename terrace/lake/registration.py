@@ -60,6 +60,11 @@ class Registration:
         if taken and _PARTS_PROPERTY not in catalog.properties(self._spark, self._name):
             raise FileExistsError(f"the catalog already has a table {self._name}")
 
+    def create_namespaces(self) -> None:
+        """Create the databases for the view and its parts, unless the catalog has them."""
+        for namespace in (self._namespace, f"{self._namespace}_parts"):
+            catalog.create_namespace(self._spark, namespace, self._path.rpartition("/")[0])
+
     def publish(self, version: Version) -> None:
         """Make the table's name show ``version``. After a merge, that is one more partition."""
         tag, query, properties = self._tag(version), self._query(version), self._properties(version)
@@ -109,8 +114,7 @@ class Registration:
 
     def _register_parts(self, version: Version) -> None:
         spark, schema, snapshot = self._spark, version.file_schema, version.snapshot
-        for namespace in (self._namespace, f"{self._namespace}_parts"):
-            catalog.create_namespace(spark, namespace, self._path.rpartition("/")[0])
+        self.create_namespaces()
         layout = ""
         if snapshot.buckets:
             layout = f"CLUSTERED BY ({name_list(version.keys)}) INTO {snapshot.buckets} BUCKETS"

@@ -184,7 +184,7 @@ def test_every_merge_path_keeps_the_stored_bits_of_an_equal_value(sized_lake, fr
 
 def test_the_first_merge_into_a_large_table_writes_only_its_changes(spark, lake, frame):
     with settings(spark, LARGE_TABLES):
-        table = lake.table(BRONZE, "things", ["id"])
+        table = lake.table("new_layer", "things", ["id"])
     first = table.create(spark.range(500).selectExpr("'a' AS v", "id"), unique_keys=True)
     merged = table.merge(frame(ROW, ("b", 1)))
     assert first.snapshot.buckets and merged.snapshot == first.snapshot
