@@ -16,7 +16,7 @@ from terrace.operators.feed import (
     POSTIMAGE,
     PREIMAGE,
 )
-from terrace.operators.skew import salted_left_join
+from terrace.operators.skew import salted_join
 from terrace.operators.validation import names_that_hold
 
 
@@ -54,7 +54,7 @@ def feed_problems(start: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
         "stale_image": kind.isin(PREIMAGE, DELETE) & (prior != row),
     }
     return (
-        salted_left_join(changes, context, commit)
+        salted_join(changes, context, commit)
         .select(CHANGE_ID, F.explode(names_that_hold(problems)).alias("problem"), *commit)
         .distinct()
     )

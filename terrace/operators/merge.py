@@ -20,7 +20,7 @@ from terrace.operators import feed
 from terrace.operators.feed import CHANGE_TYPE, COMMIT_VERSION, DELETE, TOMBSTONE
 from terrace.operators.keys import distinct_keys, repeated_keys, split_keyless
 from terrace.operators.schema import align_to, missing_fields, widen
-from terrace.operators.skew import salted_left_join
+from terrace.operators.skew import salted_join
 
 Missing = Literal["null", "keep"]
 Update = Callable[[DataFrame], DataFrame]
@@ -122,7 +122,7 @@ def match_every_copy(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
         incoming = _winners(incoming, rule.keys, "_incoming")
     keyed, keyless = split_keyless(incoming, rule.keys)
     unmatched = keyed.join(distinct_keys(stored, rule.keys), list(rule.keys), "left_anti")
-    matches = salted_left_join(stored, keyed, rule.keys).unionByName(
+    matches = salted_join(stored, keyed, rule.keys).unionByName(
         unmatched.unionByName(keyless), allowMissingColumns=True
     )
     return _pairs(matches, target, source, rule)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from terrace.functions.names import quote_all
 from terrace.sources import files
 from terrace.sources.parquet import write_new
-from terrace.sources.records import from_records
 from terrace.sources.scratch import scratch_folder
 from terrace.tuning import configured
 
@@ -61,7 +61,10 @@ class HotKeys:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the column ``_pieces``, which is null unless the row's key is hot."""
-        hot = from_records(rows.sparkSession, self._pieces, f"_key_hash bigint, {PIECES} bigint")
+        if not self:
+            return rows.withColumn(PIECES, F.lit(None).cast("long"))
+        listed = ", ".join(f"({key_hash}L, {pieces}L)" for key_hash, pieces in self._pieces)
+        hot = rows.sparkSession.sql(f"VALUES {listed} AS hot (_key_hash, {PIECES})")
         hashed = rows.withColumn("_key_hash", self._hash)
         return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
@@ -73,20 +76,28 @@ class HotKeys:
         return marked.where(is_hot).drop(PIECES), marked.where(~is_hot).drop(PIECES)
 
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``rows``, whose keys may be hot, to a ``lookup`` of any size, whose keys are not.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner", "left_semi"] = "left",
+    *,
+    hashed: bool = False,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size, whose keys are not.
 
     The rows of a hot key are spread over several tasks and its lookup row is copied to each.
     The salt is the input partition: unlike a hash it separates exact copies, and unlike a random
-    number it is the same when a lost task runs again.
+    number it is the same when a lost task runs again. ``rows`` are read once more to find the hot
+    keys. A ``hashed`` lookup is never broadcast, and spares ``rows`` the sort.
     """
-    hot = HotKeys(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), "left")
-    pieces = F.coalesce(PIECES, F.lit(1))
-    spread = hot.mark(rows).withColumn("_salt", F.spark_partition_id() % pieces).drop(PIECES)
-    copied = hot.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied.drop(PIECES), [*keys, "_salt"], "left").drop("_salt")
+    if hot := HotKeys(rows, keys):
+        pieces, keys = F.coalesce(PIECES, F.lit(1)), [*keys, "_salt"]
+        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+        rows = hot.mark(rows).withColumn("_salt", F.spark_partition_id() % pieces).drop(PIECES)
+        lookup = hot.mark(lookup).withColumn("_salt", every_piece).drop(PIECES)
+    lookup = lookup.hint("shuffle_hash") if hashed else lookup
+    return rows.join(lookup, list(keys), how).drop("_salt")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,4 +112,4 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     is_small = files.size_in_bytes(spark, folder) <= most.broadcast_size
     if is_small and lookup.count() <= most.broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    return salted_left_join(rows, lookup, keys)
+    return salted_join(rows, lookup, keys)

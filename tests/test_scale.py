@@ -84,7 +84,7 @@ def test_a_salted_join_spreads_a_hot_key_and_gives_the_plain_result(spark, skewe
     sizes = {"spark.sql.shuffle.partitions": "32", "spark.terrace.rows_per_piece": "1000"}
     with settings(spark, sizes):
         plain = skewed.join(lookup, "key", "left")
-        salted = skew.salted_left_join(skewed, lookup, ["key"])
+        salted = skew.salted_join(skewed, lookup, ["key"])
         assert largest_task_share(salted) < 0.15 < 0.5 < largest_task_share(plain)
         assert sorted(salted.collect()) == sorted(plain.collect())
 
