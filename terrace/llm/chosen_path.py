@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from terrace.llm.shingles import SKETCH_TOKENS, sketch_tokens
 from terrace.llm.words import bounds_of, lists, mix, structs
-from terrace.llm.workspace import Store, growing
+from terrace.llm.workspace import Store
+from terrace.operators.skew import salted_join
 
 # Splits between two shuffles. After the first, few sets are left, so they can afford to go deeper
 # and along several paths, which keeps the recall from fading however deep the recursion goes.
@@ -85,7 +86,7 @@ class ChosenPath:
         members = self._split(sets, F.lit(self.seed).cast("long"), self.runs(), _FIRST_SPLITS)
         while True:
             sizes = store(members.groupBy("path").count().where("count > 1"))
-            placed = store(members.join(growing(sizes), "path"))
+            placed = store(salted_join(members, sizes, ["path"], "inner", hashed=True))
             is_small = F.col("count") <= self.task_limit
             small.append(placed.where(is_small).select("path", "node"))
             if sizes.where(~is_small).count() == 0:
@@ -144,7 +145,7 @@ class ChosenPath:
         pivot = F.struct(F.col("node").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
         drawn = F.min_by(pivot, F.xxhash64("path", "sketch")).alias("drawn")
         pivots = members.groupBy("path").agg(drawn).select("path", "drawn.*")
-        measured = members.join(store(pivots), "path")
+        measured = salted_join(members, store(pivots), ["path"], "inner")
         measured = measured.withColumn("distance", differing("sketch", "pivot_sketch"))
         measured = store(measured.drop("pivot_sketch"))
         distance, limit = F.col("distance"), self.max_distance()
@@ -155,7 +156,7 @@ class ChosenPath:
             .where(F.col("close") >= _DENSE_SHARE * F.col("count"))
             .drop("count")
         )
-        return measured.join(store(dense), "path", "left").withColumns(
+        return salted_join(measured, store(dense), ["path"]).withColumns(
             {
                 "linked": F.isnotnull("radius") & (distance <= F.col("radius") + limit),
                 "settled": F.isnotnull("radius") & (distance <= limit),

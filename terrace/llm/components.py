@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.workspace import Store
+from terrace.operators.skew import salted_join
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -29,6 +30,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _hook_and_jump(edges: DataFrame, lowest: DataFrame) -> DataFrame:
-    hooked = edges.join(lowest, "node").selectExpr("if(root = low, node, root) AS node", "low")
-    jumped = hooked.join(lowest.toDF("low", "lower"), "low", "left")
-    return jumped.select("node", F.coalesce("lower", "low").alias("root")).distinct()
+    jumped = salted_join(lowest, lowest.toDF("low", "lower"), ["low"])
+    return (
+        salted_join(edges, jumped, ["node"], "inner")
+        .selectExpr("if(root = low, node, root) AS node", "coalesce(lower, low) AS root")
+        .distinct()
+    )

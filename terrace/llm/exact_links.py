@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from terrace.llm.shingles import shingle_sets
 from terrace.llm.words import bounds_of, slices, structs
-from terrace.llm.workspace import Store, growing
+from terrace.llm.workspace import Store
+from terrace.operators.skew import salted_join
 
 _CORE_VOTERS = 9
 _COLUMNS_AT_ONCE = 2048
@@ -53,7 +54,7 @@ def exact_links(
         F.min(F.when(inner, F.col("node"))).alias("inner_node"),
         F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"),
     )
-    planned = reduced.join(growing(store(plans)), "group")
+    planned = salted_join(reduced, store(plans), ["group"], "inner", hashed=True)
     by_bound = planned.where(inner).selectExpr("node", "inner_node", "inner_copies - copies")
     return _compare_in_tiles(planned.where("outer_blocks > 0"), threshold).union(by_bound)
 
@@ -103,7 +104,7 @@ def _differences(
     )
     core = F.coalesce("core", F.array().cast("array<long>"))
     return (
-        members.join(store(cores), "group", "left")
+        salted_join(members, store(cores), ["group"])
         .select("node", "group", "copies", against_core("text", core).alias("reduced"))
         .select("node", "group", "copies", "reduced.*")
     )

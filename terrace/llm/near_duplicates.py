@@ -17,6 +17,7 @@ from terrace.llm.exact_links import Tiling, exact_links
 from terrace.llm.shingles import sketches
 from terrace.llm.words import text_udf
 from terrace.llm.workspace import Store, growing, workspace
+from terrace.operators.skew import salted_join
 from terrace.sources.scratch import materialize
 
 
@@ -54,8 +55,8 @@ def duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
         links = store(exact_links(members, join.width, join.search.threshold, join.tiling, store))
 
         first = F.coalesce("first", KEY)
-        classes = growing(store(_classes(texts, links, store)))
-        classed = rows.join(classes, "fingerprint", "left").select(
+        classes = store(_classes(texts, links, store))
+        classed = salted_join(rows, classes, ["fingerprint"], hashed=True).select(
             "doc_id",
             first["doc_id"].alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -108,4 +109,4 @@ def _classes(texts: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     key = F.struct("doc_id", "fingerprint")
     first = F.min_by(key, F.struct(F.isnull("doc_id"), key))
     firsts = related.groupBy("root").agg(first.alias("first"))
-    return related.join(store(firsts), "root").select("fingerprint", "n_links", "first")
+    return salted_join(related, firsts, ["root"], "inner").select("fingerprint", "n_links", "first")

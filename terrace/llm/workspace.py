@@ -31,6 +31,6 @@ def growing(side: DataFrame) -> DataFrame:
     """Mark the smaller side of a join as one that grows with the corpus.
 
     It is never broadcast, so the plan is the same at every size, and it is hashed by partition, so
-    the larger side needn't be sorted. Adaptive execution splits the partitions of hot keys.
+    the larger side needn't be sorted. Keys that may be hot need a salted join instead.
     """
     return side.hint("shuffle_hash")
