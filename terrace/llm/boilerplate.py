@@ -1,8 +1,8 @@
 """Removing the lines that many documents of a host share, in built-in functions only.
 
 Menus, footers and notices give themselves away by how often they recur. Only hashes of lines are
-shuffled to count them, and the counts are partial aggregates, so a host or line that fills a third
-of the corpus isn't counted in one task.
+shuffled to count them. The counts are partial aggregates and the joins are salted, so a host or
+line that fills a third of the corpus never meets in one task.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from terrace.functions.names import quote
 from terrace.llm.documents import KEY, document_key, let, whole_text, with_findings
-from terrace.llm.workspace import growing, workspace
+from terrace.llm.workspace import Store, workspace
+from terrace.operators.skew import salted_join
 from terrace.sources.scratch import materialize
 
 
@@ -46,8 +47,7 @@ def remove_frequent_lines(
     pages = docs.select(key.alias(KEY), _hashed_lines(whole_text()).alias("lines"))
     with workspace(docs.sparkSession, "lines") as store:
         pages = store(pages.dropDuplicates([KEY]))
-        # With both sides stored, adaptive execution can split the join's hot lines.
-        frequent = store(_frequent_lines(pages, limits))
+        frequent = store(_frequent_lines(pages, limits, store))
         losses = materialize(_losses(pages, frequent, limits), "frequent-lines")
 
     def results(loss: Column) -> dict[str, Column]:
@@ -69,20 +69,19 @@ def _hashed_lines(text: Column) -> Column:
     )
 
 
-def _frequent_lines(pages: DataFrame, limits: LineLimits) -> DataFrame:
+def _frequent_lines(pages: DataFrame, limits: LineLimits, store: Store) -> DataFrame:
     host = F.col(KEY)["host"].alias("host")
     share = F.count("*") * limits.host_share
     allowed = pages.groupBy(host).agg(F.least(share, F.lit(limits.never_above)).alias("allowed"))
     hashes = F.filter("lines", lambda line: line["letters"] > 0)["hash"]
-    return (
+    recurring = store(
         pages.select(host, F.explode(F.array_distinct(hashes)).alias("hash"))
         .groupBy("host", "hash")
         .count()
         .where(F.col("count") > limits.always_allowed)
-        .join(allowed, "host")
-        .where(F.col("count") > F.col("allowed"))
-        .select("host", "hash")
     )
+    limited = salted_join(recurring, allowed, ["host"], "inner")
+    return limited.where(F.col("count") > F.col("allowed")).select("host", "hash")
 
 
 def _losses(pages: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
@@ -97,7 +96,7 @@ def _losses(pages: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFr
     needed = F.greatest(F.col("total") * limits.min_kept_share, F.lit(limits.min_kept_letters))
     removed = F.sort_array(F.collect_list("number"))
     return (
-        lines.join(growing(frequent), ["host", "hash"], "left_semi")
+        salted_join(lines, frequent, ["host", "hash"], "left_semi", hashed=True)
         .groupBy(KEY, "total")
         .agg(removed.alias("removed"), (left < needed).alias("depleted"))
     )
