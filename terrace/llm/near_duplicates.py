@@ -108,5 +108,5 @@ def _classes(texts: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     )
     key = F.struct("doc_id", "fingerprint")
     first = F.min_by(key, F.struct(F.isnull("doc_id"), key))
-    firsts = related.groupBy("root").agg(first.alias("first"))
+    firsts = store(related.groupBy("root").agg(first.alias("first")))
     return salted_join(related, firsts, ["root"], "inner").select("fingerprint", "n_links", "first")
