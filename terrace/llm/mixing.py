@@ -5,8 +5,8 @@ entry's virtual finish time is the source's words up to and including it, divide
 target. All entries are range-sorted by that time and cut off at the budget, so every stretch of
 the mix has the sources in about their final proportions.
 
-Only keys and sizes are sorted. The running totals go by range slices, so no source has to fit in
-one task, and the sources themselves may be many.
+Only keys and sizes are sorted. The running totals go by range slices and the join with the targets
+is salted, so no source has to fit in one task, and the sources themselves may be many.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ from terrace.llm.documents import (
 )
 from terrace.llm.workspace import Store, workspace
 from terrace.operators.ordered import SLICE, running_totals
+from terrace.operators.skew import salted_join
 from terrace.sources.scratch import materialize
 
 
@@ -91,8 +92,8 @@ def mix_sources(
         weight = F.max(F.col("weight").cast("double")).alias("weight")
         sources = sized.groupBy("flow").agg(F.sum("size").alias("source_size"))
         sources = store(sources.join(weights.groupBy(flow).agg(weight), "flow", "left"))
-        members = sized.join(_with_targets(sources, words, max_epochs, store), "flow")
-        members = materialize(members, "mix-members")
+        targets = _with_targets(sources, words, max_epochs, store)
+        members = materialize(salted_join(sized, targets, ["flow"], "inner"), "mix-members")
         return Mix(members, materialize(_queue(members, words, max_epochs, seed, store), "mix"))
 
 
