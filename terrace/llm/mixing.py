@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.names import quote_all
 from terrace.llm.documents import (
     KEY,
     document_key,
@@ -55,11 +56,15 @@ class Mix:
         ``epoch`` and ``position`` replace any columns of those names. Where rows are equal in id,
         text and source, one of them stands for all.
         """
-        key, use = unused_name(docs, KEY), unused_name(docs, "use")
-        uses = self.queue.select(F.col(KEY).alias(key), F.struct("epoch", "position").alias(use))
-        rows = once_per_key(docs, _member_key(), uses, key).join(uses, key)
-        placed = rows.withColumns({name: F.col(use)[name] for name in ("epoch", "position")})
-        return placed.drop(key, use)
+        key = unused_name(docs, KEY)
+        uses = self.queue.select(F.col(KEY).alias(key), "epoch", "position")
+        # Inside a struct, the caller's columns can't clash with those that the join adds.
+        row = F.struct(*quote_all(docs.columns)).alias("row")
+        rows = once_per_key(docs, _member_key(), uses, key).select(key, row)
+        placed = F.col("row")
+        for name in ("epoch", "position"):
+            placed = placed.withField(name, F.col(name))
+        return salted_join(uses, rows, [key], "inner").select(placed.alias("row")).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

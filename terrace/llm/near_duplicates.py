@@ -72,7 +72,7 @@ def remove_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     Of rows that are equal in id and text one stays, even if they have no words.
     """
     name = unused_name(docs, KEY)
-    later = duplicate_classes(docs, join).where("NOT is_first").select(KEY).toDF(name)
+    later = duplicate_classes(docs, join).where("NOT is_first").select(KEY).distinct().toDF(name)
     return once_per_key(docs, _exact_key(), later, name).join(later, name, "left_anti").drop(name)
 
 
