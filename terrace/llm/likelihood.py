@@ -21,6 +21,7 @@ from terrace.llm.documents import KEY, keyed_texts
 from terrace.llm.lattice import Lattice, Vocabulary
 from terrace.llm.words import Words, lists, slices, structs, text_udf
 from terrace.llm.workspace import Store, workspace
+from terrace.operators.skew import salted_join
 from terrace.sources.scratch import materialize
 
 _TEXT_BYTES = 8 << 20
@@ -48,8 +49,8 @@ def score_likelihood(
     ``n_known`` those seen in training, and ``train_tokens`` all in training. ``base_score`` is the
     log10 probability by a word unigram model that adds 0.5 to each count, for comparison.
 
-    The ``common_words`` most frequent short words are broadcast. All others are joined, so none
-    of the join's keys is hot; the number changes no result.
+    The ``common_words`` most frequent short words are broadcast; the number changes no result. All
+    others take a salted join, since a long word such as a footer's address may be frequent too.
 
     A null or empty text is its end mark alone. A repeated row counts each time in training and is
     reported once; different texts under one id, or a null id, each get a row. Other columns are
@@ -159,10 +160,10 @@ def _sum_by_document(docs: DataFrame, table: DataFrame, most: int, store: Store)
     summed = text_udf(sum_common, fields, _TEXT_BYTES)(F.col("text")).alias("sums")
     partial = store(keyed_texts(docs).select(KEY, summed).dropDuplicates([KEY]))
     shared.destroy()
-    rare = partial.select(KEY, F.explode("sums.rare").alias("word")).join(table, "word")
+    rare = partial.select(KEY, F.explode("sums.rare").alias("word"))
     return (
         partial.select(KEY, "sums.*")
-        .unionByName(rare, allowMissingColumns=True)
+        .unionByName(salted_join(rare, table, ["word"], "inner"), allowMissingColumns=True)
         .groupBy(KEY)
         .agg(*[F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)])
     )
