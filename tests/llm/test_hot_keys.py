@@ -1,4 +1,4 @@
-"""A source, text or line that fills much of a made-up corpus."""
+"""A source, row, text, line or word that fills much of a made-up corpus."""
 
 import random
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terrace.llm.boilerplate import remove_frequent_lines
 from terrace.llm.chosen_path import ChosenPath
 from terrace.llm.exact_links import Tiling
+from terrace.llm.likelihood import score_likelihood
 from terrace.llm.near_duplicates import JaccardJoin, duplicate_classes
 from terrace.llm.queries import training_mix
 from terrace.session import settings
@@ -40,6 +41,24 @@ def docs(frame):
     return frame(SOURCED, *rows).repartition(8, "doc_id")
 
 
+@pytest.fixture
+def crowds(spark, monkeypatch):
+    """For each join that the test makes: the most rows of one key that a single task gives out."""
+    frames, found = type(spark.range(0)), []
+    join = frames.join
+
+    def measured(rows, other, on, how=None):
+        joined = join(rows, other, on, how)
+        keys = [on] if isinstance(on, str) else [key for key in on if key != "_salt"]
+        per_task = joined.groupBy(*keys, F.spark_partition_id()).agg(F.count("*").alias("rows"))
+        found.append(per_task.agg(F.max("rows")).first()[0] or 0)
+        return joined
+
+    monkeypatch.setattr(frames, "join", measured)
+    with settings(spark, AT_SCALE | LARGE_JOINS | {"spark.sql.files.minPartitionNum": "8"}):
+        yield found
+
+
 @pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
 def test_salting_changes_no_result(spark, docs, operator):
     plain = operator(docs).toArrow()
@@ -53,3 +72,19 @@ def test_copies_from_one_source_do_not_meet_in_one_task(spark, joined):
     with settings(spark, AT_SCALE | LARGE_JOINS | {"spark.sql.files.minPartitionNum": "8"}):
         per_task = joined(copies).groupBy(F.input_file_name()).count()
         assert per_task.agg(F.max("count")).first()[0] <= 500
+
+
+def test_the_uses_of_a_long_word_do_not_meet_in_one_task(spark, crowds, subwords):
+    docs = spark.range(0, 800, 1, 8).selectExpr("id AS doc_id", "repeat('long', 10) AS text")
+    scored = score_likelihood(docs, subwords, iterations=0)
+    assert scored.where("n_tokens = 2 AND n_known = 2").count() == 800
+    assert 0 < max(crowds) < 800
+
+
+def test_the_uses_of_a_repeated_row_do_not_meet_in_one_task(spark, crowds):
+    columns = "7L AS doc_id", "'a b' AS text", "'a' AS source", "'mine' AS _salt", "-1 AS epoch"
+    repeats = spark.range(0, 800, 1, 8).selectExpr(*columns)
+    mix = training_mix(repeats).documents(repeats)
+    assert mix.columns == [*repeats.columns, "position"]
+    assert mix.where("_salt = 'mine' AND epoch > 0").select("position").distinct().count() == 1200
+    assert 0 < max(crowds) < 1200
