@@ -6,8 +6,12 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 MATCH_WORDS = 4
 GAP_COST = 0.5
+# Keeps a passage that lies exactly on the least identity from being lost to floating point.
+ROUNDING = 1e-9
 
 
 class Match(NamedTuple):
@@ -74,6 +78,26 @@ def fuzzy_passages(
             waiting += [(chain[:cut], edits[: cut - 1]), (chain[cut:], edits[cut:])]
 
 
+def passage_through(
+    text: Sequence, source: Sequence, match: Match, min_words: int, min_identity: float, edits: int
+) -> Passage | None:
+    """The best passage that holds ``match`` and has at most so many ``edits`` on either side of it.
+
+    It begins and ends with an equal word. Unlike a chain, it needs no further match.
+    """
+    x, y, length = match
+    left = _extensions(text[:x][::-1], source[:y][::-1], edits)
+    right = _extensions(text[x + length :], source[y + length :], edits)
+    words, source_words, cost = (left[:, None] + right + (length, length, 0)).reshape(-1, 3).T
+    identity = 1 - cost / np.maximum(words, source_words)
+    good = np.flatnonzero((words >= min_words) & (identity >= min_identity - ROUNDING))
+    if not len(good):
+        return None
+    best = good[np.lexsort((-words[good], 2 * cost[good] - words[good]))[0]]
+    back, source_back, _ = left[best // len(right)].tolist()
+    return Passage(x - back, x - back + int(words[best]), y - source_back, float(identity[best]))
+
+
 def exact_matches(text: Sequence, source: Sequence) -> list[Match]:
     """Shared runs of ``MATCH_WORDS`` words, each extended as far as it goes, from left to right.
 
@@ -151,6 +175,27 @@ def _extend(text: Sequence, source: Sequence, x: int, y: int) -> Match:
     return Match(x, y, length)
 
 
+def _extensions(text: Sequence, source: Sequence, most_edits: int) -> np.ndarray:
+    """Both lengths and the edit distance of the prefixes that are empty or end with equal words.
+
+    Each diagonal is followed as far as a number of edits takes it, after Ukkonen (1985).
+    """
+    found, furthest = [(0, 0, 0)], {0: -1}
+    for edits in range(most_edits + 1):
+        before, furthest = furthest, {}
+        for shift in range(-min(edits, len(text)), min(edits, len(source)) + 1):
+            known, room = before.get(shift, -2), min(len(text), len(source) - shift)
+            x = min(max(known + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -2)), room)
+            while x < room and text[x] == source[x + shift]:
+                x += 1
+            furthest[shift] = x
+            for last in range(max(known, 0, -shift), x):
+                if text[last] == source[last + shift]:
+                    if last + 1 == room or text[last + 1] != source[last + 1 + shift]:
+                        found.append((last + 1, last + 1 + shift, edits))
+    return np.array(found)
+
+
 def _gap_edits(text: Sequence, source: Sequence, before: Match, after: Match) -> int:
     skipped = text[before.x + before.length : after.x]
     return edit_distance(skipped, source[before.y + before.length : after.y])

@@ -9,17 +9,31 @@
 5. A seed's first document may hold only a snippet of a passage that later ones share. So the
    windows around matched seeds that no chain explains are joined once more, whole. No verbatim
    passage is then left in two documents.
+6. Edits may spoil every seed of a passage, but not every short run. So all short runs outside the
+   passages found so far are joined and aligned too; see :mod:`terrace.llm.runs`.
 """
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.llm.documents import KEY, keyed_texts, with_findings
-from terrace.llm.seeds import COMPARISON, SEEDS, PassageRule, compare_excerpts, find_seeds
+from terrace.llm.documents import KEY, keyed_texts, once_per_key, with_findings
+from terrace.llm.runs import choose_probes, next_matches, shared_runs
+from terrace.llm.seeds import (
+    COMPARISON,
+    PASSAGES,
+    SEEDS,
+    PassageRule,
+    align_excerpts,
+    compare_excerpts,
+    find_seeds,
+)
 from terrace.llm.spans import earlier_spans, reach, replace_spans
 from terrace.llm.words import slices, text_udf
-from terrace.llm.workspace import Store, workspace
+from terrace.llm.workspace import Store, growing, workspace
 from terrace.sources.scratch import materialize
 
 
@@ -36,12 +50,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession, "passages") as store:
-        seeds = text_udf(lambda part: find_seeds(part, rule), SEEDS)(F.col("text"))
-        seeded = store(texts.select(KEY, seeds.alias("seeds"))).select(KEY, F.inline("seeds"))
-        stretches = store(_stretches(_join_to_first(seeded, store), rule))
-        compared = store(_compare(_with_excerpts(stretches, texts), rule))
-        passages = _aligned(compared).unionByName(_verbatim(compared, rule, store))
-        findings = materialize(_by_document(store(passages)), "passages")
+        with workspace(docs.sparkSession, "passage-seeds") as briefly:
+            seeded = store(_from_seeds(texts, rule, briefly))
+        passages = reduce(DataFrame.unionByName, _from_runs(texts, seeded, rule, store), seeded)
+        findings = materialize(_by_document(passages), "passages")
 
     def results(found: Column) -> dict[str, Column]:
         return {
@@ -54,6 +66,49 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return with_findings(docs, findings, results)
 
 
+def _from_seeds(texts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """All verbatim passages, and the edited ones that the winnowed seeds lead to."""
+    seeds = text_udf(lambda part: find_seeds(part, rule), SEEDS)(F.col("text"))
+    seeded = store(texts.select(KEY, seeds.alias("seeds"))).select(KEY, F.inline("seeds"))
+    stretches = store(_stretches(_join_to_first(seeded, store), rule.margin))
+    compared = store(_compare(_with_excerpts(stretches, texts), compare_excerpts, COMPARISON, rule))
+    return _aligned(compared).unionByName(_verbatim(compared, rule, store))
+
+
+def _from_runs(
+    texts: DataFrame, known: DataFrame, rule: PassageRule, store: Store
+) -> Iterator[DataFrame]:
+    """The passages around the short runs that the ``known`` passages leave open."""
+    numbered = store(_numbered(texts, known, store))
+    texts = store(once_per_key(texts, F.col(KEY), numbered, KEY).join(growing(numbered), KEY))
+    shared = shared_runs(texts, numbered.agg(F.sum("bytes")).first()[0] or 0, rule, store)
+    probes = store(choose_probes(shared, numbered, rule))
+    yield store(_around(store(next_matches(probes, shared, texts, 1, rule)), texts, rule, store))
+
+
+def _numbered(texts: DataFrame, passages: DataFrame, store: Store) -> DataFrame:
+    """Each document's ``bytes``, the ``spans`` of its passages, and a ``number`` in their order."""
+    sizes = texts.select(KEY, F.octet_length("text").alias("bytes"))
+    spans = passages.select(KEY, F.struct("start", "end").alias("span"))
+    documents = (
+        sizes.unionByName(spans, allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.max("bytes").alias("bytes"), F.collect_set("span").alias("spans"))
+    )
+    in_order = store(documents).orderBy(F.isnull(f"{KEY}.doc_id"), KEY)
+    return in_order.withColumn("number", F.monotonically_increasing_id())
+
+
+def _around(matches: DataFrame, texts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """The passages that hold these matches of short runs, or lie next to them."""
+    anchored = matches.withColumn("seed", F.array("word", "first.word"))
+    excerpts = _with_excerpts(store(_stretches(anchored, rule.reach)), texts.select(KEY, "text"))
+    own, source = F.col("own.word"), F.col("source.word")
+    anchors = F.transform("seeds", lambda at: F.array(at[0] - own, at[1] - source))
+    returns = f"passages {PASSAGES}"
+    return _aligned(_compare(excerpts.withColumn("seeds", anchors), align_excerpts, returns, rule))
+
+
 def _join_to_first(seeded: DataFrame, store: Store) -> DataFrame:
     """The later occurrences of seeds that several documents have, each with the ``first`` one."""
     occurrence = F.struct(F.isnull(f"{KEY}.doc_id").alias("nameless"), KEY, "word", "low", "high")
@@ -65,19 +120,19 @@ def _join_to_first(seeded: DataFrame, store: Store) -> DataFrame:
     return later.withColumn("origin", F.col(f"first.{KEY}"))
 
 
-def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
+def _stretches(matches: DataFrame, margin: int) -> DataFrame:
     """Runs of matches whose margins touch in both documents: an ``own`` and a ``source`` side."""
-    along = Window.partitionBy(KEY, "origin").orderBy("word")
+    along = Window.partitionBy(KEY, "origin").orderBy("word", "first.word")
     steps = [F.abs(F.col(word) - F.lag(word).over(along)) for word in ("word", "first.word")]
 
     def side(key: str, prefix: str) -> Column:
-        word = F.greatest(F.min(f"{prefix}word") - rule.margin, F.lit(0))
+        word = F.greatest(F.min(f"{prefix}word") - margin, F.lit(0))
         low, high = F.min(f"{prefix}low").alias("low"), F.max(f"{prefix}high").alias("high")
         return F.struct(F.col(key).alias(KEY), word.alias("word"), low, high)
 
     sides = side(KEY, "").alias("own"), side("origin", "first.").alias("source")
     return (
-        matches.withColumn("breaks", F.greatest(*steps) > 2 * rule.margin)
+        matches.withColumn("breaks", F.greatest(*steps) > 2 * margin)
         .withColumn("stretch", F.count_if("breaks").over(along))
         .groupBy(KEY, "origin", "stretch")
         .agg(*sides, F.collect_set("seed").alias("seeds"))
@@ -106,13 +161,13 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _compare(stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    @F.arrow_udf(COMPARISON)
+def _compare(stretches: DataFrame, method: Callable, returns: str, rule: PassageRule) -> DataFrame:
+    @F.arrow_udf(returns)
     def compare(texts: pa.Array, sources: pa.Array, seeds: pa.Array) -> pa.Array:
         found, done = [], 0
         for part in slices(texts):
             rows = slice(done, done := done + len(part))
-            found.append(compare_excerpts(part, sources[rows], seeds[rows], rule))
+            found.append(method(part, sources[rows], seeds[rows], rule))
         return pa.concat_arrays(found)
 
     found = compare("own_excerpt", "source_excerpt", "seeds").alias("found")

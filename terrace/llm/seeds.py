@@ -1,18 +1,19 @@
 """Where texts may share a passage: winnowed seeds, and comparing two excerpts around them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from terrace.llm.chaining import fuzzy_passages
+from terrace.llm.chaining import ROUNDING, Match, fuzzy_passages, passage_through
 from terrace.llm.words import Words, lists, ranges, structs, window_hashes
 
 _PLACE = "word: int, low: int, high: int"
 SEEDS = f"array<struct<seed: long, {_PLACE}>>"
-COMPARISON = f"""own_windows {SEEDS}, source_windows {SEEDS},
-    passages array<struct<{_PLACE}, length: int, source_word: int, identity: double>>"""
+PASSAGES = f"array<struct<{_PLACE}, length: int, source_word: int, identity: double>>"
+COMPARISON = f"own_windows {SEEDS}, source_windows {SEEDS}, passages {PASSAGES}"
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,8 @@ class PassageRule:
     """A passage has ``min_words`` words or more, and at least ``min_identity`` of them agree.
 
     Of every ``stride`` consecutive runs of ``seed_words`` words, the one with the least hash is a
-    seed. A window is a run of ``min_words`` words, and its least run is its own seed.
+    seed. A window is a run of ``min_words`` words, and its least run is its own seed. Edits may
+    spoil all of these seeds, so the rest is searched by every run of ``sure_words`` words.
     """
 
     min_words: int = 50
@@ -31,12 +33,42 @@ class PassageRule:
     def __post_init__(self) -> None:
         if self.seed_words + self.stride - 1 > self.min_words:
             raise ValueError("a passage of min_words would not be sure to hold a seed")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity must be above 0 and at most 1")
 
     @property
     def margin(self) -> int:
         """How many words around a seed are compared."""
         return self.min_words + self.stride
 
+    @property
+    def longest_piece(self) -> int:
+        """How long a passage can be that holds no shorter one: two near misses and a gap."""
+        return int((2 * self.min_words - 1) / self.min_identity + ROUNDING)
+
+    @property
+    def most_edits(self) -> int:
+        """How many edits such a passage can have."""
+        return self._edits(self.longest_piece)
+
+    @cached_property
+    def sure_words(self) -> int:
+        """The longest run that every passage shares with its source, wherever its edits fall."""
+        return max(width for width in range(1, self.min_words + 1) if self.intact_runs(width) > 0)
+
+    @property
+    def reach(self) -> int:
+        """How many words around a run of ``sure_words`` are compared."""
+        return self.longest_piece - self.sure_words
+
+    def intact_runs(self, width: int) -> int:
+        """How many runs of ``width`` words every passage has without an edit, at the least."""
+        lengths = range(self.min_words, self.longest_piece + 1)
+        return min(length - width + 1 - width * self._edits(length) for length in lengths)
+
+    def _edits(self, length: int) -> int:
+        return int((1 - self.min_identity) * length + ROUNDING)
+
 
 def find_seeds(texts: pa.Array, rule: PassageRule) -> pa.Array:
     """Each text's seeds, with the number of their first word and the bytes within the margin."""
@@ -53,8 +85,8 @@ def find_seeds(texts: pa.Array, rule: PassageRule) -> pa.Array:
     seed, row, word = seed[new], row[new], word[new]
     first = np.maximum(word - rule.margin, 0)
     end = np.minimum(word + rule.seed_words + rule.margin, words.counts[row])
-    place = _place(words, row, first, end) | {"word": word.astype(np.int32)}
-    return lists(row, len(texts), structs(seed=seed, **place))
+    where = place(words, row, first, end) | {"word": word.astype(np.int32)}
+    return lists(row, len(texts), structs(seed=seed, **where))
 
 
 def compare_excerpts(
@@ -75,10 +107,7 @@ def compare_excerpts(
             text.tolist(), source.tolist(), rule.min_words, rule.min_identity
         )
     ]
-    *places, identity = np.array(found, float).reshape(-1, 5).T
-    row, start, end, source_word = (column.astype(np.int32) for column in places)
-    described = dict(length=end - start, source_word=source_word, identity=identity)
-    passages = lists(row, count, structs(**_place(own, row, start, end), **described))
+    passages, row, start, end = _as_passages(own, found)
 
     is_held = np.zeros(len(own_hashes), bool)
     is_held[ranges(own.bounds[row] + start, end - start - rule.min_words + 1)] = True
@@ -102,6 +131,48 @@ def compare_excerpts(
     )
 
 
+def align_excerpts(
+    texts: pa.Array, sources: pa.Array, anchors: pa.Array, rule: PassageRule
+) -> pa.Array:
+    """For each text and its source: the chained ``passages``, and those through the other anchors.
+
+    An anchor is the first word, in the text and in the source, of a shared run of ``sure_words``.
+    """
+    own, other, found = Words.of(texts), Words.of(sources), []
+    hashes = (np.split(words.hashes(), words.bounds[1:-1]) for words in (own, other))
+    limits = rule.min_words, rule.min_identity
+    for row, (text, source, places) in enumerate(zip(*hashes, anchors.to_pylist())):
+        text, source, tried = text.tolist(), source.tolist(), set()
+        passages = list(fuzzy_passages(text, source, *limits))
+        places, outermost = sorted(places), []
+        # A chain stops at its last match, and edited words may go on from there.
+        for start, end, *_ in passages:
+            inside = [at for at in places if start <= at[0] <= end - rule.sure_words]
+            outermost += inside[:1] + inside[-1:]
+        for x, y in places:
+            if [x, y] not in outermost:
+                if any(start <= x <= end - rule.sure_words for start, end, *_ in passages):
+                    continue
+                tried.add((x, y))
+                if (x - 1, y - 1) in tried:
+                    continue
+            match = Match(x, y, rule.sure_words)
+            new = passage_through(text, source, match, *limits, rule.most_edits)
+            if new and not any(old.start <= new.start and new.end <= old.end for old in passages):
+                passages.append(new)
+        found += [(row, *passage) for passage in passages]
+    return structs(passages=_as_passages(own, found)[0])
+
+
+def _as_passages(words: Words, found: list[tuple]) -> tuple:
+    """Each text's list of passages, and then the row, start and end of every passage."""
+    *places, identity = np.array(found, float).reshape(-1, 5).T
+    row, start, end, source_word = (column.astype(np.int32) for column in places)
+    described = dict(length=end - start, source_word=source_word, identity=identity)
+    passages = structs(**place(words, row, start, end), **described)
+    return lists(row, len(words.counts), passages), row, start, end
+
+
 def _least(runs: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive runs, the place of the least; of equal ones, the first."""
     least, covered = runs >> 32 << 32 | np.arange(len(runs), dtype=np.uint64), 1
@@ -122,11 +193,11 @@ def _window_starts(words: Words, width: int) -> np.ndarray:
 def _as_seeds(words: Words, starts: np.ndarray, hashes: np.ndarray, width: int) -> pa.Array:
     row = np.searchsorted(words.bounds, starts, "right") - 1
     word = starts - words.bounds[row]
-    found = structs(seed=hashes, **_place(words, row, word, word + width))
+    found = structs(seed=hashes, **place(words, row, word, word + width))
     return lists(row, len(words.counts), found)
 
 
-def _place(words: Words, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
+def place(words: Words, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
     """The first word, and the bytes from there up to word ``end``, within each row's text."""
     low = words.starts[words.bounds[row] + start] - words.offsets[row]
     high = words.ends[words.bounds[row] + end - 1] - words.offsets[row]

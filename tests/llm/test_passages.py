@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -89,6 +90,52 @@ def test_every_word_of_a_verbatim_repeat_goes(frame):
         seen.update(windows)
 
 
+def _copy_with_edits(draw: random.Random, words: list[str], edits: int) -> list[str]:
+    """Made up for the tests: ``words`` with some replaced, dropped or preceded by another."""
+    places = set(draw.sample(range(len(words)), edits))
+    changed = {n: draw.choice([[f"edit{n}"], [], [f"edit{n}", words[n]]]) for n in places}
+    return [new for n, word in enumerate(words) for new in changed.get(n, [word])]
+
+
+def _has_passage(text: list[str], source: list[str]) -> bool:
+    """Whether the words from any pair of equal ones up to any other pair align well enough."""
+    equal = [(x, y) for x, own in enumerate(text) for y, word in enumerate(source) if own == word]
+    return any(
+        5 * edit_distance(text[x : u + 1], source[y : v + 1]) <= max(u - x, v - y) + 1
+        for x, y in equal
+        for u, v in equal
+        if u - x >= 49 and v > y
+    )
+
+
+def test_edited_passages_are_found_exactly_where_brute_force_finds_one(frame):
+    draw, texts = random.Random(6), []
+    for length, percent, _ in product((50, 55, 60, 80, 100), (5, 10, 15, 20, 25), range(8)):
+        passage = prose(draw, length)
+        for words in (passage, _copy_with_edits(draw, passage, length * percent // 100)):
+            texts.append(prose(draw, draw.randint(0, 30)) + words + prose(draw, 10))
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    expected = {n for n in range(1, len(texts), 2) if _has_passage(texts[n], texts[n - 1])}
+    assert 100 < len(expected) < 200
+    assert {row.doc_id for row in cleaned.where("n_removed_words > 0").collect()} == expected
+
+
+def test_evenly_spread_edits_hide_no_passage(frame):
+    draw, texts = random.Random(7), []
+    for every, length in product((5, 6, 8), (59, 119, 599)):
+        # Made up for the test: a copy in which no eight words in a row are left as they were.
+        passage = prose(draw, length)
+        texts += [passage, [word if n % every else "edit" for n, word in enumerate(passage, 1)]]
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    left = [(row.has_repeat, row.text.split()) for row in cleaned.orderBy("doc_id").collect()]
+    assert left == [(True, [] if n % 2 else words) for n, words in enumerate(texts)]
+
+
+def test_the_sure_run_follows_from_length_and_identity():
+    rules = [PassageRule(min_identity=identity) for identity in (0.7, 0.8, 0.9, 1.0)]
+    assert [rule.sure_words for rule in rules] == [3, 4, 8, 50]
+
+
 def test_a_passage_is_found_though_its_seeds_first_occur_in_snippets(frame):
     passage = prose(random.Random(4), 70)
     texts = [
