@@ -11,6 +11,8 @@
    passage is then left in two documents.
 6. Edits may spoil every seed of a passage, but not every short run. So all short runs outside the
    passages found so far are joined and aligned too; see :mod:`terrace.llm.runs`.
+7. A run's first partner may fall short as well. It then gets its next ones, until a passage holds
+   it or no earlier occurrence is left.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,6 +38,9 @@ from terrace.llm.words import slices, text_udf
 from terrace.llm.workspace import Store, growing, workspace
 from terrace.sources.scratch import materialize
 
+# A run that stays unexplained gets this many times more partners in the next pass.
+PARTNER_GROWTH = 64
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``docs`` with the passages that an earlier document has cut out of ``text``.
@@ -82,8 +87,15 @@ def _from_runs(
     numbered = store(_numbered(texts, known, store))
     texts = store(once_per_key(texts, F.col(KEY), numbered, KEY).join(growing(numbered), KEY))
     shared = shared_runs(texts, numbered.agg(F.sum("bytes")).first()[0] or 0, rule, store)
-    probes = store(choose_probes(shared, numbered, rule))
-    yield store(_around(store(next_matches(probes, shared, texts, 1, rule)), texts, rule, store))
+    probes, wanted = store(choose_probes(shared, numbered, rule)), 1
+    while not probes.isEmpty():
+        matches = store(next_matches(probes, shared, texts, wanted, rule))
+        yield (found := store(_around(matches, texts, rule, store)))
+        is_held = F.col("word").between(F.col("start"), F.col("end") - rule.sure_words)
+        spans = found.select(F.col(KEY).alias("holder"), "start", "end")
+        waiting = matches.where("tried < earlier")
+        waiting = waiting.join(spans, (F.col(KEY) == F.col("holder")) & is_held, "left_anti")
+        probes, wanted = store(waiting.select(probes.columns).distinct()), wanted * PARTNER_GROWTH
 
 
 def _numbered(texts: DataFrame, passages: DataFrame, store: Store) -> DataFrame:

@@ -149,6 +149,27 @@ def test_a_passage_is_found_though_its_seeds_first_occur_in_snippets(frame):
     assert (row.doc_id, row.text, tuple(row.passages[0])) == (3, "d  d", (1, 71, 2, 1, 1.0))
 
 
+def test_an_edited_passage_is_found_though_its_seeds_first_occur_in_snippets(frame):
+    # Made up for the test: snippets just too short to count, and a copy with one word changed.
+    passage = [f"{word}{n}" for n, word in enumerate(prose(random.Random(4), 70))]
+    snippets = [[f"own{n}", *passage[at : at + 49]] for n, at in enumerate([0, 10, 21] * 2)]
+    texts = [*snippets, passage, [*passage[:35], "changed", *passage[36:]]]
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    first, second = cleaned.where("has_repeat").orderBy("doc_id").collect()
+    assert (first.doc_id, first.n_removed_words, second.text) == (6, 0, "")
+    assert list(map(tuple, second.passages)) == [(0, 70, 6, 0, pytest.approx(69 / 70))]
+
+
+def test_a_passage_that_is_cut_is_still_the_source_of_a_later_one(frame):
+    # Made up for the test: each text is an edited copy of the one before, and far from the first.
+    first = prose(random.Random(8), 77)
+    second = [f"b{n}" if n % 8 == 6 and n > 40 else word for n, word in enumerate(first)]
+    third = [f"c{n}" if n % 8 in (3, 4, 5) and 40 < n < 76 else w for n, w in enumerate(second)]
+    texts = map(" ".join, (first, second, third))
+    rows = remove_repeated_passages(frame(DOCS, *enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in rows] == [0, 77, 77]
+
+
 def test_no_window_is_left_in_two_documents_however_repetitive_they_are(frame):
     draw, rule = random.Random(5), PassageRule(min_words=10, seed_words=3, stride=4)
     texts = [draw.choices("aab", k=draw.randint(0, 60)) for _ in range(60)]
