@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from terrace.llm import runs, workspace
 from terrace.llm.chaining import GAP_COST, Match, chain_scores, edit_distance, fuzzy_passages
 from terrace.llm.passages import remove_repeated_passages
 from terrace.llm.seeds import PassageRule
+from terrace.sources.parquet import write_new
 from tests.llm.made_up_texts import DOCS, prose
 
 SHORT_SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
@@ -182,6 +184,40 @@ def test_no_window_is_left_in_two_documents_however_repetitive_they_are(frame):
     assert {count for window, count in left.items() if "-" not in window} == {1}
 
 
+def test_contexts_that_outgrow_the_texts_are_shuffled_a_part_at_a_time(frame, monkeypatch):
+    # Made up for the test: pairs of texts that share nothing longer than four words in a row.
+    draw, texts, stored = random.Random(9), [], []
+    for _ in range(6):
+        passage = prose(draw, 59)
+        edited = [word if n % 5 else "edit" for n, word in enumerate(passage, 1)]
+        texts += [prose(draw, 30) + passage, edited + prose(draw, 30)]
+
+    def counting(rows, path):
+        written = write_new(rows, path)
+        if {"tried", "origin"} <= set(rows.columns):
+            stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(workspace, "write_new", counting)
+    monkeypatch.setattr(runs, "LEAST_SWEEP_BYTES", 1, raising=False)
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    assert [row.n_removed_words for row in cleaned.orderBy("doc_id").collect()] == [0, 59] * 6
+    assert max(stored) < sum(stored) / 2
+
+
+def test_a_passage_around_a_line_is_found_among_thousands_of_texts_with_that_line(frame):
+    # Made up for the test: beside the line, each copy keeps no four words in a row of its source.
+    draw = random.Random(10)
+    line = prose(draw, 13)
+    texts = [line + prose(draw, 40) for _ in range(2500)]
+    sources = [20, 2047, 2048, 2499]
+    for rest in [texts[source][len(line) :] for source in sources]:
+        texts.append(line + [word if n % 4 else "edit" for n, word in enumerate(rest)])
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    cut = cleaned.where("n_removed_words > 0").orderBy("doc_id").collect()
+    assert [(row.text, row.passages[0].source_id) for row in cut] == [("", n) for n in sources]
+
+
 def test_seeds_must_be_dense_enough_for_the_shortest_passage():
     with pytest.raises(ValueError):
         PassageRule(min_words=20)
