@@ -54,7 +54,9 @@ def profile_in_passing(
 ) -> tuple[DataFrame, Callable[[], DataFrame]]:
     """``rows``, and a function that gives their :func:`profile` once they have been written.
 
-    The statistics are gathered during that write, so they cost no pass of their own.
+    The statistics are gathered during that write, so they cost no pass of their own. Every task
+    sends the driver the whole aggregate with its figures, some 10 kB a column. So the rows of small
+    tasks are first shuffled together, and the number of tasks follows the bytes, not the files.
     """
     spark, seen = rows.sparkSession, Observation()
     aggregate = _profile_aggregate(columns, statistics, finite_only=False).alias("profile")
@@ -64,7 +66,8 @@ def profile_in_passing(
         records = seen.get.get("profile")
         return from_records(spark, records, empty.schema.toDDL()) if records else empty
 
-    return rows.observe(seen, aggregate), profiled
+    combined = rows.withColumn("_task", F.spark_partition_id()).hint("rebalance", "_task")
+    return combined.drop("_task").observe(seen, aggregate), profiled
 
 
 def most_dispersed(profiled: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -70,6 +70,19 @@ def test_the_report_explores_writes_its_extract_once_and_summarises(spark, tmp_p
     assert sorted(extract.iterdir()) == written
 
 
+def test_the_report_profiles_many_small_files_in_one_task(spark, tmp_path):
+    source, extract, log = tmp_path / "blocks", tmp_path / "extract", RunLog()
+    source.mkdir()
+    for number in range(30):
+        (source / f"{number}.csv").write_text(f"population,households\n{number},1\n")
+    summary = end_to_end.summary_report(spark, str(source), str(extract), log)
+    assert_same_rows(summary, [("acima_37", "sul", 435.0, None)])
+    explored = dict(most_dispersed="population", min_value=0.0, max_value=29.0)
+    assert log.outcomes[-1].figures == explored
+    # Each task that sends the driver a profile also writes one file.
+    assert len(list(extract.glob("*.parquet"))) == 1
+
+
 def test_a_second_extract_into_one_folder_is_refused(spark, odd_tables, tmp_path):
     first = end_to_end.summary_extract(spark, odd_tables, str(tmp_path / "extract"))
     with pytest.raises(FileExistsError):
