@@ -4,11 +4,12 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from terrace.llm import runs, workspace
+from terrace.llm import partners, runs, workspace
 from terrace.llm.chaining import GAP_COST, Match, chain_scores, edit_distance, fuzzy_passages
 from terrace.llm.passages import remove_repeated_passages
 from terrace.llm.seeds import PassageRule
@@ -218,6 +219,62 @@ def test_a_passage_around_a_line_is_found_among_thousands_of_texts_with_that_lin
     assert [(row.text, row.passages[0].source_id) for row in cut] == [("", n) for n in sources]
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The plan, the columns and the number of rows of each table that the operator stores."""
+    tables = []
+
+    def recording(rows, path):
+        written = write_new(rows, path)
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        tables.append((plan, set(rows.columns), written.count()))
+        return written
+
+    monkeypatch.setattr(workspace, "write_new", recording)
+    return tables
+
+
+def test_excerpts_are_aligned_once_and_only_seeds_that_repeat_are_stored(frame, stored):
+    # Made up for the test: a verbatim and an edited copy among texts that share nothing.
+    draw = random.Random(11)
+    verbatim, passage = prose(draw, 60), prose(draw, 59)
+    edited = [word if n % 5 else "edit" for n, word in enumerate(passage, 1)]
+    texts = [verbatim, verbatim, passage, edited, *(prose(draw, 200) for _ in range(100))]
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    assert {row.doc_id for row in cleaned.where("text = ''").collect()} == {1, 3}
+    assert max(plan.count("ArrowEvalPython [compare(") for plan, _, _ in stored) == 1
+    assert 0 < max(rows for _, columns, rows in stored if columns >= {"seed", "low"}) < 30
+
+
+def test_repeated_rows_with_text_ids_are_one_document_across_tasks(frame):
+    passage = " ".join(prose(random.Random(12), 60))
+    rows = [("b", passage), (None, passage), ("a", passage)] * 3
+    cleaned = remove_repeated_passages(frame("doc_id string, text string", *rows).repartition(9))
+    found = Counter((row.doc_id, row.text, len(row.passages)) for row in cleaned.collect())
+    assert found == {("a", passage, 0): 3, ("b", "", 1): 3, (None, "", 1): 3}
+
+
+@pytest.mark.parametrize("identity", [0.6, 0.8, 0.98])
+def test_the_edits_of_prefixes_equal_the_full_table(identity):
+    draw, rule = np.random.default_rng(13), PassageRule(min_identity=identity)
+    texts = draw.integers(2, 30, (12, rule.reach), np.uint16)
+    shifted = np.stack([np.roll(text, n % 5 - 2) for n, text in enumerate(texts)])
+    sources = shifted * (draw.random(texts.shape) >= np.linspace(0, 1, len(texts))[:, None])
+    found = partners._edits(texts, sources, rule, at_all=True)
+    skip, most = int(5 * identity), rule.most_edits
+    for n, (text, source) in enumerate(zip(texts.tolist(), sources.tolist())):
+        row, expected = [y * skip if y <= most else np.inf for y in range(len(source) + 1)], []
+        for x, word in enumerate(text, start=1):
+            above, row = row, [5 * x if x <= most else np.inf]
+            for y, other in enumerate(source):
+                cost = min(above[y] + 5 * (word != other), above[y + 1] + 5, row[y] + skip)
+                row.append(cost if abs(y + 1 - x) <= most else np.inf)
+            if_equal = [cost for cost, other in zip(above, source) if other == word]
+            expected.append((min(if_equal, default=np.inf) / 5, min(row) / 5))
+        expected = np.array(expected).T
+        np.testing.assert_allclose(found[..., n], np.where(expected < most + 1, expected, np.inf))
+
+
 def test_seeds_must_be_dense_enough_for_the_shortest_passage():
     with pytest.raises(ValueError):
         PassageRule(min_words=20)
