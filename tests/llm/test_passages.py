@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from terrace.llm import partners, runs, workspace
 from terrace.llm.chaining import GAP_COST, Match, chain_scores, edit_distance, fuzzy_passages
 from terrace.llm.passages import remove_repeated_passages
-from terrace.llm.seeds import PassageRule
+from terrace.llm.seeds import PassageRule, compare_excerpts
 from terrace.sources.parquet import write_new
 from tests.llm.made_up_texts import DOCS, prose
 
@@ -246,6 +247,40 @@ def test_excerpts_are_aligned_once_and_only_seeds_that_repeat_are_stored(frame,
     assert 0 < max(rows for _, columns, rows in stored if columns >= {"seed", "low"}) < 30
 
 
+def test_shared_runs_are_stored_in_bulk_and_rare_seeds_need_no_join(frame, stored):
+    # Made up for the test: a text, its ten-word lines in another order, and a copy of its start.
+    draw = random.Random(14)
+    lines = [prose(draw, 10) for _ in range(400)]
+    texts = [sum(lines, []), sum(lines[::-1], []), sum(lines[:6], [])]
+    cleaned = remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))))
+    assert [row.n_removed_words for row in cleaned.orderBy("doc_id").collect()] == [0, 0, 60]
+    assert 0 < sum(rows for _, columns, rows in stored if "count" in columns) < len(lines)
+    assert next(rows for _, columns, rows in stored if columns == {"seed", "first"}) == 0
+
+
+def test_a_seed_that_crowds_one_task_is_paired_with_its_first_in_another(frame):
+    passage = " ".join(prose(random.Random(15), 60))
+    many = frame(DOCS, *[(n, passage) for n in range(1, 20)]).coalesce(1)
+    cleaned = remove_repeated_passages(many.union(frame(DOCS, (0, passage), (None, passage))))
+    found = {row.doc_id: [own.source_id for own in row.passages] for row in cleaned.collect()}
+    assert found == {0: [], None: [0]} | {n: [0] for n in range(1, 20)}
+
+
+@pytest.mark.parametrize("vocabulary", [2, 4, 8, 1000])
+def test_excerpts_matched_together_give_the_passages_of_each_pair_alone(vocabulary):
+    draw, rule = random.Random(16), PassageRule(min_words=10, seed_words=3, stride=4)
+    words = [f"w{n}" for n in range(vocabulary)]
+    sources = [draw.choices(words, k=draw.randint(0, 60)) for _ in range(300)]
+    texts = [_copy_with_edits(draw, own, draw.randint(0, len(own) // 4)) for own in sources]
+    excerpts = (pa.array(map(" ".join, side)) for side in (texts, sources))
+    found = compare_excerpts(*excerpts, pa.array([[0]] * len(texts)), rule).field("passages")
+    for text, source, passages in zip(texts, sources, found.to_pylist(), strict=True):
+        assert list(fuzzy_passages(text, source, rule.min_words, rule.min_identity)) == [
+            (own["word"], own["word"] + own["length"], own["source_word"], own["identity"])
+            for own in passages
+        ]
+
+
 def test_repeated_rows_with_text_ids_are_one_document_across_tasks(frame):
     passage = " ".join(prose(random.Random(12), 60))
     rows = [("b", passage), (None, passage), ("a", passage)] * 3
